@@ -13,8 +13,8 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """`text` as a SQL string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a SQL string constant. Braces are escaped too, or Spark would expand `${name}` in it."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def column(name: str) -> Column:

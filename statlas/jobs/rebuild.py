@@ -123,7 +123,6 @@ def rebuild(
 
     def load(name: str) -> None:
         stages.run(f"load_{name}", lambda: store(warehouse, name, builders[name]()))
-        warehouse.table(name)
 
     def deliver(name: str) -> None:
         stages.run(name, lambda: deliver_analysis(warehouse, outputs, name))

@@ -1,6 +1,7 @@
 """Jobs that load the warehouse and answer from its named tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,11 @@ def deliver_analysis(warehouse: Warehouse, outputs: Outputs, name: str) -> DataF
     return result
 
 
+def _deliver_all(warehouse: Warehouse, outputs: Outputs) -> DataFrame:
+    deliver = partial(deliver_analysis, warehouse, outputs)
+    return analyses.headline_figures(concurrently(warehouse.spark, deliver, STANDARD_ANALYSES))
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the two wide tables over as CSV, load them into named tables and return control totals."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
@@ -72,5 +78,10 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
         "regions": geography.regions(inputs.surveys),
     }
     concurrently(spark, lambda name: store(warehouse, name, tables[name]), tables)
-    results = concurrently(spark, lambda name: deliver_analysis(warehouse, outputs, name), STANDARD_ANALYSES)
-    return analyses.headline_figures(results)
+    return _deliver_all(warehouse, outputs)
+
+
+def report(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Deliver the five standard analyses from the tables that an earlier job stored in an output folder."""
+    outputs = Outputs(spark, output_dir)
+    return _deliver_all(open_warehouse(spark, outputs), outputs)

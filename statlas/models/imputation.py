@@ -134,7 +134,7 @@ def impute(series: DataFrame, catalog: Catalog) -> DataFrame:
         own = F.try_element_at("departures", F.lit(nearest))["value"]
         return F.array(_point(F.lit(year), F.coalesce(own, F.get(F.array_compact(borrowed), 0), "typical_level")))
 
-    points = F.concat(edge(years.start - 1, 1), "departures", edge(years.stop, -1))
+    points = F.concat(edge(years.start - 1, 1), F.coalesce("departures", F.array()), edge(years.stop, -1))
     lines = timeseries.interpolate(grid.withColumn("departures", departures).withColumn("points", points))
 
     year, observed = F.col("year"), F.col("observed")

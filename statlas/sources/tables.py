@@ -18,9 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet folder `path` and return its rows."""
-    df.write.parquet(path, mode="overwrite")
+def write_table(df: DataFrame, path: str, *, replace: bool = True) -> DataFrame:
+    """Write the Parquet folder `path` and return its rows. Without `replace`, the folder must be new."""
+    df.write.parquet(path, mode="overwrite" if replace else "errorifexists")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """Stored tables that SQL can reach by name."""
 
 import logging
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ class Warehouse:
         self.root = root
         self.database = database
         self._registered: dict[str, Manifest] = {}
+        self._registering = threading.Lock()
 
     def storage(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, filesystem.join(self.root, name))
@@ -52,12 +54,17 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(name)}" if self.database else quoted(name)
 
     def _register(self, name: str) -> Manifest:
-        """Point `name` at the current version. The entry is built under a draft name and then swapped in."""
+        """Make sure that `name` points at the current version. Several threads may ask at once."""
         storage = self.storage(name)
-        manifest = storage.manifest()
-        if self._registered.get(name) == manifest:
-            return manifest
+        with self._registering:
+            manifest = storage.manifest()
+            if self._registered.get(name) != manifest:
+                self._swap_in(name, storage, manifest)
+                self._registered[name] = manifest
+        return manifest
 
+    def _swap_in(self, name: str, storage: VersionedTable, manifest: Manifest) -> None:
+        """Build the catalog entry under a draft name, so that nobody sees it with only some of its partitions."""
         draft = self._identifier(f"{name}_{uuid.uuid4().hex}")
         locations = {value: text_literal(storage.data_path(folder)) for value, folder in manifest.folders.items()}
         create = f"CREATE TABLE {draft} ({manifest.schema}) USING parquet"
@@ -70,5 +77,3 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(name)}")
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._identifier(name)}")
-        self._registered[name] = manifest
-        return manifest

@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows and with the jobs' SQL statements."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -76,3 +77,23 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, name)
     assert _layout(actual) == _layout(expected)
     assert_rows(_comparable_rows(actual), _comparable_rows(expected))
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a query and describe the plan that adaptive execution ended up with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def csv_records(folder: Path) -> list[list[str]]:
+    """The data records of a CSV folder as Python's own reader sees them, with the files in name order."""
+    records = []
+    for path in sorted(folder.glob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += list(csv.reader(file))[1:]
+    return records
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """The data files below a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
