@@ -12,6 +12,7 @@ from statlas.operators.small_tables import collect_small
 
 # Every indicator becomes a column, so a catalog can never be much longer than a table is wide.
 MAX_INDICATORS = 10_000
+CATALOG_SCHEMA = "indicator_code string, topic string, panel_column string"
 
 
 class Indicator(NamedTuple):

@@ -61,5 +61,5 @@ def is_readable(field: Column, data_type: str) -> Column:
 def read_field(field: Column, data_type: str) -> Column:
     """The value of a readable field. In text columns only an empty field is null; `NA` is a word there."""
     if data_type == "string":
-        return F.nullif(field, F.lit(""))
+        return F.when(field != "", field)
     return F.when(~is_missing(field), field.try_cast(data_type))

@@ -14,7 +14,8 @@ from statlas.sources.workspace import stage
 
 
 def _topic(inputs: Inputs, topic: str) -> DataFrame:
-    return topics.topic_table(inputs.long_in_scope(inputs.catalog.topic(topic)), inputs.catalog, topic)
+    long_rows = inputs.long_in_scope(inputs.extract(inputs.catalog.topic(topic)))
+    return topics.topic_table(long_rows, inputs.catalog, topic)
 
 
 def _publish_topic(spark: SparkSession, data_dir: str, output_dir: str | None, topic: str) -> DataFrame:
@@ -23,7 +24,7 @@ def _publish_topic(spark: SparkSession, data_dir: str, output_dir: str | None, t
 
 def _shared_long_rows(inputs: Inputs, catalog: Catalog) -> DataFrame:
     """In-scope long rows for several topics. The extract is scanned and joined once and staged while wide."""
-    unnamed = spread(inputs.extract(catalog)).drop("country_name", "indicator_name")
+    unnamed = inputs.extract(catalog).drop("country_name", "indicator_name")
     return indicators.to_long(stage(indicators.in_scope(unnamed, inputs.surveys)))
 
 
@@ -38,7 +39,7 @@ def indicators_long(spark: SparkSession, data_dir: str, output_dir: str | None =
 def indicators_in_scope(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the long rows of the countries that have a poverty survey as fully quoted CSV."""
     inputs = Inputs(spark, data_dir)
-    long_rows = inputs.long_in_scope(inputs.catalog)
+    long_rows = inputs.long_in_scope(spread(inputs.extract(inputs.catalog)))
     write_csv(long_rows, Outputs(spark, output_dir).path("indicators_in_scope"), quote_all=True)
     return long_rows
 

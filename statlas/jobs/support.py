@@ -8,12 +8,11 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from statlas.catalog import Catalog
-from statlas.operators.joins import semi_join
+from statlas.catalog import CATALOG_SCHEMA, Catalog
 from statlas.plans import geography, indicators, panel, revisions, surveys
 from statlas.plans.indicators import ALL_YEARS
 from statlas.sources import filesystem
-from statlas.sources.tables import read_table, spread
+from statlas.sources.tables import read_table
 from statlas.sources.workspace import new_folder
 
 Result = TypeVar("Result")
@@ -34,7 +33,7 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> Catalog:
-        return Catalog.from_table(self.table("indicator_catalog"))
+        return Catalog.from_table(read_table(self.spark, self.data_dir, "indicator_catalog", CATALOG_SCHEMA))
 
     @cached_property
     def raw_indicators(self) -> DataFrame:
@@ -62,9 +61,9 @@ class Inputs:
         """The cleaned indicator extract: the series of `catalog`, or all of them."""
         return indicators.clean(self.raw_indicators, catalog, years)
 
-    def long_in_scope(self, catalog: Catalog) -> DataFrame:
-        """Long rows of the surveyed countries, chosen before the years multiply the rows."""
-        return indicators.to_long(indicators.in_scope(spread(self.extract(catalog)), self.surveys))
+    def long_in_scope(self, extract: DataFrame) -> DataFrame:
+        """An extract's long rows for the surveyed countries, chosen before the years multiply the rows."""
+        return indicators.to_long(indicators.in_scope(extract, self.surveys))
 
     def series(self, years: Container[int] = ALL_YEARS) -> DataFrame:
         """The catalogued series of all countries, repeats averaged."""
@@ -72,7 +71,7 @@ class Inputs:
 
     def series_in_scope(self, years: Container[int] = ALL_YEARS) -> DataFrame:
         """The catalogued series of the surveyed countries, repeats averaged."""
-        return semi_join(self.series(years), self.surveys, ["country_code"])
+        return indicators.in_scope(self.series(years), self.surveys)
 
     def panel(self, measures: Iterable[str] | None = None, years: Container[int] = ALL_YEARS) -> DataFrame:
         """Every row of the panel in `years`, with all measures or only the given ones."""

@@ -4,11 +4,15 @@ The model is a logistic regression with the rate as a fractional label, so its p
 Every fifth year's labels are held out to measure its error and take no part in the fit.
 """
 
-from pyspark.ml.feature import VectorAssembler
+import math
+from collections.abc import Mapping
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statlas.functions.statistics import array_mean
 from statlas.functions.values import clamp, finite, safe_ratio, sum_of
 from statlas.plans import economy, poverty
 from statlas.schema import PANEL_KEY
@@ -32,52 +36,78 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _from_nearest_years(name: str) -> Column:
+    """A feature's value or, in a gap, the mean of the country's nearest values before and after."""
+    country = Window.partitionBy("country_code")
+    before = F.last(name, ignorenulls=True).over(country.orderBy("year"))
+    after = F.last(name, ignorenulls=True).over(country.orderBy(F.desc("year")))
+    return F.coalesce((before + after) / 2, before, after).alias(name)
+
+
 def _examples(panel: DataFrame, surveys: DataFrame, poverty_line: float) -> DataFrame:
-    """Each panel row with its label, its split and its features, gaps filled from the country's nearest years."""
+    """Each panel row with its features, its label and its split."""
     labels = (
         poverty.national(surveys)
         .where(F.col("poverty_line") == poverty_line)
         .groupBy(F.col("survey_year").alias("year"), "country_code")
         .agg(F.avg("headcount").alias("label"))
     )
-    country = Window.partitionBy("country_code")
+    features = {name: finite(feature) for name, feature in _features().items()}
+    held_out = F.col("year") % TEST_EVERY_YEARS == 0
+    return (
+        economy.with_gdp_per_capita(panel)
+        .withColumns(features)
+        .select(*PANEL_KEY, *map(_from_nearest_years, features))
+        .join(labels, list(PANEL_KEY), "left")
+        .withColumn("split", F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train"))
+        .withColumn("target", F.when(~held_out, clamp(F.col("label"), 0.0, 1.0)))
+    )
 
-    def nearest(name: str) -> Column:
-        before, after = (F.last(name, ignorenulls=True).over(country.orderBy(by)) for by in (F.asc("year"), F.desc("year")))
-        return F.coalesce((before + after) / 2, before, after).alias(name)
 
-    features = _features()
-    measured = economy.with_gdp_per_capita(panel).select(*PANEL_KEY, *(finite(f).alias(n) for n, f in features.items()))
-    split = F.when(F.isnull("label"), "unlabelled").when(F.col("year") % TEST_EVERY_YEARS == 0, "test").otherwise("train")
-    return measured.select(*PANEL_KEY, *map(nearest, features)).join(labels, list(PANEL_KEY), "left").withColumn("split", split)
+def _with_scores(examples: DataFrame, scales: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """Standardise the features, each by its mean and a deviation signed so that its score rises with poverty.
+
+    As all scores point the same way, one that a country never reports can be taken as the mean of the others.
+    """
+    scores = {
+        name: clamp((F.col(name) - mean) / deviation, -MAX_DEVIATIONS, MAX_DEVIATIONS)
+        for name, (mean, deviation) in scales.items()
+    }
+    return (
+        examples.withColumns(scores)
+        .withColumn("stand_in", F.zeroifnull(array_mean(F.array_compact(F.array(*scales)))))
+        .withColumns({name: F.coalesce(name, "stand_in") for name in scales})
+    )
+
+
+def _fit(scored: DataFrame, features: list[str]) -> Column:
+    """Fit the model to the training rows and return its prediction as an expression."""
+    training = scored.where("split = 'train'").select("target", array_to_vector(F.array(*features)).alias("features"))
+    model = GeneralizedLinearRegression(family="binomial", labelCol="target", regParam=RIDGE, tol=1e-2).fit(training)
+    terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def predict(panel: DataFrame, surveys: DataFrame, poverty_line: float = POVERTY_LINE) -> DataFrame:
-    """Each panel row with its `split`, its surveyed rate as `label`, and `predicted_headcount`."""
+    """Each panel row with its `split`, its surveyed rate as `label`, and `predicted_headcount`.
+
+    With nothing to learn from, the prediction is the mean training label, or one half without any label.
+    """
     examples, names = checkpoint(_examples(panel, surveys, poverty_line)), list(_features())
-    is_training, target = F.col("split") == "train", clamp(F.col("label"), 0.0, 1.0)
-    described = (F.array(F.avg(name), F.stddev_pop(name), F.covar_pop(name, target)) for name in names)
-    mean_label, labels_vary, *summaries = (
-        examples.where(is_training).agg(F.avg(target), F.min(target) < F.max(target), *described).first()
-    )
-    # Every score is turned so that it rises with poverty. A feature that a country never reports can then
-    # stand in as the mean of those that it does report.
-    scores = {
-        name: clamp((F.col(name) - mean) / (spread if link > 0 else -spread), -MAX_DEVIATIONS, MAX_DEVIATIONS)
-        for name, (mean, spread, link) in zip(names, summaries)
-        if spread and link
+    described = (f"array(avg({name}), stddev_pop({name}), covar_pop({name}, target))" for name in names)
+    training = examples.where("split = 'train'")
+    mean_label, labels_vary, *summaries = training.selectExpr("avg(target)", "min(target) < max(target)", *described).first()
+    scales = {
+        name: (mean, math.copysign(deviation, covariance))
+        for name, (mean, deviation, covariance) in zip(names, summaries)
+        if deviation and covariance
     }
-    if labels_vary and scores:
-        stand_in = F.try_divide(sum(map(F.zeroifnull, scores)), sum(F.isnotnull(name).cast("int") for name in scores))
-        filled = examples.withColumns(scores).withColumns({name: F.coalesce(name, stand_in, F.lit(0.0)) for name in scores})
-        training = VectorAssembler(inputCols=list(scores), outputCol="features").transform(filled.where(is_training))
-        regression = GeneralizedLinearRegression(family="binomial", labelCol="target", regParam=RIDGE, tol=1e-2)
-        model = regression.fit(training.withColumn("target", target))
-        log_odds = sum(F.col(name) * weight for name, weight in zip(scores, model.coefficients.toArray().tolist()))
-        predicted = filled.withColumn("predicted_headcount", 1 / (1 + F.exp(-model.intercept - log_odds)))
+    if labels_vary and scales:
+        examples = _with_scores(examples, scales)
+        prediction = _fit(examples, list(scales))
     else:
-        predicted = examples.withColumn("predicted_headcount", F.lit(0.5 if mean_label is None else mean_label))
-    return predicted.select(*PANEL_KEY, "split", "label", "predicted_headcount")
+        prediction = F.lit(0.5 if mean_label is None else mean_label)
+    return examples.select(*PANEL_KEY, "split", "label", prediction.alias("predicted_headcount"))
 
 
 def held_out_error(predictions: DataFrame) -> DataFrame:

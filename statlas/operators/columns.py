@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from statlas.errors import MissingColumnError
 from statlas.functions.names import quoted
 
-_NULL_IF_BLANK = {"string": "nullif({0}, '')", "double": "nanvl({0}, NULL)", "float": "nanvl({0}, NULL)"}
+_NULL_IF_BLANK = {"string": "if({0} != '', {0}, NULL)", "double": "nanvl({0}, NULL)", "float": "nanvl({0}, NULL)"}
 
 
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "the table") -> DataFrame:

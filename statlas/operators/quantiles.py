@@ -11,9 +11,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statlas.functions.names import quoted
+from statlas.functions.statistics import array_mean, sorted_median
 from statlas.functions.values import any_of
 from statlas.operators.joins import lookup
 from statlas.operators.ordering import has_group_over
+from statlas.operators.reshape import unpivot_columns
 from statlas.sources.workspace import checkpoint, stage
 
 MAX_QUANTILE_ROWS = 50_000
@@ -96,6 +99,39 @@ def aggregate_with_quantiles(
     return result.withColumns(named).drop("_quantiles")
 
 
+def summarize_columns(
+    df: DataFrame,
+    keys: Sequence[str],
+    labels: Mapping[str, str | int],
+    label_name: str,
+    *,
+    max_group_rows: int = MAX_QUANTILE_ROWS,
+) -> DataFrame:
+    """The count, mean, min, max and exact median of several columns, as a row per group and column with values.
+
+    `labels` maps each column to what stands for it in the result. While the groups are small they are gathered
+    column by column, which spares unpivoting the rows and sorting the cells.
+    """
+    if not labels or has_group_over(df, keys, max_group_rows):
+        cells = unpivot_columns(df, keys, labels, label_name, "value").where("value IS NOT NULL")
+        totals = [F.expr(f"{name}(value) AS {name}") for name in ("count", "mean", "min", "max")]
+        return aggregate_with_quantiles(
+            cells, [*keys, label_name], totals, "value", {"median": 0.5}, max_group_rows=max_group_rows
+        )
+    columns = ", ".join(f"sort_array(collect_list(double({quoted(name)})))" for name in labels)
+    gathered = df.groupBy(*keys).agg(F.expr(f"array({columns})").alias("columns"))
+    values = F.col("values")
+    return gathered.selectExpr(*keys, "posexplode_outer(columns) AS (index, values)").where(F.size(values) > 0).select(
+        *keys,
+        F.get(F.lit(list(labels.values())), "index").alias(label_name),
+        F.size(values).cast("bigint").alias("count"),
+        array_mean(values).alias("mean"),
+        F.array_min(values).alias("min"),
+        F.array_max(values).alias("max"),
+        sorted_median(values).alias("median"),
+    )
+
+
 def weighted_percentiles(
     df: DataFrame,
     keys: Sequence[str],

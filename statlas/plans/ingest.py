@@ -45,10 +45,16 @@ def _screen(split_lines: DataFrame, width: Column, has_bad_value: Column) -> Scr
 
 def parse_surveys(lines: DataFrame) -> Screened:
     """One typed row per accepted line of the survey files, with its file name and line number."""
-    fields = [(name, kind, F.get("fields", index)) for index, (name, kind) in enumerate(SURVEY_FIELDS.items())]
-    has_bad_value = any_of(~is_readable(field, kind) for _, kind, field in fields if kind != "string")
-    accepted, rejected = _screen(_with_fields(_data_lines(lines)), F.lit(len(fields)), has_bad_value)
-    values = (read_field(field, kind).alias(name) for name, kind, field in fields)
+    kinds = list(SURVEY_FIELDS.values())
+
+    # One loop per type, instead of one test per field, keeps the generated code small enough to be compiled.
+    def has_unreadable(kind: str) -> Column:
+        positions = F.lit([index for index, declared in enumerate(kinds) if declared == kind])
+        return F.exists(positions, lambda index: ~is_readable(F.get("fields", index), kind))
+
+    has_bad_value = any_of(has_unreadable(kind) for kind in sorted(set(kinds) - {"string"}))
+    accepted, rejected = _screen(_with_fields(_data_lines(lines)), F.lit(len(kinds)), has_bad_value)
+    values = (read_field(F.get("fields", index), kinds[index]).alias(name) for index, name in enumerate(SURVEY_FIELDS))
     return Screened(accepted.select(*LINE_ORDER, *values), rejected)
 
 

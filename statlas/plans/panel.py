@@ -61,18 +61,22 @@ def _one_row_per_country(series: DataFrame, columns: Mapping[str, str]) -> DataF
     later, by a condition on all measures, would make Spark derive a constraint for every subset of them.
     """
     years = indicators.year_columns(series)
-    by_code = F.map_from_entries(F.collect_list(F.struct("indicator_code", double_array(list(years)))))
-    observed = ", ".join(f"max(nvl2({name}, {year}, NULL))" for name, year in years.items())
-    gathered = series.groupBy("country_code").agg(
-        by_code.alias("_series"), F.expr(f"CAST(array({observed}) AS ARRAY<INT>)").alias("_years")
-    )
+    entries = series.select("country_code", F.struct("indicator_code", double_array(list(years))).alias("entry"))
+    # Partial lists would save nothing, so the series are brought together before they are collected.
+    gathered = entries.repartition("country_code").groupBy("country_code")
+    by_country = gathered.agg(F.map_from_entries(F.collect_list("entry")).alias("_series"))
+    observed_years = f"""transform(
+        CAST(array({", ".join(map(str, years.values()))}) AS ARRAY<INT>),
+        (year, i) -> if(exists(map_values(_series), yearly -> yearly[i] IS NOT NULL), year, NULL)
+    )"""
     lookups = (f"_series[{text_literal(code)}] AS {quoted(name)}" for code, name in columns.items())
-    return gathered.selectExpr("country_code", "_years", *lookups)
+    return by_country.selectExpr("country_code", f"{observed_years} AS _years", *lookups)
 
 
 def _one_row_per_year(by_country: DataFrame, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
     rows = by_country.selectExpr("*", "posexplode_outer(_years) AS (_position, year)").where("year IS NOT NULL")
-    return rows.selectExpr("year", *labels, *(f"{quoted(name)}[_position] AS {quoted(name)}" for name in measures))
+    cells = (f"get({quoted(name)}, _position) AS {quoted(name)}" for name in measures)
+    return rows.selectExpr("year", *labels, *cells)
 
 
 def merge_topics(tables: Mapping[str, DataFrame], names: Sequence[str] = topics.WIDE_TOPICS) -> DataFrame:

@@ -49,21 +49,15 @@ def broken_rules(extract: DataFrame) -> DataFrame:
 
 def key_collisions(surveys: DataFrame) -> DataFrame:
     """The survey keys that several rows share, and whether averaging their deciles blends different values."""
-    variants = (
-        surveys.where(all_present(SURVEY_KEY))
-        .groupBy(*SURVEY_KEY, "welfare_type", "poverty_line")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.expr(f"{extreme}({name}) AS {extreme}_{name}") for name in DECILES for extreme in ("min", "max")),
-        )
-    )
-    keys = variants.groupBy(*SURVEY_KEY).agg(
-        F.sum("row_count").alias("row_count"),
-        F.count_distinct("welfare_type").alias("welfare_types"),
-        F.count_distinct("poverty_line").alias("poverty_lines"),
-        any_of(F.expr(f"min(min_{name}) < max(max_{name})") for name in DECILES).alias("deciles_differ"),
+    by_key = surveys.where(all_present(SURVEY_KEY)).groupBy(*SURVEY_KEY)
+    deciles_differ = any_of(F.min(name) < F.max(name) for name in DECILES)
+    shared = by_key.agg(F.count("*").alias("row_count"), deciles_differ.alias("deciles_differ")).where("row_count > 1")
+    # Spark copies every row once per distinct count, so these get an aggregate of their own, without the deciles.
+    variety = by_key.agg(
+        F.count_distinct("welfare_type").alias("welfare_types"), F.count_distinct("poverty_line").alias("poverty_lines")
     )
-    return keys.where("row_count > 1")
+    collisions = shared.join(variety, list(SURVEY_KEY))
+    return collisions.select(*SURVEY_KEY, "row_count", "welfare_types", "poverty_lines", "deciles_differ")
 
 
 def dimension_conflicts(surveys: DataFrame) -> DataFrame:

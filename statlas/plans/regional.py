@@ -12,7 +12,7 @@ from statlas.functions.statistics import correlation
 from statlas.functions.values import all_present, map_codes, safe_ratio, sum_of
 from statlas.operators.joins import lookup
 from statlas.operators.ordering import rank_descending
-from statlas.operators.quantiles import aggregate_with_quantiles
+from statlas.operators.quantiles import summarize_columns
 from statlas.plans import indicators, timeseries
 from statlas.schema import SERIES_KEY
 from statlas.sources.workspace import checkpoint
@@ -38,16 +38,14 @@ def gdp_unemployment_correlation(panel: DataFrame, after_year: int) -> DataFrame
 
 def measure_summary(series: DataFrame, geography: DataFrame) -> DataFrame:
     """Count, mean, exact median and extremes of the countries' values per region, indicator and year."""
-    keys = ["region_name", "indicator_code", "year"]
-    observations = indicators.to_observations(checkpoint(_in_regions(series, geography).drop("country_code")))
-    aggregates = [
-        F.count("*").alias("country_count"),
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
-    summary = aggregate_with_quantiles(observations, keys, aggregates, "value", {"median_value": 0.5})
-    return summary.select(*keys, "country_count", "mean_value", "median_value", "min_value", "max_value")
+    keys, years = ["region_name", "indicator_code"], indicators.year_columns(series)
+    located = checkpoint(_in_regions(series, geography).drop("country_code"))
+    return summarize_columns(located, keys, years, "year").select(
+        *keys,
+        F.col("year").cast("int"),
+        F.col("count").alias("country_count"),
+        *(F.col(statistic).alias(f"{statistic}_value") for statistic in ("mean", "median", "min", "max")),
+    )
 
 
 def population_rollup(panel: DataFrame) -> DataFrame:

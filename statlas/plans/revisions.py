@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlas.catalog import Catalog
+from statlas.functions.names import text_literal
 from statlas.functions.values import all_present, any_present, evaluated_once
 from statlas.operators.columns import blank_to_null, require_columns
 from statlas.operators.joins import lookup
@@ -70,8 +71,9 @@ def refresh_panel(table: VersionedTable, usable: DataFrame, catalog: Catalog, ge
     The panel keeps no versions, so `usable` must hold all revisions so far of the cells that it mentions.
     """
     winners = last_per_key(usable.select(*OBSERVATION_COLUMNS), CELL_KEY, VERSION_ORDER)
-    # A country-year has at most one winner per catalogued indicator.
-    new_values = F.map_from_entries(F.collect_list(F.struct("indicator_code", "value")))
+    # A patch has at most one entry per catalogued indicator. NaN, which no cleaned value is, marks a removal.
+    entry = F.struct("indicator_code", F.coalesce("value", F.lit(float("nan"))))
+    new_values = F.map_from_entries(F.collect_list(entry))
     patches = attach(winners.groupBy(*PANEL_KEY).agg(new_values.alias("patch")), geography)
     if years := partition_values(usable, "year"):
         table.replace_partitions(_apply_patches(table.read(years), patches, catalog), years)
@@ -79,15 +81,17 @@ def refresh_panel(table: VersionedTable, usable: DataFrame, catalog: Catalog, ge
 
 
 def _apply_patches(panel: DataFrame, patches: DataFrame, catalog: Catalog) -> DataFrame:
-    patch = F.col("patch")
-    merged = panel.join(patches.withColumnsRenamed({name: f"new_{name}" for name in GEOGRAPHY}), list(PANEL_KEY), "full")
-    geography = {name: F.coalesce(name, f"new_{name}") for name in GEOGRAPHY}
-    measures = {
-        name: F.when(F.map_contains_key(patch, code), patch[code]).otherwise(F.col(name))
-        for code, name in catalog.measure_by_code.items()
-    }
-    patched = merged.withColumns(geography | measures).withColumn("has_value", evaluated_once(any_present(measures)))
-    return patched.where("has_value").select(*panel.columns)
+    merged = panel.alias("stored").join(patches.alias("new"), list(PANEL_KEY), "full")
+    patched = merged.selectExpr(
+        *PANEL_KEY,
+        *(f"nvl2(stored.year, stored.{name}, new.{name}) AS {name}" for name in GEOGRAPHY),
+        *(
+            f"nanvl(coalesce(patch[{text_literal(code)}], {name}), NULL) AS {name}"
+            for code, name in catalog.measure_by_code.items()
+        ),
+    )
+    has_value = evaluated_once(any_present(catalog.measures))
+    return patched.withColumn("has_value", has_value).where("has_value").drop("has_value")
 
 
 def history(revisions: DataFrame) -> DataFrame:

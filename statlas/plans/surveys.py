@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlas.functions.values import all_present, any_present, first_number, truncate
-from statlas.operators.columns import blank_to_null, drop_columns, move_to_front, require_columns
+from statlas.functions.values import all_present, any_present, truncate
+from statlas.operators.columns import blank_to_null, drop_columns, move_to_front, require_columns, union_all
 from statlas.operators.joins import lookup
 from statlas.operators.ordering import with_place
-from statlas.operators.reshape import pivot_mean, unpivot_columns
+from statlas.operators.reshape import pivot_mean
 from statlas.operators.screening import Screened
 from statlas.operators.selection import ascending
 from statlas.plans.geography import attach
@@ -74,12 +74,11 @@ def survey_entity(surveys: DataFrame) -> DataFrame:
 def decile_entity(surveys: DataFrame) -> DataFrame:
     """Ten rows per estimate, one per welfare share, in order of decile number.
 
-    A sort on ten values could use only ten tasks, so a hash of the estimate spreads each decile further.
+    Nothing is sorted or shuffled: the deciles are read one after the other, each as one column of `surveys`.
+    That keeps their order for a table that comes straight from storage, as the cleaned surveys do.
     """
-    tagged = surveys.withColumn("_spread", F.hash("*"))
-    shares = unpivot_columns(tagged, [*SURVEY_KEY, "_spread"], dict(zip(DECILES, DECILES)), "name", "value")
-    numbered = shares.withColumn("_number", first_number(F.col("name")))
-    return numbered.orderBy("_number", "_spread").drop("_number", "_spread")
+    shares = surveys.select(*SURVEY_KEY, *DECILES)
+    return union_all(shares.selectExpr(*SURVEY_KEY, f"'{name}' AS name", f"{name} AS value") for name in DECILES)
 
 
 def widen_deciles(deciles: DataFrame) -> DataFrame:

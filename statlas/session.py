@@ -10,8 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A mean per year column needs two buffer fields, so long extracts outgrow the default of 100.
     "spark.sql.codegen.maxFields": "200",
-    # Jobs that build several wide tables generate more classes than the default cache of 100 holds.
+    # Wide stages take long to compile and recur from job to job, so their classes are kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Adaptive execution describes the plan again after every stage, which is slow in the long format.
     "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, given by its encoded URI as `DataFrame.inputFiles` lists it."""
+    filesystem, location = _open(spark, unquote(uri))
+    return filesystem.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, location = _open(spark, folder)

@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from statlas.errors import MissingInputError
 from statlas.sources import filesystem
 
+SMALL_TABLE_BYTES = 32 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which is a file or a folder of files."""
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, a file or a folder. A schema saves the job that looks up its own."""
     path = table_path(data_dir, name)
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"input table {name} not found at {path}")
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, *, replace: bool = True) -> DataFrame:
@@ -25,9 +27,12 @@ def write_table(df: DataFrame, path: str, *, replace: bool = True) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share out a table with fewer files than there are cores, ahead of heavy work per row.
+    """Share a small table out over all cores, ahead of heavy work per row.
 
-    A large table has enough files and is returned as it is, so this never shuffles much.
+    A few megabytes of Parquet are one or two row groups and would keep as many cores busy. A larger table
+    splits well by itself and is returned as it is, so this never shuffles much.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(files) < cores and sum(filesystem.size(spark, file) for file in files) < SMALL_TABLE_BYTES
+    return df.repartition(cores) if is_small else df

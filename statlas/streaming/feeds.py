@@ -11,8 +11,11 @@ from statlas.sources.tables import read_table, table_path
 
 MAX_FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_folder(
@@ -42,16 +45,17 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, landing: str, ba
 def start(spark: SparkSession, query: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:
     """Start a query, resuming from `checkpoint_path` if it has run before.
 
-    State grows with the data, so it is kept in RocksDB on disk unless the session names another store.
+    State grows with the data, so unless the session says otherwise it is kept on disk in RocksDB, and each
+    batch saves only its changes. The query copies these settings; the session is left as it was.
     """
-    query = query.option("checkpointLocation", str(checkpoint_path))
-    if spark.conf.get(_STATE_STORE, None):
-        return query.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     try:
-        return query.start()
+        for key, value in defaults.items():
+            spark.conf.set(key, value)
+        return query.option("checkpointLocation", str(checkpoint_path)).start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in defaults:
+            spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, query: DataStreamWriter, checkpoint_path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statlas.operators import quantiles
 from statlas.operators.ordering import rank_descending, with_neighbour, with_place
-from statlas.operators.quantiles import aggregate_with_quantiles, weighted_percentiles
+from statlas.operators.quantiles import aggregate_with_quantiles, summarize_columns, weighted_percentiles
 from tests.comparison import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -83,6 +83,18 @@ def test_interpolated_quantiles(rows, groups, table, max_group_rows, frequency):
         assert by_name[name] == pytest.approx([len(members), *np.quantile(values, list(levels.values()))], rel=3e-16, abs=0)
 
 
+@either_size
+def test_summaries_of_several_columns(rows, groups, max_group_rows):
+    labels = {"id": "first", "value": "second", "blank": "third"}
+    expected = [
+        (name, label, len(values), *(float(statistic(values)) for statistic in (np.mean, min, max, np.median)))
+        for name, members in groups.items()
+        for label, values in zip(["first", "second"], zip(*members))
+    ]
+    with_blank = rows.withColumn("blank", F.lit(None))
+    assert_rows(summarize_columns(with_blank, ["name"], labels, "column", max_group_rows=max_group_rows), expected)
+
+
 @either_size
 def test_weighted_percentiles_compare_huge_weights_exactly(rows, groups, max_group_rows):
     scale, percents, expected = 2**60, [10, 50, 90, 100], defaultdict(dict)
