@@ -17,6 +17,11 @@ def text_literal(text: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
+def double_literal(value: float) -> str:
+    """A finite number as a SQL constant of type double, with all of its digits."""
+    return f"{float(value)!r}D"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))

@@ -5,12 +5,13 @@ apply the feed, which is safe to repeat.
 """
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from statlas.jobs.stored_tables import open_warehouse, store
 from statlas.jobs.support import Inputs, Outputs
-from statlas.plans import indicators, revisions
+from statlas.plans import revisions
 from statlas.plans.analyses import PANEL_TABLE
 
 logger = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = open_warehouse(spark, outputs).storage("observations")
     if not table.version():
-        revisions.store_observations(table, indicators.to_observations(inputs.series_in_scope()))
+        revisions.store_observations(table, inputs.observations())
     revisions.merge_into_observations(table, _usable_revisions(inputs, outputs))
     return revisions.current_observations(table)
 
@@ -41,7 +42,8 @@ def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
         store(warehouse, PANEL_TABLE, inputs.panel())
     years = revisions.refresh_panel(table, _usable_revisions(inputs, outputs), inputs.catalog, inputs.geography)
     logger.info("rewrote the panel for the years %s", sorted(years))
-    return warehouse.table(PANEL_TABLE)
+    warehouse.register(PANEL_TABLE)
+    return table.read()
 
 
 def observation_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,3 +51,16 @@ def observation_history(spark: SparkSession, data_dir: str, output_dir: str | No
     warehouse = open_warehouse(spark, Outputs(spark, output_dir))
     warehouse.replace("observation_history", revisions.history(Inputs(spark, data_dir).revisions))
     return warehouse.table("observation_history")
+
+
+def observations_as_of(spark: SparkSession, data_dir: str, instant: str = "2025-07-01") -> DataFrame:
+    """The observations as they were published at a past instant, in ISO form and UTC unless it says otherwise."""
+    inputs, moment = Inputs(spark, data_dir), datetime.fromisoformat(instant)
+    published = revisions.published_by(inputs.revisions, moment.replace(tzinfo=moment.tzinfo or UTC))
+    return revisions.apply(inputs.observations(), revisions.usable(published, inputs.catalog, inputs.surveys))
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator, how many values the corrections add, remove and change, and by how much."""
+    inputs = Inputs(spark, data_dir)
+    return revisions.impact(inputs.observations(), revisions.usable(inputs.revisions, inputs.catalog, inputs.surveys))

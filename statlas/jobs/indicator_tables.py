@@ -110,6 +110,14 @@ def merge_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.merge_topics({name: topics.topic_table(long_rows, catalog, name) for name in topics.WIDE_TOPICS})
 
 
+def panel_from_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel assembled from the seven topic tables, which shows that they hold all of it."""
+    inputs = Inputs(spark, data_dir)
+    long_rows = _shared_long_rows(inputs, inputs.catalog)
+    tables = {name: topics.topic_table(long_rows, inputs.catalog, name) for name in topics.TOPIC_TAGS}
+    return panel.from_topics(tables, inputs.catalog, inputs.geography)
+
+
 def country_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the country-year panel as CSV: all catalogued measures with each country's geography."""
     return export_csv(Inputs(spark, data_dir).panel(), Outputs(spark, output_dir).path("country_indicators"))

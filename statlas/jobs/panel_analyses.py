@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statlas.catalog import POPULATION_MEASURES
 from statlas.jobs.support import Inputs
-from statlas.operators.moments import correlation_table
+from statlas.operators.correlation import correlation_table
 from statlas.plans import analyses, economy, indicators, regional, timeseries
 from statlas.plans.analyses import RISER_COUNT, SNAPSHOT_YEAR, TREND_AFTER_YEAR, TREND_REGION
 from statlas.plans.indicators import years_after

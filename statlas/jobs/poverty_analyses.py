@@ -37,3 +37,14 @@ def regional_welfare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population-weighted consumption percentiles per region, pooled from the countries' deciles."""
     inputs = Inputs(spark, data_dir)
     return poverty.regional_welfare_quantiles(inputs.surveys, inputs.geography)
+
+
+def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's inequality lies within its countries and how much between them."""
+    inputs = Inputs(spark, data_dir)
+    return poverty.inequality_decomposition(inputs.surveys, inputs.geography)
+
+
+def growth_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each tenth's consumption grew over a run of comparable surveys, which shows whom growth reached."""
+    return poverty.growth_incidence(Inputs(spark, data_dir).surveys)

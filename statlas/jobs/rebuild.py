@@ -134,13 +134,13 @@ def rebuild(
 
 def country_summary(warehouse: Warehouse, catalog: Catalog) -> DataFrame:
     """What the two stored tables hold for each surveyed country, as a check on a rebuild."""
-    surveyed = warehouse.table(SURVEY_TABLE).groupBy("country_code", "country_name", "region_name").agg(
+    surveyed = warehouse.storage(SURVEY_TABLE).read().groupBy("country_code", "country_name", "region_name").agg(
         F.count("*").alias("survey_rows"),
         F.avg("gini").alias("average_gini"),
         F.avg("decile10").alias("average_decile10"),
     )
     filled_cells = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in catalog.measures))
-    measured = warehouse.table(PANEL_TABLE).groupBy("country_code").agg(
+    measured = warehouse.storage(PANEL_TABLE).read().groupBy("country_code").agg(
         F.count("*").alias("panel_rows"),
         F.sum(filled_cells).alias("panel_values"),
         F.avg("gdp").alias("average_gdp"),

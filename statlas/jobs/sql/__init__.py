@@ -2,7 +2,7 @@
 
 The statements are written for clarity, with the windows, pairings and whole-group aggregates that the jobs
 avoid. The tests compare each job with the file of its name. A file may read the result of other files as
-tables, which it lists on a `-- uses:` line.
+tables, which it lists on `-- uses:` lines.
 """
 
 import re
@@ -15,8 +15,8 @@ def _statement(name: str) -> str:
 
 def _dependencies(name: str) -> list[str]:
     """Everything that a statement reads, directly or not, each after what it needs itself."""
-    listed = re.search(r"^-- uses: (.+)$", _statement(name), re.MULTILINE)
-    direct = listed.group(1).split(", ") if listed else []
+    lines = re.findall(r"^-- uses: (.+)$", _statement(name), re.MULTILINE)
+    direct = [used for line in lines for used in line.split(", ")]
     return list(dict.fromkeys(needed for used in direct for needed in (*_dependencies(used), used)))
 
 

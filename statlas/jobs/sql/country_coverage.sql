@@ -9,10 +9,17 @@ WITH counted AS (
             WHERE country_code = known.country_code
         ) AS series_rows,
         (
-            SELECT count(DISTINCT year) FROM indicators_long WHERE country_code = known.country_code AND value IS NOT NULL
+            SELECT count(DISTINCT year) FROM indicators_long
+            WHERE country_code = known.country_code AND value IS NOT NULL
         ) AS observed_years
     FROM (SELECT country_code FROM raw_surveys UNION SELECT country_code FROM raw_indicators) AS known
     WHERE country_code != ''
 )
-SELECT *, CASE WHEN survey_rows = 0 THEN 'no_survey' WHEN observed_years = 0 THEN 'no_indicators' ELSE 'in_panel' END AS status
+SELECT
+    *,
+    CASE
+        WHEN survey_rows = 0 THEN 'no_survey'
+        WHEN observed_years = 0 THEN 'no_indicators'
+        ELSE 'in_panel'
+    END AS status
 FROM counted

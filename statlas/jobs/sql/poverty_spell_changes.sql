@@ -1,7 +1,9 @@
 -- The yearly change in poverty within each run of comparable surveys.
 -- uses: surveys_clean
 WITH usable AS (
-    SELECT country_code, reporting_level, welfare_type, survey_comparability, poverty_line, survey_year, headcount, row_id
+    SELECT
+        country_code, reporting_level, welfare_type, survey_comparability, poverty_line,
+        survey_year, headcount, row_id
     FROM surveys_clean
 ),
 yearly AS (

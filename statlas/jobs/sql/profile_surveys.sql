@@ -6,7 +6,9 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
 types AS (
-    SELECT column_name, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(kind) END AS column_type
+    SELECT
+        column_name,
+        CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(kind) END AS column_type
     FROM (SELECT DISTINCT typeof(COLUMNS(*)) FROM surveys_clean) UNPIVOT (kind FOR column_name IN (COLUMNS(*)))
 ),
 typed AS (

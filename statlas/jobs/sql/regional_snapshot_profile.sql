@@ -2,11 +2,13 @@
 -- uses: regional_snapshot
 WITH cells AS (
     SELECT column_name, cell, if(column_name != 'region_name', try_cast(cell AS DOUBLE), NULL) AS number
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM regional_snapshot) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM regional_snapshot)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT
     column_name,
-    CASE column_name WHEN 'region_name' THEN 'string' WHEN 'num_countries' THEN 'bigint' ELSE 'double' END AS column_type,
+    CASE column_name WHEN 'region_name' THEN 'string' WHEN 'num_countries' THEN 'bigint' ELSE 'double' END
+        AS column_type,
     coalesce(arg_min(cell, number), min(cell)) AS min,
     coalesce(arg_max(cell, number), max(cell)) AS max,
     count(DISTINCT cell) AS approx_unique,

@@ -11,15 +11,19 @@ SELECT
     )) AS total
 FROM (
     SELECT 'regions' AS table_name, column_name, cell
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM entity_regions) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM entity_regions)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'countries' AS table_name, column_name, cell
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM entity_countries) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM entity_countries)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'surveys' AS table_name, column_name, cell
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM entity_surveys) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM entity_surveys)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'deciles' AS table_name, column_name, cell
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM entity_deciles) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM entity_deciles)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 GROUP BY table_name, column_name

@@ -1,4 +1,7 @@
-"""Jobs that load the warehouse and answer from its named tables."""
+"""Jobs that load the warehouse and answer from its named tables.
+
+Their results are computed before they are returned, so a later load under the same names cannot change them.
+"""
 
 import logging
 from functools import partial
@@ -7,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statlas.jobs.support import Inputs, Outputs, concurrently
 from statlas.operators.ordering import with_place
-from statlas.operators.profiling import audit_tables
+from statlas.operators.profiling import audit_tables, table_shapes
 from statlas.plans import analyses, geography
 from statlas.plans.analyses import PANEL_TABLE, STANDARD_ANALYSES, SURVEY_TABLE
 from statlas.schema import PANEL_KEY
 from statlas.sources.csv_files import export_csv, write_csv
 from statlas.sources.warehouse import Warehouse
+from statlas.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +25,16 @@ PREVIEW_ROWS = 5
 # Analyses pick years from the panel and corrections rewrite years of it, so it is stored by year.
 _PARTITION_BY = {PANEL_TABLE: "year"}
 
+HOLDINGS_BY_REGION = """
+WITH measured AS (SELECT country_code, region_code, count(*) AS years FROM country_indicators GROUP BY ALL),
+surveyed AS (SELECT country_code, count(*) AS estimates FROM poverty_surveys GROUP BY ALL)
+SELECT region_code, region_name, count(*) AS country_count, sum(years) AS panel_rows, sum(estimates) AS survey_rows
+FROM measured
+JOIN surveyed USING (country_code)
+JOIN regions USING (region_code)
+GROUP BY region_code, region_name
+"""
+
 
 def open_warehouse(spark: SparkSession, outputs: Outputs) -> Warehouse:
     return Warehouse(spark, outputs.path("warehouse"))
@@ -31,6 +45,17 @@ def store(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     warehouse.replace(name, rows, _PARTITION_BY.get(name))
 
 
+def _wide_tables(inputs: Inputs) -> dict[str, DataFrame]:
+    return {PANEL_TABLE: inputs.panel(), SURVEY_TABLE: inputs.poverty_surveys()}
+
+
+def _store_all(inputs: Inputs, outputs: Outputs) -> Warehouse:
+    warehouse = open_warehouse(inputs.spark, outputs)
+    tables = {**_wide_tables(inputs), "regions": geography.regions(inputs.surveys)}
+    concurrently(inputs.spark, lambda name: store(warehouse, name, tables[name]), tables)
+    return warehouse
+
+
 def deliver_analysis(warehouse: Warehouse, outputs: Outputs, name: str) -> DataFrame:
     """Run a standard analysis on the stored tables, write its result as CSV and return it with places."""
     analysis = STANDARD_ANALYSES[name]
@@ -48,7 +73,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Hand the two wide tables over as CSV, load them into named tables and return control totals."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     warehouse = open_warehouse(spark, outputs)
-    tables = {PANEL_TABLE: inputs.panel(), SURVEY_TABLE: inputs.poverty_surveys()}
+    tables = _wide_tables(inputs)
 
     def load(name: str) -> DataFrame:
         store(warehouse, name, export_csv(tables[name], outputs.path(name)))
@@ -56,7 +81,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
         logger.info("first rows of %s:\n%s", name, "\n".join(map(str, stored.take(PREVIEW_ROWS))))
         return stored
 
-    return audit_tables(concurrently(spark, load, tables))
+    return checkpoint(audit_tables(concurrently(spark, load, tables)))
 
 
 def preview_panel(
@@ -65,20 +90,25 @@ def preview_panel(
     """Store the panel and read its first rows, by year and country, back from the named table."""
     warehouse = open_warehouse(spark, Outputs(spark, output_dir))
     store(warehouse, PANEL_TABLE, Inputs(spark, data_dir).panel())
-    return warehouse.table(PANEL_TABLE).orderBy(*PANEL_KEY).limit(rows)
+    return checkpoint(warehouse.table(PANEL_TABLE).orderBy(*PANEL_KEY).limit(rows))
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the tables, deliver the five standard analyses from them as CSV and return their headline figures."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    warehouse = open_warehouse(spark, outputs)
-    tables = {
-        PANEL_TABLE: inputs.panel(),
-        SURVEY_TABLE: inputs.poverty_surveys(),
-        "regions": geography.regions(inputs.surveys),
-    }
-    concurrently(spark, lambda name: store(warehouse, name, tables[name]), tables)
-    return _deliver_all(warehouse, outputs)
+    outputs = Outputs(spark, output_dir)
+    return _deliver_all(_store_all(Inputs(spark, data_dir), outputs), outputs)
+
+
+def query_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, query: str = HOLDINGS_BY_REGION
+) -> DataFrame:
+    """Store the tables and answer a Spark SQL query from them; by default, how much they hold on each region."""
+    return checkpoint(_store_all(Inputs(spark, data_dir), Outputs(spark, output_dir)).sql(query))
+
+
+def wide_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns that the two wide tables will have, without writing them."""
+    return table_shapes(_wide_tables(Inputs(spark, data_dir)))
 
 
 def report(spark: SparkSession, output_dir: str) -> DataFrame:

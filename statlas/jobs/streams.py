@@ -48,7 +48,7 @@ def stream_regional_trend(
     stream = _Stream(spark, data_dir, output_dir, "regional_means")
     regions = stage(stream.inputs.geography.select("country_code", "region_name"))
     stream.run("raw_indicators", batches, lambda feed: extracts.track_regional_means(feed, regions, stream.table))
-    return stream.table.read()
+    return extracts.regional_means(stream.table)
 
 
 def stream_survey_upsert(

@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlas.functions.values import all_present
 from statlas.operators.clustering import k_means
 from statlas.operators.moments import Moments, column_moments
 from statlas.operators.neighbours import nearest_neighbours
@@ -31,7 +30,8 @@ class Profiles(NamedTuple):
 
     @classmethod
     def from_panel(cls, panel: DataFrame, year: int = PROFILE_YEAR) -> Profiles:
-        complete = panel.where((F.col("year") == year) & all_present(PROFILE_MEASURES))
+        all_finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in PROFILE_MEASURES)
+        complete = panel.where(F.col("year") == year).where(all_finite)
         rows = checkpoint(complete.select("country_code", "region_name", *PROFILE_MEASURES))
         moments = column_moments(rows, PROFILE_MEASURES)
         return cls(moments.standardize(rows), moments)

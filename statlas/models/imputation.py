@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from statlas.catalog import Catalog
 from statlas.functions.statistics import array_mean
 from statlas.functions.values import clamp, finite, map_codes, safe_ratio
-from statlas.operators.moments import pairwise_moments
+from statlas.operators.correlation import pairwise_moments
 from statlas.operators.profiling import QUANTILE_ACCURACY
 from statlas.operators.small_tables import local_table
 from statlas.plans import indicators, timeseries
@@ -88,13 +88,14 @@ def _fit(countries: DataFrame, numbers: dict[str, int], years: range) -> DataFra
     points = countries.select(F.explode("series").alias("indicator_code", "own")).select(
         "indicator_code", "own.level", F.inline("own.visible")
     )
-    yearly = defaultdict(dict)
-    for row in points.groupBy("indicator_code", "year").agg(
+    summary = points.groupBy("indicator_code", "year").agg(
         F.avg(F.col("value") - F.col("level")).alias("effect"),
         F.avg("level").alias("level"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
-    ).collect():
+    )
+    yearly = defaultdict(dict)
+    for row in summary.collect():
         yearly[row.indicator_code][row.year] = row
     donors = _rank_donors(countries, list(numbers))
 

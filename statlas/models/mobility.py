@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statlas.functions.names import double_literal
 from statlas.sources.workspace import checkpoint
 
 # GDP per person at which the second, third and fourth income class begin.
@@ -45,8 +46,9 @@ def project(incomes: DataFrame, base_year: int, steps: int) -> DataFrame:
     regions = counts.where("starters > 0").groupBy("region_name").agg(F.array(*starting_shares).alias("start"))
 
     def outcome(step: int, income_class: int) -> str:
-        by_origin = np.linalg.matrix_power(chances, step)[:, income_class - 1].tolist()
-        return f"struct({step} AS step, {income_class} AS income_class, array({', '.join(f'{p!r}D' for p in by_origin)}) AS chance)"
+        """The chance of being in a class at a step, for each class of origin."""
+        by_origin = ", ".join(map(double_literal, np.linalg.matrix_power(chances, step)[:, income_class - 1]))
+        return f"struct({step} AS step, {income_class} AS income_class, array({by_origin}) AS chance)"
 
     outcomes = ", ".join(outcome(step, income_class) for step in range(steps + 1) for income_class in CLASSES)
     share = sum(F.get("start", index) * F.get("chance", index) for index in range(len(CLASSES)))

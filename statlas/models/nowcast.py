@@ -95,8 +95,8 @@ def predict(panel: DataFrame, surveys: DataFrame, poverty_line: float = POVERTY_
     """
     examples, names = checkpoint(_examples(panel, surveys, poverty_line)), list(_features())
     described = (f"array(avg({name}), stddev_pop({name}), covar_pop({name}, target))" for name in names)
-    training = examples.where("split = 'train'")
-    mean_label, labels_vary, *summaries = training.selectExpr("avg(target)", "min(target) < max(target)", *described).first()
+    overview = examples.where("split = 'train'").selectExpr("avg(target)", "min(target) < max(target)", *described)
+    mean_label, labels_vary, *summaries = overview.first()
     scales = {
         name: (mean, math.copysign(deviation, covariance))
         for name, (mean, deviation, covariance) in zip(names, summaries)

@@ -6,103 +6,131 @@ iterations then run on all rows as aggregates.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statlas.functions.names import double_literal
 from statlas.operators.small_tables import collect_small
 
 SEED_SAMPLE_SIZE = 400
 SEED_RESTARTS = 30
 MAX_ITERATIONS = 50
 SETTLED_SHARE = 0.01
+# A point closer than this to a centre, in squared distance, is that centre up to rounding.
+_SAME_POINT = 1e-24
 
 
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    """An array of a row's squared distance to each centre."""
+class _Assignment(NamedTuple):
+    """The centres that attracted points, the means of their members, and how many points changed cluster."""
 
-    def to(centre: np.ndarray) -> str:
-        gaps = (f"({name} - double('{value!r}'))" for name, value in zip(features, centre.tolist()))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    centres: np.ndarray
+    means: np.ndarray
+    moved: int
 
-    return F.expr(f"array({', '.join(map(to, centres))})")
 
+@dataclass(frozen=True)
+class _Points:
+    """The passes over all points that k-means needs. Each returns a bounded number of rows."""
 
-def _closest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(features, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    rows: DataFrame
+    id_column: str
+    features: Sequence[str]
 
+    def squared_distances(self, centres: np.ndarray) -> Column:
+        def to(centre: np.ndarray) -> str:
+            return " + ".join(f"pow({name} - {double_literal(at)}, 2)" for name, at in zip(self.features, centre))
 
-def _weighted_sample(points: DataFrame, id_column: str, features: Sequence[str], count: int) -> np.ndarray:
-    """Rows of features and a weight that stand for all points.
+        return F.expr(f"array({', '.join(map(to, centres))})")
 
-    Far points are favoured and weighted down to match, so that small distant clusters are not missed: the
-    lightweight coreset of Bachem, Lucic and Krause (2018).
-    """
-    remoteness = F.get(_squared_distances(features, np.zeros((1, len(features)))), 0) / len(features)
-    chance = F.least(F.lit(1.0), SEED_SAMPLE_SIZE / count * (1 + remoteness) / 2)
-    uniform = F.shiftrightunsigned(F.xxhash64(id_column), 11) / 2**53
-    sample = points.where(uniform < chance).select(id_column, *features, 1 / chance)
-    return np.array([row[1:] for row in sorted(collect_small(sample, 2 * SEED_SAMPLE_SIZE, "seed points"))])
+    def closest(self, centres: np.ndarray) -> Column:
+        distances = self.squared_distances(centres)
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    def weighted_sample(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Some points and the weights with which they stand for all.
+
+        Far points are favoured and weighted down to match, so that small distant clusters are not missed: the
+        lightweight coreset of Bachem, Lucic and Krause (2018).
+        """
+        remoteness = sum(F.col(name) ** 2 for name in self.features) / len(self.features)
+        chance = F.least(F.lit(1.0), SEED_SAMPLE_SIZE / count * (1 + remoteness) / 2)
+        uniform = F.shiftrightunsigned(F.xxhash64(self.id_column), 11) / 2**53
+        drawn = self.rows.where(uniform < chance).select(self.id_column, *self.features, 1 / chance)
+        sample = np.array([row[1:] for row in sorted(collect_small(drawn, 2 * SEED_SAMPLE_SIZE, "seed points"))])
+        return sample[:, :-1], sample[:, -1]
 
+    def top_up(self, centres: np.ndarray, k: int) -> np.ndarray:
+        """Add the farthest points as centres until there are `k` or every point is one."""
+        while len(centres) < k:
+            gaps = self.rows.withColumn("_gap", F.array_min(self.squared_distances(centres)))
+            gap, *farthest = gaps.orderBy(F.desc("_gap"), self.id_column).select("_gap", *self.features).first()
+            if gap < _SAME_POINT:
+                break
+            centres = np.vstack([centres, farthest])
+        return centres
 
-def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    def assign(self, centres: np.ndarray, previous: np.ndarray) -> _Assignment:
+        """Give each point to its closest centre, counting those that had another among the `previous` ones."""
+        totals = (
+            self.rows.withColumns({"cluster": self.closest(centres), "earlier": self.closest(previous)})
+            .groupBy("cluster")
+            .agg(F.array(*map(F.avg, self.features)), F.count_if(F.col("cluster") != F.col("earlier")))
+        )
+        used, means, moved = zip(*sorted(totals.collect()))
+        return _Assignment(centres[list(used)], np.array(means), sum(moved))
+
+
+def _seed_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """The best of several weighted k-means++ runs on the sample; fewer than `k` if it has too few points."""
     generator = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+        return ((sample[:, None] - centres) ** 2).sum(axis=2)
 
     def attempt() -> np.ndarray:
-        centres, pull = points[:0], weights
+        centres, pull = sample[:0], weights
         while len(centres) < k and pull.any():
-            centres = np.vstack([centres, points[generator.choice(len(points), p=pull / pull.sum())]])
+            centres = np.vstack([centres, sample[generator.choice(len(sample), p=pull / pull.sum())]])
             pull = weights * distances(centres).min(axis=1)
         for _ in range(MAX_ITERATIONS):
             owner = distances(centres).argmin(axis=1)
             shares = (owner == np.unique(owner)[:, None]) * weights
-            centres, previous = shares @ points / shares.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, previous):
+            means = shares @ sample / shares.sum(axis=1, keepdims=True)
+            if np.array_equal(means, centres):
                 break
+            centres = means
         return centres
 
-    best = min((attempt() for _ in range(SEED_RESTARTS)), key=lambda found: round(weights @ distances(found).min(axis=1), 6))
-    return best[np.lexsort(best.round(6).T)]
+    # Rounding keeps the last digits of a distributed sum from choosing between equally good attempts.
+    def cost(centres: np.ndarray) -> float:
+        return round(weights @ distances(centres).min(axis=1), 6)
 
+    return min((attempt() for _ in range(SEED_RESTARTS)), key=cost)
 
-def _top_up(points: DataFrame, id_column: str, features: Sequence[str], centres: np.ndarray, k: int) -> np.ndarray:
-    """Add the farthest points as centres until there are `k` or every point is one."""
-    while len(centres) < k:
-        gaps = points.withColumn("_gap", F.array_min(_squared_distances(features, centres)))
-        gap, *farthest = gaps.orderBy(F.desc("_gap"), id_column).select("_gap", *features).first()
-        if gap < 1e-24:
+
+def _settle(points: _Points, k: int, count: int) -> _Assignment:
+    seeds = _seed_centres(*points.weighted_sample(count), k)
+    current = points.assign(seeds, seeds)
+    for _ in range(MAX_ITERATIONS):
+        proposed = points.top_up(current.means, k)
+        following = points.assign(proposed, current.centres)
+        if len(proposed) == len(current.centres) and following.moved <= SETTLED_SHARE * count:
             break
-        centres = np.vstack([centres, farthest])
-    return centres
+        current = following
+    return current
 
 
-def k_means(points: DataFrame, id_column: str, features: Sequence[str], k: int, count: int) -> DataFrame:
-    """Each point's `cluster_id` and its `squared_distance` to the mean of that cluster's members.
+def k_means(df: DataFrame, id_column: str, features: Sequence[str], k: int, count: int) -> DataFrame:
+    """Each row's `cluster_id` and its `squared_distance` to the mean of that cluster's members.
 
-    The features must be standardised and `count` is the number of points. `points` is read once per
-    iteration, until moving to the members' means would reassign at most `SETTLED_SHARE` of them.
+    The features must be standardised and `count` is the number of rows. `df` is read once per iteration,
+    until moving the centres to their members' means would reassign at most `SETTLED_SHARE` of the rows.
     """
-    centres = means = np.zeros((1, len(features)))
-    if count:
-        sample = _weighted_sample(points, id_column, features, count)
-        means = _seed_centres(sample[:, :-1], sample[:, -1], k)
-    for iteration in range(MAX_ITERATIONS if count else 0):
-        proposed = _top_up(points, id_column, features, means, k)
-        assigned = points.withColumn("_cluster", _closest_centre(features, proposed))
-        moved = F.count_if(F.col("_cluster") != _closest_centre(features, centres)).alias("moved")
-        clusters = assigned.groupBy("_cluster").agg(moved, F.array(*map(F.avg, features)).alias("mean")).collect()
-        if iteration and len(proposed) == len(means) == len(centres):
-            if sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * count:
-                break
-        clusters.sort()
-        centres = proposed[[cluster["_cluster"] for cluster in clusters]]
-        means = np.array([cluster.mean for cluster in clusters])
-    assigned = points.withColumn("cluster_id", _closest_centre(features, centres))
-    distance = F.get(_squared_distances(features, means), "cluster_id")
-    return assigned.select(id_column, "cluster_id", distance.alias("squared_distance"))
+    points, origin = _Points(df, id_column, features), np.zeros((1, len(features)))
+    centres, means, _ = _settle(points, k, count) if count else _Assignment(origin, origin, 0)
+    distance = F.get(points.squared_distances(means), "cluster_id").alias("squared_distance")
+    return df.withColumn("cluster_id", points.closest(centres)).select(id_column, "cluster_id", distance)

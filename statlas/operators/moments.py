@@ -1,17 +1,13 @@
-"""Means, covariances and correlations of many columns in one pass."""
+"""Means and covariances of a few columns, as the basis of standardising and of linear models."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations, combinations_with_replacement
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlas.functions.statistics import pearson
-from statlas.operators.small_tables import local_table
-
 
 class Moments(NamedTuple):
     """Row count, means and population covariances of some columns. A constant has exactly zero covariance."""
@@ -55,98 +51,3 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
         if varies[a] and varies[b]:
             covariance[a, b] = covariance[b, a] = product
     return Moments(tuple(columns), count, np.array([mean or 0.0 for mean in means]), covariance)
-
-
-class _PairSums:
-    """Running moments of all column pairs. Entry [a, b] describes column b on the rows that have a and b."""
-
-    def __init__(self, width: int):
-        self.count, self.mean, self.squares, self.products = np.zeros((4, width, width))
-        self.lowest, self.highest = np.full((2, width, width), np.nan)
-
-    def add(self, values: np.ndarray) -> None:
-        """Fold in a batch with NaN for missing values. Sums are centred per pair, so spikes cost no precision."""
-        count, mean, squares, products = np.zeros((4, *self.count.shape))
-        for a, column in enumerate(values.T):
-            rows = values[~np.isnan(column)]
-            if not len(rows):
-                continue
-            present = ~np.isnan(rows)
-            count[a] = present.sum(axis=0)
-            mean[a] = np.where(present, rows, 0).sum(axis=0) / np.maximum(count[a], 1)
-            centred = np.where(present, rows - mean[a], 0)
-            squares[a] = np.einsum("rb,rb->b", centred, centred)
-            products[a] = rows[:, a] @ centred - rows[:, a] @ present / np.maximum(count[a], 1) * centred.sum(axis=0)
-            self.lowest[a] = np.fmin(self.lowest[a], np.fmin.reduce(rows))
-            self.highest[a] = np.fmax(self.highest[a], np.fmax.reduce(rows))
-        shift = mean - self.mean
-        share = count / np.maximum(self.count + count, 1)
-        self.squares += squares + self.count * share * shift**2
-        self.products += products + self.count * share * shift * shift.T
-        self.mean += share * shift
-        self.count += count
-
-    def to_frame(self) -> pd.DataFrame:
-        a, b = np.nonzero(np.triu(self.count, 1))
-        sides = {
-            f"{name}_{side}": getattr(self, name)[index]
-            for side, index in (("a", (b, a)), ("b", (a, b)))
-            for name in _SIDE_SUMS
-        }
-        return pd.DataFrame({"a": a, "b": b, "count": self.count[a, b], "products": self.products[a, b], **sides})
-
-
-_SIDE_SUMS = ("mean", "squares", "lowest", "highest")
-
-
-def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Moments of every two columns over the rows that have both; pairs that never meet are left out.
-
-    `a` and `b` are positions in `columns`, with a < b. Each task reduces its rows to one set of matrices, so
-    rows are never expanded into pairs, and only those matrices are shuffled.
-    """
-
-    def reduce_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = _PairSums(len(columns))
-        with np.errstate(invalid="ignore", over="ignore"):
-            for batch in batches:
-                sums.add(np.ascontiguousarray(batch.to_numpy(float)))
-        yield sums.to_frame()
-
-    side_fields = ", ".join(f"{name}_{side} double" for side in "ab" for name in _SIDE_SUMS)
-    partials = df.select(*columns).mapInPandas(reduce_task, f"a long, b long, count double, products double, {side_fields}")
-
-    # A pair has one row per task. Each task's mean is set off against the pair's overall mean.
-    count, pair = F.col("count"), Window.partitionBy("a", "b")
-    overall = {side: F.sum(count * F.col(f"mean_{side}")).over(pair) / F.sum(count).over(pair) for side in "ab"}
-    shifted = partials.withColumns({f"shift_{side}": F.col(f"mean_{side}") - overall[side] for side in "ab"})
-
-    def pooled(within: str, first: str, second: str):
-        return F.sum(F.col(within) + count * F.col(f"shift_{first}") * F.col(f"shift_{second}")) / F.sum(count)
-
-    def variance(side: str):
-        varies = F.min(f"lowest_{side}") < F.max(f"highest_{side}")
-        return F.when(varies, pooled(f"squares_{side}", side, side)).otherwise(0.0)
-
-    return shifted.groupBy("a", "b").agg(
-        F.sum(count).cast("bigint").alias("pair_count"),
-        *((F.sum(count * F.col(f"mean_{side}")) / F.sum(count)).alias(f"mean_{side}") for side in "ab"),
-        *(variance(side).alias(f"variance_{side}") for side in "ab"),
-        pooled("products", "a", "b").alias("covariance"),
-    )
-
-
-def correlation_table(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """The Pearson correlation of every two columns in `labels`, which maps columns to their names in the result.
-
-    Each pair uses the rows that have both values. The correlation is null if either side is constant there.
-    """
-    pairs = [(a, b, first, second) for (a, first), (b, second) in combinations(enumerate(labels.values()), 2)]
-    listed = local_table(df.sparkSession, pairs, "a long, b long, label_a string, label_b string")
-    # The moments have at most one row per pair of columns.
-    return listed.join(F.broadcast(pairwise_moments(df, list(labels))), ["a", "b"], "left").select(
-        "label_a",
-        "label_b",
-        F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
-        pearson(F.col("covariance"), F.col("variance_a"), F.col("variance_b")).alias("correlation"),
-    )

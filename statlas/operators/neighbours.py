@@ -6,157 +6,104 @@
 4. The site visits only the cells that this radius reaches, and the closest finds of all visits win.
 """
 
-from __future__ import annotations
-
-import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from statlas.operators.joins import lookup
+from statlas.operators.kdtree import POINTS_PER_LEAF, KdTree, closest, depth_for
 from statlas.operators.small_tables import collect_small
 from statlas.sources.workspace import checkpoint
 
 SITES_PER_CELL = 20_000
-SITES_PER_LEAF = 64
 SAMPLE_PER_CELL = 16
 # At most 65,536 cells, which bounds the sample at about a million points and the tree at a megabyte.
 MAX_DEPTH = 16
 
 
-class KdTree:
-    """Median splits of a set of points. Node n has the children 2n and 2n + 1; the root is node 1."""
-
-    def __init__(self, points: np.ndarray, depth: int):
-        self.depth = depth
-        self.axis, self.cut = np.zeros(2**depth, int), np.zeros(2**depth)
-        members = {1: points}
-        for node in range(1, 2**depth):
-            own = members.pop(node)
-            if len(own) > 1:
-                self.axis[node] = own.var(axis=0).argmax()
-                values = own[:, self.axis[node]]
-                self.cut[node] = min(np.median(values), np.nextafter(values.max(), -np.inf))
-            above = own[:, self.axis[node]] > self.cut[node]
-            members[2 * node], members[2 * node + 1] = own[~above], own[above]
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The leaf that each point lies in."""
-        node = np.ones(len(points), int)
-        for _ in range(self.depth):
-            node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
-        return node
-
-    def reach(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's index with every leaf that comes within its radius."""
-        index, node, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros(points.shape)
-        for _ in range(self.depth):
-            offset = points[index, self.axis[node]] - self.cut[node]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(index)), self.axis[node]] = offset
-            crosses = np.linalg.norm(far_gaps, axis=1) <= radius[index]
-            near = 2 * node + (offset > 0)
-            index = np.concatenate([index, index[crosses]])
-            node = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, node
-
-
-def _depth_for(parts: float) -> int:
-    return math.ceil(math.log2(max(parts, 1)))
-
-
-def _closest(queries: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distances and indices of each query's `k` closest points within its radius; infinite where there are fewer.
-
-    Of equally distant points, the one with the lower index comes first.
+def _smallest_per_point(df: DataFrame, features: list[str], item: str, k: int, name: str) -> DataFrame:
+    """Each distinct point with an array `name` of its `k` smallest items.
+
+    Spark applies a limit on a row number before the shuffle too, so each task sends at most `k` rows per point.
     """
-    tree = KdTree(points, _depth_for(len(points) / SITES_PER_LEAF))
-    residents = pd.Series(np.arange(len(points))).groupby(tree.locate(points)).indices
-    distances, found = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), int)
-
-    def search(index: np.ndarray, leaves: np.ndarray) -> None:
-        for leaf, positions in pd.Series(index).groupby(leaves).indices.items():
-            asking, own = index[positions], residents.get(leaf, np.zeros(0, int))
-            measured = np.hstack([distances[asking], np.linalg.norm(queries[asking, None] - points[own], axis=2)])
-            candidates = np.hstack([found[asking], np.broadcast_to(own, (len(asking), len(own)))])
-            best = np.lexsort((candidates, measured))[:, :k]
-            distances[asking], found[asking] = np.take_along_axis(measured, best, 1), np.take_along_axis(candidates, best, 1)
-
-    home = tree.locate(queries)
-    search(np.arange(len(queries)), home)
-    index, leaves = tree.reach(queries, np.minimum(radius, distances[:, -1]))
-    search(index[leaves != home[index]], leaves[leaves != home[index]])
-    return np.where(distances <= radius[:, None], distances, np.inf), found
-
-
-def _smallest_per_point(df: DataFrame, features: Sequence[str], item: str, k: int) -> DataFrame:
-    """Each distinct point with its `k` smallest items. Tasks drop the others before the shuffle."""
     standing = F.row_number().over(Window.partitionBy(*features).orderBy(item))
     best = df.withColumn("_standing", standing).where(F.col("_standing") <= k)
-    return best.groupBy(*features).agg(F.sort_array(F.collect_list(item)).alias(f"{item}s"))
+    return best.groupBy(*features).agg(F.sort_array(F.collect_list(item)).alias(name))
 
 
-def _partition_space(sites: DataFrame, features: Sequence[str], sites_per_cell: int) -> KdTree:
+def _partition_space(sites: DataFrame, features: list[str], sites_per_cell: int) -> KdTree:
     count = sites.count()
-    to_fill_cores = min(sites.sparkSession.sparkContext.defaultParallelism, count / SITES_PER_LEAF)
-    depth = min(_depth_for(max(count / sites_per_cell, to_fill_cores)), MAX_DEPTH)
+    to_fill_cores = min(sites.sparkSession.sparkContext.defaultParallelism, count / POINTS_PER_LEAF)
+    depth = min(depth_for(max(count / sites_per_cell, to_fill_cores)), MAX_DEPTH)
     sample_size = SAMPLE_PER_CELL * 2**depth
     sample = sites.select(*features).sample(min(1.0, sample_size / max(count, 1)), seed=0)
     rows = collect_small(sample, 2 * sample_size + 100, "sampled points")
     return KdTree(np.array(rows, float).reshape(-1, len(features)), depth)
 
 
-def nearest_neighbours(
-    points: DataFrame, id_column: str, features: Sequence[str], k: int, *, sites_per_cell: int = SITES_PER_CELL
-) -> DataFrame:
-    """Each point's `k` closest other points by Euclidean distance, ties by id: id, rank, neighbour, distance.
+def _by_cell(df: DataFrame, tree: KdTree) -> GroupedData:
+    # Cells are small in bytes but slow to search, so adaptive execution must not merge their tasks.
+    return df.repartition(2**tree.depth, "cell").groupBy("cell")
 
-    Ids are unique strings and features are finite doubles. `points` is read twice.
-    """
-    features = list(features)
-    # One more than `k` is kept throughout, because the closest find may be the point itself.
-    keep = k + 1
-    labelled = points.select(F.col(id_column).alias("id"), *features)
-    sites = checkpoint(_smallest_per_point(labelled, features, "id", keep))
-    tree = _partition_space(sites, features, sites_per_cell)
+
+def _plan_visits(sites: DataFrame, features: list[str], tree: KdTree, k: int) -> DataFrame:
+    """Each site once for every `cell` within the `radius` that holds `k` sites of its own cell."""
 
     @F.pandas_udf("long")
     def home_cell(coordinates: pd.DataFrame) -> pd.Series:
         return pd.Series(tree.locate(coordinates.to_numpy(float)))
 
-    def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
+    def plan(cell: pd.DataFrame) -> pd.DataFrame:
         own = cell[features].to_numpy(float)
-        radius = _closest(own, own, keep, np.full(len(own), np.inf))[0][:, -1] * (1 + 1e-12)
+        distances, _ = closest(own, own, k, np.full(len(own), np.inf))
+        radius = distances[:, -1] * (1 + 1e-12)
         index, target = tree.reach(own, radius)
         visits = cell.iloc[index]
         return visits.assign(is_resident=visits["cell"].to_numpy() == target, cell=target, radius=radius[index])
 
-    def answer_visits(cell: pd.DataFrame) -> pd.DataFrame:
+    located = sites.withColumn("cell", home_cell(F.struct(*features)))
+    return _by_cell(located, tree).applyInPandas(plan, f"{located.schema.toDDL()}, is_resident boolean, radius double")
+
+
+def _answer_visits(visits: DataFrame, features: list[str], tree: KdTree, k: int) -> DataFrame:
+    """For each visit, the `ids` and `distance` of the cell's `k` closest sites within the visitor's radius."""
+
+    def answer(cell: pd.DataFrame) -> pd.DataFrame:
         residents = cell[cell["is_resident"]].sort_values("ids", key=lambda ids: ids.map(min))
-        distances, found = _closest(
-            cell[features].to_numpy(float), residents[features].to_numpy(float), keep, cell["radius"].to_numpy()
-        )
+        visitors, hosts = cell[features].to_numpy(float), residents[features].to_numpy(float)
+        distances, found = closest(visitors, hosts, k, cell["radius"].to_numpy())
         visitor, slot = np.nonzero(np.isfinite(distances))
         ids = residents["ids"].to_numpy()[found[visitor, slot]]
         return cell[features].iloc[visitor].assign(ids=ids, distance=distances[visitor, slot])
 
-    site_fields = ", ".join(f"{name} double" for name in features) + ", ids array<string>"
+    site_fields = visits.select(*features, "ids").schema.toDDL()
+    return _by_cell(visits, tree).applyInPandas(answer, f"{site_fields}, distance double")
+
+
+def nearest_neighbours(
+    points: DataFrame, id_column: str, features: Sequence[str], k: int, *, sites_per_cell: int = SITES_PER_CELL
+) -> DataFrame:
+    """Each point's `k` closest other points by Euclidean distance, ties by id: id, rank, neighbour, distance.
+
+    Ids are unique and features are finite doubles. `points` is read twice.
+    """
+    features = list(features)
+    # One more than `k` is kept throughout, because one of the finds may be the point itself.
+    keep = k + 1
+    labelled = points.select(F.col(id_column).alias("id"), *features)
+    sites = checkpoint(_smallest_per_point(labelled, features, "id", keep, "ids"))
+    tree = _partition_space(sites, features, sites_per_cell)
     finds = (
-        sites.withColumn("cell", home_cell(F.struct(*features)))
-        .groupBy("cell")
-        .applyInPandas(plan_visits, f"{site_fields}, cell long, is_resident boolean, radius double")
-        .groupBy("cell")
-        .applyInPandas(answer_visits, f"{site_fields}, distance double")
+        _answer_visits(_plan_visits(sites, features, tree, keep), features, tree, keep)
         .withColumn("neighbour", F.explode("ids"))
         .select(*features, F.struct("distance", "neighbour").alias("find"))
     )
     others = F.slice(F.filter("finds", lambda find: find["neighbour"] != F.col("id")), 1, k)
     return (
-        lookup(labelled, _smallest_per_point(finds, features, "find", keep), features, "inner")
+        lookup(labelled, _smallest_per_point(finds, features, "find", keep, "finds"), features, "inner")
         .select("id", F.posexplode(others).alias("index", "find"))
         .select(F.col("id").alias(id_column), (F.col("index") + 1).alias("rank"), "find.neighbour", "find.distance")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructField
 
@@ -13,8 +13,18 @@ from statlas.sources.workspace import checkpoint
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 PROFILE_COLUMNS = (
-    *("column_name", "column_type", "row_count", "null_count", "distinct_count"),
-    *("min_text", "max_text", "min_number", "max_number", "avg", "std", *QUARTILES),
+    "column_name",
+    "column_type",
+    "row_count",
+    "null_count",
+    "distinct_count",
+    "min_text",
+    "max_text",
+    "min_number",
+    "max_number",
+    "avg",
+    "std",
+    *QUARTILES,
 )
 
 # 2^12 registers give a standard error of 1.6%; this accuracy keeps quantiles within 0.1% of their rank.
@@ -113,16 +123,21 @@ def profile_columns(df: DataFrame, *, exact: bool = False) -> DataFrame:
 def summarize(df: DataFrame, *, exact: bool = False) -> DataFrame:
     """`profile_columns` in a compact layout for reading: extremes as text and nulls as a percentage."""
 
-    def extreme(name: str):
+    def extreme(name: str) -> Column:
         number = F.col(f"{name}_number")
         whole = F.when(F.col("column_type").isin("int", "bigint"), number.try_cast("bigint"))
         return F.coalesce(f"{name}_text", whole.cast("string"), number.cast("string")).alias(name)
 
     null_share = F.try_divide(F.col("null_count").cast("decimal(20, 0)") * 100, F.col("row_count"))
     return profile_columns(df, exact=exact).select(
-        *("column_name", "column_type", extreme("min"), extreme("max")),
+        "column_name",
+        "column_type",
+        extreme("min"),
+        extreme("max"),
         F.col("distinct_count").alias("approx_unique"),
-        *("avg", "std", *QUARTILES),
+        "avg",
+        "std",
+        *QUARTILES,
         F.col("row_count").alias("count"),
         F.round(null_share, 2).cast("double").alias("null_percentage"),
     )

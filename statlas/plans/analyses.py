@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlas.functions.values import safe_ratio
@@ -21,17 +21,11 @@ RISER_COUNT = 10
 LEADER_COUNT = 15
 
 
-def yearly_regional_means(panel: DataFrame) -> DataFrame:
-    """Unweighted mean GDP and unemployment per region and year."""
-    return panel.groupBy("region_name", "year").agg(
-        F.avg("gdp").alias("average_gdp"), F.avg("unemp").alias("average_unemployment")
-    )
-
-
 def regional_trend(panel: DataFrame, region: str = TREND_REGION, after_year: int = TREND_AFTER_YEAR) -> DataFrame:
     """One region's mean GDP and unemployment in each year after `after_year`, oldest first."""
     selected = panel.where((F.col("region_name") == region) & (F.col("year") > after_year))
-    return yearly_regional_means(selected).orderBy("year")
+    means = (F.avg("gdp").alias("average_gdp"), F.avg("unemp").alias("average_unemployment"))
+    return selected.groupBy("region_name", "year").agg(*means).orderBy("year")
 
 
 def regional_inequality(surveys: DataFrame, panel: DataFrame) -> DataFrame:
@@ -46,12 +40,12 @@ def regional_inequality(surveys: DataFrame, panel: DataFrame) -> DataFrame:
         *(F.count(name).alias(f"{name}_count") for name in measures),
     )
     panel_years = panel.where("region_code IS NOT NULL").groupBy("country_code", "region_name").count()
-    weight = F.col("count")
-    means = (
-        safe_ratio(F.sum(weight * F.col(f"{name}_sum")), F.sum(weight * F.col(f"{name}_count"))).alias(f"average_{name}")
-        for name in measures
-    )
-    by_region = totals.join(panel_years, "country_code").groupBy("region_name").agg(*means)
+
+    def weighted_mean(name: str) -> Column:
+        total, count = (F.sum(F.col("count") * F.col(f"{name}_{part}")) for part in ("sum", "count"))
+        return safe_ratio(total, count).alias(f"average_{name}")
+
+    by_region = totals.join(panel_years, "country_code").groupBy("region_name").agg(*map(weighted_mean, measures))
     return by_region.orderBy(F.desc_nulls_last("average_gini"), *ascending("region_name"))
 
 

@@ -3,10 +3,11 @@
 Where several rows describe the same thing, the one with the highest `row_id` is the latest issue and counts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlas.functions.values import all_present, safe_ratio, sum_of
+from statlas.functions.statistics import array_mean
+from statlas.functions.values import all_present, first_number, safe_ratio, sum_of
 from statlas.operators.joins import carry_forward, lookup
 from statlas.operators.quantiles import weighted_percentiles
 from statlas.operators.selection import last_per_key
@@ -27,7 +28,8 @@ def national(surveys: DataFrame) -> DataFrame:
 
 def with_context(surveys: DataFrame, panel: DataFrame, max_age: int = MAX_AGE_YEARS) -> DataFrame:
     """Give each estimate the latest panel row with a GDP from its own year or up to `max_age` years before."""
-    context = panel.where("gdp IS NOT NULL").select("country_code", F.col("year").alias("indicator_year"), *CONTEXT_MEASURES)
+    indicator_year = F.col("year").alias("indicator_year")
+    context = panel.where("gdp IS NOT NULL").select("country_code", indicator_year, *CONTEXT_MEASURES)
     by_survey_year = carry_forward(context, ["country_code"], "indicator_year", max_age, "survey_year")
     estimates = surveys.select("row_id", "country_code", "survey_year", "headcount", "gini")
     return lookup(estimates, by_survey_year, ["country_code", "survey_year"])
@@ -98,14 +100,19 @@ def spell_changes(surveys: DataFrame) -> DataFrame:
     return spells.where("year_count >= 2").withColumn("annual_change", change)
 
 
+def _decile_consumption(surveys: DataFrame) -> DataFrame:
+    """The complete national distributions, each decile's share replaced by its consumption per person."""
+    complete = " AND ".join(f"{name} > 0" for name in ("reporting_pop", "reporting_pce", *DECILES))
+    consumption = {name: F.expr(f"{len(DECILES)} * {name} * reporting_pce") for name in DECILES}
+    return national(surveys).where(complete).withColumns(consumption)
+
+
 def latest_distributions(surveys: DataFrame, geography: DataFrame) -> DataFrame:
     """Each country's latest complete national distribution: region, population and `consumption` per decile."""
-    figures = ["reporting_pop", "reporting_pce", *DECILES]
-    usable = national(surveys).where(" AND ".join(f"{name} > 0" for name in figures))
     recency = ["survey_year", "row_id"]
-    newest = last_per_key(usable.select("country_code", *recency, *figures), ["country_code"], recency)
-    consumption = F.array(*(len(DECILES) * F.col(name) * F.col("reporting_pce") for name in DECILES))
-    return attach(newest, geography).select("region_name", "reporting_pop", consumption.alias("consumption"))
+    candidates = _decile_consumption(surveys).select("country_code", *recency, "reporting_pop", *DECILES)
+    newest = attach(last_per_key(candidates, ["country_code"], recency), geography)
+    return newest.select("region_name", "reporting_pop", F.array(*DECILES).alias("consumption"))
 
 
 def regional_welfare_quantiles(surveys: DataFrame, geography: DataFrame) -> DataFrame:
@@ -115,3 +122,45 @@ def regional_welfare_quantiles(surveys: DataFrame, geography: DataFrame) -> Data
     percentiles = weighted_percentiles(groups, ["region_name"], "consumption", "reporting_pop", range(10, 100, 10))
     sizes = countries.groupBy("region_name").agg(F.count("*").alias("country_count"))
     return lookup(percentiles, sizes, ["region_name"], match_nulls=True)
+
+
+def inequality_decomposition(surveys: DataFrame, geography: DataFrame) -> DataFrame:
+    """Each region's mean log deviation of consumption, split into the parts within and between its countries."""
+    countries = latest_distributions(surveys, geography).withColumns(
+        {
+            "mean": array_mean(F.col("consumption")),
+            "mean_log": array_mean(F.transform("consumption", lambda value: F.ln(value))),
+        }
+    )
+
+    def per_person(value: Column) -> Column:
+        people = F.col("reporting_pop").cast("double")
+        return F.sum(people * value) / F.sum(people)
+
+    within = per_person(F.ln("mean") - F.col("mean_log"))
+    between = F.ln(per_person(F.col("mean"))) - per_person(F.ln("mean"))
+    return countries.groupBy("region_name").agg(
+        F.count("*").alias("country_count"),
+        within.alias("within_countries"),
+        between.alias("between_countries"),
+        (within + between).alias("mean_log_deviation"),
+    )
+
+
+def growth_incidence(surveys: DataFrame) -> DataFrame:
+    """The yearly growth of each decile's consumption between the ends of every run of comparable national surveys."""
+    spell = ["country_code", "welfare_type", "survey_comparability"]
+    distributions = _decile_consumption(surveys).where(all_present(spell))
+    issues = distributions.select(*spell, "survey_year", "row_id", *DECILES)
+    survey = F.struct("survey_year", *DECILES)
+    spells = last_per_key(issues, [*spell, "survey_year"], ["row_id"]).groupBy(*spell)
+    ends = spells.agg(F.min(survey).alias("opening"), F.max(survey).alias("closing"))
+    exponent = "try_divide(1, bigint(closing.survey_year) - opening.survey_year)"
+    growth = ends.where("opening.survey_year < closing.survey_year").selectExpr(
+        *spell,
+        "opening.survey_year AS first_year",
+        "closing.survey_year AS last_year",
+        *(f"power(closing.{name} / opening.{name}, {exponent}) - 1 AS {name}" for name in DECILES),
+    )
+    by_decile = growth.unpivot([*spell, "first_year", "last_year"], list(DECILES), "decile", "annual_growth")
+    return by_decile.withColumn("decile", first_number(F.col("decile")))

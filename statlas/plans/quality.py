@@ -105,7 +105,8 @@ def country_coverage(extract: DataFrame, surveys: DataFrame, codes: list[str]) -
     `extract` holds all series, so that a country with none among the catalogued `codes` is listed too.
     """
     counted = extract.withColumn("_catalogued", F.col("indicator_code").isin(codes))
-    has_value = [f"int(bool_or(_catalogued IS TRUE AND {name} IS NOT NULL))" for name in indicators.year_columns(extract)]
+    years = indicators.year_columns(extract)
+    has_value = [f"int(bool_or(_catalogued IS TRUE AND {name} IS NOT NULL))" for name in years]
     reported = counted.groupBy("country_code").agg(
         F.count_if("_catalogued").alias("series_rows"),
         F.expr(" + ".join(["0L", *has_value])).alias("observed_years"),

@@ -64,7 +64,11 @@ def population_rollup(panel: DataFrame) -> DataFrame:
     )
     population = sum_of(AGE_BANDS)
     return totals.select(
-        *("scope", "region_name", "year", "country_count", *AGE_BANDS),
+        "scope",
+        "region_name",
+        "year",
+        "country_count",
+        *AGE_BANDS,
         population.alias("population"),
         safe_ratio(sum_of(["children", "elderly"]), F.col("working_age")).alias("dependency_ratio"),
         safe_ratio(F.col("women"), population).alias("female_share"),

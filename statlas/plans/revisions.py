@@ -4,18 +4,21 @@ Revisions arrive late and more than once, so arrival never matters. A cell's ver
 `VERSION_ORDER` alone, and rows with the same `revision_id` are copies of each other.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlas.catalog import Catalog
 from statlas.functions.names import text_literal
-from statlas.functions.values import all_present, any_present, evaluated_once
-from statlas.operators.columns import blank_to_null, require_columns
+from statlas.functions.values import all_present, any_present, evaluated_once, safe_ratio
+from statlas.operators.columns import blank_to_null, require_columns, union_all
 from statlas.operators.joins import lookup
 from statlas.operators.ordering import with_neighbour
 from statlas.operators.screening import Screened
 from statlas.operators.selection import last_per_key
 from statlas.plans.geography import attach
+from statlas.plans.indicators import catalogued, in_scope
 from statlas.schema import CELL_KEY, GEOGRAPHY, PANEL_KEY, SERIES_KEY
 from statlas.sources.versioned import VersionedTable, partition_values
 from statlas.sources.workspace import checkpoint
@@ -45,19 +48,57 @@ def screen(revisions: DataFrame, catalog: Catalog, surveyed: DataFrame) -> Scree
     return Screened.by_reason(checkpoint(judged.drop("_surveyed")))
 
 
+def usable(revisions: DataFrame, catalog: Catalog, surveyed: DataFrame) -> DataFrame:
+    """The revisions that `screen` accepts, for when the others are not needed."""
+    return in_scope(catalogued(revisions, catalog).where("year IS NOT NULL"), surveyed)
+
+
+def published_by(revisions: DataFrame, instant: datetime) -> DataFrame:
+    return revisions.where(F.col("published_at") <= instant)
+
+
+def winners(revisions: DataFrame) -> DataFrame:
+    """The revision that decides each cell."""
+    return last_per_key(revisions.select(*OBSERVATION_COLUMNS), CELL_KEY, VERSION_ORDER)
+
+
+def apply(observations: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The observations after some usable revisions, each with the revision that set it, if any."""
+    decided = winners(accepted).drop("published_at")
+    untouched = observations.join(decided, list(CELL_KEY), "left_anti")
+    return union_all([untouched, decided.where("value IS NOT NULL")])
+
+
+def impact(observations: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per indicator, what its winning revisions do to the observations.
+
+    The size of a change is relative to the original value, so changes from zero have none.
+    """
+    cells = winners(accepted).join(observations.withColumnRenamed("value", "original"), list(CELL_KEY), "left")
+    revised, original = F.col("value"), F.col("original")
+    size = F.when(revised != original, safe_ratio(F.abs(revised - original), F.abs(original)))
+    return cells.groupBy("indicator_code").agg(
+        F.count("*").alias("revised_cells"),
+        F.count_if(revised.isNotNull() & original.isNull()).alias("added"),
+        F.count_if(revised.isNull() & original.isNotNull()).alias("removed"),
+        F.count_if(revised != original).alias("changed"),
+        F.avg(size).alias("mean_relative_change"),
+    )
+
+
 def store_observations(table: VersionedTable, observations: DataFrame) -> None:
     """Start a table of observations. They have no version, so any revision outranks them."""
     unrevised = {"published_at": F.lit(None).cast("timestamp"), "revision_id": F.lit(None).cast("bigint")}
     table.replace(observations.withColumns(unrevised).select(*OBSERVATION_COLUMNS), "year")
 
 
-def merge_into_observations(table: VersionedTable, usable: DataFrame) -> None:
+def merge_into_observations(table: VersionedTable, accepted: DataFrame) -> None:
     """Apply usable revisions to a table of observations, rewriting only the years that they concern.
 
     A removed cell stays behind as a row without a value, so that an older revision in a later merge cannot
     revive it. The feed may therefore be applied in any portions and any order.
     """
-    table.upsert(usable.select(*OBSERVATION_COLUMNS), CELL_KEY, VERSION_ORDER, "year")
+    table.upsert(accepted.select(*OBSERVATION_COLUMNS), CELL_KEY, VERSION_ORDER, "year")
 
 
 def current_observations(table: VersionedTable) -> DataFrame:
@@ -65,17 +106,16 @@ def current_observations(table: VersionedTable) -> DataFrame:
     return table.read().where("value IS NOT NULL").drop("published_at")
 
 
-def refresh_panel(table: VersionedTable, usable: DataFrame, catalog: Catalog, geography: DataFrame) -> set[int]:
+def refresh_panel(table: VersionedTable, accepted: DataFrame, catalog: Catalog, geography: DataFrame) -> set[int]:
     """Apply usable revisions to a panel stored by year, and return the years that were rewritten.
 
-    The panel keeps no versions, so `usable` must hold all revisions so far of the cells that it mentions.
+    The panel keeps no versions, so `accepted` must hold all revisions so far of the cells that it mentions.
     """
-    winners = last_per_key(usable.select(*OBSERVATION_COLUMNS), CELL_KEY, VERSION_ORDER)
     # A patch has at most one entry per catalogued indicator. NaN, which no cleaned value is, marks a removal.
     entry = F.struct("indicator_code", F.coalesce("value", F.lit(float("nan"))))
     new_values = F.map_from_entries(F.collect_list(entry))
-    patches = attach(winners.groupBy(*PANEL_KEY).agg(new_values.alias("patch")), geography)
-    if years := partition_values(usable, "year"):
+    patches = attach(winners(accepted).groupBy(*PANEL_KEY).agg(new_values.alias("patch")), geography)
+    if years := partition_values(accepted, "year"):
         table.replace_partitions(_apply_patches(table.read(years), patches, catalog), years)
     return years
 
@@ -100,9 +140,11 @@ def history(revisions: DataFrame) -> DataFrame:
     versions = revisions.where(all_present(CELL_KEY)).select(*columns).distinct()
     chained = with_neighbour(versions, CELL_KEY, VERSION_ORDER, 1, {"published_at": "valid_to"}, number="version_no")
     return chained.select(
-        *("revision_id", *CELL_KEY),
+        "revision_id",
+        *CELL_KEY,
         F.col("version_no").cast("int"),
-        *("value", "withdrawn"),
+        "value",
+        "withdrawn",
         F.col("published_at").alias("valid_from"),
         "valid_to",
     )

@@ -69,11 +69,11 @@ def interpolate(df: DataFrame) -> DataFrame:
     start, end, year = F.col("point"), F.col("next_point"), F.col("year")
     segments = _each_point(df).select(*others, start, F.get("points", F.col("index") + 1).alias("next_point"))
     last_year = F.coalesce(end["year"] - 1, start["year"])
-    on_line = start["value"] + (end["value"] - start["value"]) * (year - start["year"]) / (end["year"] - start["year"])
+    progress = (year - start["year"]) / (end["year"] - start["year"])
     is_filled = year != start["year"]
-    return segments.withColumn("year", F.explode(F.sequence(start["year"], last_year))).select(
-        *others, year, F.when(is_filled, on_line).otherwise(start["value"]).alias("value"), is_filled.alias("is_filled")
-    )
+    value = F.when(is_filled, start["value"] + (end["value"] - start["value"]) * progress).otherwise(start["value"])
+    yearly = segments.withColumn("year", F.explode(F.sequence(start["year"], last_year)))
+    return yearly.select(*others, year, value.alias("value"), is_filled.alias("is_filled"))
 
 
 def fill_gaps(series: DataFrame) -> DataFrame:
@@ -89,9 +89,10 @@ def outliers(series: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame:
     """
     values, median, mad = F.col("points.value"), F.col("series_median"), F.col("series_mad")
     deviations = F.transform(values, lambda value: F.abs(value - median))
+    long_enough = F.size("points") >= MIN_OUTLIER_POINTS
     described = (
         _with_points(series)
-        .withColumn("series_median", F.when(F.size("points") >= MIN_OUTLIER_POINTS, sorted_median(F.sort_array(values))))
+        .withColumn("series_median", F.when(long_enough, sorted_median(F.sort_array(values))))
         .withColumn("series_mad", sorted_median(F.sort_array(deviations)))
     )
     score = F.when(mad >= MIN_OUTLIER_MAD, MAD_TO_SIGMA * (F.col("point.value") - median) / mad)
@@ -117,7 +118,9 @@ def trend_forecast(series: DataFrame, after_year: int, horizon: int) -> DataFram
         return F.col("mean_value") + F.col("slope") * (year - F.col("mean_year"))
 
     return fits.where(F.col("obs_count") >= MIN_TREND_POINTS).select(
-        *(*SERIES_KEY, "obs_count", "last_year"),
+        *SERIES_KEY,
+        "obs_count",
+        "last_year",
         line_at(F.col("last_year")).alias("trend_last"),
         line_at(F.lit(horizon)).alias(f"forecast_{horizon}"),
     )

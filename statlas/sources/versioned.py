@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,17 @@ MAX_PARTITIONS = 10_000
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. `folders` maps each partition value, or "" without partitions, to its data."""
+    """One version of a table.
+
+    `folders` maps each partition value, or "" without partitions, to its data. `batch_id` is the last
+    streaming batch that the version includes.
+    """
 
     version: int
     schema: str
     partition_by: str | None
     folders: dict[str, str]
+    batch_id: int | None
 
 
 class VersionedTable:
@@ -73,32 +78,51 @@ class VersionedTable:
         schema = StructType.fromDDL(manifest.schema)
         return self.spark.read.schema(schema).option("basePath", self.data_path()).parquet(*paths).to(schema)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None) -> None:
         """Make `rows` the whole content of the table, creating it if need be."""
-        schema = rows.schema.toNullable().toDDL()
-        self._commit(Manifest(self.version() + 1, schema, partition_by, self._write(rows, partition_by)))
+        version, schema = self.version() + 1, rows.schema.toNullable().toDDL()
+        self._commit(Manifest(version, schema, partition_by, self._write(rows, partition_by), batch_id))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], batch_id: int | None = None) -> None:
         """Make `rows` the content of some partitions; one without rows is removed. Others are not touched."""
         current = self.manifest()
         kept = {value: folder for value, folder in current.folders.items() if int(value) not in partitions}
         written = self._write(rows.to(StructType.fromDDL(current.schema)), current.partition_by)
         if stray := [value for value in written if int(value) not in partitions]:
             raise ValueError(f"rows lie outside the partitions to replace: {', '.join(stray)}")
-        self._commit(Manifest(current.version + 1, current.schema, current.partition_by, kept | written))
+        self._commit(Manifest(current.version + 1, current.schema, current.partition_by, kept | written, batch_id))
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+        batch_id: int | None = None,
+    ) -> None:
+        """Fold `rows` into the table: `combine` gets them together with the stored rows and returns the new ones.
+
+        With `partition_by`, only the partitions that `rows` fall in are read and rewritten. With `batch_id`, a
+        streaming batch that the table already includes is skipped, so sums and counts can be merged too.
+        """
+        if not self.version():
+            self.replace(combine(rows), partition_by, batch_id)
+            return
+        # Even a skipped batch has to be computed, because that is when its query saves the state.
+        rows = checkpoint(rows)
+        if batch_id is not None and self._includes(batch_id):
+            return
+        if partition_by is None:
+            self.replace(combine(self.read().unionByName(rows)), batch_id=batch_id)
+        elif touched := partition_values(rows, partition_by):
+            self.replace_partitions(combine(self.read(touched).unionByName(rows)), touched, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: str) -> None:
         """Merge `rows` into the table, keeping for each key the row that sorts last by `order`.
 
-        Only the partitions that `rows` fall in are read and rewritten; `partition_by` is one of the keys.
-        Stored and new rows compete on equal terms, so repeating or reordering upserts changes nothing.
+        `partition_by` is one of the keys. Stored and new rows compete on equal terms, so repeating or
+        reordering upserts changes nothing.
         """
-        if not self.version():
-            self.replace(last_per_key(rows, keys, order), partition_by)
-            return
-        rows = checkpoint(rows)
-        if touched := partition_values(rows, partition_by):
-            self.replace_partitions(last_per_key(self.read(touched).unionByName(rows), keys, order), touched)
+        self.merge(rows, lambda candidates: last_per_key(candidates, keys, order), partition_by)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention policy to remove."""
@@ -106,6 +130,13 @@ class VersionedTable:
         names = filesystem.list_names(self.spark, self.data_path())
         return [self.data_path(name) for name in names if name not in in_use]
 
+    def _includes(self, batch_id: int) -> bool:
+        """A resumed query repeats at most its last batch; an earlier one means that it has lost its checkpoint."""
+        last = self.manifest().batch_id
+        if last is not None and batch_id < last:
+            raise ValueError(f"{self.root} already includes batch {last}, but its query is at batch {batch_id}")
+        return batch_id == last
+
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
         path = self.data_path(folder)

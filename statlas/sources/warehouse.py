@@ -24,7 +24,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root
-        self.database = database
+        self.database = database or spark.catalog.currentDatabase()
         self._registered: dict[str, Manifest] = {}
         self._registering = threading.Lock()
 
@@ -37,23 +37,26 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Create or replace a named table."""
         self.storage(name).replace(rows, partition_by)
-        logger.info("stored version %d of table %s", self._register(name).version, name)
+        logger.info("stored version %d of table %s", self.register(name).version, name)
 
     def table(self, name: str) -> DataFrame:
-        """The current version of a named table, with its columns in the order they were stored in."""
-        schema = StructType.fromDDL(self._register(name).schema)
+        """A table by its name, with the columns in the order they were stored in.
+
+        Like any query on a name, this sees a later replacement; `storage(name).read()` stays with one version.
+        """
+        schema = StructType.fromDDL(self.register(name).schema)
         return self.spark.table(self._identifier(name)).to(schema)
 
     def sql(self, query: str, **parameters) -> DataFrame:
         """Run SQL over the current version of the tables, filling `:name` markers from `parameters`."""
         for name in self.names():
-            self._register(name)
+            self.register(name)
         return self.spark.sql(query, args=parameters)
 
     def _identifier(self, name: str) -> str:
-        return f"{quoted(self.database)}.{quoted(name)}" if self.database else quoted(name)
+        return f"{quoted(self.database)}.{quoted(name)}"
 
-    def _register(self, name: str) -> Manifest:
+    def register(self, name: str) -> Manifest:
         """Make sure that `name` points at the current version. Several threads may ask at once."""
         storage = self.storage(name)
         with self._registering:

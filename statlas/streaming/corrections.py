@@ -1,7 +1,7 @@
 """Queries over the feed of published corrections.
 
 A revision may be delivered again, or for the first time, after any delay. There is therefore no watermark:
-it would drop late revisions and forget old ids. The state keeps one key per revision for good.
+it would drop late revisions and forget old ones. The state keeps one entry per revision for good.
 """
 
 from pyspark.sql import DataFrame
@@ -14,26 +14,24 @@ from statlas.plans import revisions
 from statlas.plans.revisions import VERSION_ORDER
 from statlas.schema import CELL_KEY
 from statlas.sources.versioned import VersionedTable
+from statlas.streaming.increments import accumulate, add_up, first_deliveries
 
 LATE_AFTER_HOURS = 24
 
 
 def track_latest(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep the current version and the number of revisions of every revised cell in a table by year.
-
-    Each batch hands over only the cells that it changed. A cell's count rises with every change, so it
-    tells the newer of two rows and makes a repeated batch harmless.
-    """
-    first_deliveries = revisions.clean(feed).where(all_present(CELL_KEY)).dropDuplicates(["revision_id"])
-    cells = first_deliveries.groupBy(*CELL_KEY).agg(
-        F.max(F.struct(*VERSION_ORDER, "withdrawn", "value")).alias("latest"), F.count("*").alias("revision_count")
-    )
-    version = (f"latest.{name}" for name in ("revision_id", "published_at", "withdrawn", "value"))
+    """Keep the current version and the number of revisions of every revised cell in a table by year."""
+    version = ("revision_id", "published_at", "withdrawn", "value")
 
-    def merge(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed, CELL_KEY, ["revision_count"], "year")
+    def combine(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy(*CELL_KEY).agg(
+            F.max(F.struct(*VERSION_ORDER, "withdrawn", "value")).alias("latest"),
+            F.sum("revision_count").alias("revision_count"),
+        )
+        return cells.select(*CELL_KEY, *(f"latest.{name}" for name in version), "revision_count")
 
-    return cells.select(*CELL_KEY, *version, "revision_count").writeStream.outputMode("update").foreachBatch(merge)
+    located = revisions.clean(feed).where(all_present(CELL_KEY)).select(*CELL_KEY, *version)
+    return accumulate(first_deliveries(located).withColumn("revision_count", F.lit(1)), table, combine, "year")
 
 
 def track_activity(feed: DataFrame, catalog: Catalog, table: VersionedTable) -> DataStreamWriter:
@@ -44,16 +42,9 @@ def track_activity(feed: DataFrame, catalog: Catalog, table: VersionedTable) ->
         "revision_id",
         utc_date(F.col("published_at")).alias("release_day"),
         topic.alias("topic"),
-        "withdrawn",
-        (delay_micros > LATE_AFTER_HOURS * 3600 * 1_000_000).alias("late"),
-    )
-    counts = (
-        events.dropDuplicates(["revision_id"])
-        .groupBy("release_day", "topic")
-        .agg(
-            F.count("*").alias("revision_count"),
-            F.count_if("withdrawn").alias("withdrawn_count"),
-            F.count_if("late").alias("late_count"),
-        )
+        F.lit(1).alias("revision_count"),
+        F.col("withdrawn").cast("int").alias("withdrawn_count"),
+        (delay_micros > LATE_AFTER_HOURS * 3600 * 1_000_000).cast("int").alias("late_count"),
     )
-    return counts.writeStream.outputMode("complete").foreachBatch(lambda state, _batch_id: table.replace(state))
+    new_events = first_deliveries(events).drop("revision_id")
+    return accumulate(new_events, table, lambda rows: add_up(rows, ["release_day", "topic"]))

@@ -10,14 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from statlas.catalog import STANDARD_CATALOG, Catalog
 from statlas.functions.values import map_codes
-from statlas.operators.reshape import pivot_mean
-from statlas.plans import analyses, indicators, surveys
+from statlas.plans import indicators, surveys
 from statlas.schema import ESTIMATE_KEY, PANEL_KEY, SERIES_KEY
 from statlas.sources import filesystem
 from statlas.sources.versioned import VersionedTable
+from statlas.streaming.increments import add_up, changes_of_means, running_sums
 
 OBSERVATION_SCHEMA = "country_code string, indicator_code string, topic string, year int, value double"
 
+_TREND_CATALOG = STANDARD_CATALOG.select(["gdp", "unemp"])
+_REGION_YEAR = ("region_name", "year")
+
 
 def append_observations(extracts: DataFrame, catalog: Catalog, surveyed: DataFrame, path: str) -> DataStreamWriter:
     """Append the in-scope values of each extract to a long Parquet table, whose log admits a batch once."""
@@ -27,19 +30,32 @@ def append_observations(extracts: DataFrame, catalog: Catalog, surveyed: DataFra
 
 
 def track_regional_means(extracts: DataFrame, geography: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep mean GDP and unemployment per region and year current.
+    """Keep the sums behind mean GDP and unemployment per region and year current; read with `regional_means`.
 
-    A late row changes its country's mean, not the number of countries, so the state holds running means per
-    country and year. The small regional table is derived from that state after each batch.
+    A late row changes its country's mean, not the number of countries. The state therefore follows each
+    country and year, and a batch adds only the movement of those means to the small regional table.
     """
-    catalog = STANDARD_CATALOG.select(["gdp", "unemp"])
-    cells = indicators.to_long(indicators.clean(extracts, catalog))
-    country_means = pivot_mean(cells, PANEL_KEY, F.col("indicator_code"), "value", catalog.measure_by_code)
+    cells = indicators.to_observations(indicators.clean(extracts, _TREND_CATALOG))
+    measured = cells.withColumns(
+        {entry.measure: F.when(F.col("indicator_code") == entry.code, F.col("value")) for entry in _TREND_CATALOG}
+    )
+
+    def merge(sums: DataFrame, batch_id: int) -> None:
+        changes = changes_of_means(sums, PANEL_KEY, _TREND_CATALOG.measures)
+        located = changes.join(geography.select("country_code", "region_name"), "country_code").drop("country_code")
+        table.merge(add_up(located, _REGION_YEAR), lambda rows: add_up(rows, _REGION_YEAR), batch_id=batch_id)
+
+    country_sums = running_sums(measured, PANEL_KEY, _TREND_CATALOG.measures)
+    return country_sums.writeStream.outputMode("update").foreachBatch(merge)
 
-    def publish(state: DataFrame, _batch_id: int) -> None:
-        table.replace(analyses.yearly_regional_means(state.join(geography, "country_code")))
 
-    return country_means.writeStream.outputMode("complete").foreachBatch(publish)
+def regional_means(table: VersionedTable) -> DataFrame:
+    """The current means in a table that `track_regional_means` keeps."""
+    return table.read().select(
+        *_REGION_YEAR,
+        F.try_divide("gdp_sum", "gdp_count").alias("average_gdp"),
+        F.try_divide("unemp_sum", "unemp_count").alias("average_unemployment"),
+    )
 
 
 def upsert_estimates(extracts: DataFrame, table: VersionedTable, rejected_path: str) -> DataStreamWriter:

@@ -38,7 +38,14 @@ _SCHEMAS = {
 }
 
 _NAMES = ("Alpha", "Alpha", None, "", " edge ", 'Say "hi", twice', "back\\slash\\", "NA", "Ünï😀", "￮", "#1", "null")
-_REGIONS = (("L", "Latin America & Caribbean"), ("M", "Latin America & Caribbean"), ("N", "North"), ("U", None), ("", "Nowhere"))
+_REGIONS = (
+    ("L", "Latin America & Caribbean"),
+    ("M", "Latin America & Caribbean"),
+    ("N", "North"),
+    ("U", None),
+    ("", "Nowhere"),
+)
+_SURVEY_YEARS = (1994, 1996, 2004, 2010, 2011, 2015, 2016, 2023, 2025)
 _COUNTRIES = (*(f"C{number:02d}" for number in range(20)), "c01", " C01", "NA")
 
 
@@ -48,7 +55,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     folder.mkdir(exist_ok=True)
     for name, columns in _SCHEMAS.items():
         rows = {"indicator_catalog": catalog, **tables}.get(name, [])
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet", write_statistics=False)
+        pq.write_table(
+            pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet", write_statistics=False
+        )
     return str(folder)
 
 
@@ -69,17 +78,27 @@ def numbered(*surveys: dict) -> list[dict]:
     return [{**defaults, "row_id": row_id, **survey} for row_id, survey in enumerate(surveys)]
 
 
-def revision(revision_id: int, country: str | None, measure: str | None, year: int | None, value: float | None, **more) -> dict:
+def revision(
+    revision_id: int,
+    country: str | None,
+    measure: str | None,
+    year: int | None,
+    value: float | None,
+    *,
+    day: float = 0,
+    withdrawn: bool = False,
+    delay: timedelta = timedelta(),
+) -> dict:
     """A revision published `day` days into 2025 and received after `delay`."""
-    published = datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=more.get("day", 0))
+    published = datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=day)
     return {
         **series(country, measure),
         "revision_id": revision_id,
         "obs_year": year,
         "obs_value": value,
-        "withdrawn": more.get("withdrawn", False),
+        "withdrawn": withdrawn,
         "published_at": published,
-        "received_at": published + more.get("delay", timedelta()),
+        "received_at": published + delay,
     }
 
 
@@ -93,7 +112,12 @@ def csv_line(fields, quoting: int = csv.QUOTE_MINIMAL) -> str:
 
 def line_table(files: dict[str, list[str | None]]) -> list[dict]:
     """The lines of some files as rows; None stands for a line that was lost."""
-    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1) if text is not None]
+    lines = [
+        (name, number, text)
+        for name, texts in files.items()
+        for number, text in enumerate(texts, 1)
+        if text is not None
+    ]
     return [dict(zip(_LINES, (line_id, *line))) for line_id, line in enumerate(reversed(lines))]
 
 
@@ -118,7 +142,7 @@ def _odd_surveys(chance: random.Random) -> list[dict]:
             "region_name": region_name,
             "country_code": _COUNTRIES[number],
             "country_name": _NAMES[(number + (chance.random() < 0.1)) % len(_NAMES)],
-            "survey_year": chance.choice([1994, 1996, 2004, 2010, 2011, 2015, 2016, 2023, 2025]) + chance.choice([0, 0.75]),
+            "survey_year": chance.choice(_SURVEY_YEARS) + chance.choice([0, 0.75]),
             "survey_acronym": "HS",
             "survey_coverage": "national",
             "reporting_level": chance.choice(["national", "national", "national", "urban", "National"]),
@@ -150,7 +174,9 @@ def _odd_indicators(chance: random.Random) -> list[dict]:
             elif chance.random() < 0.1:
                 cells["y2012"] *= 512
             labels = {"country_name": chance.choice(_NAMES), "indicator_name": chance.choice([*_NAMES, "x" * 3000])}
-            rows.append(_with_holes({**labels, **series(country, code)}, chance, 0.02) | _with_holes(cells, chance, 0.1))
+            rows.append(
+                _with_holes({**labels, **series(country, code)}, chance, 0.02) | _with_holes(cells, chance, 0.1)
+            )
     return [*rows, *rows[200:230], {}, series("C18", "tax_revenue", y2015=1.0), series("C19", "gdp", y2015=NAN)]
 
 
@@ -180,13 +206,21 @@ def _odd_survey_files(surveys: list[dict]) -> dict[str, list[str | None]]:
     good = line(surveys[0], region_name="North")
     return {
         "b.csv": ["\ufeff" + csv_line(SURVEY_FIELDS), *map(line, surveys[:90]), ""],
-        "B é+%.csv": ["\ufeff" + csv_line(SURVEY_FIELDS, csv.QUOTE_ALL), *(line(row, csv.QUOTE_ALL) for row in surveys[90:160])],
+        "B é+%.csv": [
+            "\ufeff" + csv_line(SURVEY_FIELDS, csv.QUOTE_ALL), *(line(row, csv.QUOTE_ALL) for row in surveys[90:160])
+        ],
         "broken.csv": [
             csv_line(SURVEY_FIELDS),
             *(line(surveys[1], gini=text) for text in doubles),
             *(line(surveys[2], reporting_year=text) for text in ["2147483648", "+007", "1.0", "NaN"]),
             *(line(surveys[3], is_interpolated=text) for text in ["tRuE", "yes", "1", "NA"]),
-            *(good + ",", good[: good.rindex(",")], '"' + good, 'a"b""c' + good, '"a"b' + good, good + '"x""', " "),
+            good + ",",
+            good[: good.rindex(",")],
+            '"' + good,
+            'a"b""c' + good,
+            '"a"b' + good,
+            good + '"x""',
+            " ",
         ],
         "lost header.csv": [None, good],
     }
@@ -197,7 +231,9 @@ def _odd_indicator_files(extract: list[dict]) -> dict[str, list[str | None]]:
 
     def file(rows: list[dict], years, extra: list[str], quoting: int) -> list[str]:
         columns = [*SERIES_LABELS, *extra, *(f"y{year}" for year in years)]
-        lines = [[*labels, *extra, *years], *([row.get(name, "note" * (name in extra)) for name in columns] for row in rows)]
+        lines = [
+            [*labels, *extra, *years], *([row.get(name, "note" * (name in extra)) for name in columns] for row in rows)
+        ]
         return [csv_line(fields, quoting) for fields in lines]
 
     return {

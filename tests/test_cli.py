@@ -25,7 +25,9 @@ def test_a_changed_delivery_is_rebuilt_and_can_be_queried(tmp_path, capsys):
     (survey,) = numbered({"country_code": "A"})
     survey_csv.write_text(f"{csv_line(SURVEY_FIELDS)}\n{csv_line(map(survey.get, SURVEY_FIELDS))}\n")
     for gdp in ("12.5", "987.25"):
-        indicator_csv.write_text(f"Country Name,Country Code,Indicator Name,Indicator Code,2015\na,A,b,NY.GDP.MKTP.CD,{gdp}\n")
+        indicator_csv.write_text(
+            f"Country Name,Country Code,Indicator Name,Indicator Code,2015\na,A,b,NY.GDP.MKTP.CD,{gdp}\n"
+        )
         cli.main(["rebuild", str(survey_csv), str(indicator_csv), output])
         cli.main(["sql", output, "SELECT gdp FROM country_indicators JOIN poverty_surveys USING (country_code)"])
         assert gdp in capsys.readouterr().out

@@ -24,7 +24,12 @@ def inputs(folder, feed) -> str:
 
 def test_an_older_revision_in_a_later_merge_changes_nothing(spark, tmp_path):
     gdp, output = CODES["gdp"], tmp_path / "out"
-    expected = [("A", gdp, 2010, 1.0, None), ("A", gdp, 2011, 20.0, 1), ("A", CODES["unemp"], 2011, 9.0, None), ("B", gdp, 2030, 40.0, 4)]
+    expected = [
+        ("A", gdp, 2010, 1.0, None),
+        ("A", gdp, 2011, 20.0, 1),
+        ("A", CODES["unemp"], 2011, 9.0, None),
+        ("B", gdp, 2030, 40.0, 4),
+    ]
     assert_rows(corrections.upsert_observations(spark, inputs(tmp_path / "first", FEED), str(output)), expected)
     set_aside = spark.read.parquet(str(output / "unusable_revisions")).select("revision_id", "reason")
     assert_rows(set_aside, [(5, "unknown_country"), (6, "unknown_indicator"), (7, "missing_year")])

@@ -14,7 +14,7 @@ from tests.comparison import assert_matches_sql, assert_rows, csv_records, rows_
 @pytest.mark.parametrize("quote_all", [False, True])
 def test_any_text_and_number_survives_an_export(table, tmp_path, quote_all):
     # The text is random noise made up for the test, drawn from characters that CSV readers treat specially.
-    chance, alphabet = random.Random(3), 'a ,"\\\n\r\t#\0﻿ é😀'
+    chance, alphabet = random.Random(3), 'a ,"\\\n\r\t#\0\ufeff\u2028é😀'
     numbers = [0.1, -0.0, 5e-324, 1.7976931348623157e308, float("inf"), float("-inf"), None]
 
     def text() -> str | None:

@@ -73,7 +73,7 @@ def test_lines_split_into_fields(apply):
         '"closed"early,b': None,
     }
     assert apply(split_fields, "string", expected) == list(expected.values())
-    assert apply(split_header, "string", ['﻿"a,b",c']) == [["a,b", "c"]]
+    assert apply(split_header, "string", ['\ufeff"a,b",c']) == [["a,b", "c"]]
 
 
 @pytest.mark.parametrize(
@@ -92,7 +92,8 @@ def test_only_the_stated_formats_are_values(apply, data_type, accepted, refused)
 
 def test_awkward_names_and_constants_survive_the_parser(spark):
     text = "it's a.b `c` \\ ${spark.master} \n"
-    assert spark.range(1).selectExpr(f"{text_literal(text)} AS {quoted('a.b `c`')}").first().asDict() == {"a.b `c`": text}
+    row = spark.range(1).selectExpr(f"{text_literal(text)} AS {quoted('a.b `c`')}").first()
+    assert row.asDict() == {"a.b `c`": text}
 
 
 def test_labels_get_distinct_identifiers():

@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "split_indicator_topics": 45,
     "load_warehouse": 69,
     "analysis_report": 6,
+    "wide_table_shapes": 2,
     "regional_snapshot_profile": 6,
     "profile_surveys": 30,
     "profile_panel_approx": 39,

@@ -1,7 +1,6 @@
 """The operators that split large groups give the results of a plain sort, on either side of their size check."""
 
 import random
-from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -52,7 +51,9 @@ def test_neighbours_and_positions(rows, groups, max_group_rows, offset):
     for name, members in groups.items():
         numbered = dict(enumerate(sorted(members), 1))
         expected += [(name, row[0], n, numbered.get(n + offset, [None, None])[1]) for n, row in numbered.items()]
-    found = with_neighbour(rows, ["name"], ["id"], offset, {"value": "other"}, number="n", max_group_rows=max_group_rows)
+    found = with_neighbour(
+        rows, ["name"], ["id"], offset, {"value": "other"}, number="n", max_group_rows=max_group_rows
+    )
     assert_rows(found.select("name", "id", "n", "other"), expected)
 
 
@@ -80,7 +81,9 @@ def test_interpolated_quantiles(rows, groups, table, max_group_rows, frequency):
     assert by_name.keys() == groups.keys()
     for name, members in groups.items():
         values = [value for _, value, weight in members for _ in range(weight if frequency else 1)]
-        assert by_name[name] == pytest.approx([len(members), *np.quantile(values, list(levels.values()))], rel=3e-16, abs=0)
+        assert by_name[name] == pytest.approx(
+            [len(members), *np.quantile(values, list(levels.values()))], rel=3e-16, abs=0
+        )
 
 
 @either_size
@@ -97,12 +100,14 @@ def test_summaries_of_several_columns(rows, groups, max_group_rows):
 
 @either_size
 def test_weighted_percentiles_compare_huge_weights_exactly(rows, groups, max_group_rows):
-    scale, percents, expected = 2**60, [10, 50, 90, 100], defaultdict(dict)
+    scale, percents, expected = 2**60, [10, 50, 90, 100], {}
     for name, members in groups.items():
         values, weights = zip(*sorted((value, weight * scale + row_id % 2) for row_id, value, weight in members))
         running = list(accumulate(weights))
         for percent in percents:
-            expected[name, percent] = next(v for v, total in zip(values, running) if total * 100 >= running[-1] * percent)
+            expected[name, percent] = next(
+                v for v, total in zip(values, running) if total * 100 >= running[-1] * percent
+            )
     heavy = rows.withColumn("weight", F.col("weight") * scale + F.col("id") % 2)
     found = weighted_percentiles(heavy, ["name"], "value", "weight", percents, max_group_rows=max_group_rows).collect()
     assert len(found) == len(expected)

@@ -10,7 +10,7 @@ from statlas.jobs.support import Inputs
 from statlas.models import imputation, nowcast, regression
 from statlas.models.development import PROFILE_MEASURES
 from statlas.operators.clustering import k_means
-from statlas.operators.moments import correlation_table
+from statlas.operators.correlation import correlation_table
 from statlas.operators.neighbours import nearest_neighbours
 from statlas.plans import indicators
 from statlas.schema import CELL_KEY
@@ -57,7 +57,8 @@ def assert_good_clustering(points: np.ndarray, found: pd.DataFrame) -> None:
     assert set(labels) == set(range(min(5, len(np.unique(points, axis=0)))))
 
     def squared_distances(owner: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - [points[owner == label].mean(axis=0) for label in np.unique(owner)]) ** 2).sum(axis=2)
+        means = [points[owner == label].mean(axis=0) for label in np.unique(owner)]
+        return ((points[:, None] - means) ** 2).sum(axis=2)
 
     def best_cost(seed: int) -> float:
         seeds = points[np.random.default_rng(seed).choice(len(points), 5)]
@@ -89,7 +90,9 @@ def test_neighbours_are_exact(point_table, shape):
 @both_inputs
 def test_peers_are_the_closest_profiles(spark, data_dir):
     profiles = profiles_of(data_dir)
-    assert_rows(modelling.similar_countries(spark, data_dir), neighbours_by_hand(list(profiles.index), profiles.to_numpy(), 5))
+    assert_rows(
+        modelling.similar_countries(spark, data_dir), neighbours_by_hand(list(profiles.index), profiles.to_numpy(), 5)
+    )
 
 
 @pytest.mark.parametrize("shape", ["cloud", "far outliers", "rare profiles", "two profiles"])
@@ -140,7 +143,8 @@ def test_the_regression_is_least_squares(spark, data_dir):
     income = run_sql(data_dir, "gdp_per_capita").to_pandas().query("gdp_per_capita > 0")
     terms = ["intercept", "log_gdp_per_capita", "expenditure_health", "physicians", "sec_enrol"]
     rows = panel.merge(income, on=["year", "country_code"])
-    rows = rows.assign(intercept=1.0, log_gdp_per_capita=np.log(rows["gdp_per_capita"]))[[*terms, "life_expectancy_female"]].dropna()
+    rows = rows.assign(intercept=1.0, log_gdp_per_capita=np.log(rows["gdp_per_capita"]))
+    rows = rows[[*terms, "life_expectancy_female"]].dropna()
     target = rows.pop("life_expectancy_female")
     coefficients, (squares,), *_ = np.linalg.lstsq(rows, target)
     r_squared = float(1 - squares / len(rows) / target.var(ddof=0))
@@ -149,7 +153,9 @@ def test_the_regression_is_least_squares(spark, data_dir):
 
 
 def test_degenerate_regressions_give_null(table):
-    rows = table("x double, twice double, flat double, y double", *((x, 2 * x + 1, 0.1, x * x) for x in (0.1, 0.7, 2.0, 5.0)))
+    rows = table(
+        "x double, twice double, flat double, y double", *((x, 2 * x + 1, 0.1, x * x) for x in (0.1, 0.7, 2.0, 5.0))
+    )
     for predictors in (["x", "twice"], ["x", "flat"]):
         assert {row[1:] for row in regression.least_squares(rows, "y", predictors).collect()} == {(None, 4, None)}
     assert_rows(regression.least_squares(rows, "flat", ["x"]), [("intercept", 0.1, 4, None), ("x", 0.0, 4, None)])
@@ -180,8 +186,15 @@ def test_fixed_effects_on_chained_disconnected_and_undetermined_regions(table):
         "islands": [range(3), range(3), range(10, 14), range(10, 14), range(20, 21)],
         "alone": [range(22)],
     }
-    rows = [(name, f"{name}{n}", year, next(noise), next(noise)) for name in spans for n, span in enumerate(spans[name]) for year in span]
-    rows += [("explained", f"e{n}", year, 1e5 * n + 1e4 / (year + 1), next(noise)) for n in range(3) for year in range(n, 9)]
+    rows = [
+        (name, f"{name}{n}", year, next(noise), next(noise))
+        for name in spans
+        for n, span in enumerate(spans[name])
+        for year in span
+    ]
+    rows += [
+        ("explained", f"e{n}", year, 1e5 * n + 1e4 / (year + 1), next(noise)) for n in range(3) for year in range(n, 9)
+    ]
     panel = table("region_name string, country_code string, year int, spend double, life double", *rows)
     expected = fixed_effects_by_hand(panel.toPandas(), "life", "spend")
     assert [slope is None for *_, slope in expected] == [True, False, True, False]
@@ -191,7 +204,9 @@ def test_fixed_effects_on_chained_disconnected_and_undetermined_regions(table):
 @both_inputs
 def test_mobility_follows_the_observed_moves(spark, data_dir):
     rows = run_sql(data_dir, "gdp_per_capita").to_pandas().dropna(subset="gdp_per_capita")
-    classes = dict(zip(zip(rows["country_code"], rows["year"]), np.digitize(rows["gdp_per_capita"], [1000, 4000, 13000])))
+    classes = dict(
+        zip(zip(rows["country_code"], rows["year"]), np.digitize(rows["gdp_per_capita"], [1000, 4000, 13000]))
+    )
     moves = np.zeros((4, 4))
     for (country, year), origin in classes.items():
         if (country, year + 1) in classes:
@@ -201,7 +216,9 @@ def test_mobility_follows_the_observed_moves(spark, data_dir):
     for name, region in rows.query("year == 2015").groupby("region_name", dropna=False):
         shares = np.bincount([classes[country, 2015] for country in region["country_code"]], minlength=4) / len(region)
         for step in range(26):
-            expected += [(None if pd.isna(name) else name, step, n, share) for n, share in enumerate(shares.tolist(), 1)]
+            expected += [
+                (None if pd.isna(name) else name, step, n, share) for n, share in enumerate(shares.tolist(), 1)
+            ]
             shares = shares @ chances
     assert_rows(modelling.income_mobility(spark, data_dir), expected)
 
@@ -209,7 +226,9 @@ def test_mobility_follows_the_observed_moves(spark, data_dir):
 @both_inputs
 def test_the_nowcast_labels_and_predicts_every_panel_row(spark, data_dir):
     found = modelling.poverty_nowcast(spark, data_dir).collect()
-    national = run_sql(data_dir, "surveys_clean").to_pandas().query("reporting_level == 'national' and poverty_line == 2.25")
+    national = run_sql(data_dir, "surveys_clean").to_pandas().query(
+        "reporting_level == 'national' and poverty_line == 2.25"
+    )
     labels = national.groupby(["survey_year", "country_code"])["headcount"].mean().dropna().to_dict()
     keys = rows_of(run_sql(data_dir, "country_indicators").select(["year", "country_code"]))
     splits = {key: "train" if key[0] % 5 else "test" for key in labels}
@@ -246,7 +265,10 @@ def test_imputation_fills_every_cell_and_keeps_visible_ones(spark, data_dir, med
 
     if data_dir == medium_dir:
         guesses = hidden["indicator_code"].map(visible.groupby("indicator_code")["observed"].median())
-        model, constant = ((hidden["observed"] - e).abs().groupby(hidden["indicator_code"]).median() for e in (hidden["estimate"], guesses))
+        model, constant = (
+            (hidden["observed"] - e).abs().groupby(hidden["indicator_code"]).median()
+            for e in (hidden["estimate"], guesses)
+        )
         assert (model / constant).mean() <= 0.25
 
 
@@ -258,7 +280,9 @@ def test_hidden_values_change_no_estimate(spark, odd_dir):
         name: F.when((year + number) % 10 == 0, F.col(name) * -1000).otherwise(F.col(name))
         for name, year in indicators.year_columns(series).items()
     }
-    before, after = (imputation.impute(rows, inputs.catalog).drop("observed") for rows in (series, series.withColumns(altered)))
+    before, after = (
+        imputation.impute(rows, inputs.catalog).drop("observed") for rows in (series, series.withColumns(altered))
+    )
     assert_rows(after, rows_of(before))
 
 

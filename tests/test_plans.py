@@ -24,7 +24,9 @@ AS_IF_LARGE = {
 @pytest.fixture
 def facts(spark):
     """Rows of which a third have the same key."""
-    return spark.range(0, 150_000, 1, 10).selectExpr("string(if(id % 3 = 0, 0, id % 5000)) AS key", "xxhash64(id) AS value")
+    return spark.range(0, 150_000, 1, 10).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 5000)) AS key", "xxhash64(id) AS value"
+    )
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(facts, settings):

@@ -44,7 +44,8 @@ def test_control_totals_and_shapes(table):
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_sketched_panel_profile_is_within_its_bounds(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    panel, profile = run_sql(data_dir, "country_indicators"), data_quality.profile_panel_approx(spark, data_dir).collect()
+    panel = run_sql(data_dir, "country_indicators")
+    profile = data_quality.profile_panel_approx(spark, data_dir).collect()
     assert [row.column_name for row in profile] == panel.column_names
     for row in profile:
         values = panel[row.column_name].drop_null().to_pylist()

@@ -2,6 +2,7 @@ import pytest
 
 from statlas.catalog import STANDARD_CATALOG
 from statlas.jobs import rebuild
+from statlas.jobs.survey_tables import ENTITIES
 from statlas.plans import panel, topics
 from statlas.plans.analyses import STANDARD_ANALYSES
 from tests.comparison import assert_matches_sql, assert_rows, csv_records, file_states, run_sql
@@ -56,14 +57,16 @@ def test_a_stopped_rebuild_resumes_to_the_right_tables(spark, odd_dir, tmp_path,
     assert_rows(summary, summary_by_hand(equivalent))
     for name in ("country_indicators", "poverty_surveys"):
         assert_matches_sql(spark.table(name).select(run_sql(equivalent, name).column_names), equivalent, name)
-    for prefix, names in {"entity": ("regions", "countries", "surveys", "deciles"), "topic": topics.WIDE_TOPICS}.items():
+    for prefix, names in {"entity": ENTITIES, "topic": topics.WIDE_TOPICS}.items():
         for name in names:
             assert_matches_sql(spark.read.parquet(str(output / "tables" / name)), equivalent, f"{prefix}_{name}")
     surveyed = set(run_sql(equivalent, "country_geography")["country_code"].to_pylist())
     cells = [cell for cell in run_sql(odd_dir, "read_indicator_csv").to_pylist() if cell["country_code"] in surveyed]
     for name, layout in topics.LONG_TOPICS.items():
         codes = STANDARD_CATALOG.topic(name).codes
-        expected = [(cell["year"], cell["country_code"], cell["value"]) for cell in cells if cell["indicator_code"] in codes]
+        expected = [
+            (cell["year"], cell["country_code"], cell["value"]) for cell in cells if cell["indicator_code"] in codes
+        ]
         assert_rows(spark.read.parquet(str(output / "tables" / name)).drop(*layout.dimensions), expected)
     for name in STANDARD_ANALYSES:
         assert len(csv_records(output / "analyses" / name)) == run_sql(equivalent, name).num_rows

@@ -23,19 +23,25 @@ def test_dropping_an_unknown_column_is_an_error(table):
 
 def test_unpivot_keeps_empty_cells_and_mixes_types(table):
     wide = table("id string, a int, b string", ("x", 1, None))
-    assert_rows(unpivot_columns(wide, ["id"], {"a": 2010, "b": 2011}, "year", "value"), [("x", 2010, 1.0), ("x", 2011, None)])
+    assert_rows(
+        unpivot_columns(wide, ["id"], {"a": 2010, "b": 2011}, "year", "value"), [("x", 2010, 1.0), ("x", 2011, None)]
+    )
 
 
 def test_pivot_averages_repeats_and_keeps_declared_columns(table):
     cells = [("x", "a", 1.0), ("x", "a", 3.0), ("only nulls", "a", None), (None, "a", 1.0), ("other label", "c", 1.0)]
-    wide = pivot_mean(table("id string, label string, value double", *cells), ["id"], F.col("label"), "value", {"a": "A", "b": "B"})
+    wide = pivot_mean(
+        table("id string, label string, value double", *cells), ["id"], F.col("label"), "value", {"a": "A", "b": "B"}
+    )
     assert wide.columns == ["id", "A", "B"]
     assert_rows(wide, [("x", 2.0, None)])
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_first_and_last_rows_are_whole_rows(table, partitions):
-    rows = table("name string, code string, position int", ("Beta", "A", 2), (None, "A", 1), ("Alpha", "A", 3), ("X", None, 9))
+    rows = table(
+        "name string, code string, position int", ("Beta", "A", 2), (None, "A", 1), ("Alpha", "A", 3), ("X", None, 9)
+    )
     rows = rows.repartition(partitions)
     assert_rows(first_per_key(rows, ["code"], ["position"]), [(None, "A", 1), ("X", None, 9)])
     assert_rows(last_per_key(rows, ["code"], ["position"]), [("Alpha", "A", 3), ("X", None, 9)])
@@ -75,6 +81,8 @@ def test_merge_refuses_repeated_and_missing_keys(table):
 
 
 def test_rows_are_carried_forward_until_replaced_or_too_old(table):
-    carried = carry_forward(table("id string, year int", ("a", 2000), ("a", 2001), ("a", 2010)), ["id"], "year", 2, "as_of")
+    carried = carry_forward(
+        table("id string, year int", ("a", 2000), ("a", 2001), ("a", 2010)), ["id"], "year", 2, "as_of"
+    )
     spans = {2000: [2000], 2001: [2001, 2002, 2003], 2010: [2010, 2011, 2012]}
     assert_rows(carried, [("a", year, as_of) for year, span in spans.items() for as_of in span])

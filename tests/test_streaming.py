@@ -16,7 +16,12 @@ from tests.comparison import assert_matches_sql, run_sql
 
 @pytest.mark.parametrize(
     "job",
-    [streams.stream_regional_trend, streams.stream_survey_upsert, streams.stream_latest_revisions, streams.stream_revision_activity],
+    [
+        streams.stream_regional_trend,
+        streams.stream_survey_upsert,
+        streams.stream_latest_revisions,
+        streams.stream_revision_activity,
+    ],
 )
 def test_a_batch_that_was_stored_but_not_acknowledged_is_harmless(spark, odd_dir, tmp_path, monkeypatch, job):
     commit = VersionedTable._commit
@@ -44,7 +49,9 @@ def test_extracts_that_arrive_between_runs_are_appended_once(spark, odd_dir, tmp
     for number, part in enumerate(pq.read_table(f"{odd_dir}/raw_indicators.parquet").to_batches(400)):
         pq.write_table(pa.Table.from_batches([part]), landing / f"extract-{number}.parquet")
         feed = feeds.watch_folder(spark, landing, inputs.raw_indicators.schema)
-        feeds.catch_up(spark, extracts.append_observations(feed, STANDARD_CATALOG, inputs.surveys, output), tmp_path / "checkpoint")
+        feeds.catch_up(
+            spark, extracts.append_observations(feed, STANDARD_CATALOG, inputs.surveys, output), tmp_path / "checkpoint"
+        )
         if number == 1:
             # Without its commit record, the batch looks as if the run had stopped just after writing it.
             for record in (tmp_path / "checkpoint" / "commits").glob("*1*"):

@@ -49,7 +49,9 @@ def test_estimates_that_share_a_key_share_averaged_deciles(spark, tmp_path):
 
 
 def test_widening_the_decile_entity_equals_the_direct_means(spark, odd_dir):
-    assert_matches_sql(surveys.widen_deciles(surveys.decile_entity(Inputs(spark, odd_dir).surveys)), odd_dir, "deciles_wide")
+    assert_matches_sql(
+        surveys.widen_deciles(surveys.decile_entity(Inputs(spark, odd_dir).surveys)), odd_dir, "deciles_wide"
+    )
 
 
 def test_merging_the_topics_equals_the_direct_panel(spark, odd_dir):
@@ -92,23 +94,38 @@ def test_the_trend_counts_countries_once_and_keeps_years_without_its_measures(sp
         series("B", "gdp", y2011=30.0),
         series("C", "physicians", y2011=1.0, y2012=1.0),
     ]
-    folder = write_tables(tmp_path, raw_indicators=extract, raw_surveys=numbered(*({"country_code": c} for c in "AABC")))
-    assert_rows(panel_analyses.regional_trend(spark, folder).drop("region_name"), [(2011, 20.0, None), (2012, None, None)], ordered=True)
+    folder = write_tables(
+        tmp_path, raw_indicators=extract, raw_surveys=numbered(*({"country_code": c} for c in "AABC"))
+    )
+    assert_rows(
+        panel_analyses.regional_trend(spark, folder).drop("region_name"),
+        [(2011, 20.0, None), (2012, None, None)],
+        ordered=True,
+    )
 
 
 def test_inequality_weighs_estimates_by_panel_years(table):
-    estimates = table("country_code string, gini double, poverty_line double", ("A", 0.25, None), ("B", 0.75, None), ("C", 9.0, 1.0))
-    rows = table("country_code string, region_code string, region_name string", *[("A", "R", "Rim")] * 3, ("B", "R", "Rim"))
+    estimates = table(
+        "country_code string, gini double, poverty_line double", ("A", 0.25, None), ("B", 0.75, None), ("C", 9.0, 1.0)
+    )
+    rows = table(
+        "country_code string, region_code string, region_name string", *[("A", "R", "Rim")] * 3, ("B", "R", "Rim")
+    )
     assert_rows(analyses.regional_inequality(estimates, rows), [("Rim", 0.375, None)])
 
 
 def test_rises_are_measured_across_gaps(table):
     rows = [("Alpha", "A", year, spend) for year, spend in zip(range(2010, 2014), [4.0, None, 7.0, 6.0])]
-    risers = analyses.health_spend_risers(table("country_name string, country_code string, year int, expenditure_health double", *rows))
+    risers = analyses.health_spend_risers(
+        table("country_name string, country_code string, year int, expenditure_health double", *rows)
+    )
     assert_rows(risers, [("Alpha", 2012, 7.0, 4.0, 3.0), ("Alpha", 2013, 6.0, 7.0, -1.0)], ordered=True)
 
 
 def test_gaps_are_filled_by_calendar_year(table):
-    rows = table("country_code string, indicator_code string, y2009 double, y2010 double, y2013 double", ("A", "X", None, 4.0, 7.0))
+    rows = table(
+        "country_code string, indicator_code string, y2009 double, y2010 double, y2013 double",
+        ("A", "X", None, 4.0, 7.0),
+    )
     expected = [(2010, 4.0, False), (2011, 5.0, True), (2012, 6.0, True), (2013, 7.0, False)]
     assert_rows(timeseries.fill_gaps(rows).select("year", "value", "is_filled"), expected)
