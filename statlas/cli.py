@@ -7,10 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statlas.jobs import handover
 from statlas.jobs.rebuild import rebuild
 from statlas.jobs.registry import JOBS
-from statlas.jobs.stored_tables import open_warehouse, report
-from statlas.jobs.support import Outputs
 from statlas.operators.profiling import table_shapes
 from statlas.session import build_session
 from statlas.sources.tables import write_table
@@ -22,12 +21,14 @@ def _rebuild(spark: SparkSession, survey_csv: str, indicator_csv: str, output_di
     return table_shapes({name: warehouse.table(name) for name in warehouse.names()})
 
 
-def _sql(spark: SparkSession, output_dir: str, query: str) -> DataFrame:
-    """Run SQL over the named tables that earlier jobs stored in an output folder."""
-    return open_warehouse(spark, Outputs(spark, output_dir)).sql(query)
-
-
-COMMANDS: dict[str, Callable[..., DataFrame]] = {"rebuild": _rebuild, "report": report, "sql": _sql, **JOBS}
+COMMANDS: dict[str, Callable[..., DataFrame]] = {
+    "rebuild": _rebuild,
+    "assemble": handover.assemble,
+    "load": handover.load,
+    "report": handover.report,
+    "sql": handover.sql,
+    **JOBS,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -43,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 subcommand.add_argument(parameter.name)
-            else:
+            elif parameter.kind is not parameter.KEYWORD_ONLY:
                 subcommand.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     type=str if parameter.default is None else type(parameter.default),

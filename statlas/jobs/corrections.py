@@ -9,10 +9,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statlas.jobs.stored_tables import open_warehouse, store
 from statlas.jobs.support import Inputs, Outputs
 from statlas.plans import revisions
-from statlas.plans.analyses import PANEL_TABLE
+from statlas.schema import PANEL_TABLE
 
 logger = logging.getLogger(__name__)
 
@@ -26,29 +25,29 @@ def _usable_revisions(inputs: Inputs, outputs: Outputs) -> DataFrame:
 def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the corrections into the stored observations, which replaces, adds and removes values."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    table = open_warehouse(spark, outputs).storage("observations")
+    table = outputs.warehouse.storage("observations")
     if not table.version():
         revisions.store_observations(table, inputs.observations())
     revisions.merge_into_observations(table, _usable_revisions(inputs, outputs))
+    outputs.warehouse.register("observations")
     return revisions.current_observations(table)
 
 
 def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the corrections to the stored panel, rewriting only the years that they concern."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    warehouse = open_warehouse(spark, outputs)
-    table = warehouse.storage(PANEL_TABLE)
+    table = outputs.warehouse.storage(PANEL_TABLE)
     if not table.version():
-        store(warehouse, PANEL_TABLE, inputs.panel())
+        outputs.store(PANEL_TABLE, inputs.panel())
     years = revisions.refresh_panel(table, _usable_revisions(inputs, outputs), inputs.catalog, inputs.geography)
     logger.info("rewrote the panel for the years %s", sorted(years))
-    warehouse.register(PANEL_TABLE)
+    outputs.warehouse.register(PANEL_TABLE)
     return table.read()
 
 
 def observation_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every published version of the revised cells with its period of validity."""
-    warehouse = open_warehouse(spark, Outputs(spark, output_dir))
+    warehouse = Outputs(spark, output_dir).warehouse
     warehouse.replace("observation_history", revisions.history(Inputs(spark, data_dir).revisions))
     return warehouse.table("observation_history")
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlas.catalog import STANDARD_CATALOG, Catalog
-from statlas.jobs.stored_tables import deliver_analysis, open_warehouse, store
+from statlas.jobs.handover import deliver_analysis
 from statlas.jobs.support import Inputs, Outputs, concurrently
 from statlas.plans import geography, indicators, ingest, panel, surveys, topics
-from statlas.plans.analyses import PANEL_TABLE, STANDARD_ANALYSES, SURVEY_TABLE
+from statlas.plans.analyses import STANDARD_ANALYSES
 from statlas.plans.ingest import LINE_ORDER
+from statlas.schema import PANEL_TABLE, SURVEY_TABLE
 from statlas.sources import filesystem
 from statlas.sources.csv_lines import find_delivery, read_lines
 from statlas.sources.tables import spread
@@ -118,18 +119,17 @@ def rebuild(
     def build_surveys() -> DataFrame:
         return surveys.poverty_surveys(entities["surveys"], surveys.widen_deciles(entities["deciles"]), places)
 
-    warehouse = open_warehouse(spark, outputs)
     builders = {PANEL_TABLE: build_panel, SURVEY_TABLE: build_surveys, "regions": lambda: entities["regions"]}
 
     def load(name: str) -> None:
-        stages.run(f"load_{name}", lambda: store(warehouse, name, builders[name]()))
+        stages.run(f"load_{name}", lambda: outputs.store(name, builders[name]()))
 
     def deliver(name: str) -> None:
-        stages.run(name, lambda: deliver_analysis(warehouse, outputs, name))
+        stages.run(name, lambda: deliver_analysis(outputs, name))
 
     concurrently(spark, load, builders)
     concurrently(spark, deliver, STANDARD_ANALYSES)
-    return warehouse
+    return outputs.warehouse
 
 
 def country_summary(warehouse: Warehouse, catalog: Catalog) -> DataFrame:

@@ -1,30 +1,18 @@
-"""Jobs that load the warehouse and answer from its named tables.
+"""Jobs that build the named tables from the extracts and answer from them.
 
 Their results are computed before they are returned, so a later load under the same names cannot change them.
 """
 
-import logging
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from statlas.jobs import handover
 from statlas.jobs.support import Inputs, Outputs, concurrently
-from statlas.operators.ordering import with_place
-from statlas.operators.profiling import audit_tables, table_shapes
-from statlas.plans import analyses, geography
-from statlas.plans.analyses import PANEL_TABLE, STANDARD_ANALYSES, SURVEY_TABLE
-from statlas.schema import PANEL_KEY
-from statlas.sources.csv_files import export_csv, write_csv
-from statlas.sources.warehouse import Warehouse
+from statlas.operators.profiling import table_shapes
+from statlas.plans import geography
+from statlas.schema import PANEL_KEY, PANEL_TABLE, SURVEY_TABLE
+from statlas.sources.csv_files import write_csv
 from statlas.sources.workspace import checkpoint
 
-logger = logging.getLogger(__name__)
-
-PREVIEW_ROWS = 5
-
-# Analyses pick years from the panel and corrections rewrite years of it, so it is stored by year.
-_PARTITION_BY = {PANEL_TABLE: "year"}
-
 HOLDINGS_BY_REGION = """
 WITH measured AS (SELECT country_code, region_code, count(*) AS years FROM country_indicators GROUP BY ALL),
 surveyed AS (SELECT country_code, count(*) AS estimates FROM poverty_surveys GROUP BY ALL)
@@ -36,82 +24,46 @@ GROUP BY region_code, region_name
 """
 
 
-def open_warehouse(spark: SparkSession, outputs: Outputs) -> Warehouse:
-    return Warehouse(spark, outputs.path("warehouse"))
-
-
-def store(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Create or replace one of the warehouse's tables in its usual layout."""
-    warehouse.replace(name, rows, _PARTITION_BY.get(name))
-
-
 def _wide_tables(inputs: Inputs) -> dict[str, DataFrame]:
     return {PANEL_TABLE: inputs.panel(), SURVEY_TABLE: inputs.poverty_surveys()}
 
 
-def _store_all(inputs: Inputs, outputs: Outputs) -> Warehouse:
-    warehouse = open_warehouse(inputs.spark, outputs)
+def _store_all(spark: SparkSession, data_dir: str, output_dir: str | None) -> Outputs:
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     tables = {**_wide_tables(inputs), "regions": geography.regions(inputs.surveys)}
-    concurrently(inputs.spark, lambda name: store(warehouse, name, tables[name]), tables)
-    return warehouse
-
-
-def deliver_analysis(warehouse: Warehouse, outputs: Outputs, name: str) -> DataFrame:
-    """Run a standard analysis on the stored tables, write its result as CSV and return it with places."""
-    analysis = STANDARD_ANALYSES[name]
-    result = with_place(analysis.run(*map(warehouse.table, analysis.tables)))
-    write_csv(result.drop("place"), outputs.path("analyses", name))
-    return result
-
-
-def _deliver_all(warehouse: Warehouse, outputs: Outputs) -> DataFrame:
-    deliver = partial(deliver_analysis, warehouse, outputs)
-    return analyses.headline_figures(concurrently(warehouse.spark, deliver, STANDARD_ANALYSES))
+    concurrently(spark, lambda name: outputs.store(name, tables[name]), tables)
+    return outputs
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the two wide tables over as CSV, load them into named tables and return control totals."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    warehouse = open_warehouse(spark, outputs)
     tables = _wide_tables(inputs)
-
-    def load(name: str) -> DataFrame:
-        store(warehouse, name, export_csv(tables[name], outputs.path(name)))
-        stored = warehouse.table(name)
-        logger.info("first rows of %s:\n%s", name, "\n".join(map(str, stored.take(PREVIEW_ROWS))))
-        return stored
-
-    return checkpoint(audit_tables(concurrently(spark, load, tables)))
+    concurrently(spark, lambda name: write_csv(tables[name], outputs.path(name)), tables)
+    return handover.load(spark, outputs.root, catalog=inputs.catalog)
 
 
 def preview_panel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = PREVIEW_ROWS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = handover.PREVIEW_ROWS
 ) -> DataFrame:
     """Store the panel and read its first rows, by year and country, back from the named table."""
-    warehouse = open_warehouse(spark, Outputs(spark, output_dir))
-    store(warehouse, PANEL_TABLE, Inputs(spark, data_dir).panel())
-    return checkpoint(warehouse.table(PANEL_TABLE).orderBy(*PANEL_KEY).limit(rows))
+    outputs = Outputs(spark, output_dir)
+    outputs.store(PANEL_TABLE, Inputs(spark, data_dir).panel())
+    return checkpoint(outputs.warehouse.table(PANEL_TABLE).orderBy(*PANEL_KEY).limit(rows))
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the tables, deliver the five standard analyses from them as CSV and return their headline figures."""
-    outputs = Outputs(spark, output_dir)
-    return _deliver_all(_store_all(Inputs(spark, data_dir), outputs), outputs)
+    return handover.deliver_analyses(_store_all(spark, data_dir, output_dir))
 
 
 def query_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, query: str = HOLDINGS_BY_REGION
 ) -> DataFrame:
     """Store the tables and answer a Spark SQL query from them; by default, how much they hold on each region."""
-    return checkpoint(_store_all(Inputs(spark, data_dir), Outputs(spark, output_dir)).sql(query))
+    return checkpoint(_store_all(spark, data_dir, output_dir).warehouse.sql(query))
 
 
 def wide_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns that the two wide tables will have, without writing them."""
     return table_shapes(_wide_tables(Inputs(spark, data_dir)))
-
-
-def report(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Deliver the five standard analyses from the tables that an earlier job stored in an output folder."""
-    outputs = Outputs(spark, output_dir)
-    return _deliver_all(open_warehouse(spark, outputs), outputs)

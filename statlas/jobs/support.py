@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from statlas.catalog import CATALOG_SCHEMA, Catalog
 from statlas.plans import geography, indicators, panel, revisions, surveys
 from statlas.plans.indicators import ALL_YEARS
+from statlas.schema import PANEL_TABLE
 from statlas.sources import filesystem
 from statlas.sources.tables import read_table
+from statlas.sources.warehouse import Warehouse
 from statlas.sources.workspace import new_folder
 
 Result = TypeVar("Result")
@@ -92,11 +94,17 @@ class Outputs:
     """The folder that a job writes to: `output_dir`, or a new one in the shared working folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
+        self.spark = spark
         self.root = str(output_dir or new_folder(spark, "output"))
+        self.warehouse = Warehouse(spark, self.path("warehouse"))
 
     def path(self, *names: str) -> str:
         return filesystem.join(self.root, *names)
 
+    def store(self, name: str, rows: DataFrame) -> None:
+        """Create or replace a named table. Analyses pick years of the panel and corrections rewrite years of it."""
+        self.warehouse.replace(name, rows, partition_by="year" if name == PANEL_TABLE else None)
+
 
 def concurrently(spark: SparkSession, step: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
     """Call `step` for each name at the same time, so that one table's last tasks do not idle the cluster.

@@ -6,6 +6,7 @@ from statlas.jobs.support import Inputs, Outputs, concurrently
 from statlas.operators.profiling import audit_tables
 from statlas.plans import geography, surveys
 from statlas.sources.csv_files import export_csv, write_csv
+from statlas.sources.workspace import stage
 
 ENTITIES = {
     "regions": geography.regions,
@@ -51,7 +52,7 @@ def entity_deciles(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def split_survey_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all four survey entities as CSV and return control totals of the files as read back."""
-    cleaned, outputs = Inputs(spark, data_dir).surveys, Outputs(spark, output_dir)
+    cleaned, outputs = stage(Inputs(spark, data_dir).surveys), Outputs(spark, output_dir)
     written = concurrently(spark, lambda name: export_csv(ENTITIES[name](cleaned), outputs.path(name)), ENTITIES)
     return audit_tables(written).drop("ordinal", "column_type")
 

@@ -12,6 +12,7 @@ from statlas.operators.ordering import with_neighbour
 from statlas.operators.profiling import summarize
 from statlas.operators.quantiles import aggregate_with_quantiles
 from statlas.operators.selection import ascending, top_k
+from statlas.schema import PANEL_TABLE, SURVEY_TABLE
 from statlas.sources.workspace import checkpoint
 
 TREND_REGION = "Latin America & Caribbean"
@@ -93,30 +94,52 @@ def regional_snapshot_profile(panel: DataFrame, year: int = SNAPSHOT_YEAR) -> Da
 
 
 class Analysis(NamedTuple):
-    """A standard analysis, the stored tables it takes, and the result columns that the report quotes."""
+    """A standard analysis, the stored tables and columns it reads, and the result columns that the report quotes."""
 
     run: Callable[..., DataFrame]
-    tables: tuple[str, ...]
+    reads: dict[str, list[str]]
     label: str
-    year: str | None
     figure: str
+    year: str | None = None
 
 
-PANEL_TABLE = "country_indicators"
-SURVEY_TABLE = "poverty_surveys"
-
 STANDARD_ANALYSES = {
-    "regional_trend": Analysis(regional_trend, (PANEL_TABLE,), "region_name", "year", "average_gdp"),
+    "regional_trend": Analysis(
+        regional_trend,
+        reads={PANEL_TABLE: ["region_name", "year", "gdp", "unemp"]},
+        label="region_name",
+        figure="average_gdp",
+        year="year",
+    ),
     "regional_inequality": Analysis(
-        regional_inequality, (SURVEY_TABLE, PANEL_TABLE), "region_name", None, "average_gini"
+        regional_inequality,
+        reads={
+            SURVEY_TABLE: ["country_code", "gini", "poverty_line"],
+            PANEL_TABLE: ["country_code", "region_code", "region_name"],
+        },
+        label="region_name",
+        figure="average_gini",
     ),
     "health_spend_risers": Analysis(
-        health_spend_risers, (PANEL_TABLE,), "country_name", "year", "expenditure_increase"
+        health_spend_risers,
+        reads={PANEL_TABLE: ["country_name", "country_code", "year", "expenditure_health"]},
+        label="country_name",
+        figure="expenditure_increase",
+        year="year",
     ),
     "decile_ratio_leaders": Analysis(
-        decile_ratio_leaders, (SURVEY_TABLE,), "country_name", "survey_year", "top_to_bottom_ratio"
+        decile_ratio_leaders,
+        reads={SURVEY_TABLE: ["country_name", "survey_year", "poverty_line", "decile1", "decile10"]},
+        label="country_name",
+        figure="top_to_bottom_ratio",
+        year="survey_year",
+    ),
+    "regional_snapshot_profile": Analysis(
+        regional_snapshot_profile,
+        reads={PANEL_TABLE: ["region_name", "year", "gdp", "labor_force_fem"]},
+        label="column_name",
+        figure="avg",
     ),
-    "regional_snapshot_profile": Analysis(regional_snapshot_profile, (PANEL_TABLE,), "column_name", None, "avg"),
 }
 
 

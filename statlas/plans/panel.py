@@ -4,7 +4,7 @@ There are two ways to it. `from_extract` is the short one, with two shuffles of
 assembles the same rows from topic tables that were stored or delivered separately.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def from_extract(extract: DataFrame, catalog: Catalog, geography: DataFrame) ->
     """
     code = F.col("indicator_code")
     folded = extract.withColumn("indicator_code", F.when(code.isin(catalog.codes), code).otherwise(_OTHER_SERIES))
-    by_country = _one_row_per_country(indicators.to_series(folded), catalog.measure_by_code)
+    by_country = _one_row_per_country(indicators.to_series(folded), catalog.codes)
     # With one row per country on both sides, this join has no hot key and reuses the aggregate's shuffle.
     located = by_country.join(geography, "country_code")
     return _one_row_per_year(located, ["country_code", *GEOGRAPHY], catalog.measures)
@@ -45,37 +45,38 @@ def pivot_discovered(extract: DataFrame) -> DataFrame:
     """
     max_columns = int(extract.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = collect_small(extract.select("indicator_code").dropna().distinct(), max_columns, "indicator codes")
-    columns = distinct_identifiers(sorted(code for (code,) in found), reserved=[*PANEL_KEY, "_position", "_years"])
+    columns = distinct_identifiers(sorted(code for (code,) in found), reserved=PANEL_KEY)
     by_country = _one_row_per_country(indicators.to_series(extract), columns)
-    rows = _one_row_per_year(by_country, ["country_code"], list(columns.values()))
+    rows = _one_row_per_year(by_country, ["country_code"], columns.values())
     schema = rows.schema
     for code, name in columns.items():
         schema[name].metadata = {"comment": code}
     return rows.to(schema)
 
 
-def _one_row_per_country(series: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Give each indicator a column that holds its yearly values. A country has one series per indicator.
+def _one_row_per_country(series: DataFrame, codes: Iterable[str]) -> DataFrame:
+    """Gather each country's series, of which it has one per indicator, into `_values` by code and year.
 
-    `_years` runs parallel to those values and is null where the country has none. Finding the empty years
+    `_years` runs parallel to the yearly values and is null where the country has none. Finding the empty years
     later, by a condition on all measures, would make Spark derive a constraint for every subset of them.
     """
     years = indicators.year_columns(series)
     entries = series.select("country_code", F.struct("indicator_code", double_array(list(years))).alias("entry"))
     # Partial lists would save nothing, so the series are brought together before they are collected.
     gathered = entries.repartition("country_code").groupBy("country_code")
-    by_country = gathered.agg(F.map_from_entries(F.collect_list("entry")).alias("_series"))
-    observed_years = f"""transform(
-        CAST(array({", ".join(map(str, years.values()))}) AS ARRAY<INT>),
-        (year, i) -> if(exists(map_values(_series), yearly -> yearly[i] IS NOT NULL), year, NULL)
-    )"""
-    lookups = (f"_series[{text_literal(code)}] AS {quoted(name)}" for code, name in columns.items())
-    return by_country.selectExpr("country_code", f"{observed_years} AS _years", *lookups)
+    code_list = f"CAST(array({', '.join(map(text_literal, codes))}) AS ARRAY<STRING>)"
+    year_list = f"CAST(array({', '.join(map(str, years.values()))}) AS ARRAY<INT>)"
+    has_value = "exists(map_values(series), yearly -> yearly[i] IS NOT NULL)"
+    return gathered.agg(F.map_from_entries(F.collect_list("entry")).alias("series")).selectExpr(
+        "country_code",
+        f"transform({code_list}, code -> series[code]) AS _values",
+        f"transform({year_list}, (year, i) -> if({has_value}, year, NULL)) AS _years",
+    )
 
 
-def _one_row_per_year(by_country: DataFrame, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _one_row_per_year(by_country: DataFrame, labels: Sequence[str], measures: Iterable[str]) -> DataFrame:
     rows = by_country.selectExpr("*", "posexplode_outer(_years) AS (_position, year)").where("year IS NOT NULL")
-    cells = (f"get({quoted(name)}, _position) AS {quoted(name)}" for name in measures)
+    cells = (f"get(get(_values, {index}), _position) AS {quoted(name)}" for index, name in enumerate(measures))
     return rows.selectExpr("year", *labels, *cells)
 
 

@@ -53,6 +53,9 @@ ENTITY_COLUMNS = (
     "reporting_level",
 )
 
+# The columns that open the wide survey table.
+LEADING_COLUMNS = ("country_code", "survey_year", *GEOGRAPHY)
+
 ESTIMATE_FIGURES = ("headcount", "poverty_gap", "poverty_severity", "gini", "reporting_pop")
 
 
@@ -97,7 +100,7 @@ def mean_deciles(surveys: DataFrame) -> DataFrame:
 def poverty_surveys(surveys: DataFrame, wide_deciles: DataFrame, geography: DataFrame) -> DataFrame:
     """Every estimate with its geography and the mean deciles of its survey key."""
     with_deciles = lookup(attach(survey_entity(surveys), geography), wide_deciles, SURVEY_KEY)
-    return move_to_front(with_deciles, ["country_code", "survey_year", *GEOGRAPHY])
+    return move_to_front(with_deciles, LEADING_COLUMNS)
 
 
 def by_inequality(surveys: DataFrame) -> DataFrame:

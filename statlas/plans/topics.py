@@ -42,15 +42,17 @@ LONG_TOPICS = {
 WIDE_TOPICS = tuple(topic for topic in TOPIC_TAGS if topic not in LONG_TOPICS)
 
 
+def measure_columns(catalog: Catalog, topic: str) -> dict[str, str]:
+    """A wide topic's column for each code. It does without a tag that tells it from a namesake in the panel."""
+    untagged = {f"{name}_{TOPIC_TAGS[topic]}": name for name in catalog.measures}
+    return {code: untagged.get(name, name) for code, name in catalog.topic(topic).measure_by_code.items()}
+
+
 def topic_table(long_rows: DataFrame, catalog: Catalog, topic: str) -> DataFrame:
     """One topic's table. A wide topic averages repeats; a long one keeps repeats and empty cells."""
-    members = catalog.topic(topic)
     if topic in LONG_TOPICS:
-        return _describe_by_dimensions(catalogued(long_rows, members), members, LONG_TOPICS[topic])
-    # Within its own table a measure does without the tag that tells it from a namesake in the panel.
-    untagged = {f"{name}_{TOPIC_TAGS[topic]}": name for name in catalog.measures}
-    columns = {code: untagged.get(name, name) for code, name in members.measure_by_code.items()}
-    return pivot_mean(long_rows, PANEL_KEY, F.col("indicator_code"), "value", columns)
+        return _describe_by_dimensions(long_rows, catalog.topic(topic), LONG_TOPICS[topic])
+    return pivot_mean(long_rows, PANEL_KEY, F.col("indicator_code"), "value", measure_columns(catalog, topic))
 
 
 def _describe_by_dimensions(long_rows: DataFrame, members: Catalog, layout: LongLayout) -> DataFrame:
@@ -59,7 +61,7 @@ def _describe_by_dimensions(long_rows: DataFrame, members: Catalog, layout: Long
         map_codes(F.col("indicator_code"), {code: words[index] for code, words in parts.items()}).alias(name)
         for index, name in enumerate(layout.dimensions)
     )
-    return long_rows.select(*PANEL_KEY, *dimensions, F.col("value").alias(layout.value))
+    return catalogued(long_rows, members).select(*PANEL_KEY, *dimensions, F.col("value").alias(layout.value))
 
 
 def widen(table: DataFrame, catalog: Catalog, topic: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Keys and column lists that several stages share."""
+"""Table names, keys and column lists that several stages share."""
+
+PANEL_TABLE = "country_indicators"
+SURVEY_TABLE = "poverty_surveys"
 
 DECILES = tuple(f"decile{number}" for number in range(1, 11))
 GEOGRAPHY = ("country_name", "region_code", "region_name")

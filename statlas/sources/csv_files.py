@@ -33,13 +33,11 @@ def write_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> None:
     logger.info("wrote %d rows and %d columns to %s", written.get.get("rows", 0), len(df.columns), path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, *, line_ending: str | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder whose quoted fields may span lines, so each file is read by one task.
 
     Without a schema the types are inferred in an extra pass. With one, a header that differs from it or a
-    value that does not fit fails the read. The line ending is detected unless it is given.
+    value that does not fit fails the read. A file's line ending is that of its header.
     """
     return spark.read.csv(
         path,
@@ -48,7 +46,6 @@ def read_csv(
         enforceSchema=False,
         mode="FAILFAST",
         multiLine=True,
-        lineSep=line_ending,
         # Left unset, this is the NUL character, which would then be lost from quoted text.
         charToEscapeQuoteEscaping='"',
         **_DIALECT,
@@ -58,4 +55,4 @@ def read_csv(
 def export_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> DataFrame:
     """Write `df` with `write_csv` and return the rows as read back from the files."""
     write_csv(df, path, quote_all=quote_all)
-    return read_csv(df.sparkSession, path, df.schema, line_ending="\n")
+    return read_csv(df.sparkSession, path, df.schema)

@@ -24,7 +24,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root
-        self.database = database or spark.catalog.currentDatabase()
+        self.database = database
         self._registered: dict[str, Manifest] = {}
         self._registering = threading.Lock()
 
@@ -54,7 +54,7 @@ class Warehouse:
         return self.spark.sql(query, args=parameters)
 
     def _identifier(self, name: str) -> str:
-        return f"{quoted(self.database)}.{quoted(name)}"
+        return f"{quoted(self.database or self.spark.catalog.currentDatabase())}.{quoted(name)}"
 
     def register(self, name: str) -> Manifest:
         """Make sure that `name` points at the current version. Several threads may ask at once."""

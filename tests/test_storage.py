@@ -3,13 +3,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from statlas.errors import MissingInputError
-from statlas.jobs import stored_tables
+from statlas.errors import MissingColumnError, MissingInputError
+from statlas.jobs import handover, indicator_tables, stored_tables, survey_tables
 from statlas.plans.analyses import STANDARD_ANALYSES
 from statlas.sources.versioned import VersionedTable
 from statlas.sources.warehouse import Warehouse
 from statlas.sources.workspace import shared_folder
-from tests.comparison import assert_rows, csv_records, file_states, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_rows, csv_records, file_states, rows_of, run_sql
 
 COLUMNS = "year int, id string, issue int"
 
@@ -98,5 +98,23 @@ def test_the_report_delivers_each_result_in_order_from_unchanged_tables(spark, o
     assert_rows(spark.sql("SELECT * FROM regions"), rows_of(run_sql(odd_dir, "entity_regions")))
 
     stored = file_states(tmp_path / "warehouse")
-    assert_rows(stored_tables.report(spark, str(tmp_path)), report)
+    assert_rows(handover.report(spark, str(tmp_path)), report)
     assert file_states(tmp_path / "warehouse") == stored
+
+
+def test_the_report_names_a_missing_column(spark, table, tmp_path):
+    Warehouse(spark, str(tmp_path / "warehouse")).replace("country_indicators", table("year int, gdp double"))
+    with pytest.raises(MissingColumnError, match="country_indicators has no column region_name, unemp"):
+        handover.report(spark, str(tmp_path))
+
+
+def test_the_named_tables_can_be_built_step_by_step_from_entity_files(spark, odd_dir, tmp_path):
+    folder = str(tmp_path)
+    survey_tables.split_survey_entities(spark, odd_dir, folder)
+    with pytest.raises(MissingInputError, match="demography"):
+        handover.assemble(spark, folder)
+    indicator_tables.split_indicator_topics(spark, odd_dir, folder)
+    handover.assemble(spark, folder)
+    handover.load(spark, folder)
+    for name in ("country_indicators", "poverty_surveys"):
+        assert_matches_sql(Warehouse(spark, str(tmp_path / "warehouse")).table(name), odd_dir, name)
