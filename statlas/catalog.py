@@ -36,7 +36,10 @@ class Catalog:
     @classmethod
     def from_table(cls, table: DataFrame) -> Catalog:
         entries = table.select("indicator_code", "topic", "panel_column")
-        return cls(collect_small(entries, MAX_INDICATORS, "catalogued indicators"))
+        rows = collect_small(entries, MAX_INDICATORS, "catalogued indicators")
+        if incomplete := [row for row in rows if not all(row)]:
+            raise ValueError(f"the indicator catalog has an incomplete entry: {incomplete[0]}")
+        return cls(rows)
 
     def __iter__(self) -> Iterator[Indicator]:
         return iter(self._indicators)

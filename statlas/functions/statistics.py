@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from statlas.functions.values import clamp, finite, safe_ratio
 
+# The relative error that averaging a few thousand equal doubles can leave.
+ROUNDING_NOISE = 1e-13
+
 
 def sorted_median(values: Column) -> Column:
     """The median of an ascending array: its middle value, or the mean of the two middle values."""
@@ -22,10 +25,15 @@ def pearson(covariance: Column, variance_x: Column, variance_y: Column) -> Colum
     return clamp(finite(safe_ratio(covariance, F.sqrt(variance_x) * F.sqrt(variance_y))), -1.0, 1.0)
 
 
-def correlation(x: str, y: str) -> Column:
-    """Aggregate: the Pearson correlation of two columns without nulls; null if either is constant.
+def varies(lowest: Column, highest: Column) -> Column:
+    """Whether values with these extremes differ by more than rounding.
 
-    Constants are recognised by their extremes, because rounding can leave their variance above zero.
+    The variance cannot tell: it may be above zero for a constant, the more so if its repeats were averaged.
     """
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return highest - lowest > ROUNDING_NOISE * F.abs(highest)
+
+
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: the Pearson correlation of two columns without nulls; null if either is constant."""
+    both_vary = varies(F.min(x), F.max(x)) & varies(F.min(y), F.max(y))
     return F.when(both_vary, pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))

@@ -1,6 +1,6 @@
 """An estimate for every cell of the panel, with a tenth of the known values hidden to measure the error.
 
-On an inverse hyperbolic sine scale, which acts like a logarithm but allows zero and negative values, a cell is
+On a logarithmic scale that is mirrored for negative values, a cell is
 
     the indicator's effect of that year, shared by all countries
     + the country's own departure from it, interpolated between its visible years and held level beyond them.
@@ -40,6 +40,14 @@ def _is_held_out(year: Column, number: Column) -> Column:
     return (year + number) % HIDE_ONE_IN == 0
 
 
+def _to_log_scale(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _from_log_scale(value: Column) -> Column:
+    return F.signum(value) * F.expm1(F.abs(value))
+
+
 def _point(year: Column, value: Column) -> Column:
     return F.struct(year.alias("year"), value.alias("value"))
 
@@ -57,7 +65,7 @@ def _gather_by_country(series: DataFrame, numbers: dict[str, int]) -> DataFrame:
     described = (
         series.withColumn("observations", timeseries.observed_points(series))
         .withColumn("number", map_codes(F.col("indicator_code"), numbers))
-        .withColumn("visible", F.transform(shown, lambda point: _point(point["year"], F.asinh(point["value"]))))
+        .withColumn("visible", F.transform(shown, lambda point: _point(point["year"], _to_log_scale(point["value"]))))
         .withColumn("level", array_mean(F.col("visible.value")))
         .withColumn("observed", F.map_from_entries("observations"))
     )
@@ -114,34 +122,48 @@ def _fit(countries: DataFrame, numbers: dict[str, int], years: range) -> DataFra
     return local_table(countries.sparkSession, map(parameters, numbers), _PARAMETERS)
 
 
-def impute(series: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per panel row and indicator: its `observed` value, whether that `is_hidden`, and its `estimate`."""
-    numbers = {code: number for number, code in enumerate(sorted(catalog.codes), 1)}
-    calendar = indicators.year_columns(series).values()
-    years = range(min(calendar, default=0), max(calendar, default=0) + 1)
-    countries = checkpoint(_gather_by_country(series, numbers))
-    grid = countries.withColumn("indicator_code", F.explode(F.lit(list(numbers))))
-    grid = grid.withColumn("own", F.col("series")[F.col("indicator_code")]).drop("series")
-    # The parameters have one row per catalogued indicator.
-    grid = grid.join(F.broadcast(_fit(countries, numbers, years)), "indicator_code")
+def _year_effect(year: Column, years: range) -> Column:
+    return F.get("year_effects", year - years.start)
+
 
-    def effect(year: Column) -> Column:
-        return F.get("year_effects", year - years.start)
+def _with_departure_points(grid: DataFrame, years: range) -> DataFrame:
+    """Add the `points` to interpolate: the visible departures, and one more point beyond each end of `years`."""
 
-    departures = F.transform("own.visible", lambda point: _point(point["year"], point["value"] - effect(point["year"])))
-    borrowed = F.transform("donors", lambda line: line["intercept"] + line["slope"] * F.col("levels")[line["code"]])
+    def departure(point: Column) -> Column:
+        return _point(point["year"], point["value"] - _year_effect(point["year"], years))
+
+    def predicted_level(line: Column) -> Column:
+        return line["intercept"] + line["slope"] * F.col("levels")[line["code"]]
+
+    borrowed = F.coalesce(F.get(F.array_compact(F.transform("donors", predicted_level)), 0), "typical_level")
 
     def edge(year: int, nearest: int) -> Column:
         own = F.try_element_at("departures", F.lit(nearest))["value"]
-        return F.array(_point(F.lit(year), F.coalesce(own, F.get(F.array_compact(borrowed), 0), "typical_level")))
+        return F.array(_point(F.lit(year), F.coalesce(own, borrowed)))
+
+    points = F.concat(edge(years.start - 1, 1), "departures", edge(years.stop, -1))
+    departures = F.coalesce(F.transform("own.visible", departure), F.array())
+    return grid.withColumn("departures", departures).withColumn("points", points)
 
-    points = F.concat(edge(years.start - 1, 1), F.coalesce("departures", F.array()), edge(years.stop, -1))
-    lines = timeseries.interpolate(grid.withColumn("departures", departures).withColumn("points", points))
 
+def impute(series: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per panel row and indicator: its `observed` value, whether that `is_hidden`, and its `estimate`."""
+    numbers = {code: number for number, code in enumerate(sorted(catalog.codes), 1)}
+    calendar = indicators.year_columns(series).values()
+    years = range(min(calendar, default=0), max(calendar, default=0) + 1)
+    countries = checkpoint(_gather_by_country(series, numbers))
+    # The broadcast parameters have one row per catalogued indicator.
+    grid = (
+        countries.withColumn("indicator_code", F.explode(F.lit(list(numbers))))
+        .withColumn("own", F.col("series")[F.col("indicator_code")])
+        .drop("series")
+        .join(F.broadcast(_fit(countries, numbers, years)), "indicator_code")
+    )
     year, observed = F.col("year"), F.col("observed")
-    modelled = F.sinh(clamp(F.col("value") + effect(year), F.col("lowest"), F.col("highest")))
+    modelled = _from_log_scale(clamp(F.col("value") + _year_effect(year, years), F.col("lowest"), F.col("highest")))
     return (
-        lines.where(F.array_contains("panel_years", year))
+        timeseries.interpolate(_with_departure_points(grid, years))
+        .where(F.array_contains("panel_years", year))
         .withColumn("observed", F.col("own.observed")[year])
         .withColumn("is_hidden", observed.isNotNull() & _is_held_out(year, F.col("number")))
         .withColumn("estimate", F.coalesce(F.when(~F.col("is_hidden"), finite(observed)), modelled))
@@ -161,6 +183,7 @@ def hidden_value_errors(cells: DataFrame) -> DataFrame:
     observed = F.col("observed")
     visible = cells.where(~F.col("is_hidden") & observed.isNotNull())
     guesses = visible.groupBy("indicator_code").agg(median(observed).alias("guess"))
+    # There is one guess per catalogued indicator.
     hidden = cells.where("is_hidden").join(F.broadcast(guesses), "indicator_code", "left")
     errors = hidden.groupBy("indicator_code").agg(
         F.count("*").alias("hidden_count"),

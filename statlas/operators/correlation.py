@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statlas.functions.statistics import pearson
+from statlas.functions.statistics import pearson, varies
 from statlas.operators.small_tables import local_table
 
 _SIDES = ("a", "b")
@@ -83,8 +83,8 @@ def _pool(partials: DataFrame) -> DataFrame:
         return F.sum(F.col(within) + count * F.col(f"shift_{first}") * F.col(f"shift_{second}")) / F.sum(count)
 
     def variance(side: str) -> Column:
-        varies = F.min(f"lowest_{side}") < F.max(f"highest_{side}")
-        return F.when(varies, pooled(f"squares_{side}", side, side)).otherwise(0.0).alias(f"variance_{side}")
+        has_spread = varies(F.min(f"lowest_{side}"), F.max(f"highest_{side}"))
+        return F.when(has_spread, pooled(f"squares_{side}", side, side)).otherwise(0.0).alias(f"variance_{side}")
 
     return (
         partials.withColumn("pair_count", F.sum(count).over(pair).cast("bigint"))

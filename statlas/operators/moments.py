@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statlas.functions.statistics import varies
+
 
 class Moments(NamedTuple):
     """Row count, means and population covariances of some columns. A constant has exactly zero covariance."""
@@ -40,14 +42,14 @@ class Moments(NamedTuple):
 def column_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """Aggregate a few columns without nulls to their `Moments`."""
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    count, means, varies, products = df.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({name})' for name in columns)})",
-        f"array({', '.join(f'min({name}) < max({name})' for name in columns)})",
-        f"array({', '.join(f'covar_pop({columns[a]}, {columns[b]})' for a, b in pairs)})",
+    count, means, has_spread, products = df.agg(
+        F.count("*"),
+        F.array(*map(F.avg, columns)),
+        F.array(*(varies(F.min(name), F.max(name)) for name in columns)),
+        F.array(*(F.covar_pop(columns[a], columns[b]) for a, b in pairs)),
     ).first()
     covariance = np.zeros((len(columns), len(columns)))
     for (a, b), product in zip(pairs, products):
-        if varies[a] and varies[b]:
+        if has_spread[a] and has_spread[b]:
             covariance[a, b] = covariance[b, a] = product
     return Moments(tuple(columns), count, np.array([mean or 0.0 for mean in means]), covariance)

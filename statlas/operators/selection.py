@@ -11,7 +11,7 @@ def _one_per_key(
 ) -> DataFrame:
     rest = [name for name in df.columns if name not in (*keys, *order)]
     chosen = df.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(*df.columns)
+    return chosen.select(*(name if name in keys else f"_row.{name}" for name in df.columns))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

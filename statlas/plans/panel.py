@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from statlas.catalog import Catalog
 from statlas.errors import MissingInputError
@@ -48,10 +49,8 @@ def pivot_discovered(extract: DataFrame) -> DataFrame:
     columns = distinct_identifiers(sorted(code for (code,) in found), reserved=PANEL_KEY)
     by_country = _one_row_per_country(indicators.to_series(extract), columns)
     rows = _one_row_per_year(by_country, ["country_code"], columns.values())
-    schema = rows.schema
-    for code, name in columns.items():
-        schema[name].metadata = {"comment": code}
-    return rows.to(schema)
+    measures = (StructField(name, DoubleType(), metadata={"comment": code}) for code, name in columns.items())
+    return rows.to(StructType([*(rows.schema[name] for name in PANEL_KEY), *measures]))
 
 
 def _one_row_per_country(series: DataFrame, codes: Iterable[str]) -> DataFrame:

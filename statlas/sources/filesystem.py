@@ -73,3 +73,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run has just created removed when the application ends."""
+    filesystem, location = _open(spark, own_folder)
+    filesystem.deleteOnExit(location)

@@ -12,12 +12,17 @@ from statlas.sources import filesystem
 from statlas.sources.tables import write_table
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="statlas-")
     if context.getCheckpointDir() is None:
@@ -40,6 +45,9 @@ def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once and continue from a Parquet copy.
 
     Unlike a checkpoint, the copy is read by column and has a known size, which lets Spark decide on a
-    broadcast before it shuffles the other side of a join.
+    broadcast before it shuffles the other side of a join. It is removed when the application ends.
     """
-    return write_table(df, new_folder(df.sparkSession, "stage"))
+    own_folder = new_folder(df.sparkSession, "stage")
+    staged = write_table(df, own_folder, replace=False)
+    filesystem.remove_at_exit(df.sparkSession, own_folder)
+    return staged

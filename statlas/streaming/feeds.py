@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from statlas.sources import filesystem
 from statlas.sources.tables import read_table, table_path
+from statlas.sources.workspace import is_local
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -48,7 +49,11 @@ def start(spark: SparkSession, query: DataStreamWriter, checkpoint_path: str) ->
     State grows with the data, so unless the session says otherwise it is kept on disk in RocksDB, and each
     batch saves only its changes. The query copies these settings; the session is left as it was.
     """
-    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    wanted = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition is a state store, and Spark's default of 200 is far too many for one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in defaults.items():
             spark.conf.set(key, value)

@@ -57,7 +57,7 @@ def test_median_of_sorted_arrays(apply):
 
 
 def test_correlation_is_null_for_constants_and_single_rows(table):
-    rows = [("line", x, -2 * x) for x in (1.0, 2.0, 5.0)] + [("flat", x, 0.1) for x in (1.0, 2.0, 5.0)]
+    rows = [("line", x, -2 * x) for x in (1.0, 2.0, 5.0)] + [("flat", x, 0.1 * x / x) for x in (1.0, 2.0, 3.0)]
     groups = table("name string, x double, y double", *rows, ("single", 1.0, 1.0)).groupBy("name")
     assert_rows(groups.agg(correlation("x", "y")), [("line", -1.0), ("flat", None), ("single", None)])
 

@@ -1,6 +1,6 @@
 """Every job returns what its SQL statement returns, on ordinary and on dirty tables, and copes with empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -10,8 +10,13 @@ from statlas.jobs.sql import has_sql
 from tests import sample_data
 from tests.comparison import assert_matches_sql
 
-# These jobs share the session's table names or streaming settings, so they take turns.
-TAKING_TURNS = {module.__name__ for module in (corrections, rebuild, stored_tables, streams)}
+# Jobs that share the session's table names, or its streaming settings, take turns.
+SHARED_RESOURCE = {
+    corrections.__name__: "table names",
+    rebuild.__name__: "table names",
+    stored_tables.__name__: "table names",
+    streams.__name__: "streaming settings",
+}
 
 # Jobs that describe columns, pairs or terms have rows even when the tables have none.
 ROWS_WITHOUT_INPUT = {
@@ -41,15 +46,14 @@ def checks(request, spark, odd_dir, small_dir, tmp_path_factory):
             assert_matches_sql(result, folders[tables], name)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(1) as in_turn, ThreadPoolExecutor(3) as together:
-        yield {
-            (case["name"], case["tables"]): (
-                in_turn if JOBS[case["name"]].__module__ in TAKING_TURNS else together
-            ).submit(check, **case)
-            for case in selected
-        }
-        for pool in (in_turn, together):
-            pool.shutdown(cancel_futures=True)
+    pools = {resource: ThreadPoolExecutor(1) for resource in SHARED_RESOURCE.values()} | {None: ThreadPoolExecutor(3)}
+
+    def submit(name: str, tables: str) -> Future:
+        return pools[SHARED_RESOURCE.get(JOBS[name].__module__)].submit(check, name, tables)
+
+    yield {(case["name"], case["tables"]): submit(**case) for case in selected}
+    for pool in pools.values():
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["odd", "small"])
