@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 
 def _usable_revisions(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    usable, unusable = revisions.screen(inputs.revisions, inputs.catalog, inputs.surveys)
+    usable, unusable = revisions.screen(inputs.revisions, inputs.catalog, inputs.surveyed)
     unusable.write.parquet(outputs.path("unusable_revisions"), mode="overwrite")
     return usable
 
@@ -56,10 +56,10 @@ def observations_as_of(spark: SparkSession, data_dir: str, instant: str = "2025-
     """The observations as they were published at a past instant, in ISO form and UTC unless it says otherwise."""
     inputs, moment = Inputs(spark, data_dir), datetime.fromisoformat(instant)
     published = revisions.published_by(inputs.revisions, moment.replace(tzinfo=moment.tzinfo or UTC))
-    return revisions.apply(inputs.observations(), revisions.usable(published, inputs.catalog, inputs.surveys))
+    return revisions.apply(inputs.observations(), revisions.usable(published, inputs.catalog, inputs.surveyed))
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indicator, how many values the corrections add, remove and change, and by how much."""
     inputs = Inputs(spark, data_dir)
-    return revisions.impact(inputs.observations(), revisions.usable(inputs.revisions, inputs.catalog, inputs.surveys))
+    return revisions.impact(inputs.observations(), revisions.usable(inputs.revisions, inputs.catalog, inputs.surveyed))

@@ -11,7 +11,7 @@ from statlas.sources.tables import spread
 
 def validate_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey rows with missing keys or implausible figures, one row per broken rule."""
-    return quality.broken_rules(blank_to_null(Inputs(spark, data_dir).table("raw_surveys")))
+    return quality.broken_rules(blank_to_null(Inputs(spark, data_dir).raw_surveys))
 
 
 def survey_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _publish_topic(spark: SparkSession, data_dir: str, output_dir: str | None, t
 def _shared_long_rows(inputs: Inputs, catalog: Catalog) -> DataFrame:
     """In-scope long rows for several topics. The extract is scanned and joined once and staged while wide."""
     unnamed = inputs.extract(catalog).drop("country_name", "indicator_name")
-    return indicators.to_long(stage(indicators.in_scope(unnamed, inputs.surveys)))
+    return indicators.to_long(stage(indicators.in_scope(unnamed, inputs.surveyed)))
 
 
 def indicators_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ def _wide_tables(inputs: Inputs) -> dict[str, DataFrame]:
 
 def _store_all(spark: SparkSession, data_dir: str, output_dir: str | None) -> Outputs:
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    tables = {**_wide_tables(inputs), "regions": geography.regions(inputs.surveys)}
+    tables = {**_wide_tables(inputs), "regions": geography.regions(inputs.surveyed)}
     concurrently(spark, lambda name: outputs.store(name, tables[name]), tables)
     return outputs
 

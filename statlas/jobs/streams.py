@@ -3,41 +3,49 @@
 Running a job again with the same `output_dir` resumes it from its checkpoint.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from statlas.jobs.support import Inputs, Outputs
-from statlas.sources.versioned import VersionedTable
 from statlas.sources.workspace import stage
 from statlas.streaming import corrections, extracts, feeds
+from statlas.streaming.table import StreamTable
 
 BATCHES = 3
 
 
-class _Stream:
-    """The folders of one streaming job, and running it over an input table."""
+class _StreamJob:
+    """The inputs of one streaming job and its subfolder `name` of the output folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
-        self.outputs = Outputs(spark, Outputs(spark, output_dir).path(name))
-        self.table = VersionedTable(spark, self.outputs.path("table"))
+        self.outputs = Outputs(spark, output_dir)
+        self.name = name
+
+    def path(self, part: str) -> str:
+        return self.outputs.path(self.name, part)
+
+    def feed(self, table: str, batches: int) -> DataFrame:
+        return feeds.replay_table(self.spark, self.inputs.data_dir, table, self.path("landing"), batches)
+
+    def run(self, query: DataStreamWriter) -> None:
+        feeds.catch_up(self.spark, query, self.path("checkpoint"))
 
-    def run(self, source: str, batches: int, query: Callable[[DataFrame], DataStreamWriter]) -> None:
-        feed = feeds.replay_table(self.spark, self.inputs.data_dir, source, self.outputs.path("landing"), batches)
-        feeds.catch_up(self.spark, query(feed), self.outputs.path("checkpoint"))
+    def run_into(self, table: StreamTable, query: DataStreamWriter) -> DataFrame:
+        """Run a query that updates `table`, then compact and read that table."""
+        self.run(query)
+        table.compact()
+        return table.read()
 
 
 def stream_indicator_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Append the in-scope values of arriving indicator extracts to a long table, each exactly once."""
-    stream = _Stream(spark, data_dir, output_dir, "indicator_ingest")
-    catalog, path = stream.inputs.catalog, stream.outputs.path("observations")
-    surveyed = stage(stream.inputs.surveys.select("country_code").distinct())
-    stream.run("raw_indicators", batches, lambda feed: extracts.append_observations(feed, catalog, surveyed, path))
+    job = _StreamJob(spark, data_dir, output_dir, "indicator_ingest")
+    surveyed, path = stage(job.inputs.surveyed.select("country_code").distinct()), job.path("table")
+    job.run(extracts.append_observations(job.feed("raw_indicators", batches), job.inputs.catalog, surveyed, path))
     return spark.read.schema(extracts.OBSERVATION_SCHEMA).parquet(path)
 
 
@@ -45,36 +53,36 @@ def stream_regional_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep every region's yearly mean GDP and unemployment current while indicator extracts arrive."""
-    stream = _Stream(spark, data_dir, output_dir, "regional_means")
-    regions = stage(stream.inputs.geography.select("country_code", "region_name"))
-    stream.run("raw_indicators", batches, lambda feed: extracts.track_regional_means(feed, regions, stream.table))
-    return extracts.regional_means(stream.table)
+    job = _StreamJob(spark, data_dir, output_dir, "regional_sums")
+    table = extracts.regional_sums_table(spark, job.path("table"))
+    regions = stage(job.inputs.geography.select("country_code", "region_name"))
+    query = extracts.track_regional_sums(job.feed("raw_indicators", batches), regions, table)
+    return extracts.regional_means(job.run_into(table, query))
 
 
 def stream_survey_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep a table of current survey estimates in which a reissue replaces the earlier estimate."""
-    stream = _Stream(spark, data_dir, output_dir, "current_estimates")
-    rejected = stream.outputs.path("rejected")
-    stream.run("raw_surveys", batches, lambda feed: extracts.upsert_estimates(feed, stream.table, rejected))
-    return stream.table.read()
+    job = _StreamJob(spark, data_dir, output_dir, "current_estimates")
+    table = extracts.estimates_table(spark, job.path("table"))
+    return job.run_into(table, extracts.upsert_estimates(job.feed("raw_surveys", batches), table, job.path("rejected")))
 
 
 def stream_latest_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the current version of every revised cell from a feed with late and redelivered rows."""
-    stream = _Stream(spark, data_dir, output_dir, "latest_revisions")
-    stream.run("indicator_revisions", batches, lambda feed: corrections.track_latest(feed, stream.table))
-    return stream.table.read()
+    job = _StreamJob(spark, data_dir, output_dir, "latest_revisions")
+    table = corrections.latest_table(spark, job.path("table"))
+    return job.run_into(table, corrections.track_latest(job.feed("indicator_revisions", batches), table))
 
 
 def stream_revision_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Count the correction feed's revisions, withdrawals and late arrivals per release day and topic."""
-    stream = _Stream(spark, data_dir, output_dir, "revision_activity")
-    catalog = stream.inputs.catalog
-    stream.run("indicator_revisions", batches, lambda feed: corrections.track_activity(feed, catalog, stream.table))
-    return stream.table.read()
+    job = _StreamJob(spark, data_dir, output_dir, "revision_activity")
+    table = corrections.activity_table(spark, job.path("table"))
+    query = corrections.track_activity(job.feed("indicator_revisions", batches), job.inputs.catalog, table)
+    return job.run_into(table, query)

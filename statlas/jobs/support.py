@@ -41,15 +41,24 @@ class Inputs:
     def raw_indicators(self) -> DataFrame:
         return self.table("raw_indicators")
 
+    @cached_property
+    def raw_surveys(self) -> DataFrame:
+        return self.table("raw_surveys")
+
     @cached_property
     def surveys(self) -> DataFrame:
         """The cleaned surveys."""
-        return surveys.clean(self.table("raw_surveys"))
+        return surveys.clean(self.raw_surveys)
+
+    @cached_property
+    def surveyed(self) -> DataFrame:
+        """Where each survey row is from, which is all that the indicator jobs need of the surveys."""
+        return geography.places(self.raw_surveys)
 
     @cached_property
     def geography(self) -> DataFrame:
         """Name and region of each surveyed country."""
-        return geography.from_surveys(self.surveys)
+        return geography.from_surveys(self.surveyed)
 
     @cached_property
     def revisions(self) -> DataFrame:
@@ -65,7 +74,7 @@ class Inputs:
 
     def long_in_scope(self, extract: DataFrame) -> DataFrame:
         """An extract's long rows for the surveyed countries, chosen before the years multiply the rows."""
-        return indicators.to_long(indicators.in_scope(extract, self.surveys))
+        return indicators.to_long(indicators.in_scope(extract, self.surveyed))
 
     def series(self, years: Container[int] = ALL_YEARS) -> DataFrame:
         """The catalogued series of all countries, repeats averaged."""
@@ -73,7 +82,7 @@ class Inputs:
 
     def series_in_scope(self, years: Container[int] = ALL_YEARS) -> DataFrame:
         """The catalogued series of the surveyed countries, repeats averaged."""
-        return indicators.in_scope(self.series(years), self.surveys)
+        return indicators.in_scope(self.series(years), self.surveyed)
 
     def observations(self) -> DataFrame:
         """The panel's values as long rows: one per surveyed country, catalogued indicator and year."""

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from statlas.operators.columns import blank_to_null, require_columns
 from statlas.operators.joins import lookup
 from statlas.operators.selection import first_per_key
 from statlas.schema import GEOGRAPHY
@@ -15,6 +16,12 @@ from statlas.schema import GEOGRAPHY
 FILE_ORDER = ("row_id",)
 
 
+def places(raw_surveys: DataFrame) -> DataFrame:
+    """The geography columns of the raw extract, cleaned, with each row's place in the file."""
+    columns = (*FILE_ORDER, "country_code", *GEOGRAPHY)
+    return blank_to_null(require_columns(raw_surveys, columns, "raw_surveys").select(*columns))
+
+
 def regions(surveys: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """One name per region code; the rows without a code count as one region."""
     rows = surveys.select("region_code", "region_name", *order)
@@ -34,7 +41,7 @@ def combine(country_table: DataFrame, region_table: DataFrame) -> DataFrame:
 
 
 def from_surveys(surveys: DataFrame) -> DataFrame:
-    """The lookup table of `combine`, straight from the cleaned surveys."""
+    """The lookup table of `combine`, straight from the cleaned surveys or their `places`."""
     return combine(countries(surveys), regions(surveys))
 
 

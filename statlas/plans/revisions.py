@@ -98,7 +98,7 @@ def merge_into_observations(table: VersionedTable, accepted: DataFrame) -> None:
     A removed cell stays behind as a row without a value, so that an older revision in a later merge cannot
     revive it. The feed may therefore be applied in any portions and any order.
     """
-    table.upsert(accepted.select(*OBSERVATION_COLUMNS), CELL_KEY, VERSION_ORDER, "year")
+    table.merge(accepted.select(*OBSERVATION_COLUMNS), winners, "year")
 
 
 def current_observations(table: VersionedTable) -> DataFrame:

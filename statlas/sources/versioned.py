@@ -13,17 +13,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from statlas.errors import MissingInputError
-from statlas.operators.selection import last_per_key
 from statlas.operators.small_tables import collect_small, local_table
 from statlas.sources import filesystem
-from statlas.sources.workspace import checkpoint
 
 MAX_PARTITIONS = 10_000
 
@@ -59,15 +57,15 @@ class VersionedTable:
         names = filesystem.list_names(self.spark, self._manifests)
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def manifest(self) -> Manifest:
-        version = self.version()
+    def manifest(self, version: int | None = None) -> Manifest:
+        version = version or self.version()
         if not version:
             raise MissingInputError(f"no table is stored at {self.root}")
         return Manifest(**json.loads(filesystem.read_text(self.spark, self._manifest_path(version))))
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not affect the result."""
-        manifest = self.manifest()
+    def read(self, partitions: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """All rows, or those of some partitions, of the current or an earlier version. Later writes have no effect."""
+        manifest = self.manifest(version)
         paths = [
             self.data_path(folder)
             for value, folder in manifest.folders.items()
@@ -101,42 +99,23 @@ class VersionedTable:
     ) -> None:
         """Fold `rows` into the table: `combine` gets them together with the stored rows and returns the new ones.
 
-        With `partition_by`, only the partitions that `rows` fall in are read and rewritten. With `batch_id`, a
-        streaming batch that the table already includes is skipped, so sums and counts can be merged too.
+        With `partition_by`, only the partitions that `rows` fall in are read and rewritten, and `rows` are read
+        twice. `batch_id` is recorded in the manifest.
         """
         if not self.version():
             self.replace(combine(rows), partition_by, batch_id)
-            return
-        # Even a skipped batch has to be computed, because that is when its query saves the state.
-        rows = checkpoint(rows)
-        if batch_id is not None and self._includes(batch_id):
-            return
-        if partition_by is None:
+        elif partition_by is None:
             self.replace(combine(self.read().unionByName(rows)), batch_id=batch_id)
-        elif touched := partition_values(rows, partition_by):
+        else:
+            touched = partition_values(rows, partition_by)
             self.replace_partitions(combine(self.read(touched).unionByName(rows)), touched, batch_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: str) -> None:
-        """Merge `rows` into the table, keeping for each key the row that sorts last by `order`.
-
-        `partition_by` is one of the keys. Stored and new rows compete on equal terms, so repeating or
-        reordering upserts changes nothing.
-        """
-        self.merge(rows, lambda candidates: last_per_key(candidates, keys, order), partition_by)
-
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, for a retention policy to remove."""
         in_use = {folder.split("/")[0] for folder in self.manifest().folders.values()}
         names = filesystem.list_names(self.spark, self.data_path())
         return [self.data_path(name) for name in names if name not in in_use]
 
-    def _includes(self, batch_id: int) -> bool:
-        """A resumed query repeats at most its last batch; an earlier one means that it has lost its checkpoint."""
-        last = self.manifest().batch_id
-        if last is not None and batch_id < last:
-            raise ValueError(f"{self.root} already includes batch {last}, but its query is at batch {batch_id}")
-        return batch_id == last
-
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
         path = self.data_path(folder)

@@ -4,7 +4,7 @@ A revision may be delivered again, or for the first time, after any delay. There
 it would drop late revisions and forget old ones. The state keeps one entry per revision for good.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,29 +13,41 @@ from statlas.functions.values import all_present, map_codes, utc_date
 from statlas.plans import revisions
 from statlas.plans.revisions import VERSION_ORDER
 from statlas.schema import CELL_KEY
-from statlas.sources.versioned import VersionedTable
-from statlas.streaming.increments import accumulate, add_up, first_deliveries
+from statlas.streaming.state import add_up, first_deliveries
+from statlas.streaming.table import StreamTable
 
 LATE_AFTER_HOURS = 24
 
+_VERSION = ("revision_id", "published_at", "withdrawn", "value")
 
-def track_latest(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep the current version and the number of revisions of every revised cell in a table by year."""
-    version = ("revision_id", "published_at", "withdrawn", "value")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        cells = rows.groupBy(*CELL_KEY).agg(
-            F.max(F.struct(*VERSION_ORDER, "withdrawn", "value")).alias("latest"),
-            F.sum("revision_count").alias("revision_count"),
-        )
-        return cells.select(*CELL_KEY, *(f"latest.{name}" for name in version), "revision_count")
+def _latest_per_cell(rows: DataFrame) -> DataFrame:
+    cells = rows.groupBy(*CELL_KEY).agg(
+        F.max(F.struct(*VERSION_ORDER, "withdrawn", "value")).alias("latest"),
+        F.sum("revision_count").alias("revision_count"),
+    )
+    return cells.select(*CELL_KEY, *(f"latest.{name}" for name in _VERSION), "revision_count")
+
+
+def latest_table(spark: SparkSession, root: str) -> StreamTable:
+    """The current version and the number of revisions of every revised cell, stored by year."""
+    return StreamTable(spark, root, _latest_per_cell, "year")
+
+
+def track_latest(feed: DataFrame, table: StreamTable) -> DataStreamWriter:
+    """Keep a `latest_table` current."""
+    located = revisions.clean(feed).where(all_present(CELL_KEY)).select(*CELL_KEY, *_VERSION)
+    new_revisions = first_deliveries(located).withColumn("revision_count", F.lit(1))
+    return new_revisions.writeStream.outputMode("update").foreachBatch(table.update)
+
 
-    located = revisions.clean(feed).where(all_present(CELL_KEY)).select(*CELL_KEY, *version)
-    return accumulate(first_deliveries(located).withColumn("revision_count", F.lit(1)), table, combine, "year")
+def activity_table(spark: SparkSession, root: str) -> StreamTable:
+    """Counts of revisions, withdrawals and late arrivals per release day and topic."""
+    return StreamTable(spark, root, lambda rows: add_up(rows, ["release_day", "topic"]))
 
 
-def track_activity(feed: DataFrame, catalog: Catalog, table: VersionedTable) -> DataStreamWriter:
-    """Keep counts of revisions, withdrawals and late arrivals per release day and topic."""
+def track_activity(feed: DataFrame, catalog: Catalog, table: StreamTable) -> DataStreamWriter:
+    """Keep an `activity_table` current."""
     topic = F.coalesce(map_codes(F.col("indicator_code"), catalog.topic_by_code), F.lit("unknown"))
     delay_micros = F.unix_micros("received_at") - F.unix_micros("published_at")
     events = feed.select(
@@ -46,5 +58,4 @@ def track_activity(feed: DataFrame, catalog: Catalog, table: VersionedTable) ->
         F.col("withdrawn").cast("int").alias("withdrawn_count"),
         (delay_micros > LATE_AFTER_HOURS * 3600 * 1_000_000).cast("int").alias("late_count"),
     )
-    new_events = first_deliveries(events).drop("revision_id")
-    return accumulate(new_events, table, lambda rows: add_up(rows, ["release_day", "topic"]))
+    return first_deliveries(events).drop("revision_id").writeStream.outputMode("update").foreachBatch(table.update)

@@ -4,17 +4,18 @@ Each function returns a query that is ready for `feeds.start` or `feeds.catch_up
 the unfinished batch over again, so every sink here can take the same batch twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from statlas.catalog import STANDARD_CATALOG, Catalog
 from statlas.functions.values import map_codes
+from statlas.operators.selection import last_per_key
 from statlas.plans import indicators, surveys
 from statlas.schema import ESTIMATE_KEY, PANEL_KEY, SERIES_KEY
 from statlas.sources import filesystem
-from statlas.sources.versioned import VersionedTable
-from statlas.streaming.increments import add_up, changes_of_means, running_sums
+from statlas.streaming.state import add_up, changes_of_means, running_sums
+from statlas.streaming.table import StreamTable
 
 OBSERVATION_SCHEMA = "country_code string, indicator_code string, topic string, year int, value double"
 
@@ -29,41 +30,51 @@ def append_observations(extracts: DataFrame, catalog: Catalog, surveyed: DataFra
     return observations.select(*SERIES_KEY, topic, "year", "value").writeStream.format("parquet").option("path", path)
 
 
-def track_regional_means(extracts: DataFrame, geography: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep the sums behind mean GDP and unemployment per region and year current; read with `regional_means`.
+def regional_sums_table(spark: SparkSession, root: str) -> StreamTable:
+    """Per region and year, the sum and number of its countries' GDP and unemployment; see `regional_means`."""
+    return StreamTable(spark, root, lambda rows: add_up(rows, _REGION_YEAR))
+
+
+def track_regional_sums(extracts: DataFrame, geography: DataFrame, table: StreamTable) -> DataStreamWriter:
+    """Keep a `regional_sums_table` current.
 
     A late row changes its country's mean, not the number of countries. The state therefore follows each
-    country and year, and a batch adds only the movement of those means to the small regional table.
+    country and year, and a batch adds only the movement of those means to the regional sums.
     """
     cells = indicators.to_observations(indicators.clean(extracts, _TREND_CATALOG))
     measured = cells.withColumns(
         {entry.measure: F.when(F.col("indicator_code") == entry.code, F.col("value")) for entry in _TREND_CATALOG}
     )
+    regions = geography.select("country_code", "region_name")
 
-    def merge(sums: DataFrame, batch_id: int) -> None:
+    def update(sums: DataFrame, batch_id: int) -> None:
         changes = changes_of_means(sums, PANEL_KEY, _TREND_CATALOG.measures)
-        located = changes.join(geography.select("country_code", "region_name"), "country_code").drop("country_code")
-        table.merge(add_up(located, _REGION_YEAR), lambda rows: add_up(rows, _REGION_YEAR), batch_id=batch_id)
+        table.update(changes.join(regions, "country_code").drop("country_code"), batch_id)
 
     country_sums = running_sums(measured, PANEL_KEY, _TREND_CATALOG.measures)
-    return country_sums.writeStream.outputMode("update").foreachBatch(merge)
+    return country_sums.writeStream.outputMode("update").foreachBatch(update)
 
 
-def regional_means(table: VersionedTable) -> DataFrame:
-    """The current means in a table that `track_regional_means` keeps."""
-    return table.read().select(
+def regional_means(regional_sums: DataFrame) -> DataFrame:
+    """Mean GDP and unemployment from the rows of a `regional_sums_table`."""
+    return regional_sums.select(
         *_REGION_YEAR,
         F.try_divide("gdp_sum", "gdp_count").alias("average_gdp"),
         F.try_divide("unemp_sum", "unemp_count").alias("average_unemployment"),
     )
 
 
-def upsert_estimates(extracts: DataFrame, table: VersionedTable, rejected_path: str) -> DataStreamWriter:
-    """Keep the latest issue of every estimate in a table by survey year; rows without an identity are set aside."""
+def estimates_table(spark: SparkSession, root: str) -> StreamTable:
+    """The latest issue of every survey estimate, stored by survey year."""
+    return StreamTable(spark, root, lambda issues: last_per_key(issues, ESTIMATE_KEY, ["row_id"]), "survey_year")
+
+
+def upsert_estimates(extracts: DataFrame, table: StreamTable, rejected_path: str) -> DataStreamWriter:
+    """Upsert each batch into an `estimates_table`, setting rows with an incomplete identity aside."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         estimates, rejected = surveys.screen_estimates(batch)
         rejected.write.parquet(filesystem.join(rejected_path, f"batch={batch_id}"), mode="overwrite")
-        table.upsert(estimates, ESTIMATE_KEY, ["row_id"], "survey_year")
+        table.update(estimates, batch_id)
 
-    return surveys.clean(extracts).writeStream.foreachBatch(merge)
+    return surveys.clean(extracts).writeStream.foreachBatch(upsert)

@@ -1,17 +1,14 @@
-"""Working out what each batch changes, and applying that to a stored table exactly once.
+"""Stateful steps that work out what each batch changes. Their queries run in update mode.
 
-Both stateful steps here are streaming aggregates. Unlike `dropDuplicates` or custom state, an aggregate is
-reduced by each task before the shuffle, so a key that fills a third of a batch costs no more than any other.
+Both are streaming aggregates. Unlike `dropDuplicates` or custom state, an aggregate is reduced by each task
+before the shuffle, so a key that fills a third of a batch costs no more than any other.
 They tell batches apart by `current_timestamp`, which is fixed per batch and repeated when a batch is replayed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-from statlas.sources.versioned import VersionedTable
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -21,7 +18,10 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 def running_sums(stream: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each key of a batch, the sum and count of some columns twice over: so far, and in this batch alone."""
+    """For each key of a batch, the sum and count of some columns twice over: so far, and in this batch alone.
+
+    The state has one entry per key, with a null `_batch`, and one for every batch that the key was part of.
+    """
     scoped = stream.withColumn("_batch", F.explode(F.array(F.lit(None), F.current_timestamp())))
     totals = (F.expr(f"{total}({name}) AS {name}_{total}") for name in columns for total in ("sum", "count"))
     return scoped.groupBy(*keys, "_batch").agg(*totals)
@@ -47,17 +47,3 @@ def changes_of_means(sums: DataFrame, keys: Sequence[str], columns: Sequence[str
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with the sum of every other column."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
-
-
-def accumulate(
-    increments: DataFrame,
-    table: VersionedTable,
-    combine: Callable[[DataFrame], DataFrame],
-    partition_by: str | None = None,
-) -> DataStreamWriter:
-    """A query that folds each batch into a table with `combine`; see `VersionedTable.merge`."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, combine, partition_by, batch_id)
-
-    return increments.writeStream.outputMode("update").foreachBatch(merge)

@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from statlas.errors import MissingColumnError, MissingInputError
 from statlas.jobs import handover, indicator_tables, stored_tables, survey_tables
+from statlas.operators.selection import last_per_key
 from statlas.plans.analyses import STANDARD_ANALYSES
 from statlas.sources.versioned import VersionedTable
 from statlas.sources.warehouse import Warehouse
@@ -49,7 +50,7 @@ def test_upserts_rewrite_only_their_partitions_in_any_order(spark, table, tmp_pa
     stored = VersionedTable(spark, str(tmp_path))
 
     def upsert(*rows):
-        stored.upsert(table(COLUMNS, *rows), ["year", "id"], ["issue"], "year")
+        stored.merge(table(COLUMNS, *rows), lambda issues: last_per_key(issues, ["year", "id"], ["issue"]), "year")
 
     upsert((2014, "a", 1), (2015, "a", 1), (2015, "b", 5), (2015, "b", 4))
     earlier, untouched = stored.read(), stored.read({2014}).inputFiles()

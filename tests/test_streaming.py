@@ -1,5 +1,8 @@
 """The streaming jobs lose and double nothing when they are stopped and resumed."""
 
+from collections import Counter
+from itertools import chain
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +12,10 @@ from statlas.catalog import STANDARD_CATALOG
 from statlas.jobs import streams
 from statlas.jobs.support import Inputs
 from statlas.schema import ESTIMATE_KEY
-from statlas.sources.versioned import VersionedTable
 from statlas.streaming import extracts, feeds
-from tests.comparison import assert_matches_sql, run_sql
+from statlas.streaming.state import add_up
+from statlas.streaming.table import StreamTable
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -24,15 +28,15 @@ from tests.comparison import assert_matches_sql, run_sql
     ],
 )
 def test_a_batch_that_was_stored_but_not_acknowledged_is_harmless(spark, odd_dir, tmp_path, monkeypatch, job):
-    commit = VersionedTable._commit
+    update = StreamTable.update
 
-    def stop_after_second_version(table, manifest):
-        commit(table, manifest)
-        if manifest.version == 2:
+    def stop_after_second_batch(table, rows, batch_id):
+        update(table, rows, batch_id)
+        if batch_id == 1:
             raise OSError("lost the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the cluster"):
-        patch.setattr(VersionedTable, "_commit", stop_after_second_version)
+        patch.setattr(StreamTable, "update", stop_after_second_batch)
         job(spark, odd_dir, str(tmp_path), batches=4)
     assert_matches_sql(job(spark, odd_dir, str(tmp_path), batches=2), odd_dir, job.__name__)
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) == 3
@@ -64,3 +68,15 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_pat
     result = streams.stream_survey_upsert(spark, str(tmp_path), str(tmp_path / "out"), batches=2)
     assert_matches_sql(result, odd_dir, "stream_survey_upsert")
     assert not list(tmp_path.rglob("landing"))
+
+
+def test_a_table_is_current_after_every_batch_whether_compacted_or_not(spark, table, tmp_path):
+    counts = StreamTable(spark, str(tmp_path), lambda rows: add_up(rows, ["year"]), "year", compact_every=2)
+    batches = [[2014, 2015], [2015], [], [], [2015, 2016, 2016]]
+    for batch_id, years in enumerate(batches):
+        for _ in range(2):
+            counts.update(table("year int, n bigint", *((year, 1) for year in years)), batch_id)
+        assert_rows(counts.read(), Counter(chain(*batches[: batch_id + 1])).items())
+        assert counts.compacted.version() == (batch_id + 1) // 2
+    with pytest.raises(ValueError, match="expects batch 5, not 0"):
+        counts.update(table("year int, n bigint"), 0)
