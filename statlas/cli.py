@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from statlas.jobs import handover
+from statlas.jobs.importing import import_csv
 from statlas.jobs.rebuild import rebuild
 from statlas.jobs.registry import JOBS
 from statlas.operators.profiling import table_shapes
@@ -15,14 +16,17 @@ from statlas.session import build_session
 from statlas.sources.tables import write_table
 
 
-def _rebuild(spark: SparkSession, survey_csv: str, indicator_csv: str, output_dir: str) -> DataFrame:
+def _rebuild(
+    spark: SparkSession, survey_csv: str, indicator_csv: str, output_dir: str, by_header: bool = False
+) -> DataFrame:
     """Build all tables and analyses from two CSV files or folders, resuming a stopped run."""
-    warehouse = rebuild(spark, survey_csv, indicator_csv, output_dir)
+    warehouse = rebuild(spark, survey_csv, indicator_csv, output_dir, by_header=by_header)
     return table_shapes({name: warehouse.table(name) for name in warehouse.names()})
 
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "rebuild": _rebuild,
+    "import": import_csv,
     "assemble": handover.assemble,
     "load": handover.load,
     "report": handover.report,
@@ -31,8 +35,20 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _add_parameter(subcommand: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Required parameters are positional, the others are options, and keyword-only ones are left to Python."""
+    option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    if default is parameter.empty:
+        subcommand.add_argument(parameter.name)
+    elif default is False:
+        subcommand.add_argument(option, action="store_true")
+    elif parameter.kind is not parameter.KEYWORD_ONLY:
+        value_type = str if default is None else type(default)
+        subcommand.add_argument(option, type=value_type, default=default, help="default: %(default)s")
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job. Its required parameters are positional and the others are options."""
+    """A subcommand per job, with the job's docstring as its help and the job's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="statlas", description="Country indicators and poverty surveys on Spark.")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
@@ -42,15 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
         subcommand = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                subcommand.add_argument(parameter.name)
-            elif parameter.kind is not parameter.KEYWORD_ONLY:
-                subcommand.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=str if parameter.default is None else type(parameter.default),
-                    default=parameter.default,
-                    help="default: %(default)s",
-                )
+            _add_parameter(subcommand, parameter)
     return parser
 
 

@@ -5,6 +5,7 @@ files, or a single file with the ending `.csv`, under the name that the jobs giv
 """
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from statlas.jobs.support import Outputs, concurrently
 from statlas.operators.columns import require_columns
 from statlas.operators.ordering import with_place
 from statlas.operators.profiling import audit_tables, table_shapes
-from statlas.plans import analyses, geography, layouts, panel, surveys, topics
+from statlas.plans import analyses, geography, layouts, panel, surveys
 from statlas.plans.analyses import STANDARD_ANALYSES
 from statlas.schema import PANEL_TABLE, SURVEY_TABLE
 from statlas.sources import filesystem
@@ -35,15 +36,19 @@ def _read(outputs: Outputs, catalog: Catalog, name: str) -> DataFrame:
     raise MissingInputError(f"table {name} not found in {outputs.root}")
 
 
+def wide_tables(entities: Mapping[str, DataFrame], catalog: Catalog) -> dict[str, DataFrame]:
+    """The two wide tables from the eleven entity tables."""
+    places = geography.combine(entities["countries"], entities["regions"])
+    return {
+        PANEL_TABLE: panel.from_topics(entities, catalog, places),
+        SURVEY_TABLE: surveys.poverty_surveys(entities["surveys"], surveys.widen_deciles(entities["deciles"]), places),
+    }
+
+
 def assemble(spark: SparkSession, output_dir: str, *, catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
     """Build the two wide CSV tables from the eleven entity tables in a folder, and return their sizes."""
     outputs = Outputs(spark, output_dir)
-    read = partial(_read, outputs, catalog)
-    places = geography.combine(read("countries"), read("regions"))
-    tables = {
-        PANEL_TABLE: panel.from_topics({topic: read(topic) for topic in topics.TOPIC_TAGS}, catalog, places),
-        SURVEY_TABLE: surveys.poverty_surveys(read("surveys"), surveys.widen_deciles(read("deciles")), places),
-    }
+    tables = wide_tables({name: _read(outputs, catalog, name) for name in layouts.ENTITIES}, catalog)
     return table_shapes(concurrently(spark, lambda name: export_csv(tables[name], outputs.path(name)), tables))
 
 

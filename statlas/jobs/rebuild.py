@@ -8,15 +8,16 @@ inputs, so a new delivery starts over instead of mixing with the results of an e
 import hashlib
 import logging
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlas.catalog import STANDARD_CATALOG, Catalog
-from statlas.jobs.handover import deliver_analysis
+from statlas.jobs.handover import deliver_analysis, wide_tables
 from statlas.jobs.support import Inputs, Outputs, concurrently
-from statlas.plans import geography, indicators, ingest, panel, surveys, topics
+from statlas.operators.screening import Screened
+from statlas.plans import geography, indicators, ingest, surveys, topics
 from statlas.plans.analyses import STANDARD_ANALYSES
 from statlas.plans.ingest import LINE_ORDER
 from statlas.schema import PANEL_TABLE, SURVEY_TABLE
@@ -31,13 +32,13 @@ logger = logging.getLogger(__name__)
 class _Stages:
     """Runs each named stage once for one state of the inputs, given by its fingerprint."""
 
-    def __init__(self, spark: SparkSession, outputs: Outputs, fingerprint: str):
-        self.spark = spark
+    def __init__(self, outputs: Outputs, fingerprint: str):
+        self.spark = outputs.spark
         self.outputs = outputs
-        attempts = filesystem.list_names(spark, outputs.path("progress"))
+        attempts = filesystem.list_names(self.spark, outputs.path("progress"))
         if not attempts or not attempts[-1].endswith(fingerprint):
             attempts.append(f"{len(attempts) + 1:06d}-{fingerprint}")
-            filesystem.create_text(spark, outputs.path("progress", attempts[-1], "started"), "")
+            filesystem.create_text(self.spark, outputs.path("progress", attempts[-1], "started"), "")
         self._markers = outputs.path("progress", attempts[-1])
 
     def run(self, name: str, action: Callable[[], object]) -> None:
@@ -59,17 +60,22 @@ class _Stages:
         return self.spark.read.parquet(path)
 
 
-def _fingerprint(spark: SparkSession, paths: list[str], catalog: Catalog) -> str:
-    """Changes when the catalog does, or when an input file is added, removed or rewritten."""
+def _fingerprint(spark: SparkSession, paths: list[str], settings: list) -> str:
+    """Changes when a setting does, or when an input file is added, removed or rewritten."""
     states = [filesystem.listing_digest(spark, path) for path in paths]
-    return hashlib.sha256(repr([states, list(catalog)]).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr([states, settings]).encode()).hexdigest()[:16]
 
 
-def _survey_entities(stages: _Stages, survey_csv: str) -> dict[str, DataFrame]:
-    parsed = cache(lambda: ingest.parse_surveys(spread(read_lines(stages.spark, survey_csv))))
-    cleaned = stages.table("surveys_clean", lambda: surveys.clean(parsed().accepted))
+def _set_aside(stages: _Stages, name: str, parse: Callable[[], Screened]) -> None:
+    if count := stages.table(name, lambda: parse().rejected).count():
+        logger.warning("%d unreadable lines are set aside in the table %s", count, name)
+
+
+def _survey_entities(stages: _Stages, survey_csv: str, by_header: bool) -> dict[str, DataFrame]:
+    parse = cache(lambda: ingest.parse_surveys(spread(read_lines(stages.spark, survey_csv)), by_header))
+    _set_aside(stages, "rejected_surveys", parse)
+    cleaned = stages.table("surveys_clean", lambda: surveys.clean(parse().accepted))
     builders = {
-        "rejected_surveys": lambda: parsed().rejected,
         "regions": lambda: geography.regions(cleaned, LINE_ORDER),
         "countries": lambda: geography.countries(cleaned, LINE_ORDER),
         "surveys": lambda: surveys.survey_entity(cleaned),
@@ -79,9 +85,9 @@ def _survey_entities(stages: _Stages, survey_csv: str) -> dict[str, DataFrame]:
 
 
 def _long_indicators(stages: _Stages, indicator_csv: str, catalog: Catalog) -> DataFrame:
-    parsed = cache(lambda: ingest.parse_indicators(spread(read_lines(stages.spark, indicator_csv))))
-    stages.table("rejected_indicators", lambda: parsed().rejected)
-    return stages.table("indicators_long", lambda: indicators.catalogued(parsed().accepted, catalog).drop(*LINE_ORDER))
+    parse = cache(lambda: ingest.parse_indicators(spread(read_lines(stages.spark, indicator_csv))))
+    _set_aside(stages, "rejected_indicators", parse)
+    return stages.table("indicators_long", lambda: indicators.catalogued(parse().accepted, catalog).drop(*LINE_ORDER))
 
 
 def _topic_entities(
@@ -95,40 +101,41 @@ def _topic_entities(
     return concurrently(stages.spark, build, topics.TOPIC_TAGS)
 
 
+def _load_named_tables(stages: _Stages, entities: dict[str, DataFrame], catalog: Catalog) -> None:
+    tables = cache(lambda: entities | wide_tables(entities, catalog))
+
+    def load(name: str) -> None:
+        stages.run(f"load_{name}", lambda: stages.outputs.store(name, tables()[name]))
+        # A table that an earlier session stored has no name in this one yet.
+        stages.outputs.warehouse.register(name)
+
+    concurrently(stages.spark, load, [PANEL_TABLE, SURVEY_TABLE, "regions"])
+
+
 def rebuild(
-    spark: SparkSession, survey_csv: str, indicator_csv: str, output_dir: str, catalog: Catalog = STANDARD_CATALOG
+    spark: SparkSession,
+    survey_csv: str,
+    indicator_csv: str,
+    output_dir: str,
+    catalog: Catalog = STANDARD_CATALOG,
+    by_header: bool = False,
 ) -> Warehouse:
     """Build, or finish building, all tables and analyses from two deliveries, and return the warehouse.
 
-    A delivery is a CSV file, a folder of them or a Parquet table of their lines. Below `output_dir`, `tables`
-    gets the cleaned inputs, the rejected lines and the eleven entities, `warehouse` the named tables, and
-    `analyses` the five results as CSV.
+    A delivery is a CSV file, a folder of them or a Parquet table of their lines; for `by_header` see
+    `ingest.parse_surveys`. Below `output_dir`, `tables` gets the cleaned inputs, the rejected lines and the
+    eleven entities, `warehouse` the named tables, and `analyses` the five results as CSV.
     """
     outputs = Outputs(spark, output_dir)
-    stages = _Stages(spark, outputs, _fingerprint(spark, [survey_csv, indicator_csv], catalog))
+    stages = _Stages(outputs, _fingerprint(spark, [survey_csv, indicator_csv], [*catalog, by_header]))
     branches = {
-        "surveys": lambda: _survey_entities(stages, survey_csv),
+        "surveys": lambda: _survey_entities(stages, survey_csv, by_header),
         "indicators": lambda: _long_indicators(stages, indicator_csv, catalog),
     }
     entities, long_rows = concurrently(spark, lambda name: branches[name](), branches).values()
-    places = geography.combine(entities["countries"], entities["regions"])
-
-    def build_panel() -> DataFrame:
-        return panel.from_topics(_topic_entities(stages, long_rows, entities["countries"], catalog), catalog, places)
-
-    def build_surveys() -> DataFrame:
-        return surveys.poverty_surveys(entities["surveys"], surveys.widen_deciles(entities["deciles"]), places)
-
-    builders = {PANEL_TABLE: build_panel, SURVEY_TABLE: build_surveys, "regions": lambda: entities["regions"]}
-
-    def load(name: str) -> None:
-        stages.run(f"load_{name}", lambda: outputs.store(name, builders[name]()))
-
-    def deliver(name: str) -> None:
-        stages.run(name, lambda: deliver_analysis(outputs, name))
-
-    concurrently(spark, load, builders)
-    concurrently(spark, deliver, STANDARD_ANALYSES)
+    entities |= _topic_entities(stages, long_rows, entities["countries"], catalog)
+    _load_named_tables(stages, entities, catalog)
+    concurrently(spark, lambda name: stages.run(name, partial(deliver_analysis, outputs, name)), STANDARD_ANALYSES)
     return outputs.warehouse
 
 

@@ -36,6 +36,11 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
 
 
+def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The split data lines with what their file's header says. They are joined while they are still plain text."""
+    return _with_fields(lookup(_data_lines(lines), stage(layouts), ["file_name"]))
+
+
 def _screen(split_lines: DataFrame, width: Column, has_bad_value: Column) -> Screened:
     has_shape = F.coalesce(F.array_size("fields") == width, F.lit(False))
     reason = F.when(~has_shape, "bad_shape").when(has_bad_value, "bad_value")
@@ -43,8 +48,21 @@ def _screen(split_lines: DataFrame, width: Column, has_bad_value: Column) -> Scr
     return Screened(accepted, rejected.select(*REJECT_COLUMNS))
 
 
-def parse_surveys(lines: DataFrame) -> Screened:
-    """One typed row per accepted line of the survey files, with its file name and line number."""
+def _survey_fields_by_header(lines: DataFrame) -> DataFrame:
+    """The data lines with the fields that their header names, in declared order; null if it lacks one."""
+    positions = F.transform(F.lit(list(SURVEY_FIELDS)), lambda name: F.array_position("header", name).cast("int") - 1)
+    layouts = _headers(lines).select("file_name", F.array_size("header").alias("width"), positions.alias("positions"))
+    fits = (F.array_size("fields") == F.col("width")) & (F.array_min("positions") >= 0)
+    declared = F.transform("positions", lambda position: F.get("fields", position))
+    return _with_layout(lines, layouts).withColumn("fields", evaluated_once(F.when(fits, declared)))
+
+
+def parse_surveys(lines: DataFrame, by_header: bool = False) -> Screened:
+    """One typed row per accepted line of the survey files, with its file name and line number.
+
+    A line holds exactly the declared fields in their order. With `by_header` they are found by name instead,
+    so that files may order them freely and have further ones.
+    """
     kinds = list(SURVEY_FIELDS.values())
 
     # One loop per type, instead of one test per field, keeps the generated code small enough to be compiled.
@@ -53,29 +71,35 @@ def parse_surveys(lines: DataFrame) -> Screened:
         return F.exists(positions, lambda index: ~is_readable(F.get("fields", index), kind))
 
     has_bad_value = any_of(has_unreadable(kind) for kind in sorted(set(kinds) - {"string"}))
-    accepted, rejected = _screen(_with_fields(_data_lines(lines)), F.lit(len(kinds)), has_bad_value)
+    split_lines = _survey_fields_by_header(lines) if by_header else _with_fields(_data_lines(lines))
+    accepted, rejected = _screen(split_lines, F.lit(len(kinds)), has_bad_value)
     values = (read_field(F.get("fields", index), kinds[index]).alias(name) for index, name in enumerate(SURVEY_FIELDS))
     return Screened(accepted.select(*LINE_ORDER, *values), rejected)
 
 
-def parse_indicators(lines: DataFrame) -> Screened:
-    """One long row per accepted line and year cell of the indicator files, empty cells included.
-
-    Each file's own header says which fields are years: those headed by exactly four digits.
-    """
+def _year_layouts(lines: DataFrame) -> DataFrame:
+    """Each indicator file's `width` and its `slots`: the index and year of every year field."""
 
     def year_slot(name: Column, index: Column) -> Column:
         is_year = (index >= len(SERIES_LABELS)) & name.rlike(r"\A[0-9]{4}\z")
         return F.when(is_year, F.struct(index.alias("index"), name.cast("int").alias("year")))
 
-    layouts = _headers(lines).select(
-        "file_name",
-        F.array_size("header").alias("width"),
-        F.array_compact(F.transform("header", year_slot)).alias("slots"),
-    )
-    split_lines = _with_fields(lookup(_data_lines(lines), stage(layouts), ["file_name"]))
+    slots = F.array_compact(F.transform("header", year_slot))
+    return _headers(lines).select("file_name", F.array_size("header").alias("width"), slots.alias("slots"))
+
+
+def delivered_years(lines: DataFrame) -> list[int]:
+    """The years that any indicator file has a column for. Four digits allow no more than 10,000."""
+    return sorted(year for (year,) in _year_layouts(lines).select(F.explode("slots.year")).distinct().collect())
+
+
+def parse_indicators(lines: DataFrame) -> Screened:
+    """One long row per accepted line and year cell of the indicator files, empty cells included.
+
+    Each file's own header says which fields are years: those headed by exactly four digits.
+    """
     has_bad_value = F.exists("slots", lambda slot: ~is_readable(F.get("fields", slot["index"]), "double"))
-    accepted, rejected = _screen(split_lines, F.col("width"), has_bad_value)
+    accepted, rejected = _screen(_with_layout(lines, _year_layouts(lines)), F.col("width"), has_bad_value)
     long_rows = accepted.select(*LINE_ORDER, "fields", F.inline("slots")).select(
         *LINE_ORDER,
         *(read_field(F.get("fields", index), "string").alias(name) for index, name in enumerate(SERIES_LABELS)),

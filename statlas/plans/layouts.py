@@ -7,6 +7,8 @@ from statlas.plans import topics
 from statlas.plans.surveys import ENTITY_COLUMNS, LEADING_COLUMNS, WHOLE_NUMBERS
 from statlas.schema import DECILES, GEOGRAPHY, PANEL_KEY, PANEL_TABLE, SURVEY_FIELDS, SURVEY_KEY, SURVEY_TABLE
 
+ENTITIES = ("regions", "countries", "surveys", "deciles", *topics.TOPIC_TAGS)
+
 # Any other column is a measure, and a double.
 _TYPES = {**SURVEY_FIELDS, **WHOLE_NUMBERS, "year": "int", "name": "string", "gender": "string", "pop_ages": "string"}
 

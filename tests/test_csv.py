@@ -5,10 +5,13 @@ from py4j.protocol import Py4JJavaError
 
 from statlas.errors import MissingInputError
 from statlas.jobs import csv_deliveries
+from statlas.plans import ingest
+from statlas.schema import SURVEY_FIELDS
 from statlas.sources.csv_files import export_csv, read_csv, write_csv
 from statlas.sources.csv_lines import read_lines
 from statlas.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_rows, csv_records, rows_of, run_sql
+from tests.sample_data import csv_line, line_table
 
 
 @pytest.mark.parametrize("quote_all", [False, True])
@@ -72,3 +75,16 @@ def test_a_folder_of_files_reads_like_its_table_of_lines(spark, medium_dir, tmp_
 def test_a_missing_delivery_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="survey_csv"):
         csv_deliveries.read_survey_csv(spark, str(tmp_path))
+
+
+def test_survey_fields_can_be_found_by_their_header(table):
+    # The lines are made up for the test.
+    survey, names = {"country_code": "A", "gini": 0.5, "median": "n/a"}, ["median", *reversed(SURVEY_FIELDS)]
+    files = {
+        "reordered.csv": [csv_line(names), csv_line(map(survey.get, names)), csv_line(map(survey.get, names[1:]))],
+        "no region name.csv": [csv_line(names[:-1]), csv_line(map(survey.get, names[:-1]))],
+    }
+    lines = table("id bigint, file_name string, line_no int, line_text string", *map(dict.values, line_table(files)))
+    accepted, rejected = ingest.parse_surveys(lines, by_header=True)
+    assert_rows(accepted, [("reordered.csv", 2, *map(survey.get, SURVEY_FIELDS))])
+    assert_rows(rejected.drop("line_text"), [("reordered.csv", 3, "bad_shape"), ("no region name.csv", 2, "bad_shape")])

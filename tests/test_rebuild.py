@@ -2,6 +2,8 @@ import pytest
 
 from statlas.catalog import STANDARD_CATALOG
 from statlas.jobs import rebuild
+from statlas.jobs.importing import import_csv
+from statlas.jobs.support import Inputs
 from statlas.jobs.survey_tables import ENTITIES
 from statlas.plans import panel, topics
 from statlas.plans.analyses import STANDARD_ANALYSES
@@ -75,3 +77,11 @@ def test_a_stopped_rebuild_resumes_to_the_right_tables(spark, odd_dir, tmp_path,
     monkeypatch.delattr(panel, "from_topics")
     assert_rows(rebuild.rebuild_from_csv(spark, odd_dir, str(output)), summary_by_hand(equivalent))
     assert file_states(output) == complete
+
+
+def test_imported_deliveries_serve_as_input_tables(spark, odd_dir, tmp_path):
+    deliveries = [f"{odd_dir}/{name}_csv_lines.parquet" for name in ("survey", "indicator")]
+    imported, equivalent = str(tmp_path / "imported"), tables_from_deliveries(odd_dir, tmp_path / "equivalent")
+    import_csv(spark, *deliveries, imported)
+    assert_matches_sql(Inputs(spark, imported).panel(), equivalent, "country_indicators")
+    assert_matches_sql(Inputs(spark, imported).poverty_surveys(), equivalent, "poverty_surveys")
