@@ -1,7 +1,7 @@
 """Strict reading of one line of CSV text.
 
 Spark's own CSV functions repair what they can: they close an open quote and read `1d` or ` 12` as numbers.
-Deliveries have to be judged line by line instead, so these expressions accept only the stated formats.
+Deliveries have to be checked line by line instead, so these expressions accept only the stated formats.
 """
 
 from pyspark.sql import Column

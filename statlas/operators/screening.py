@@ -15,7 +15,7 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
     @classmethod
-    def by_reason(cls, judged: DataFrame) -> Screened:
+    def by_reason(cls, checked: DataFrame) -> Screened:
         """Split on the column `reason`, which is null for usable rows and stays with the rejected ones."""
         has_reason = F.col("reason").isNotNull()
-        return cls(judged.where(~has_reason).drop("reason"), judged.where(has_reason))
+        return cls(checked.where(~has_reason).drop("reason"), checked.where(has_reason))

@@ -1,6 +1,6 @@
 """Typed rows from the numbered lines of raw CSV deliveries.
 
-Every line is judged on its own, in parallel; a file is never gathered in one task. A data line is either
+Every line is checked on its own, in parallel; a file is never gathered in one task. A data line is either
 accepted whole or rejected as `bad_shape` (open quote, wrong field count, no header) or `bad_value`.
 """
 

@@ -55,9 +55,10 @@ def population_rollup(panel: DataFrame) -> DataFrame:
     totals, so the panel's rows are aggregated once.
     """
     bands = {name: sum_of([f"{prefix}_female", f"{prefix}_male"]) for name, prefix in AGE_BANDS.items()}
-    parts = {"country_count": F.lit(1), **bands, "women": sum_of(f"{p}_female" for p in AGE_BANDS.values())}
-    complete = panel.where(all_present(POPULATION_MEASURES))
-    regions = complete.groupBy("region_name", "year").agg(*(F.sum(part).alias(n) for n, part in parts.items()))
+    women = sum_of(f"{prefix}_female" for prefix in AGE_BANDS.values())
+    parts = {"country_count": F.lit(1), **bands, "women": women}
+    sums = (F.sum(part).alias(name) for name, part in parts.items())
+    regions = panel.where(all_present(POPULATION_MEASURES)).groupBy("region_name", "year").agg(*sums)
     totals = regions.groupingSets([["region_name", "year"], ["year"]], "region_name", "year").agg(
         F.when(F.grouping("region_name") == 1, "world").otherwise("region").alias("scope"),
         *(F.sum(name).alias(name) for name in parts),
@@ -85,12 +86,15 @@ def latest_ranks(series: DataFrame, geography: DataFrame) -> DataFrame:
 def completeness(series: DataFrame, geography: DataFrame, catalog: Catalog) -> DataFrame:
     """The share of each region's surveyed countries that report each indicator in each year, zeros included."""
     keys = ["region_name", "indicator_code"]
-    counts = [F.expr(f"count({name}) AS {name}") for name in indicators.year_columns(series)]
-    reporting = _in_regions(series, geography).groupBy(*keys).agg(F.count("*").alias("series_count"), *counts)
+    years = indicators.year_columns(series)
+    counts = F.array(*map(F.count, years)).cast("array<bigint>").alias("counts")
+    reporting = _in_regions(series, geography).groupBy(*keys).agg(counts)
     region_sizes = geography.groupBy("region_name").agg(F.count("*").alias("country_count"))
     expected = region_sizes.withColumn("indicator_code", F.explode(F.lit(catalog.codes)))
-    reporting_count = F.coalesce(F.col("value").cast("bigint"), F.lit(0))
-    return indicators.to_long(lookup(expected, reporting, keys, match_nulls=True)).select(
+    each_year = F.posexplode(F.lit(list(years.values())).cast("array<int>")).alias("index", "year")
+    reporting_count = F.zeroifnull(F.get("counts", "index"))
+    grid = lookup(expected, reporting, keys, match_nulls=True).select("*", each_year)
+    return grid.select(
         *keys,
         "year",
         map_codes(F.col("indicator_code"), catalog.topic_by_code).alias("topic"),

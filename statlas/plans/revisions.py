@@ -44,8 +44,8 @@ def screen(revisions: DataFrame, catalog: Catalog, surveyed: DataFrame) -> Scree
         .when(~is_catalogued, "unknown_indicator")
         .when(F.isnull("year"), "missing_year")
     )
-    judged = lookup(revisions, known_countries, ["country_code"]).withColumn("reason", reason)
-    return Screened.by_reason(checkpoint(judged.drop("_surveyed")))
+    checked = lookup(revisions, known_countries, ["country_code"]).withColumn("reason", reason)
+    return Screened.by_reason(checkpoint(checked.drop("_surveyed")))
 
 
 def usable(revisions: DataFrame, catalog: Catalog, surveyed: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def outliers(series: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame:
     """The observations whose modified z-score within their own series is beyond `limit`.
 
     Medians are used because one spike would inflate a mean and a standard deviation enough to hide itself.
-    Short series and series without spread are not judged.
+    Short series and series without spread are skipped.
     """
     values, median, mad = F.col("points.value"), F.col("series_median"), F.col("series_mad")
     deviations = F.transform(values, lambda value: F.abs(value - median))
