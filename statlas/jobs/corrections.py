@@ -27,7 +27,7 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.warehouse.storage("observations")
     if not table.version():
-        revisions.store_observations(table, inputs.observations())
+        revisions.store_observations(table, inputs.series_in_scope())
     revisions.merge_into_observations(table, _usable_revisions(inputs, outputs))
     outputs.warehouse.register("observations")
     return revisions.current_observations(table)
@@ -56,10 +56,10 @@ def observations_as_of(spark: SparkSession, data_dir: str, instant: str = "2025-
     """The observations as they were published at a past instant, in ISO form and UTC unless it says otherwise."""
     inputs, moment = Inputs(spark, data_dir), datetime.fromisoformat(instant)
     published = revisions.published_by(inputs.revisions, moment.replace(tzinfo=moment.tzinfo or UTC))
-    return revisions.apply(inputs.observations(), revisions.usable(published, inputs.catalog, inputs.surveyed))
+    return revisions.apply(inputs.series_in_scope(), revisions.usable(published, inputs.catalog, inputs.surveyed))
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indicator, how many values the corrections add, remove and change, and by how much."""
     inputs = Inputs(spark, data_dir)
-    return revisions.impact(inputs.observations(), revisions.usable(inputs.revisions, inputs.catalog, inputs.surveyed))
+    return revisions.impact(inputs.series(), revisions.usable(inputs.revisions, inputs.catalog, inputs.surveyed))

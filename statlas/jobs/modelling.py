@@ -9,7 +9,7 @@ from statlas.jobs.support import Inputs, Outputs
 from statlas.models import development, imputation, mobility, nowcast, regression
 from statlas.models.development import PROFILE_MEASURES, PROFILE_YEAR, Profiles
 from statlas.plans import economy, indicators
-from statlas.sources.csv_files import write_csv
+from statlas.sources.csv_files import export_csv, write_csv
 from statlas.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -55,14 +55,14 @@ def income_mobility(spark: SparkSession, data_dir: str, base_year: int = 2015, s
     return mobility.project(incomes, base_year, steps)
 
 
-def poverty_nowcast(spark: SparkSession, data_dir: str, poverty_line: float = nowcast.POVERTY_LINE) -> DataFrame:
-    """A poverty rate for every country-year, learned from the indicators. Logs the error on held-out years."""
-    inputs = Inputs(spark, data_dir)
+def poverty_nowcast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poverty_line: float = nowcast.POVERTY_LINE
+) -> DataFrame:
+    """A poverty rate for every country-year, learned from the indicators. Writes the held-out error as CSV."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     predictions = nowcast.predict(inputs.panel(nowcast.MEASURES), inputs.surveys, poverty_line)
-    logger.info(
-        "mean absolute error on %d held-out rows: %s, against %s for a constant prediction",
-        *nowcast.held_out_error(predictions).first(),
-    )
+    errors = export_csv(nowcast.held_out_error(predictions), outputs.path("nowcast_errors"))
+    logger.info("mean absolute error on %d held-out rows: %s, against %s for a constant prediction", *errors.first())
     return predictions
 
 

@@ -84,10 +84,6 @@ class Inputs:
         """The catalogued series of the surveyed countries, repeats averaged."""
         return indicators.in_scope(self.series(years), self.surveyed)
 
-    def observations(self) -> DataFrame:
-        """The panel's values as long rows: one per surveyed country, catalogued indicator and year."""
-        return indicators.to_observations(self.series_in_scope())
-
     def panel(self, measures: Iterable[str] | None = None, years: Container[int] = ALL_YEARS) -> DataFrame:
         """Every row of the panel in `years`, with all measures or only the given ones."""
         shown = self.catalog if measures is None else self.catalog.select(measures)

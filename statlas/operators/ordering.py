@@ -1,11 +1,11 @@
 """Row numbers, neighbours and ranks in groups of any size.
 
-A window sends each group to one task. These operators measure the largest group first and use a window only
-if it is small. Otherwise they sort the table by group across the cluster, which cuts a hot group into
-ranges, and work from each row's place in that order.
+A window sends each group to one task. These operators therefore measure the groups first and use a window only
+on the small ones. Any others are sorted across the cluster, which cuts them into ranges, and the same answers
+are worked out from each row's place in that order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -13,17 +13,33 @@ from pyspark.sql import functions as F
 
 from statlas.operators.joins import lookup
 from statlas.operators.small_tables import local_table
-from statlas.sources.workspace import checkpoint
+from statlas.sources.workspace import checkpoint, stage
 
 MAX_WINDOW_ROWS = 250_000
 
 # `monotonically_increasing_id` holds the partition number above this many bits of row counter.
 _ROW_BITS = 33
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _groups_over(df: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows).drop("_rows")
+
 
 def has_group_over(df: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
     """Whether any group has more than `max_rows` rows."""
-    return not df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows).isEmpty()
+    return not _groups_over(df, keys, max_rows).isEmpty()
+
+
+def _by_group_size(df: DataFrame, keys: Sequence[str], max_rows: int, small: Step, large: Step) -> DataFrame:
+    """Apply `small` to the groups of at most `max_rows` rows and `large` to the others."""
+    rows = checkpoint(df)
+    if not has_group_over(rows, keys, max_rows):
+        return small(rows)
+    hot_keys = stage(_groups_over(rows, keys, max_rows))
+    cold, hot = (lookup(rows, hot_keys, keys, how, match_nulls=True) for how in ("left_anti", "left_semi"))
+    return small(cold).unionByName(large(hot))
 
 
 def with_place(ordered: DataFrame, name: str = "place") -> DataFrame:
@@ -64,19 +80,21 @@ def with_neighbour(
     `columns` maps each source column to its new name. `number`, if given, names a column for the row's
     position in its group, from 1. Null keys form a group.
     """
-    rows = checkpoint(df)
-    if not has_group_over(rows, keys, max_group_rows):
+
+    def by_window(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*order)
         rows = rows.withColumns({name: F.lead(source, offset).over(window) for source, name in columns.items()})
         return rows.withColumn(number, F.row_number().over(window).cast("bigint")) if number else rows
 
-    place = F.col("_place")
-    rows = with_place(rows.orderBy(*keys, *order), "_place")
-    copies = (F.col(source).alias(name) for source, name in columns.items())
-    neighbours = rows.select(*keys, (place - offset).alias("_place"), *copies)
-    if number:
-        rows = _with_group_extent(rows, keys, "_start", "_size").withColumn(number, place - F.col("_start") + 1)
-    return lookup(rows, neighbours, [*keys, "_place"], match_nulls=True).drop("_place", "_start", "_size")
+    def by_place(rows: DataFrame) -> DataFrame:
+        rows, place = with_place(rows.orderBy(*keys, *order), "_place"), F.col("_place")
+        copies = (F.col(source).alias(name) for source, name in columns.items())
+        neighbours = rows.select(*keys, (place - offset).alias("_place"), *copies)
+        if number:
+            rows = _with_group_extent(rows, keys, "_start", "_size").withColumn(number, place - F.col("_start") + 1)
+        return lookup(rows, neighbours, [*keys, "_place"], match_nulls=True).drop("_place", "_start", "_size")
+
+    return _by_group_size(df, keys, max_group_rows, by_window, by_place)
 
 
 def rank_descending(
@@ -94,15 +112,18 @@ def rank_descending(
     Equal values share a rank and leave a gap. `identity` tells a group's rows apart, which lets the sort
     split a long run of equal values too.
     """
-    rows = checkpoint(df)
-    if not has_group_over(rows, keys, max_group_rows):
+
+    def by_window(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(F.desc(value))
         whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({rank: F.rank().over(window).cast("bigint"), size: F.count("*").over(whole_group)})
 
-    rows = with_place(rows.orderBy(*keys, F.desc(value), *identity), "_place")
-    runs = rows.groupBy(*keys, value).agg(F.min("_place").alias("_tie_start"), F.count("*").alias("_tied"))
-    ties = runs.where(F.col("_tied") > 1)
-    rows = lookup(_with_group_extent(rows, keys, "_start", size), ties, [*keys, value], match_nulls=True)
-    position = F.coalesce("_tie_start", "_place") - F.col("_start") + 1
-    return rows.select(*df.columns, position.alias(rank), size)
+    def by_place(rows: DataFrame) -> DataFrame:
+        rows = with_place(rows.orderBy(*keys, F.desc(value), *identity), "_place")
+        runs = rows.groupBy(*keys, value).agg(F.min("_place").alias("_tie_start"), F.count("*").alias("_tied"))
+        ties = runs.where(F.col("_tied") > 1)
+        rows = lookup(_with_group_extent(rows, keys, "_start", size), ties, [*keys, value], match_nulls=True)
+        position = F.coalesce("_tie_start", "_place") - F.col("_start") + 1
+        return rows.select(*df.columns, position.alias(rank), size)
+
+    return _by_group_size(df, keys, max_group_rows, by_window, by_place)

@@ -18,7 +18,8 @@ from statlas.operators.ordering import with_neighbour
 from statlas.operators.screening import Screened
 from statlas.operators.selection import last_per_key
 from statlas.plans.geography import attach
-from statlas.plans.indicators import catalogued, in_scope
+from statlas.plans.indicators import catalogued, in_scope, to_observations, year_columns
+from statlas.plans.timeseries import observed_points
 from statlas.schema import CELL_KEY, GEOGRAPHY, PANEL_KEY, SERIES_KEY
 from statlas.sources.versioned import VersionedTable, partition_values
 from statlas.sources.workspace import checkpoint
@@ -62,20 +63,27 @@ def winners(revisions: DataFrame) -> DataFrame:
     return last_per_key(revisions.select(*OBSERVATION_COLUMNS), CELL_KEY, VERSION_ORDER)
 
 
-def apply(observations: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The observations after some usable revisions, each with the revision that set it, if any."""
+def apply(series: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The observations of some series after usable revisions, each with the revision that set it, if any.
+
+    The join is made on whole series, each told which of its year columns are overruled, before years become rows.
+    """
     decided = winners(accepted).drop("published_at")
-    untouched = observations.join(decided, list(CELL_KEY), "left_anti")
+    in_extract = accepted.where(F.col("year").isin(list(year_columns(series).values())))
+    overruled = in_extract.groupBy(*SERIES_KEY).agg(F.collect_set("year").alias("overruled"))
+    observations = to_observations(series.join(overruled, list(SERIES_KEY), "left"))
+    untouched = observations.where("array_contains(overruled, year) IS NOT TRUE").drop("overruled")
     return union_all([untouched, decided.where("value IS NOT NULL")])
 
 
-def impact(observations: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Per indicator, what its winning revisions do to the observations.
+def impact(series: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per indicator, what its winning revisions do to the series.
 
     The size of a change is relative to the original value, so changes from zero have none.
     """
-    cells = winners(accepted).join(observations.withColumnRenamed("value", "original"), list(CELL_KEY), "left")
-    revised, original = F.col("value"), F.col("original")
+    originals = series.select(*SERIES_KEY, F.map_from_entries(observed_points(series)).alias("by_year"))
+    cells = lookup(winners(accepted), originals, SERIES_KEY)
+    revised, original = F.col("value"), F.col("by_year")[F.col("year")]
     size = F.when(revised != original, safe_ratio(F.abs(revised - original), F.abs(original)))
     return cells.groupBy("indicator_code").agg(
         F.count("*").alias("revised_cells"),
@@ -86,10 +94,10 @@ def impact(observations: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def store_observations(table: VersionedTable, observations: DataFrame) -> None:
-    """Start a table of observations. They have no version, so any revision outranks them."""
+def store_observations(table: VersionedTable, series: DataFrame) -> None:
+    """Start a table of observations from some series. They have no version, so any revision outranks them."""
     unrevised = {"published_at": F.lit(None).cast("timestamp"), "revision_id": F.lit(None).cast("bigint")}
-    table.replace(observations.withColumns(unrevised).select(*OBSERVATION_COLUMNS), "year")
+    table.replace(to_observations(series).withColumns(unrevised).select(*OBSERVATION_COLUMNS), "year")
 
 
 def merge_into_observations(table: VersionedTable, accepted: DataFrame) -> None:

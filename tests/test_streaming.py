@@ -1,5 +1,6 @@
 """The streaming jobs lose and double nothing when they are stopped and resumed."""
 
+import shutil
 from collections import Counter
 from itertools import chain
 
@@ -70,6 +71,17 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_pat
     assert not list(tmp_path.rglob("landing"))
 
 
+def test_files_added_to_a_small_table_are_ingested_by_the_next_run(spark, odd_dir, tmp_path):
+    for name in ("raw_surveys", "indicator_catalog"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+    extract, folder = pq.read_table(f"{odd_dir}/raw_indicators.parquet"), tmp_path / "raw_indicators.parquet"
+    folder.mkdir()
+    for name, rows in {"first delivery.parquet": extract[:300], "é+%20.parquet": extract[300:]}.items():
+        pq.write_table(rows, folder / name)
+        result = streams.stream_indicator_ingest(spark, str(tmp_path), str(tmp_path / "out"), batches=2)
+    assert_matches_sql(result, odd_dir, "stream_indicator_ingest")
+
+
 def test_a_table_is_current_after_every_batch_whether_compacted_or_not(spark, table, tmp_path):
     counts = StreamTable(spark, str(tmp_path), lambda rows: add_up(rows, ["year"]), "year", compact_every=2)
     batches = [[2014, 2015], [2015], [], [], [2015, 2016, 2016]]
