@@ -23,7 +23,11 @@ def _usable_revisions(inputs: Inputs, outputs: Outputs) -> DataFrame:
 
 
 def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the corrections into the stored observations, which replaces, adds and removes values."""
+    """Merge the corrections into the stored observations, which replaces, adds and removes values.
+
+    The revision published last decides a cell, and one without a value removes it. Revisions of unknown countries
+    or indicators are set aside.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.warehouse.storage("observations")
     if not table.version():
@@ -34,7 +38,11 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the corrections to the stored panel, rewriting only the years that they concern."""
+    """Apply the corrections to the stored panel, rewriting only the years that they concern.
+
+    A country-year gets a row with its first value and loses it with its last. The whole refreshed panel is
+    returned.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.warehouse.storage(PANEL_TABLE)
     if not table.version():
@@ -46,14 +54,21 @@ def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def observation_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every published version of the revised cells with its period of validity."""
+    """Store every published version of the revised cells with its period of validity.
+
+    Versions are numbered in order of publication, not of arrival, and redeliveries count once. With this table a
+    past report can be reproduced.
+    """
     warehouse = Outputs(spark, output_dir).warehouse
     warehouse.replace("observation_history", revisions.history(Inputs(spark, data_dir).revisions))
     return warehouse.table("observation_history")
 
 
 def observations_as_of(spark: SparkSession, data_dir: str, instant: str = "2025-07-01") -> DataFrame:
-    """The observations as they were published at a past instant, in ISO form and UTC unless it says otherwise."""
+    """The observations as they were published at a past instant, in ISO form and UTC unless it says otherwise.
+
+    Corrections published later are ignored, which reproduces the figures behind an earlier report.
+    """
     inputs, moment = Inputs(spark, data_dir), datetime.fromisoformat(instant)
     published = revisions.published_by(inputs.revisions, moment.replace(tzinfo=moment.tzinfo or UTC))
     return revisions.apply(inputs.series_in_scope(), revisions.usable(published, inputs.catalog, inputs.surveyed))

@@ -36,28 +36,48 @@ def _read(spark: SparkSession, data_dir: str, output_dir: str | None, source: st
 
 
 def read_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed rows from the survey CSV files; lines that cannot be read are set aside."""
+    """Typed rows from the survey CSV files; lines that cannot be read are set aside.
+
+    Each row keeps its file name and line number. A line is rejected whole for an open quote, a wrong number of
+    fields or a value that does not fit its type.
+    """
     return _read(spark, data_dir, output_dir, "surveys")
 
 
 def read_indicator_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed long rows from indicator CSV files with differing year columns; bad lines are set aside."""
+    """Typed long rows from indicator CSV files with differing year columns; bad lines are set aside.
+
+    There is one row per line and year of that file's header, for all indicator codes, with the file name and line
+    number.
+    """
     return _read(spark, data_dir, output_dir, "indicators")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the lines of both deliveries that cannot be loaded, each with its reason."""
+    """Quarantine the lines of both deliveries that cannot be loaded, each with its reason.
+
+    The reason is `bad_shape` or `bad_value`. The text is kept as delivered, so that it can be repaired and sent
+    again.
+    """
     rejected = {source: parse(_lines(spark, data_dir, source)).rejected for source, (_, parse) in SOURCES.items()}
     return write_table(_stack_by("source", rejected), Outputs(spark, output_dir).path("quarantine"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every delivered file, inferred from all of its lines."""
+    """The type of every column of every delivered file, inferred from all of its lines.
+
+    This shows what a new delivery contains before it is loaded: a number column that comes out as `string` holds a
+    value that would be rejected.
+    """
     return _stack_by("source", {source: ingest.infer_types(_lines(spark, data_dir, source)) for source in SOURCES})
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the indicator extract with minimal and with full quoting, and read both copies back."""
+    """Export the indicator extract with minimal and with full quoting, and read both copies back.
+
+    Both copies must equal the extract, with blanks as null. That shows that the CSV dialect of all exports loses
+    nothing, line breaks and edge spaces included.
+    """
     extract, outputs = spread(read_table(spark, data_dir, "raw_indicators")), Outputs(spark, output_dir)
 
     def export(quoting: str) -> DataFrame:

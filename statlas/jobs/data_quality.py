@@ -10,53 +10,90 @@ from statlas.sources.tables import spread
 
 
 def validate_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The survey rows with missing keys or implausible figures, one row per broken rule."""
+    """The survey rows with missing keys or implausible figures, one row per broken rule.
+
+    The table builds keep such rows, so this is the place to find what could distort an analysis. Valid rows do not
+    appear.
+    """
     return quality.broken_rules(blank_to_null(Inputs(spark, data_dir).raw_surveys))
 
 
 def survey_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The survey keys that several rows share, and whether their deciles differ."""
+    """The survey keys that several rows share, and whether their deciles differ.
+
+    The wide survey table averages deciles per key. Where they differ, that blends distributions, for instance of
+    income and of consumption.
+    """
     return quality.key_collisions(Inputs(spark, data_dir).surveys)
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country and region codes whose rows disagree, and the variant that the dimensions keep."""
+    """The country and region codes whose rows disagree, and the variant that the dimensions keep.
+
+    Each spelling or assignment is listed with its number of rows, so that a rare first row overruling many later
+    ones stands out.
+    """
     return quality.dimension_conflicts(Inputs(spark, data_dir).surveys)
 
 
 def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator cells that were reported with different values."""
+    """The indicator cells that were reported with different values.
+
+    The panel silently averages them. Each is listed with its range and that mean, for all countries, surveyed or
+    not.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.conflicting_observations(inputs.extract(inputs.catalog))
 
 
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each country has in the two sources, and why it is missing from the panel if it is."""
+    """What each country has in the two sources, and why it is missing from the panel if it is.
+
+    The status is `in_panel`, `no_survey` or `no_indicators`. Misspelt codes show up as countries of their own.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.country_coverage(inputs.extract(), inputs.surveys, inputs.catalog.codes)
 
 
 def indicator_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each region's surveyed countries that report each indicator in each year."""
+    """The share of each region's surveyed countries that report each indicator in each year.
+
+    Combinations that nobody reports are listed with zero, so this tells how much a regional mean can be trusted.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.completeness(inputs.series(), inputs.geography, inputs.catalog)
 
 
 def indicator_outliers(spark: SparkSession, data_dir: str, limit: float = timeseries.OUTLIER_SCORE) -> DataFrame:
-    """The observations that lie far outside their own country's series."""
+    """The observations that lie far outside their own country's series.
+
+    Far means a modified z-score beyond `limit`, measured by the series' median and median absolute deviation. A
+    series needs eight observations.
+    """
     return timeseries.outliers(Inputs(spark, data_dir).series_in_scope(), limit)
 
 
 def profile_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact statistics of every column of the cleaned surveys."""
+    """Exact statistics of every column of the cleaned surveys.
+
+    One row per column gives its nulls, distinct values and extremes, and for numbers the mean, deviation and
+    quartiles.
+    """
     return profile_columns(spread(Inputs(spark, data_dir).surveys.drop("row_id")), exact=True)
 
 
 def profile_panel_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of every panel column in one pass, with sketched distinct counts and quartiles."""
+    """Statistics of every panel column in one pass, with sketched distinct counts and quartiles.
+
+    Counts, extremes, means and deviations are exact. Distinct counts are typically within 2% and quartiles within
+    0.1% of their rank.
+    """
     return profile_columns(Inputs(spark, data_dir).panel())
 
 
 def indicator_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched country coverage and value percentiles per indicator and year, catalogued or not."""
+    """Sketched country coverage and value percentiles per indicator and year, catalogued or not.
+
+    This helps to choose indicators for the catalog. The number of values is exact and counts repeats.
+    """
     return quality.value_distributions(spread(Inputs(spark, data_dir).extract()))

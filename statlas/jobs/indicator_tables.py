@@ -29,7 +29,11 @@ def _shared_long_rows(inputs: Inputs, catalog: Catalog) -> DataFrame:
 
 
 def indicators_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the catalogued series as fully quoted CSV with one row per series and year."""
+    """Write the catalogued series as fully quoted CSV with one row per series and year.
+
+    The years are those that the extract has columns for. Empty cells and repeated series stay, so this is a change
+    of shape only.
+    """
     inputs = Inputs(spark, data_dir)
     long_rows = indicators.to_long(spread(inputs.extract(inputs.catalog)))
     write_csv(long_rows, Outputs(spark, output_dir).path("indicators_long"), quote_all=True)
@@ -37,7 +41,11 @@ def indicators_long(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def indicators_in_scope(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the long rows of the countries that have a poverty survey as fully quoted CSV."""
+    """Write the long rows of the countries that have a poverty survey as fully quoted CSV.
+
+    This removes aggregates such as regions and income groups, and countries that could not be related to poverty
+    figures.
+    """
     inputs = Inputs(spark, data_dir)
     long_rows = inputs.long_in_scope(spread(inputs.extract(inputs.catalog)))
     write_csv(long_rows, Outputs(spark, output_dir).path("indicators_in_scope"), quote_all=True)
@@ -45,42 +53,67 @@ def indicators_in_scope(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def topic_demography(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write density, migration, births, deaths and rural and urban population per country and year as CSV."""
+    """Write density, migration, births, deaths and rural and urban population per country and year as CSV.
+
+    Repeated reports are averaged, and a surveyed country has a row for each year with one of these measures.
+    """
     return _publish_topic(spark, data_dir, output_dir, "demography")
 
 
 def topic_economy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write tax revenue, inflation and GDP per country and year as CSV."""
+    """Write tax revenue, inflation and GDP per country and year as CSV.
+
+    Repeated reports are averaged, and a surveyed country has a row for each year with one of these measures.
+    """
     return _publish_topic(spark, data_dir, output_dir, "economy")
 
 
 def topic_education(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write enrolment, progression, children out of school and spending per country and year as CSV."""
+    """Write enrolment, progression, children out of school and spending per country and year as CSV.
+
+    Repeated reports are averaged, and a surveyed country has a row for each year with one of these measures.
+    """
     return _publish_topic(spark, data_dir, output_dir, "education")
 
 
 def topic_employment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the labour market measures per country and year as CSV."""
+    """Write the labour market measures per country and year as CSV.
+
+    Repeated reports are averaged, and a surveyed country has a row for each year with one of these measures.
+    """
     return _publish_topic(spark, data_dir, output_dir, "employment")
 
 
 def topic_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write hospital beds, physicians and health spending per country and year as CSV."""
+    """Write hospital beds, physicians and health spending per country and year as CSV.
+
+    Repeated reports are averaged, and a surveyed country has a row for each year with one of these measures.
+    """
     return _publish_topic(spark, data_dir, output_dir, "health")
 
 
 def topic_life_expectancy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write life expectancy as CSV with one row per reported cell, described by gender."""
+    """Write life expectancy as CSV with one row per reported cell, described by gender.
+
+    Like all topics it covers the surveyed countries. Empty and repeated cells stay.
+    """
     return _publish_topic(spark, data_dir, output_dir, "life_expectancy")
 
 
 def topic_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write population as CSV with one row per reported cell, described by age band and gender."""
+    """Write population as CSV with one row per reported cell, described by age band and gender.
+
+    Like all topics it covers the surveyed countries. Empty and repeated cells stay.
+    """
     return _publish_topic(spark, data_dir, output_dir, "population")
 
 
 def split_indicator_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all seven topic tables as CSV and return control totals of the files as read back."""
+    """Write all seven topic tables as CSV and return control totals of the files as read back.
+
+    The extract is read once for all topics. The totals have one row per table and column, so that a receiver can
+    verify the delivery.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     long_rows = _shared_long_rows(inputs, inputs.catalog)
 
@@ -91,19 +124,29 @@ def split_indicator_topics(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def life_expectancy_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life expectancy per country and year, with a column for each gender."""
+    """Life expectancy per country and year, with a column for each gender.
+
+    Repeated reports are averaged, and a country-year without any value has no row.
+    """
     inputs = Inputs(spark, data_dir)
     return topics.widen(_topic(inputs, "life_expectancy"), inputs.catalog, "life_expectancy")
 
 
 def population_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population per country and year, with a column for each combination of age band and gender."""
+    """Population per country and year, with a column for each combination of age band and gender.
+
+    Repeated reports are averaged, never added up, and a country-year without any value has no row.
+    """
     inputs = Inputs(spark, data_dir)
     return topics.widen(_topic(inputs, "population"), inputs.catalog, "population")
 
 
 def merge_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five wide topic tables merged on year and country, with clashing column names tagged."""
+    """The five wide topic tables merged on year and country, with clashing column names tagged.
+
+    A country-year appears if any of the five has it. Education's `expenditure` keeps its name and health's becomes
+    `expenditure_health`.
+    """
     inputs = Inputs(spark, data_dir)
     catalog = Catalog(indicator for indicator in inputs.catalog if indicator.topic in topics.WIDE_TOPICS)
     long_rows = _shared_long_rows(inputs, catalog)
@@ -119,17 +162,28 @@ def panel_from_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the country-year panel as CSV: all catalogued measures with each country's geography."""
+    """Write the country-year panel as CSV: all catalogued measures with each country's geography.
+
+    It has a row for each surveyed country and year with at least one value, repeated reports averaged. Most
+    analyses start from it. The table's size is logged.
+    """
     return export_csv(Inputs(spark, data_dir).panel(), Outputs(spark, output_dir).path("country_indicators"))
 
 
 def pivot_discovered_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole extract per country and year, with a column for every indicator code that it contains."""
+    """The whole extract per country and year, with a column for every indicator code that it contains.
+
+    This is for exploring indicators outside the catalog. Each column holds means and has its exact code as a
+    comment.
+    """
     return panel.pivot_discovered(Inputs(spark, data_dir).extract())
 
 
 def enrich_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reported series with its country's name and region from the surveys, beside its own spelling."""
+    """Every reported series with its country's name and region from the surveys, beside its own spelling.
+
+    No series is dropped: those of unknown countries get null geography, which makes them easy to find.
+    """
     inputs = Inputs(spark, data_dir)
     reported = inputs.extract().select("country_code", "indicator_code", F.col("country_name").alias("source_name"))
     enriched = geography.attach(reported, inputs.geography)

@@ -20,22 +20,37 @@ def _profiles(spark: SparkSession, data_dir: str, year: int) -> Profiles:
 
 
 def development_index(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """One development score per country: the first principal component of five measures."""
+    """One development score per country: the first principal component of five measures.
+
+    The measures are standardised, so their units do not matter, and a higher score goes with longer lives.
+    Countries need all five.
+    """
     return development.index(_profiles(spark, data_dir, year))
 
 
 def cluster_countries(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, k: int = 5) -> DataFrame:
-    """Groups of countries with a similar development profile, as an alternative to geographic regions."""
+    """Groups of countries with a similar development profile, as an alternative to geographic regions.
+
+    This is k-means on five standardised measures. The same input always gives the same groups.
+    """
     return development.clusters(_profiles(spark, data_dir, year), k)
 
 
 def similar_countries(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, k: int = 5) -> DataFrame:
-    """Each country's closest peers by development profile."""
+    """Each country's closest peers by development profile.
+
+    Closeness is the Euclidean distance between five standardised measures. The search is exact, and ties go to the
+    lower code.
+    """
     return development.peers(_profiles(spark, data_dir, year), k)
 
 
 def life_expectancy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A linear model of female life expectancy on income, health spending, physicians and schooling."""
+    """A linear model of female life expectancy on income, health spending, physicians and schooling.
+
+    It is fitted by least squares to all complete country-years, with income as the logarithm of GDP per person.
+    There is one row per term.
+    """
     target, others = "life_expectancy_female", ["expenditure_health", "physicians", "sec_enrol"]
     panel = Inputs(spark, data_dir).panel_with([target, *others, *economy.INCOME_MEASURES])
     rows = economy.with_gdp_per_capita(panel).withColumn("log_gdp_per_capita", F.log("gdp_per_capita"))
@@ -43,14 +58,22 @@ def life_expectancy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_spend_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region, how female life expectancy moves with health spending, net of country and year effects."""
+    """Per region, how female life expectancy moves with health spending, net of country and year effects.
+
+    Only changes within a country that its region did not share count, so rich countries' lead in both is not
+    mistaken for an effect.
+    """
     inputs, target, predictor = Inputs(spark, data_dir), "life_expectancy_female", "expenditure_health"
     years = list(indicators.year_columns(inputs.raw_indicators).values())
     return regression.two_way_fixed_effects(inputs.panel_with([target, predictor]), target, predictor, years)
 
 
 def income_mobility(spark: SparkSession, data_dir: str, base_year: int = 2015, steps: int = 25) -> DataFrame:
-    """Each region's mix of income classes, projected year by year from the observed moves between classes."""
+    """Each region's mix of income classes, projected year by year from the observed moves between classes.
+
+    Four classes are cut from GDP per person. The chances of moving are pooled over all countries and years and
+    assumed to stay the same.
+    """
     incomes = economy.gdp_per_capita(Inputs(spark, data_dir).panel_with(economy.INCOME_MEASURES))
     return mobility.project(incomes, base_year, steps)
 
@@ -58,16 +81,24 @@ def income_mobility(spark: SparkSession, data_dir: str, base_year: int = 2015, s
 def poverty_nowcast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, poverty_line: float = nowcast.POVERTY_LINE
 ) -> DataFrame:
-    """A poverty rate for every country-year, learned from the indicators. Writes the held-out error as CSV."""
+    """A poverty rate for every country-year, learned from the indicators. Writes the held-out error as CSV.
+
+    National surveys at `poverty_line` supply the labels. Those of every fifth year are held out, and their error is
+    set beside that of a constant.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    predictions = nowcast.predict(inputs.panel(nowcast.MEASURES), inputs.surveys, poverty_line)
+    predictions = nowcast.predict(inputs.panel(nowcast.MEASURES), inputs.national_surveys, poverty_line)
     errors = export_csv(nowcast.held_out_error(predictions), outputs.path("nowcast_errors"))
     logger.info("mean absolute error on %d held-out rows: %s, against %s for a constant prediction", *errors.first())
     return predictions
 
 
 def impute_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write an estimate of every panel cell as Parquet, and each indicator's error on hidden values as CSV."""
+    """Write an estimate of every panel cell as Parquet, and each indicator's error on hidden values as CSV.
+
+    Known values are kept. A tenth of them is hidden from the model and estimated like the missing ones, to show how
+    far those can be trusted.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     cells = write_table(imputation.impute(inputs.series_in_scope(), inputs.catalog), outputs.path("imputed_panel"))
     write_csv(imputation.hidden_value_errors(cells), outputs.path("imputation_errors"))

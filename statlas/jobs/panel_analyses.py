@@ -13,87 +13,137 @@ from statlas.plans.indicators import years_after
 def regional_trend(
     spark: SparkSession, data_dir: str, region: str = TREND_REGION, after_year: int = TREND_AFTER_YEAR
 ) -> DataFrame:
-    """One region's mean GDP and unemployment, year by year."""
+    """One region's mean GDP and unemployment, year by year.
+
+    Each country counts once, whatever its size. A year after `after_year` appears if the region has any panel row
+    in it.
+    """
     panel = Inputs(spark, data_dir).panel(["gdp", "unemp"], years_after(after_year))
     return analyses.regional_trend(panel, region, after_year)
 
 
 def regional_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean Gini and poverty line per region, each estimate weighted by its country's years in the panel."""
+    """Mean Gini and poverty line per region, each estimate weighted by its country's years in the panel.
+
+    Countries without indicators or without a region code do not count. The most unequal region comes first.
+    """
     inputs = Inputs(spark, data_dir)
     return analyses.regional_inequality(inputs.surveys, inputs.panel(measures=[]))
 
 
 def health_spend_risers(spark: SparkSession, data_dir: str, k: int = RISER_COUNT) -> DataFrame:
-    """The largest rises in health spending from one observation of a country to its next."""
+    """The largest rises in health spending from one observation of a country to its next.
+
+    Gaps between observations are ignored, countries are told apart by name, and one may appear several times. For a
+    fixed span see `health_spend_five_year_risers`.
+    """
     return analyses.health_spend_risers(Inputs(spark, data_dir).panel_with(["expenditure_health"]), k)
 
 
 def health_spend_five_year_risers(spark: SparkSession, data_dir: str, k: int = RISER_COUNT) -> DataFrame:
-    """The countries whose health spending rose most over five calendar years."""
+    """The countries whose health spending rose most over five calendar years.
+
+    Each country code is represented by its best pair of observations exactly five years apart.
+    """
     return economy.health_spend_span_risers(Inputs(spark, data_dir).panel_with(["expenditure_health"]), 5, k)
 
 
 def regional_snapshot(spark: SparkSession, data_dir: str, year: int = SNAPSHOT_YEAR) -> DataFrame:
-    """Each region in one year: its countries, their mean and median GDP and their female labour share."""
+    """Each region in one year: its countries, their mean and median GDP and their female labour share.
+
+    Every panel row of the year counts as a country, with or without a GDP. The median is exact.
+    """
     return analyses.regional_snapshot(Inputs(spark, data_dir).panel(["gdp", "labor_force_fem"], [year]), year)
 
 
 def regional_snapshot_profile(spark: SparkSession, data_dir: str, year: int = SNAPSHOT_YEAR) -> DataFrame:
-    """Statistics of each column of the regional snapshot."""
+    """Statistics of each column of the regional snapshot.
+
+    One row per column gives its extremes, mean, deviation and quartiles across the regions, which shows how far
+    they differ.
+    """
     panel = Inputs(spark, data_dir).panel(["gdp", "labor_force_fem"], [year])
     return analyses.regional_snapshot_profile(panel, year)
 
 
 def gdp_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GDP per person for every country and year with a GDP."""
+    """GDP per person for every country and year with a GDP.
+
+    The population is the sum of the six groups by age and gender. If one is missing, so is the result.
+    """
     return economy.gdp_per_capita(Inputs(spark, data_dir).panel_with(economy.INCOME_MEASURES))
 
 
 def gdp_unemployment_correlation(spark: SparkSession, data_dir: str, after_year: int = TREND_AFTER_YEAR) -> DataFrame:
-    """The correlation of GDP with unemployment in each region."""
+    """The correlation of GDP with unemployment in each region.
+
+    It is taken over the country-years after `after_year` that have both, and is null if either is constant.
+    """
     panel = Inputs(spark, data_dir).panel_with(["gdp", "unemp"], years_after(after_year))
     return regional.gdp_unemployment_correlation(panel, after_year)
 
 
 def regional_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, median and extremes of every indicator per region and year."""
+    """Count, mean, median and extremes of every indicator per region and year.
+
+    Each surveyed country contributes one value, unweighted. The median is exact.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.measure_summary(inputs.series(), inputs.geography)
 
 
 def regional_population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population size and age structure per year, for each region and for the world."""
+    """Population size and age structure per year, for each region and for the world.
+
+    Only countries that report all six population groups count, so that the dependency ratio and the female share
+    compare like with like.
+    """
     return regional.population_rollup(Inputs(spark, data_dir).panel_with(POPULATION_MEASURES))
 
 
 def latest_indicator_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's most recent value of every indicator, ranked within its region."""
+    """Each country's most recent value of every indicator, ranked within its region.
+
+    The largest value ranks first and equal values share a rank. The year is given, because the values may differ in
+    age.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.latest_ranks(inputs.series(), inputs.geography)
 
 
 def indicator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observation with its absolute and relative change since the one before."""
+    """Every observation with its absolute and relative change since the one before.
+
+    The previous observation may be several years back; its year is given and the change is not scaled.
+    """
     return timeseries.changes(Inputs(spark, data_dir).series_in_scope())
 
 
 def fill_indicator_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series with the years between its observations filled in on straight lines."""
+    """Every series with the years between its observations filled in on straight lines.
+
+    Filled years are marked. Nothing is added before a series' first observation or after its last.
+    """
     return timeseries.fill_gaps(Inputs(spark, data_dir).series_in_scope())
 
 
 def indicator_trend_forecast(
     spark: SparkSession, data_dir: str, after_year: int = TREND_AFTER_YEAR, horizon: int = 2030
 ) -> DataFrame:
-    """A straight-line trend of every series, projected to the horizon year."""
+    """A straight-line trend of every series, projected to the horizon year.
+
+    A series needs five observations after `after_year`. Projections are not limited to plausible values.
+    """
     inputs = Inputs(spark, data_dir)
     trends = timeseries.trend_forecast(inputs.series(years_after(after_year)), after_year, horizon)
     return indicators.in_scope(trends, inputs.surveys)
 
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two indicators over the country-years that have both."""
+    """The correlation of every two indicators over the country-years that have both.
+
+    Every pair of catalogued codes has a row, with a null correlation if the two never meet or one is constant.
+    """
     inputs = Inputs(spark, data_dir)
     codes = {indicator.measure: indicator.code for indicator in sorted(inputs.catalog)}
     return correlation_table(inputs.panel(), codes).toDF("indicator_a", "indicator_b", "pair_count", "correlation")

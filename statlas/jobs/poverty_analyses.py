@@ -7,44 +7,71 @@ from statlas.plans import analyses, poverty, surveys
 
 
 def decile_ratio_leaders(spark: SparkSession, data_dir: str, k: int = analyses.LEADER_COUNT) -> DataFrame:
-    """The estimates with the largest ratio of the richest to the poorest tenth."""
+    """The estimates with the largest ratio of the richest to the poorest tenth.
+
+    An estimate needs a bottom share above zero. One survey may take several places, one for each of its estimates.
+    """
     return analyses.decile_ratio_leaders(Inputs(spark, data_dir).poverty_surveys(), k)
 
 
 def decile_inequality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bottom-40 share, top-10 share, their ratio and the Lorenz-curve Gini of each survey."""
+    """Bottom-40 share, top-10 share, their ratio and the Lorenz-curve Gini of each survey.
+
+    These come from the deciles alone and so offer a check on the reported Gini. A survey key needs all ten shares,
+    none of them negative.
+    """
     return poverty.inequality_measures(surveys.mean_deciles(Inputs(spark, data_dir).surveys))
 
 
 def surveys_with_indicators(spark: SparkSession, data_dir: str, max_age: int = poverty.MAX_AGE_YEARS) -> DataFrame:
-    """Each estimate with GDP, unemployment and health spending of its year or the nearest earlier one."""
+    """Each estimate with GDP, unemployment and health spending of its year or the nearest earlier one.
+
+    All three come from one panel row that has a GDP and is at most `max_age` years old. Estimates without such a
+    row stay, with nulls.
+    """
     inputs = Inputs(spark, data_dir)
     return poverty.with_context(inputs.surveys, inputs.panel_with(poverty.CONTEXT_MEASURES), max_age)
 
 
 def regional_poverty_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of poor people per region, year and poverty line."""
+    """The number and share of poor people per region, year and poverty line.
+
+    Each country is represented by its latest national survey of the past five years and weighted by its population.
+    The years run from 2000 to 2023.
+    """
     inputs = Inputs(spark, data_dir)
-    return poverty.regional_rates(inputs.surveys, inputs.geography)
+    return poverty.regional_rates(inputs.national_surveys, inputs.geography)
 
 
 def poverty_spell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly change in the poverty rate within each run of comparable surveys."""
+    """The yearly change in the poverty rate within each run of comparable surveys.
+
+    Rates from different survey designs cannot be compared, so changes are measured only within a run, from its
+    first year to its last.
+    """
     return poverty.spell_changes(Inputs(spark, data_dir).surveys)
 
 
 def regional_welfare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population-weighted consumption percentiles per region, pooled from the countries' deciles."""
+    """Population-weighted consumption percentiles per region, pooled from the countries' deciles.
+
+    Each country's latest complete national survey stands for ten equally large groups of its people. Nothing is
+    interpolated.
+    """
     inputs = Inputs(spark, data_dir)
-    return poverty.regional_welfare_quantiles(inputs.surveys, inputs.geography)
+    return poverty.regional_welfare_quantiles(inputs.national_surveys, inputs.geography)
 
 
 def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each region's inequality lies within its countries and how much between them."""
+    """How much of each region's inequality lies within its countries and how much between them.
+
+    The measure is the mean log deviation of consumption, whose two parts add up exactly. Inequality within a decile
+    is not seen.
+    """
     inputs = Inputs(spark, data_dir)
-    return poverty.inequality_decomposition(inputs.surveys, inputs.geography)
+    return poverty.inequality_decomposition(inputs.national_surveys, inputs.geography)
 
 
 def growth_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each tenth's consumption grew over a run of comparable surveys, which shows whom growth reached."""
-    return poverty.growth_incidence(Inputs(spark, data_dir).surveys)
+    return poverty.growth_incidence(Inputs(spark, data_dir).national_surveys)

@@ -156,7 +156,11 @@ def country_summary(warehouse: Warehouse, catalog: Catalog) -> DataFrame:
 
 
 def rebuild_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild all tables and analyses from the CSV deliveries, resuming a stopped run, and summarise by country."""
+    """Rebuild all tables and analyses from the CSV deliveries, resuming a stopped run, and summarise by country.
+
+    See `rebuild` for what is written. The summary counts and averages what the two stored tables hold for each
+    country code.
+    """
     catalog = Inputs(spark, data_dir).catalog
     survey_csv, indicator_csv = (find_delivery(spark, data_dir, name) for name in ("survey_csv", "indicator_csv"))
     warehouse = rebuild(spark, survey_csv, indicator_csv, Outputs(spark, output_dir).root, catalog)

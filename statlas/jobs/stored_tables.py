@@ -36,7 +36,11 @@ def _store_all(spark: SparkSession, data_dir: str, output_dir: str | None) -> Ou
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand the two wide tables over as CSV, load them into named tables and return control totals."""
+    """Hand the two wide tables over as CSV, load them into named tables and return control totals.
+
+    Earlier versions are replaced only by a complete load. The totals are taken from the stored tables, one row per
+    column, and the first rows of each table are logged.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     tables = _wide_tables(inputs)
     concurrently(spark, lambda name: write_csv(tables[name], outputs.path(name)), tables)
@@ -53,7 +57,11 @@ def preview_panel(
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the tables, deliver the five standard analyses from them as CSV and return their headline figures."""
+    """Store the tables, deliver the five standard analyses from them as CSV and return their headline figures.
+
+    Each result is written in full below `analyses`. The returned table has one line per result row: its analysis,
+    place, label, year and main figure.
+    """
     return handover.deliver_analyses(_store_all(spark, data_dir, output_dir))
 
 

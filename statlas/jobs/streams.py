@@ -42,7 +42,10 @@ class _StreamJob:
 def stream_indicator_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Append the in-scope values of arriving indicator extracts to a long table, each exactly once."""
+    """Append the in-scope values of arriving indicator extracts to a long table, each exactly once.
+
+    Empty cells are left out and repeated reports stay repeated. Each value carries its topic.
+    """
     job = _StreamJob(spark, data_dir, output_dir, "indicator_ingest")
     surveyed, path = stage(job.inputs.surveyed.select("country_code").distinct()), job.path("table")
     job.run(extracts.append_observations(job.feed("raw_indicators", batches), job.inputs.catalog, surveyed, path))
@@ -52,7 +55,11 @@ def stream_indicator_ingest(
 def stream_regional_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep every region's yearly mean GDP and unemployment current while indicator extracts arrive."""
+    """Keep every region's yearly mean GDP and unemployment current while indicator extracts arrive.
+
+    A series that is reported again changes its country's mean, so the result does not depend on the order of
+    arrival.
+    """
     job = _StreamJob(spark, data_dir, output_dir, "regional_sums")
     table = extracts.regional_sums_table(spark, job.path("table"))
     regions = stage(job.inputs.geography.select("country_code", "region_name"))
@@ -63,7 +70,11 @@ def stream_regional_trend(
 def stream_survey_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep a table of current survey estimates in which a reissue replaces the earlier estimate."""
+    """Keep a table of current survey estimates in which a reissue replaces the earlier estimate.
+
+    An estimate is a survey key with a welfare type and a poverty line. Its highest `row_id` wins whenever it
+    arrives; rows that lack a part are set aside.
+    """
     job = _StreamJob(spark, data_dir, output_dir, "current_estimates")
     table = extracts.estimates_table(spark, job.path("table"))
     return job.run_into(table, extracts.upsert_estimates(job.feed("raw_surveys", batches), table, job.path("rejected")))
@@ -72,7 +83,10 @@ def stream_survey_upsert(
 def stream_latest_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the current version of every revised cell from a feed with late and redelivered rows."""
+    """Keep the current version of every revised cell from a feed with late and redelivered rows.
+
+    A withdrawn cell keeps its row without a value, so that an older revision arriving late cannot revive it.
+    """
     job = _StreamJob(spark, data_dir, output_dir, "latest_revisions")
     table = corrections.latest_table(spark, job.path("table"))
     return job.run_into(table, corrections.track_latest(job.feed("indicator_revisions", batches), table))
@@ -81,7 +95,11 @@ def stream_latest_revisions(
 def stream_revision_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Count the correction feed's revisions, withdrawals and late arrivals per release day and topic."""
+    """Count the correction feed's revisions, withdrawals and late arrivals per release day and topic.
+
+    Days are in UTC, a revision is late after 24 hours, and codes outside the catalog have the topic `unknown`.
+    Redeliveries count once.
+    """
     job = _StreamJob(spark, data_dir, output_dir, "revision_activity")
     table = corrections.activity_table(spark, job.path("table"))
     query = corrections.track_activity(job.feed("indicator_revisions", batches), job.inputs.catalog, table)

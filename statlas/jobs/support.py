@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from statlas.catalog import CATALOG_SCHEMA, Catalog
-from statlas.plans import geography, indicators, panel, revisions, surveys
+from statlas.plans import geography, indicators, panel, poverty, revisions, surveys
 from statlas.plans.indicators import ALL_YEARS
 from statlas.schema import PANEL_TABLE
 from statlas.sources import filesystem
@@ -50,6 +50,11 @@ class Inputs:
         """The cleaned surveys."""
         return surveys.clean(self.raw_surveys)
 
+    @cached_property
+    def national_surveys(self) -> DataFrame:
+        """The cleaned estimates for whole countries, filtered first so that the filter reaches the file scan."""
+        return surveys.clean(poverty.national(self.raw_surveys))
+
     @cached_property
     def surveyed(self) -> DataFrame:
         """Where each survey row is from, which is all that the indicator jobs need of the surveys."""

@@ -26,47 +26,82 @@ def _publish_entity(spark: SparkSession, data_dir: str, output_dir: str | None,
 
 
 def surveys_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the survey extract as CSV with whole years and populations and without its unused columns."""
+    """Write the survey extract as CSV with whole years and populations and without its unused columns.
+
+    Every row stays, so that later stages and checks see the whole extract. Blanks become null, as does a year or
+    population that is out of range. Columns that the job does not know are passed through.
+    """
     return _publish(Inputs(spark, data_dir).surveys, output_dir, "surveys_clean")
 
 
 def entity_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the region dimension as CSV: each code with the name on its first survey row."""
+    """Write the region dimension as CSV: each code with the name on its first survey row.
+
+    The extract repeats the name on every row and does not always agree with itself; `dimension_conflicts` shows
+    where.
+    """
     return _publish_entity(spark, data_dir, output_dir, "regions")
 
 
 def entity_countries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the country dimension as CSV: each code with the name and region on its first survey row."""
+    """Write the country dimension as CSV: each code with the name and region on its first survey row.
+
+    These countries define the scope of the indicator tables. Codes are compared exactly, and the rows without one
+    count as a country.
+    """
     return _publish_entity(spark, data_dir, output_dir, "countries")
 
 
 def entity_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the descriptive and poverty columns of every estimate as CSV."""
+    """Write the descriptive and poverty columns of every estimate as CSV.
+
+    There is one row per row of the extract, repeats included. Geography and deciles live in their own entities.
+    """
     return _publish_entity(spark, data_dir, output_dir, "surveys")
 
 
 def entity_deciles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every estimate's ten welfare shares as CSV rows, poorest decile first."""
+    """Write every estimate's ten welfare shares as CSV rows, poorest decile first.
+
+    Each row carries the survey key and the name of its decile. Missing shares keep their row and nothing is
+    averaged.
+    """
     return _publish_entity(spark, data_dir, output_dir, "deciles")
 
 
 def split_survey_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all four survey entities as CSV and return control totals of the files as read back."""
+    """Write all four survey entities as CSV and return control totals of the files as read back.
+
+    The totals have one row per table and column, with the table's rows, the column's non-null values and its sum,
+    so that a receiver can verify the delivery.
+    """
     cleaned, outputs = stage(Inputs(spark, data_dir).surveys), Outputs(spark, output_dir)
     written = concurrently(spark, lambda name: export_csv(ENTITIES[name](cleaned), outputs.path(name)), ENTITIES)
     return audit_tables(written).drop("ordinal", "column_type")
 
 
 def deciles_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten mean welfare shares of each survey key, side by side."""
+    """The ten mean welfare shares of each survey key, side by side.
+
+    Estimates that share a key, such as one survey under several poverty lines, are averaged. Keys with a missing
+    part or without any share are left out.
+    """
     return surveys.mean_deciles(Inputs(spark, data_dir).surveys)
 
 
 def poverty_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the wide survey table as CSV: every estimate with its geography and its ten deciles."""
+    """Write the wide survey table as CSV: every estimate with its geography and its ten deciles.
+
+    The deciles are the means of the estimate's survey key. No estimate is lost for lack of a country or of deciles,
+    so analyses need no further join. The table's size is logged.
+    """
     return export_csv(Inputs(spark, data_dir).poverty_surveys(), Outputs(spark, output_dir).path("poverty_surveys"))
 
 
 def sort_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all estimates as CSV in one numbered order, most unequal first."""
+    """Write all estimates as CSV in one numbered order, most unequal first.
+
+    Equal Ginis are ordered by country, year and `row_id`, with nulls last. Read by name, the files are in this
+    order.
+    """
     return _publish(surveys.by_inequality(Inputs(spark, data_dir).surveys), output_dir, "surveys_by_inequality")

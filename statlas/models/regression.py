@@ -36,12 +36,10 @@ def least_squares(df: DataFrame, target: str, predictors: Sequence[str]) -> Data
     return local_table(df.sparkSession, rows, "term string, coefficient double, row_count bigint, r_squared double")
 
 
-def two_way_fixed_effects(panel: DataFrame, target: str, predictor: str, years: Sequence[int]) -> DataFrame:
-    """Per region, the exact slope of `target` on `predictor` with a constant for each country and each year.
+def _year_equations(panel: DataFrame, target: str, predictor: str, years: Sequence[int]) -> DataFrame:
+    """Per region and year, the sums of the normal equations after each country's means are subtracted.
 
-    Subtracting each country's means removes the country constants, however many there are. With gaps in the
-    panel the year constants cannot be removed the same way, so their normal equations are summed instead:
-    one row per region and year, whatever the number of countries. `years` lists all years of the panel.
+    `overlap` has an entry per year: the countries observed in both years, each counted as one over its years.
     """
     country = Window.partitionBy("country_code")
     within = panel.where(all_present([target, predictor])).select(
@@ -52,25 +50,44 @@ def two_way_fixed_effects(panel: DataFrame, target: str, predictor: str, years:
         F.collect_list("year").over(country).alias("country_years"),
     )
     overlaps = ", ".join(f"sum(int(array_contains(country_years, {year})) / size(country_years))" for year in years)
-    equations = within.groupBy("region_name", "year").agg(
+    x, y = F.col("x"), F.col("y")
+    return within.groupBy("region_name", "year").agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.col("year") == F.array_min("country_years")).alias("country_count"),
-        *(F.expr(f"sum({term}) AS {term.replace('*', '')}") for term in ("x", "y", "x*x", "x*y")),
+        F.count_if(F.col("year") == F.array_min("country_years")).alias("new_countries"),
+        F.sum(x).alias("x"),
+        F.sum(y).alias("y"),
+        F.sum(x * x).alias("xx"),
+        F.sum(x * y).alias("xy"),
         F.expr(f"CAST(array({overlaps}) AS ARRAY<DOUBLE>)").alias("overlap"),
     )
-    position = {year: index for index, year in enumerate(years)}
+
+
+def _slope(equations: pd.DataFrame, years: Sequence[int]) -> float | None:
+    """Solve one region's equations: take what the year constants explain out of both sums of products."""
+    own_years = [years.index(year) for year in equations["year"]]
+    year_products = np.diag(equations["row_count"]) - np.stack(equations["overlap"])[:, own_years]
+    strengths, directions = np.linalg.eigh(year_products)
+    row_count, squares = equations["row_count"].sum(), equations["xx"].sum()
+    # Shifting all years of a connected set of countries changes nothing; those directions are left out.
+    determined = strengths > COLLINEAR * row_count
+    basis = directions[:, determined] / np.sqrt(strengths[determined])
+    x, y = equations[["x", "y"]].to_numpy().T @ basis
+    unexplained = squares - x @ x
+    has_slope = unexplained >= max(MIN_RESIDUAL_VARIANCE * row_count, COLLINEAR * squares)
+    return (equations["xy"].sum() - x @ y) / unexplained if has_slope else None
+
+
+def two_way_fixed_effects(panel: DataFrame, target: str, predictor: str, years: Sequence[int]) -> DataFrame:
+    """Per region, the exact slope of `target` on `predictor` with a constant for each country and each year.
+
+    Subtracting each country's means removes the country constants, however many there are. With gaps in the
+    panel the year constants cannot be removed the same way, so their normal equations are summed instead:
+    one row per region and year, whatever the number of countries. `years` lists all years of the panel.
+    """
 
     def solve(region: pd.DataFrame) -> pd.DataFrame:
-        year_products = np.diag(region["row_count"]) - np.stack(region["overlap"])[:, region["year"].map(position)]
-        strengths, directions = np.linalg.eigh(year_products)
-        row_count, squares = region["row_count"].sum(), region["xx"].sum()
-        # Shifting all years of a connected set of countries changes nothing; those directions are left out.
-        determined = strengths > 1e-12 * row_count
-        x, y = (directions[:, determined].T @ region[name] / np.sqrt(strengths[determined]) for name in "xy")
-        unexplained = squares - x @ x
-        has_slope = unexplained >= max(MIN_RESIDUAL_VARIANCE * row_count, COLLINEAR * squares)
-        slope = (region["xy"].sum() - x @ y) / unexplained if has_slope else None
-        return pd.DataFrame([(region["region_name"].iloc[0], row_count, region["country_count"].sum(), slope)])
+        counts = region[["row_count", "new_countries"]].sum()
+        return pd.DataFrame([(region["region_name"].iloc[0], *counts, _slope(region, years))])
 
     result_schema = "region_name string, row_count bigint, country_count bigint, slope double"
-    return equations.groupBy("region_name").applyInPandas(solve, result_schema)
+    return _year_equations(panel, target, predictor, years).groupBy("region_name").applyInPandas(solve, result_schema)

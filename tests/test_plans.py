@@ -53,6 +53,11 @@ def test_an_analysis_scans_only_its_series_and_years(spark, small_dir, settings)
     assert "struct<country_code:string,indicator_code:string,y2022:double,y2023:double,y2024:double>" in scan
 
 
+def test_national_analyses_push_their_filter_to_the_scan(spark, small_dir, settings):
+    with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "EqualTo(reporting_level,national)" in final_plan(poverty_analyses.growth_incidence(spark, small_dir))
+
+
 @pytest.mark.parametrize("analysis", [timeseries.changes, timeseries.fill_gaps, timeseries.outliers, timeseries.latest])
 def test_series_analyses_need_no_shuffle_after_the_means(spark, small_dir, analysis):
     plan = final_plan(analysis(Inputs(spark, small_dir).series()))
