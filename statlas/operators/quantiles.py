@@ -20,6 +20,7 @@ from statlas.operators.reshape import unpivot_columns
 from statlas.sources.workspace import checkpoint, stage
 
 MAX_QUANTILE_ROWS = 50_000
+MAX_GATHERED_CELLS = 500_000
 
 # Bins per doubling of the value in each pass. A bin of the last pass holds under 2^19 different doubles,
 # so three passes bound a group whatever its values are.
@@ -112,7 +113,7 @@ def summarize_columns(
     `labels` maps each column to what stands for it in the result. While the groups are small they are gathered
     column by column, which spares unpivoting the rows and sorting the cells.
     """
-    if not labels or has_group_over(df, keys, max_group_rows):
+    if not labels or has_group_over(df, keys, min(max_group_rows, MAX_GATHERED_CELLS // len(labels))):
         cells = unpivot_columns(df, keys, labels, label_name, "value").where("value IS NOT NULL")
         totals = [F.expr(f"{name}(value) AS {name}") for name in ("count", "mean", "min", "max")]
         return aggregate_with_quantiles(
