@@ -32,7 +32,11 @@ def spread(df: DataFrame) -> DataFrame:
     A few megabytes of Parquet are one or two row groups and would keep as many cores busy. A larger table
     splits well by itself and is returned as it is, so this never shuffles much.
     """
-    spark, files = df.sparkSession, df.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(files) < cores and sum(filesystem.size(spark, file) for file in files) < SMALL_TABLE_BYTES
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(df) < SMALL_TABLE_BYTES and len(df.inputFiles()) < cores
     return df.repartition(cores) if is_small else df
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark plans with, which for a table is that of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
