@@ -15,7 +15,7 @@ from xxhash import xxh3_128_digest
 from statlas.functions.names import column
 from statlas.llm.batches import annotate
 from statlas.llm.ragged import cut_lists
-from statlas.llm.selection import IdSet, repeated_ids
+from statlas.llm.selection import IdSet, broadcast_if_few, repeated_ids
 from statlas.llm.superminhash import band_keys, band_shape, shingle_set
 from statlas.llm.union_find import components
 from statlas.llm.verification import BLOCK_BYTES, verified_links
@@ -48,10 +48,10 @@ def group_near_duplicates(
     signed = stage(_sign(texts, shingle_words, *band_shape(threshold, miss_rate)))
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     firsts = linkable.groupBy("fingerprint").agg(F.min("id").alias("original"))
-    copies = stage(lookup(linkable.select("fingerprint", "id"), firsts, ["fingerprint"]).where("id > original"))
-    originals = lookup(linkable, copies, ["fingerprint", "id"], "left_anti")
+    copies = stage(lookup(linkable.select("fingerprint", "id"), firsts, ["fingerprint"]).drop("fingerprint"))
+    mere_copies = copies.groupBy("id").agg(F.max("original").alias("original")).where("id > original").select("id")
 
-    pools = stage(_pools(originals))
+    pools = stage(_pools(IdSet(mere_copies).discard(linkable, "id")))
     candidates = stage(IdSet(pools.select("id").distinct()).keep(texts, "id").distinct())
     near = verified_links(pools, candidates, shingle_words, Fraction(threshold).limit_denominator(10_000), block_bytes)
     groups = components(near.union(copies.select("id", "original"))).withColumnRenamed("node", "id")
@@ -94,7 +94,7 @@ def _pools(signed: DataFrame) -> DataFrame:
     """
     entries = signed.select("id", "size", F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = ends.where("leader < last").select("bucket", "leader")
+    shared = broadcast_if_few(ends.where("leader < last").select("bucket", "leader"))
     followers = stage(lookup(entries, shared, ["bucket"], "inner").select("leader", "id", "size").distinct())
     pool_of = followers.groupBy("id").agg(F.min("leader").alias("pool")).withColumnRenamed("id", "leader")
     return lookup(followers, pool_of, ["leader"], "inner").groupBy("pool", "id").agg(F.max("size").alias("size"))

@@ -1,4 +1,4 @@
-"""Picking documents by id, without shuffling their texts where that can be avoided."""
+"""Joining narrow tables to documents, without shuffling the documents where that can be avoided."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,25 @@ from statlas.sources.workspace import stage
 MAX_BROADCAST_IDS = 1_000_000
 
 
-class IdSet:
-    """The ids in a table of one column, each given once. Null is an id like any other.
+def _sized(ids: DataFrame) -> tuple[DataFrame, int]:
+    staged = stage(ids)
+    count = staged.count()
+    return F.broadcast(staged) if count <= MAX_BROADCAST_IDS else staged, count
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Count a table of one or two id columns, and have it broadcast up to `MAX_BROADCAST_IDS` rows.
 
-    Up to `MAX_BROADCAST_IDS` are broadcast. More are joined by a shuffle, which Spark splits at hot ids.
+    More are joined by a shuffle, which Spark splits at hot ids.
     """
+    return _sized(ids)[0]
+
+
+class IdSet:
+    """The ids in a table of one column, joined like `broadcast_if_few`. Null is an id like any other."""
 
     def __init__(self, ids: DataFrame):
-        self._ids = stage(ids.toDF("id"))
-        self._count = self._ids.count()
+        self._ids, self._count = _sized(ids.toDF("id"))
 
     def __len__(self) -> int:
         return self._count
@@ -31,9 +41,7 @@ class IdSet:
 
     def _join(self, docs: DataFrame, id_column: str, how: str) -> DataFrame:
         name = unused_name(docs, "_id")
-        ids = self._ids.toDF(name)
-        sized = F.broadcast(ids) if self._count <= MAX_BROADCAST_IDS else ids
-        return docs.join(sized, column(id_column).eqNullSafe(F.col(name)), how)
+        return docs.join(self._ids.toDF(name), column(id_column).eqNullSafe(F.col(name)), how)
 
 
 def repeated_ids(docs: DataFrame, id_column: str) -> IdSet:
