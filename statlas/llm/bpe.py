@@ -2,8 +2,7 @@
 
 import json
 import os
-import sys
-from array import array
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +15,12 @@ from tokenizers import Tokenizer
 
 from statlas.functions.names import column
 from statlas.llm.batches import Kernel, annotate
-from statlas.llm.ragged import bounds_of, cut_lists, cut_texts, utf8_bytes
+from statlas.llm.ragged import bounds_of, cut_lists, cut_texts, flatten, utf8_bytes
 from statlas.llm.words import text_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 24 * 2**20
+PIECES_PER_ENCODING = 256
 
 _BYTES = np.arange(256)
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -35,7 +35,7 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not settings["normalizer"]
-    if splitter.get("type") != "ByteLevel" or not is_plain:
+    if splitter.get("type") != "ByteLevel" or not is_plain or set(byte_characters()) - set(settings["model"]["vocab"]):
         raise ValueError(f"{path} is not a byte-level tokenizer that leaves its text unchanged")
     return spark.sparkContext.broadcast(definition)
 
@@ -72,16 +72,24 @@ class Encoder:
         self._tokenizer.encode_special_tokens = not special_tokens
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._whole_tokens = [token.content for token in added if special_tokens or not token.special]
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self.token_sizes = np.array([len(token) for token in token_bytes(definition)])
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         data, bounds = utf8_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
-        pieces = cut_texts(data, cuts).dictionary_encode()
-        packed, piece_bounds = utf8_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
-        return packed.view(np.int32), piece_bounds[np.searchsorted(cuts, bounds)] // 4
+        if self._pieces.nbytes + self._piece_ids.nbytes > CACHE_BYTES:
+            self._forget()
+        known = len(self._pieces)
+        pieces = pa.concat_arrays([self._pieces, cut_texts(data, cuts)]).dictionary_encode()
+        self._pieces = pieces.dictionary
+        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode(self._pieces[known:])])
+        ids, piece_bounds = flatten(self._piece_ids.take(pieces.indices[known:]))
+        return ids, piece_bounds[np.searchsorted(cuts, bounds)]
+
+    def _forget(self) -> None:
+        self._pieces, self._piece_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Cut after an ASCII word and before a space that leads a word, except in texts with an added token."""
@@ -94,15 +102,13 @@ class Encoder:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [piece for piece in pieces if piece not in self._cache]
-        for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._cache[piece] = packed = array("i", encoding.ids).tobytes()
-            self._cached_bytes += sys.getsizeof(piece) + sys.getsizeof(packed)
-        return pa.array([self._cache[piece] for piece in pieces], pa.large_binary())
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids. The library takes many pieces as one input; the sizes of its tokens part them again."""
+        strings, step = pieces.to_numpy(zero_copy_only=False).tolist(), PIECES_PER_ENCODING
+        inputs = [strings[first : first + step] for first in range(0, len(strings), step)]
+        encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return cut_lists(ids, np.searchsorted(bounds_of(self.token_sizes[ids]), utf8_bytes(pieces)[1]))
 
 
 def _character_offsets(texts: pa.Array, token_sizes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,11 +133,10 @@ def encode(
 
     def make_kernel() -> Kernel:
         encoder = Encoder(vocabulary.value)
-        sizes = np.array([len(token) for token in token_bytes(vocabulary.value)])
 
         def kernel(texts: pa.Array) -> list[pa.Array]:
             ids, bounds = encoder(texts)
-            spans = _character_offsets(texts, sizes[ids], bounds) if offsets else ()
+            spans = _character_offsets(texts, encoder.token_sizes[ids], bounds) if offsets else ()
             return [cut_lists(values.astype(np.int32), bounds) for values in (ids, *spans)]
 
         return kernel

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlas.functions.names import column
-from statlas.llm.batches import SLICE_SIZE, slices
+from statlas.llm.batches import slices
 from statlas.llm.bpe import Encoder, load_vocabulary, token_bytes
 from statlas.llm.elias_fano import EliasFano, encode
 from statlas.llm.ragged import bounds_of, cut_lists, cut_texts, slices_of
@@ -36,6 +36,8 @@ from statlas.sources.tables import write_table
 FORMAT_MARK = b"TOKEF001"
 FILE_TOKENS = 2**28
 FILE_DOCUMENTS = 2**20
+# The bytes of text that are encoded, or the ids that are read, at once.
+SLICE_SIZE = 2**22
 _TRAILER = "<QQB8s"
 _TRAILER_BYTES = struct.calcsize(_TRAILER)
 
@@ -123,7 +125,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         encoder = Encoder(vocabulary.value, special_tokens)
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], SLICE_SIZE)):
             ids, bounds = encoder(rows["text"])
             yield np.array(rows["id"].drop_null()), np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
