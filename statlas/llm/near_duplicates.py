@@ -41,22 +41,19 @@ def group_near_duplicates(
     with a probability below `miss_rate`, and a more similar one far less often.
 
     A null or blank text has no shingles and no links; a text with fewer words than a shingle is one shingle, and
-    a long one is compared whole. Rows that repeat an id are one document with several texts, and are all
-    returned. A row without an id has no links and no component. Other columns are ignored. No rows give no rows.
+    a long one is compared whole. Rows that repeat an id are all returned, and texts whose first copies have the same
+    id are linked. A row without an id has no links and no component. Other columns are ignored. No rows give no rows.
     """
     texts = docs.select(column(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
     signed = stage(_sign(texts, shingle_words, *band_shape(threshold, miss_rate)))
-    linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
-    firsts = linkable.groupBy("fingerprint").agg(F.min("id").alias("original"))
-    copies = stage(lookup(linkable.select("fingerprint", "id"), firsts, ["fingerprint"]).drop("fingerprint"))
-    mere_copies = copies.groupBy("id").agg(F.max("original").alias("original")).where("id > original").select("id")
-
-    pools = stage(_pools(IdSet(mere_copies).discard(linkable, "id")))
-    candidates = stage(IdSet(pools.select("id").distinct()).keep(texts, "id").distinct())
-    near = verified_links(pools, candidates, shingle_words, Fraction(threshold).limit_denominator(10_000), block_bytes)
-    groups = components(near.union(copies.select("id", "original"))).withColumnRenamed("node", "id")
-    return lookup(signed, groups, ["id"]).select(
-        F.col("id").alias(id_column), "n_shingles", F.coalesce("root", "id").alias("component_id")
+    copies = signed.where("fingerprint IS NOT NULL").groupBy("fingerprint")
+    originals = stage(copies.agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")))
+
+    candidates = stage(lookup(texts, broadcast_if_few(_pools(originals)), ["id"], "inner").distinct())
+    links = verified_links(candidates, shingle_words, Fraction(threshold).limit_denominator(10_000), block_bytes)
+    with_original = lookup(signed, originals.drop("buckets"), ["fingerprint"])
+    return lookup(with_original, components(links), ["node"]).select(
+        F.col("id").alias(id_column), "n_shingles", F.coalesce("root", "node", "id").alias("component_id")
     )
 
 
@@ -65,16 +62,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `docs` that have the smallest id of their group; `settings` go to `group_near_duplicates`.
 
-    Rows without an id or without words stay. Of rows that agree in both id and text, one stays.
+    Rows without an id or without words stay. A repeated id stays if any of its rows would, with each of its
+    texts once.
     """
     groups = group_near_duplicates(docs, id_column=id_column, text_column=text_column, **settings)
-    followers = IdSet(groups.where(column(id_column) != F.col("component_id")).select(column(id_column)))
-    kept = followers.discard(docs, id_column)
+    by_id = groups.groupBy(column(id_column).alias("id")).agg(F.max("component_id").alias("component_id"))
+    kept = IdSet(by_id.where("id != component_id").select("id")).discard(docs, id_column)
     return kept.dropDuplicates([id_column, text_column]) if repeated_ids(docs, id_column) else kept
 
 
 def _sign(texts: DataFrame, shingle_words: int, bands: int, width: int) -> DataFrame:
-    """Replace each text by its `size`, and the count, `fingerprint` and band keys of its shingles."""
+    """Replace each text by the count and band keys of its shingles and, if it can be linked, their `fingerprint`."""
 
     def kernel(batch: pa.Array) -> list:
         sets = [shingle_set(text, shingle_words) for text in batch.cast(pa.large_binary()).to_pylist()]
@@ -82,19 +80,19 @@ def _sign(texts: DataFrame, shingle_words: int, bands: int, width: int) -> DataF
         return [[len(own) for own in sets], [xxh3_128_digest(own) for own in sets], buckets]
 
     fields = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
-    signed = annotate(texts.withColumn("size", F.octet_length("text")), F.col("text"), fields, lambda: kernel)
-    return signed.drop("text")
+    signed = annotate(texts, F.col("text"), fields, lambda: kernel).drop("text")
+    return signed.withColumn("fingerprint", F.expr("if(id IS NOT NULL AND n_shingles > 0, fingerprint, NULL)"))
 
 
-def _pools(signed: DataFrame) -> DataFrame:
-    """Distinct rows of `pool`, `id` and `size`, such that any two documents with a common band share a pool.
+def _pools(originals: DataFrame) -> DataFrame:
+    """Distinct rows of `pool` and `id`, such that any two documents with a common band share a pool.
 
     Near copies meet in many bands, and their texts should travel once. So a bucket is named after its smallest
     member, and joins the pool of the smallest document that this leader meets in any band.
     """
-    entries = signed.select("id", "size", F.explode("buckets").alias("bucket"))
+    entries = originals.select(F.col("node").alias("id"), F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = broadcast_if_few(ends.where("leader < last").select("bucket", "leader"))
-    followers = stage(lookup(entries, shared, ["bucket"], "inner").select("leader", "id", "size").distinct())
+    followers = lookup(entries, shared, ["bucket"], "inner").select("leader", "id").dropna().distinct()
     pool_of = followers.groupBy("id").agg(F.min("leader").alias("pool")).withColumnRenamed("id", "leader")
-    return lookup(followers, pool_of, ["leader"], "inner").groupBy("pool", "id").agg(F.max("size").alias("size"))
+    return lookup(followers, pool_of, ["leader"], "inner").select("pool", "id").distinct()

@@ -39,18 +39,17 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each `node` of the `links`, two columns of integers, with its `root`, the smallest node of its component.
 
-    Roots themselves are left out. Tasks unite the links that they hold, then every link jumps from its root to
-    that root's own, until each component is a star. Links never grow in number and are dealt out by their larger
+    Roots themselves are left out. Every link jumps from its root to that root's own, then tasks unite the links
+    that they hold, until each component is a star. Links never grow in number and are dealt out by their larger
     end, so the centre of a huge star gathers nothing. Every step is written to shared storage.
     """
     forest = stage(links.toDF("node", "root").where("node != root"))
     tasks = max(math.ceil(forest.count() / links_per_task), 1)
     while True:
-        forest = stage(forest.repartition(tasks, "node").mapInArrow(_unite, "node bigint, root bigint"))
-        # A root counts as its own root here, so that one with a root above it has two.
-        claims = forest.union(forest.select("root", "root")).groupBy("node")
-        best = stage(claims.agg(F.min("root").alias("root"), (F.min("root") < F.max("root")).alias("disputed")))
-        if not best.where("disputed").count():
-            return best.where("node != root").drop("disputed")
-        above = best.select(F.col("node").alias("root"), F.col("root").alias("higher"))
-        forest = lookup(forest, above, ["root"], "inner").select("node", F.col("higher").alias("root"))
+        # Every root also claims to be its own, so a node has two claims until it is in a finished star.
+        claims = forest.union(forest.select("root", "root")).groupBy("node").agg(F.min("root"), F.max("root"))
+        above = claims.toDF("root", "smallest", "largest")
+        if not above.where("smallest < largest").count():
+            return forest.distinct()
+        jumped = lookup(forest, above, ["root"], "inner").select("node", F.col("smallest").alias("root"))
+        forest = stage(jumped.repartition(tasks, "node").mapInArrow(_unite, "node bigint, root bigint"))

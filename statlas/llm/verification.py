@@ -52,66 +52,75 @@ def similar_pairs(sets: list[np.ndarray], threshold: Fraction) -> tuple[np.ndarr
 
 
 def verified_links(
-    pools: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES
+    candidates: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Links of `node` and `root` that connect exactly what the similar pairs within each pool connect.
 
-    `pools` has distinct rows of `pool`, `id` and the `size` of its text; `texts` has `id` and `text`.
+    `candidates` has distinct rows of `pool`, `id` and `text`, and is read several times.
     """
 
-    def connect(block: pa.Table) -> pa.Table:
-        sets = [shingle_set(text, shingle_words) for text in block["text"].cast(pa.large_binary()).to_pylist()]
-        nodes, numbers = np.unique(block["node"].to_numpy(), return_inverse=True)
+    def connect(seats: pa.Table) -> pa.Table:
+        sets = [shingle_set(text, shingle_words) for text in seats["text"].cast(pa.large_binary()).to_pylist()]
+        nodes, numbers = np.unique(seats["node"].to_numpy(), return_inverse=True)
         left, right = similar_pairs(sets, threshold)
-        root = roots(len(nodes), numbers[left], numbers[right])
-        votes = np.bincount(root[numbers[block["is_anchor"].to_numpy()]], minlength=len(nodes))
-        pool = np.full(len(nodes), block["pool"][0].as_py())
-        return pa.table({"pool": pool, "node": nodes, "root": nodes[root], "settled": 2 * votes[root] > votes.sum()})
+        root = roots(len(nodes), numbers[left], numbers[right])[numbers]
+        votes = np.bincount(root[seats["is_anchor"].to_numpy()], minlength=len(nodes))
+        rooted = seats.drop_columns("text").append_column("root", pa.array(nodes[root]))
+        return rooted.append_column("is_stray", pa.array(2 * votes[root] <= votes.sum()))
 
     def compare(seats: DataFrame, *keys: str) -> DataFrame:
-        blocks = lookup(seats, texts, ["id"], "inner").groupBy("pool", *keys)
-        return blocks.applyInArrow(connect, "pool bigint, node bigint, root bigint, settled boolean")
-
-    members = stage(_deal(pools, block_bytes))
-    anchor_gap = F.greatest(2 * F.col("blocks"), F.ceil(F.col("members") / ANCHORS))
-    is_anchor = F.pmod(F.xxhash64("id", "pool"), anchor_gap) == 0
-    visited = F.explode(F.when(is_anchor, _all_of("blocks")).otherwise(F.array("block"))).alias("block")
-    seats = members.select("pool", "id", F.col("id").alias("node"), is_anchor.alias("is_anchor"), visited)
-    within = stage(compare(seats, "block"))
-    links = within.select("node", "root")
+        fields = f"{seats.drop('text').schema.toNullable().toDDL()}, root bigint, is_stray boolean"
+        return seats.groupBy("pool", *keys).applyInArrow(connect, fields)
 
-    divided = members.where("blocks > 1")
-    if not divided.count():
+    within = stage(compare(_block_seats(candidates, block_bytes), "block"))
+    links = within.select("node", "root")
+    divided = within.where((F.col("blocks") > 1) & (F.col("block") == _home("blocks")))
+    if not divided.where("is_stray").count():
         return links
-    return links.union(compare(_stray_seats(divided, within, block_bytes), "block", "stray").select("node", "root"))
+    seats = lookup(_stray_seats(divided, block_bytes), candidates, ["pool", "id"], "inner")
+    return links.union(compare(seats, "block", "stray_block").select("node", "root"))
 
 
-def _all_of(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
+def _home(block_count: str) -> Column:
+    return F.pmod(F.xxhash64("id"), block_count)
 
 
-def _blocks_needed(block_bytes: int) -> Column:
-    return F.least(F.ceil(F.sum(F.greatest("size", F.lit(LEAST_TEXT_BYTES))) / block_bytes), F.count("*"))
+def _all_of(block_count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(block_count) - 1)
 
 
-def _deal(pools: DataFrame, block_bytes: int) -> DataFrame:
-    """Add the numbers of `members` and `blocks` of each row's pool, and the row's own `block`."""
-    totals = pools.groupBy("pool").agg(F.count("*").alias("members"), _blocks_needed(block_bytes).alias("blocks"))
-    return lookup(pools, totals, ["pool"], "inner").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+def _blocks_needed(block_bytes: int) -> Column:
+    return F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*"))
+
+
+def _block_seats(candidates: DataFrame, block_bytes: int) -> DataFrame:
+    """Seat every candidate in its home `block` among the `blocks` of its pool, and the anchors in all of them."""
+    weighed = candidates.withColumn("weight", F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)))
+    blocks = _blocks_needed(block_bytes)
+    # The anchors of a pool fill about half a block at most.
+    anchor_gap = F.greatest(2 * blocks, F.ceil(F.count("*") / ANCHORS))
+    pools = weighed.groupBy("pool").agg(blocks.alias("blocks"), anchor_gap.alias("anchor_gap"))
+    is_anchor = F.pmod(F.xxhash64("id", "pool"), "anchor_gap") == 0
+    visited = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_home("blocks")))
+    return lookup(weighed, pools, ["pool"], "inner").select(
+        *weighed.columns,
+        "blocks",
+        F.col("id").alias("node"),
+        is_anchor.alias("is_anchor"),
+        F.explode(visited).alias("block"),
+    )
 
 
-def _stray_seats(members: DataFrame, within: DataFrame, block_bytes: int) -> DataFrame:
+def _stray_seats(members: DataFrame, block_bytes: int) -> DataFrame:
     """Seat every block of a pool's strays with every block of the pool. Each text stands for its root so far."""
-    outcome = within.groupBy("pool", F.col("node").alias("id")).agg(
-        F.min("root").alias("node"), F.max("settled").alias("settled")
-    )
-    judged = stage(members.join(outcome, ["pool", "id"]))
-    totals = judged.where(~F.col("settled")).groupBy("pool").agg(_blocks_needed(block_bytes).alias("strays"))
-    unfinished = lookup(judged, stage(totals), ["pool"], "inner")
-
-    seat = ("pool", "id", "node", F.lit(False).alias("is_anchor"))
-    hosts = unfinished.select(*seat, "block", F.explode(_all_of("strays")).alias("stray"))
-    guests = unfinished.where(~F.col("settled")).select(
-        *seat, F.explode(_all_of("blocks")).alias("block"), F.pmod(F.xxhash64("id"), "strays").alias("stray")
+
+    def seat(block: Column, stray_block: Column) -> Column:
+        return F.struct(block.alias("block"), stray_block.alias("stray_block"))
+
+    pools = members.where("is_stray").groupBy("pool").agg(_blocks_needed(block_bytes).alias("stray_blocks"))
+    as_host = F.transform(_all_of("stray_blocks"), lambda number: seat(_home("blocks"), number))
+    as_stray = F.transform(_all_of("blocks"), lambda number: seat(number, _home("stray_blocks")))
+    seats = F.when(F.col("is_stray"), F.concat(as_host, as_stray)).otherwise(as_host)
+    return lookup(members, pools, ["pool"], "inner").select(
+        "pool", "id", F.col("root").alias("node"), F.lit(False).alias("is_anchor"), F.inline(seats)
     )
-    return hosts.union(guests)
