@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from statlas.llm.batches import annotate, unused_name
 from statlas.llm.ragged import bounds_of
-from statlas.llm.words import WORD, text_of, word_list, words
+from statlas.llm.words import WORD, lower_ascii, text_of, word_list, words
 from statlas.operators.columns import union_all
 from statlas.sources.workspace import stage
 
@@ -77,7 +77,8 @@ def leaked_words(spans: Column) -> Column:
 def _windows(benchmark: DataFrame, item_column: str, text_columns: Sequence[str], width: int) -> DataFrame:
     """The distinct pairs of an `item` and a `pattern`: a window with a space on both sides of each word."""
     item = text_of(item_column).alias("item")
-    fields = benchmark.select(item, F.explode(F.array(*(words(text_of(name)) for name in text_columns))).alias("words"))
+    each_field = F.array(*(words(lower_ascii(text_of(name))) for name in text_columns))
+    fields = benchmark.select(item, F.explode(each_field).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     patterns = F.transform(starts, lambda start: F.concat_ws(" ", F.lit(""), F.slice("words", start, width), F.lit("")))
     return fields.where(F.size("words") > 0).select("item", F.explode(patterns).alias("pattern")).distinct()

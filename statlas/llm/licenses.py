@@ -6,7 +6,7 @@ So only those few words of each template are indexed, and common words never pro
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statlas.functions.names import column
 from statlas.llm.license_templates import TEMPLATES, Template
-from statlas.llm.words import text_of, word_list, words
+from statlas.llm.words import lower_ascii, text_of, word_list, words
 from statlas.operators.small_tables import local_table
 
 MAX_TEMPLATES = 10_000
@@ -53,7 +53,7 @@ def scan_licenses(
     vocabulary = _rarest_first(texts, {word for phrase in phrases for word in phrase})
     entries = _prefix_entries(templates, phrases, vocabulary, Fraction(str(threshold)))
     index = local_table(docs.sparkSession, entries, INDEX_COLUMNS)
-    indexed_words = sorted({vocabulary[token - 1] for token, *_ in entries})
+    indexed_words = {vocabulary[token - 1] for token, *_ in entries}
 
     candidates = _probe(_blocks(texts, vocabulary, indexed_words, block_words, stride), index)
     per_document = candidates.groupBy("id", "text_hash", "n_words")
@@ -61,10 +61,17 @@ def scan_licenses(
     return found.select(F.col("id").alias(id_column), "n_words", "matches")
 
 
+def _may_be_among(word: Column, wanted: Iterable[str]) -> Column:
+    """A quick test that every word passes which equals a wanted one after `lower_ascii`."""
+    return F.lower(word).isin([F.lower(F.lit(one)) for one in sorted(wanted)])
+
+
 def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
     """The template words by their frequency in all texts. A word's token is its place in this list, from 1."""
-    occurrences = texts.select(F.explode("words").alias("word")).where(F.col("word").isin(sorted(vocabulary)))
-    frequency = dict(occurrences.groupBy("word").count().collect())
+    # Before a plain explode, Spark would split every text twice more to see whether it has any word.
+    occurrences = texts.select(F.explode_outer("words").alias("word")).where(_may_be_among(F.col("word"), vocabulary))
+    spellings = occurrences.groupBy("word").count().withColumn("word", lower_ascii(F.col("word")))
+    frequency = dict(spellings.where(F.col("word").isin(vocabulary)).groupBy("word").sum("count").collect())
     return sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
 
@@ -84,12 +91,12 @@ def _prefix_entries(
 
 
 def _blocks(
-    texts: DataFrame, vocabulary: list[str], indexed_words: list[str], block_words: int, stride: int
+    texts: DataFrame, vocabulary: list[str], indexed_words: set[str], block_words: int, stride: int
 ) -> DataFrame:
     """The blocks that hold an indexed word, with their ordered `tokens`; a null row for a text without one."""
 
     def is_indexed(some_words: Column) -> Column:
-        return F.arrays_overlap(some_words, F.lit(indexed_words))
+        return F.exists(some_words, lambda word: _may_be_among(word, indexed_words))
 
     def block_at(start: Column) -> Column:
         own_words = F.slice("words", start + 1, block_words)
@@ -97,10 +104,11 @@ def _blocks(
 
     every_block = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(stride)), block_at)
     hopeful = F.when(is_indexed(F.col("words")), F.filter(every_block, lambda block: is_indexed(block["block"])))
-    blocks = texts.select("id", "text_hash", F.size("words").cast("long").alias("n_words"), hopeful.alias("hopeful"))
+    blocks = texts.select("id", "text_hash", F.size("words").cast("long").alias("n_words"), F.inline_outer(hopeful))
     known_words = F.lit(vocabulary)
     tokens = F.transform(F.array_intersect("block", known_words), lambda word: F.array_position(known_words, word))
-    return blocks.select("*", F.inline_outer("hopeful")).drop("hopeful").withColumn("tokens", F.sort_array(tokens))
+    lowered = blocks.withColumn("block", F.transform("block", lower_ascii))
+    return lowered.withColumn("tokens", F.sort_array(tokens))
 
 
 def _probe(blocks: DataFrame, index: DataFrame) -> DataFrame:

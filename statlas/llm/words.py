@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from statlas.functions.names import column
 from statlas.llm.ragged import bounds_of, cut_texts, utf8_bytes
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+WORD = re.compile("[a-zA-Z0-9\x80-\U0010FFFF]+")
 IS_WORD_BYTE = np.array([bool(WORD.match(chr(byte))) for byte in range(256)])
 _LOWER_OR_SPACE = bytes(byte if IS_WORD_BYTE[byte] else ord(" ") for byte in range(256)).lower()
 
@@ -25,10 +25,14 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case. This is several times as slow as splitting it into words."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words(text: Column) -> Column:
-    """The lower-cased words of a text, as an array."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD.pattern), 0)
+    """The words of a text in their own case, as an array."""
+    return F.regexp_extract_all(text, F.lit(WORD.pattern), 0)
 
 
 def word_list(text: bytes) -> list[bytes]:
