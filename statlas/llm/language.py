@@ -17,10 +17,8 @@ from statlas.functions.names import column
 from statlas.llm.batches import Kernel, annotate
 from statlas.llm.training import SampleBound, bounded_sample
 from statlas.llm.words import text_of
-from statlas.operators.small_tables import collect_small
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 TRAINING_BOUND = SampleBound(rows=2_000, text_bytes=2**20)
 DICTIONARY_BYTES = 2**17
 PASSAGE_WORDS = 50
@@ -47,7 +45,7 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language, filled with distinct passages from a sample of it within `bound`.
 
-    Rows without a language or without a letter are ignored. More than `MAX_LANGUAGES` are an error.
+    Rows without a language or without a letter are ignored. Over `training.MAX_STRATA` languages are an error.
     """
 
     def fill(sample: pa.Table) -> pa.Table:
@@ -63,7 +61,7 @@ def train_dictionaries(
     usable = examples.where(examples.language.isNotNull() & examples.text.rlike(r"\p{L}"))
     sample = bounded_sample(usable, bound, per=["language"])
     filled = sample.groupBy("language").applyInArrow(fill, "language string, content binary")
-    return {language: bytes(content) for language, content in collect_small(filled, MAX_LANGUAGES, "languages")}
+    return {language: bytes(content) for language, content in filled.collect()}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlas.functions.names import column
+from statlas.functions.values import map_codes
 from statlas.llm.words import text_of
-from statlas.operators.joins import lookup
+from statlas.operators.small_tables import collect_small
 from statlas.sources.workspace import stage
 
+MAX_STRATA = 500
+
 
 class SampleBound(NamedTuple):
     """The most texts, and the most bytes of text, that a model is fitted on."""
@@ -25,15 +28,17 @@ def bounded_sample(examples: DataFrame, bound: SampleBound, per: Sequence[str] =
 
     The ticket is a hash of the `text`. Texts stay whole, so one that would take over an eighth of the bytes is
     not drawn. A first pass measures each stratum, which lets the second discard all but about twice the bound
-    before anything is shuffled.
+    before anything is shuffled. More than `MAX_STRATA` are an error.
     """
     size, ticket = F.octet_length("text") + 1, F.col("ticket")
     eligible = examples.where(size <= bound.text_bytes // 8).withColumns(
         {"ticket": F.xxhash64("text"), "stratum": F.xxhash64(F.lit(0), *per)}
     )
     room = F.least(F.lit(bound.rows), bound.text_bytes / F.avg(size))
-    rates = stage(eligible.groupBy("stratum").agg((2 * room / F.approx_count_distinct(ticket)).alias("rate")))
-    drawn = lookup(eligible, rates, ["stratum"], "inner").where(ticket / 2.0**64 + 0.5 <= F.col("rate")).distinct()
+    measured = eligible.groupBy("stratum").agg(2 * room / F.approx_count_distinct(ticket))
+    rates = dict(collect_small(measured, MAX_STRATA, f"values of {', '.join(per)}"))
+    rate = map_codes(F.col("stratum"), rates) if rates else F.lit(1.0)
+    drawn = eligible.where(ticket / 2.0**64 + 0.5 <= rate).distinct()
 
     so_far = Window.partitionBy("stratum").orderBy(ticket, *examples.columns)
     fits = (F.count("*").over(so_far) <= bound.rows) & (F.sum(size).over(so_far) <= bound.text_bytes)
