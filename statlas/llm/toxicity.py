@@ -10,6 +10,7 @@ down to a leak, one small probability per document.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -19,11 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlas.llm.batches import Kernel, annotate
+from statlas.llm.batches import Kernel, annotate, slices
 from statlas.llm.ragged import bounds_of, cut_lists, distinct, flatten, owners_of, sums_of, utf8_bytes
 from statlas.llm.training import SampleBound, labelled_sample, minimise, sigmoid
 from statlas.llm.words import text_of, word_array
-from statlas.sources.workspace import stage
 
 # Consecutive matches cover a text. A full stop ends a sentence unless it stands inside a number or an address.
 SENTENCE = re.compile(r"(?:[^.!?。！？\n]++|[.!?](?=\S))*+.?\s*+", re.DOTALL)
@@ -68,30 +68,28 @@ def _ngram_slots(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return slots.astype(np.int32), bounds_of(np.count_nonzero(inside, axis=1))[bounds]
 
 
-def _document_slots(texts: pa.Array) -> list[pa.Array]:
-    sentences = _Sentences(texts)
-    slots, word_bounds = flatten(cut_lists(sentences.slots, sentences.slot_bounds).take(sentences.words))
-    by_document = np.split(slots, word_bounds[sentences.word_bounds[sentences.bounds[1:-1]]])
-    return [[distinct(own) for own in by_document]]
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's clean and toxic documents each slot occurs."""
+    counts = np.zeros((2, 2**SLOT_BITS), np.int32)
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        sentences = _Sentences(rows["text"])
+        slots, word_bounds = flatten(cut_lists(sentences.slots, sentences.slot_bounds).take(sentences.words))
+        by_document = np.split(slots, word_bounds[sentences.word_bounds[sentences.bounds[1:-1]]])
+        for label, own in zip(rows["label"].to_pylist(), by_document, strict=True):
+            counts[label, distinct(own)] += 1
+    used = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch({"slot": used, "clean": counts[0, used], "toxic": counts[1, used]})
 
 
 def _telling_slots(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The slots that occur mostly in toxic documents, and the log-likelihood ratio that this is no accident."""
-    documents = stage(annotate(sample, F.col("text"), "slots array<int>", lambda: _document_slots).drop("text"))
-    uses, toxic_uses = documents.agg(F.sum(F.size("slots")), F.sum(F.size("slots") * F.col("label"))).first()
-    chance = ((toxic_uses or 0) + 1) / ((uses or 0) + 2)
-
-    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
+    counts = sample.mapInArrow(_count_slots, "slot bigint, clean int, toxic int").groupBy("slot").sum("clean", "toxic")
+    slots, clean, toxic = (values.to_numpy() for values in counts.toArrow().sort_by("slot").columns)
+    chance = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     share = (toxic + chance) / (toxic + clean + 1)
-    evidence = toxic * F.log(share / chance) + clean * F.log((1 - share) / (1 - chance))
-    telling = (
-        documents.select("label", F.explode("slots").alias("slot"))
-        .groupBy("slot")
-        .agg(F.when(share >= (1 + chance) / 2, evidence).alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-    )
-    found = telling.toArrow().sort_by("slot")
-    return found["slot"].to_numpy(), found["evidence"].to_numpy()
+    evidence = toxic * np.log(share / chance) + clean * np.log((1 - share) / (1 - chance))
+    telling = (share >= (1 + chance) / 2) & (evidence >= MIN_EVIDENCE)
+    return slots[telling], evidence[telling]
 
 
 def _bags(sample: DataFrame, slots: np.ndarray) -> pa.Table:
