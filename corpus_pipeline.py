@@ -52,7 +52,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the bytes that they decode to. A null text has none."""
-    decoded = bpe.decode(bpe.encode(spread(docs), offsets=False))
+    decoded = bpe.encode_and_decode(spread(docs), offsets=False)
     return decoded.select("doc_id", *queries.token_digests(), "token_ids")
 
 

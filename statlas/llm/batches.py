@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from statlas.llm.ragged import bounds_of, slices_of
 
 SLICE_SIZE = 2**20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 Kernel = Callable[[pa.Array], Sequence]
 
@@ -30,7 +31,12 @@ def annotate(df: DataFrame, source: Column, fields: str, make_kernel: Callable[[
     Each task makes its kernel once and calls it on one slice after another; it returns a sequence for each
     field. Only `source` travels to Python. The result is unpacked by a generator, because Spark would copy a
     plain projection into every filter on it and so run the kernel twice.
+
+    Unless the session has a limit of its own, Arrow batches are from now on limited to `BATCH_BYTES`. They are
+    held outside the heap, several times per task.
     """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
@@ -42,6 +48,7 @@ def annotate(df: DataFrame, source: Column, fields: str, make_kernel: Callable[[
                 results = zip(kernel(batch[part]), arrow_fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+            pa.default_memory_pool().release_unused()
 
     result = unused_name(df, "_result")
     computed = df.withColumn(result, compute(source)).drop(*schema.names)

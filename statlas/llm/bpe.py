@@ -120,6 +120,33 @@ def _character_offsets(texts: pa.Array, token_sizes: np.ndarray, bounds: np.ndar
     return begun[edges[:-1] + 1] - 1 - before_text, begun[edges[1:]] - before_text
 
 
+def _encoding(definition: str, offsets: bool) -> Kernel:
+    encoder = Encoder(definition)
+
+    def kernel(texts: pa.Array) -> list[pa.Array]:
+        ids, bounds = encoder(texts)
+        spans = _character_offsets(texts, encoder.token_sizes[ids], bounds) if offsets else ()
+        return [cut_lists(values.astype(np.int32), bounds) for values in (ids, *spans)]
+
+    return kernel
+
+
+def _decoding(definition: str) -> Kernel:
+    table = pa.array([*token_bytes(definition), "\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary())
+    unknown = len(table) - 1
+
+    def kernel(lists: pa.Array) -> list[pa.Array]:
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        data, edges = utf8_bytes(table.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        return [cut_texts(data, edges[bounds_of(lists.value_lengths().to_numpy())]).cast(pa.binary())]
+
+    return kernel
+
+
+def _token_fields(offsets: bool) -> str:
+    return "token_ids array<int>" + (", token_starts array<int>, token_ends array<int>" if offsets else "")
+
+
 def encode(
     docs: DataFrame, vocabulary_path: str | None = None, *, offsets: bool = True, text_column: str = "text"
 ) -> DataFrame:
@@ -130,19 +157,7 @@ def encode(
     one is encoded whole, and every row, repeated or not, gets its own result. No rows give no rows.
     """
     vocabulary = load_vocabulary(docs.sparkSession, vocabulary_path)
-
-    def make_kernel() -> Kernel:
-        encoder = Encoder(vocabulary.value)
-
-        def kernel(texts: pa.Array) -> list[pa.Array]:
-            ids, bounds = encoder(texts)
-            spans = _character_offsets(texts, encoder.token_sizes[ids], bounds) if offsets else ()
-            return [cut_lists(values.astype(np.int32), bounds) for values in (ids, *spans)]
-
-        return kernel
-
-    fields = "token_ids array<int>" + (", token_starts array<int>, token_ends array<int>" if offsets else "")
-    return annotate(docs, text_of(text_column), fields, make_kernel)
+    return annotate(docs, text_of(text_column), _token_fields(offsets), lambda: _encoding(vocabulary.value, offsets))
 
 
 def decode(tokens: DataFrame, vocabulary_path: str | None = None, *, ids_column: str = "token_ids") -> DataFrame:
@@ -153,17 +168,25 @@ def decode(tokens: DataFrame, vocabulary_path: str | None = None, *, ids_column:
     unknown id decodes as U+FFFD, and a null array as empty. Every row gets its own result.
     """
     vocabulary = load_vocabulary(tokens.sparkSession, vocabulary_path)
+    ids = F.coalesce(column(ids_column), F.array())
+    decoded = annotate(tokens, ids, "decoded_bytes binary", lambda: _decoding(vocabulary.value))
+    return decoded.withColumn("decoded_text", text_of("decoded_bytes"))
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary_path: str | None = None, *, offsets: bool = True, text_column: str = "text"
+) -> DataFrame:
+    """The result of `decode` after `encode`, from one Python worker per task instead of two."""
+    vocabulary = load_vocabulary(docs.sparkSession, vocabulary_path)
 
     def make_kernel() -> Kernel:
-        table = pa.array([*token_bytes(vocabulary.value), "\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary())
-        unknown = len(table) - 1
+        encoding, decoding = _encoding(vocabulary.value, offsets), _decoding(vocabulary.value)
 
-        def kernel(lists: pa.Array) -> list[pa.Array]:
-            ids = lists.flatten().fill_null(unknown).to_numpy()
-            data, edges = utf8_bytes(table.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-            return [cut_texts(data, edges[bounds_of(lists.value_lengths().to_numpy())]).cast(pa.binary())]
+        def kernel(texts: pa.Array) -> list[pa.Array]:
+            ids, *spans = encoding(texts)
+            return [ids, *spans, *decoding(ids)]
 
         return kernel
 
-    decoded = annotate(tokens, F.coalesce(column(ids_column), F.array()), "decoded_bytes binary", make_kernel)
+    decoded = annotate(docs, text_of(text_column), f"{_token_fields(offsets)}, decoded_bytes binary", make_kernel)
     return decoded.withColumn("decoded_text", text_of("decoded_bytes"))

@@ -158,7 +158,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode its ids again, with digests of both."""
-    decoded = bpe.decode(bpe.encode(spread(_documents(spark, data_dir))))
+    decoded = bpe.encode_and_decode(spread(_documents(spark, data_dir)))
     covered = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long")
     return decoded.select("doc_id", *token_digests(), covered.alias("n_chars_covered"))
 
