@@ -1,6 +1,7 @@
 """Comparing countries by their development profile: a score, clusters and closest peers.
 
-A profile is five measures of one year, each standardised over the countries that have all five.
+A profile is five measures of one year, each standardised over the countries that have all five. An infinite
+measure cannot be standardised and counts as missing, so such a country has no profile and no result.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """K-means whose result depends only on the rows, not on how they are partitioned.
 
 MLlib draws its seeds partition by partition, so the same table can cluster differently once it is stored
-differently. Here the seeds come from a few hundred points chosen by a hash of their id, and Lloyd's
-iterations then run on all rows as aggregates.
+differently. Here the draws of k-means|| (Bahmani et al., 2012) are made by a hash of each row's id. Every step
+sees all rows: the draws, the summary that many seedings are tried on, the choice among those, and Lloyd's
+iterations.
 """
 
 from collections.abc import Sequence
@@ -14,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlas.functions.names import double_literal
-from statlas.operators.small_tables import collect_small
 
-SEED_SAMPLE_SIZE = 400
+DRAWS = 5
+CANDIDATES_PER_DRAW_AND_CLUSTER = 8
 SEED_RESTARTS = 30
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 1000
 SETTLED_SHARE = 0.01
 # A point closer than this to a centre, in squared distance, is that centre up to rounding.
 _SAME_POINT = 1e-24
@@ -41,32 +42,49 @@ class _Points:
     features: Sequence[str]
 
     def squared_distances(self, centres: np.ndarray) -> Column:
-        def to(centre: np.ndarray) -> str:
-            return " + ".join(f"pow({name} - {double_literal(at)}, 2)" for name, at in zip(self.features, centre))
+        listed = ", ".join(f"array({', '.join(map(double_literal, centre))})" for centre in centres)
+        distance = " + ".join(f"pow({name} - _centre[{axis}], 2)" for axis, name in enumerate(self.features))
+        return F.expr(f"transform(array({listed}), _centre -> {distance})")
 
-        return F.expr(f"array({', '.join(map(to, centres))})")
+    def gap(self, centres: np.ndarray) -> Column:
+        return F.array_min(self.squared_distances(centres))
 
     def closest(self, centres: np.ndarray) -> Column:
         distances = self.squared_distances(centres)
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
-    def weighted_sample(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Some points and the weights with which they stand for all.
+    def candidates(self, per_draw: int) -> np.ndarray:
+        """Points drawn in proportion to their squared distance from those drawn before.
 
-        Far points are favoured and weighted down to match, so that small distant clusters are not missed: the
-        lightweight coreset of Bachem, Lucic and Krause (2018).
+        A group that has no candidate yet, however small, makes up ever more of that distance with each draw.
         """
-        remoteness = sum(F.col(name) ** 2 for name in self.features) / len(self.features)
-        chance = F.least(F.lit(1.0), SEED_SAMPLE_SIZE / count * (1 + remoteness) / 2)
-        uniform = F.shiftrightunsigned(F.xxhash64(self.id_column), 11) / 2**53
-        drawn = self.rows.where(uniform < chance).select(self.id_column, *self.features, 1 / chance)
-        sample = np.array([row[1:] for row in sorted(collect_small(drawn, 2 * SEED_SAMPLE_SIZE, "seed points"))])
-        return sample[:, :-1], sample[:, -1]
+        found = np.empty((0, len(self.features)))
+        for draw in range(DRAWS):
+            uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(draw), self.id_column), 12) + 0.5) / 2**52
+            pull = (self.gap(found) if draw else F.lit(1.0)) / -F.log(uniform)
+            pulled = self.rows.withColumn("_pull", pull).orderBy(F.desc("_pull"), self.id_column)
+            drawn = [point for own, *point in pulled.select("_pull", *self.features).take(per_draw) if own > 0]
+            found = np.unique(np.vstack([found, *drawn]), axis=0)
+            if len(drawn) < per_draw:
+                break
+        return found
+
+    def summary(self, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean and the number of the points that are closest to each candidate."""
+        groups = self.rows.withColumn("_candidate", self.closest(candidates)).groupBy("_candidate")
+        _, means, counts = zip(*sorted(groups.agg(F.array(*map(F.avg, self.features)), F.count("*")).collect()))
+        # Rounding, here and below, keeps the last digits of a distributed sum from deciding anything.
+        return np.round(means, 9), np.array(counts, float)
+
+    def cheapest(self, solutions: list[np.ndarray]) -> np.ndarray:
+        """The set of centres that is closest to all points."""
+        costs = self.rows.agg(F.array(*(F.avg(self.gap(centres)) for centres in solutions))).first()[0]
+        return solutions[np.argmin(np.float32(costs))]
 
     def top_up(self, centres: np.ndarray, k: int) -> np.ndarray:
         """Add the farthest points as centres until there are `k` or every point is one."""
         while len(centres) < k:
-            gaps = self.rows.withColumn("_gap", F.array_min(self.squared_distances(centres)))
+            gaps = self.rows.withColumn("_gap", self.gap(centres))
             gap, *farthest = gaps.orderBy(F.desc("_gap"), self.id_column).select("_gap", *self.features).first()
             if gap < _SAME_POINT:
                 break
@@ -84,44 +102,41 @@ class _Points:
         return _Assignment(centres[list(used)], np.array(means), sum(moved))
 
 
-def _seed_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the sample; fewer than `k` if it has too few points."""
+def _seedings(sites: np.ndarray, weights: np.ndarray, k: int) -> list[np.ndarray]:
+    """The different outcomes of several k-means++ runs on weighted sites; fewer than `k` sites give fewer centres."""
     generator = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+        return ((sites[:, None] - centres) ** 2).sum(axis=2)
 
     def attempt() -> np.ndarray:
-        centres, pull = sample[:0], weights
+        centres, pull = sites[:0], weights
         while len(centres) < k and pull.any():
-            centres = np.vstack([centres, sample[generator.choice(len(sample), p=pull / pull.sum())]])
+            centres = np.vstack([centres, sites[generator.choice(len(sites), p=pull / pull.sum())]])
             pull = weights * distances(centres).min(axis=1)
         for _ in range(MAX_ITERATIONS):
             owner = distances(centres).argmin(axis=1)
             shares = (owner == np.unique(owner)[:, None]) * weights
-            means = shares @ sample / shares.sum(axis=1, keepdims=True)
+            means = shares @ sites / shares.sum(axis=1, keepdims=True)
             if np.array_equal(means, centres):
                 break
             centres = means
-        return centres
-
-    # Rounding keeps the last digits of a distributed sum from choosing between equally good attempts.
-    def cost(centres: np.ndarray) -> float:
-        return round(weights @ distances(centres).min(axis=1), 6)
+        return np.unique(centres, axis=0)
 
-    return min((attempt() for _ in range(SEED_RESTARTS)), key=cost)
+    return list({centres.tobytes(): centres for centres in (attempt() for _ in range(SEED_RESTARTS))}.values())
 
 
 def _settle(points: _Points, k: int, count: int) -> _Assignment:
-    seeds = _seed_centres(*points.weighted_sample(count), k)
+    summary = points.summary(points.candidates(CANDIDATES_PER_DRAW_AND_CLUSTER * k))
+    seeds = points.cheapest(_seedings(*summary, k))
     current = points.assign(seeds, seeds)
     for _ in range(MAX_ITERATIONS):
         proposed = points.top_up(current.means, k)
         following = points.assign(proposed, current.centres)
         if len(proposed) == len(current.centres) and following.moved <= SETTLED_SHARE * count:
-            break
+            return current
         current = following
-    return current
+    raise ArithmeticError(f"the clusters did not settle in {MAX_ITERATIONS} iterations")
 
 
 def k_means(df: DataFrame, id_column: str, features: Sequence[str], k: int, count: int) -> DataFrame:
