@@ -174,17 +174,17 @@ def impute(series: DataFrame, catalog: Catalog) -> DataFrame:
 def hidden_value_errors(cells: DataFrame) -> DataFrame:
     """Per indicator, the median error on its hidden values beside that of always guessing its visible median.
 
-    The medians come from sketches.
+    Infinite values are neither. The medians come from sketches.
     """
 
     def median(value: Column) -> Column:
         return F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
 
     observed = F.col("observed")
-    visible = cells.where(~F.col("is_hidden") & observed.isNotNull())
-    guesses = visible.groupBy("indicator_code").agg(median(observed).alias("guess"))
+    known = cells.where(finite(observed).isNotNull())
+    guesses = known.where(~F.col("is_hidden")).groupBy("indicator_code").agg(median(observed).alias("guess"))
     # There is one guess per catalogued indicator.
-    hidden = cells.where("is_hidden").join(F.broadcast(guesses), "indicator_code", "left")
+    hidden = known.where("is_hidden").join(F.broadcast(guesses), "indicator_code", "left")
     errors = hidden.groupBy("indicator_code").agg(
         F.count("*").alias("hidden_count"),
         median(F.abs(observed - F.col("estimate"))).alias("model_error"),

@@ -1,5 +1,7 @@
 """A k-d tree in NumPy. It routes points to cells, and searches one cell's points inside a task."""
 
+from __future__ import annotations
+
 import math
 
 import numpy as np
@@ -16,20 +18,25 @@ def depth_for(leaves: float) -> int:
 class KdTree:
     """Median splits of a set of points. Node n has the children 2n and 2n + 1; the root is node 1."""
 
-    def __init__(self, points: np.ndarray, depth: int):
-        self.depth = depth
-        self.axis = np.zeros(2**depth, int)
-        self.cut = np.zeros(2**depth)
+    def __init__(self, axis: np.ndarray, cut: np.ndarray):
+        self.axis = axis
+        self.cut = cut
+        self.depth = depth_for(len(cut))
+
+    @classmethod
+    def grow(cls, points: np.ndarray, depth: int) -> KdTree:
+        axis, cut = np.zeros(2**depth, int), np.zeros(2**depth)
         members = {1: points}
         for node in range(1, 2**depth):
             own = members.pop(node)
             if len(own) > 1:
-                self.axis[node] = own.var(axis=0).argmax()
-                values = own[:, self.axis[node]]
+                axis[node] = np.where(np.ptp(own, axis=0) > 0, own.var(axis=0), -1).argmax()
+                values = own[:, axis[node]]
                 # The cut stays below the largest value, so that a split never leaves one side empty.
-                self.cut[node] = min(np.median(values), np.nextafter(values.max(), -np.inf))
-            above = own[:, self.axis[node]] > self.cut[node]
+                cut[node] = min(np.median(values), np.nextafter(values.max(), -np.inf))
+            above = own[:, axis[node]] > cut[node]
             members[2 * node], members[2 * node + 1] = own[~above], own[above]
+        return cls(axis, cut)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point lies in."""
@@ -65,7 +72,7 @@ def closest(queries: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray)
 
     Of equally distant points, the one with the lower index comes first.
     """
-    tree = KdTree(points, depth_for(len(points) / POINTS_PER_LEAF))
+    tree = KdTree.grow(points, depth_for(len(points) / POINTS_PER_LEAF))
     residents = _by_leaf(np.arange(len(points)), tree.locate(points))
     distances = np.full((len(queries), k), np.inf)
     found = np.zeros((len(queries), k), int)

@@ -1,12 +1,13 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
 1. Equal points are folded into one site, so any number of copies weighs as much as one point.
-2. A k-d tree grown from a bounded sample cuts the space into cells of about equal population.
+2. Every cell with too many sites, at first the whole space, is cut up by a small k-d tree, until none is left.
 3. In its own cell, each site finds a radius that is sure to contain enough neighbours.
 4. The site visits only the cells that this radius reaches, and the closest finds of all visits win.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,14 +15,13 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from statlas.operators.joins import lookup
-from statlas.operators.kdtree import POINTS_PER_LEAF, KdTree, closest, depth_for
-from statlas.operators.small_tables import collect_small
-from statlas.sources.workspace import checkpoint
+from statlas.operators.kdtree import KdTree, closest, depth_for
+from statlas.sources.workspace import checkpoint, stage
 
 SITES_PER_CELL = 20_000
-SAMPLE_PER_CELL = 16
-# At most 65,536 cells, which bounds the sample at about a million points and the tree at a megabyte.
-MAX_DEPTH = 16
+# A task grows the tree of a full cell from a sample of it, and the tree is joined to each of the cell's sites.
+SAMPLE_PER_TREE = 1024
+TREE_DEPTH = 6
 
 
 def _smallest_per_point(df: DataFrame, features: list[str], item: str, k: int, name: str) -> DataFrame:
@@ -34,45 +34,65 @@ def _smallest_per_point(df: DataFrame, features: list[str], item: str, k: int, n
     return best.groupBy(*features).agg(F.sort_array(F.collect_list(item)).alias(name))
 
 
-def _partition_space(sites: DataFrame, features: list[str], sites_per_cell: int) -> KdTree:
-    count = sites.count()
-    to_fill_cores = min(sites.sparkSession.sparkContext.defaultParallelism, count / POINTS_PER_LEAF)
-    depth = min(depth_for(max(count / sites_per_cell, to_fill_cores)), MAX_DEPTH)
-    sample_size = SAMPLE_PER_CELL * 2**depth
-    sample = sites.select(*features).sample(min(1.0, sample_size / max(count, 1)), seed=0)
-    rows = collect_small(sample, 2 * sample_size + 100, "sampled points")
-    return KdTree(np.array(rows, float).reshape(-1, len(features)), depth)
+def _descend(rows: DataFrame, features: list[str], trees: DataFrame) -> DataFrame:
+    """Replace each row of a cell that has one of the `trees` by a row for every part within its `radius`."""
+    columns = rows.columns
 
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            is_cut = batch["cut"].notna()
+            parts = [batch.loc[~is_cut, columns]]
+            for cell, own in batch[is_cut].groupby("cell"):
+                tree = KdTree(own["axis"].iloc[0], own["cut"].iloc[0])
+                index, leaves = tree.reach(own[features].to_numpy(float), own["radius"].to_numpy())
+                parts.append(own[columns].iloc[index].assign(cell=[f"{cell}/{leaf}" for leaf in leaves]))
+            yield pd.concat(parts)
 
-def _by_cell(df: DataFrame, tree: KdTree) -> GroupedData:
-    # Cells are small in bytes but slow to search, so adaptive execution must not merge their tasks.
-    return df.repartition(2**tree.depth, "cell").groupBy("cell")
+    return lookup(rows, trees, ["cell"]).mapInPandas(route, rows.schema.toNullable())
+
+
+def partition_space(sites: DataFrame, features: list[str], sites_per_cell: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Give distinct sites a `cell` that at most `sites_per_cell` share. Also returns each level's table of trees."""
+
+    def grow(sample: pd.DataFrame) -> pd.DataFrame:
+        depth = min(depth_for(2 * sample["count"].iloc[0] / sites_per_cell), TREE_DEPTH)
+        tree = KdTree.grow(sample[features].to_numpy(float), depth)
+        return pd.DataFrame({"cell": [sample["cell"].iloc[0]], "axis": [tree.axis], "cut": [tree.cut]})
 
+    # A negative radius reaches only the part that a site lies in.
+    located, levels = sites.withColumns({"cell": F.lit(""), "radius": F.lit(-1.0)}), []
+    while not (full := stage(located.groupBy("cell").count().where(F.col("count") > sites_per_cell))).isEmpty():
+        is_drawn = F.pmod(F.xxhash64("cell", *features), "count") < SAMPLE_PER_TREE
+        samples = lookup(located, full, ["cell"], "inner").where(is_drawn).groupBy("cell")
+        levels.append(stage(samples.applyInPandas(grow, "cell string, axis array<bigint>, cut array<double>")))
+        located = stage(_descend(located, features, levels[-1]))
+    return located.drop("radius"), levels
+
+
+def _by_cell(df: DataFrame, tasks: int) -> GroupedData:
+    # Cells are small in bytes but slow to search, so adaptive execution must not merge their tasks.
+    return df.repartition(tasks, "cell").groupBy("cell")
 
-def _plan_visits(sites: DataFrame, features: list[str], tree: KdTree, k: int) -> DataFrame:
-    """Each site once for every `cell` within the `radius` that holds `k` sites of its own cell."""
 
-    @F.pandas_udf("long")
-    def home_cell(coordinates: pd.DataFrame) -> pd.Series:
-        return pd.Series(tree.locate(coordinates.to_numpy(float)))
+def _plan_visits(located: DataFrame, levels: list[DataFrame], features: list[str], tasks: int, k: int) -> DataFrame:
+    """Each site once for every `cell` within the `radius` that holds `k` sites of its `home` cell."""
 
-    def plan(cell: pd.DataFrame) -> pd.DataFrame:
+    def measure(cell: pd.DataFrame) -> pd.DataFrame:
         own = cell[features].to_numpy(float)
         distances, _ = closest(own, own, k, np.full(len(own), np.inf))
-        radius = distances[:, -1] * (1 + 1e-12)
-        index, target = tree.reach(own, radius)
-        visits = cell.iloc[index]
-        return visits.assign(is_resident=visits["cell"].to_numpy() == target, cell=target, radius=radius[index])
+        return cell.assign(radius=distances[:, -1] * (1 + 1e-12), home=cell["cell"], cell="")
 
-    located = sites.withColumn("cell", home_cell(F.struct(*features)))
-    return _by_cell(located, tree).applyInPandas(plan, f"{located.schema.toDDL()}, is_resident boolean, radius double")
+    visits = _by_cell(located, tasks).applyInPandas(measure, f"{located.schema.toDDL()}, radius double, home string")
+    for trees in levels:
+        visits = _descend(visits, features, trees)
+    return visits
 
 
-def _answer_visits(visits: DataFrame, features: list[str], tree: KdTree, k: int) -> DataFrame:
+def _answer_visits(visits: DataFrame, features: list[str], tasks: int, k: int) -> DataFrame:
     """For each visit, the `ids` and `distance` of the cell's `k` closest sites within the visitor's radius."""
 
     def answer(cell: pd.DataFrame) -> pd.DataFrame:
-        residents = cell[cell["is_resident"]].sort_values("ids", key=lambda ids: ids.map(min))
+        residents = cell[cell["cell"] == cell["home"]].sort_values("ids", key=lambda ids: ids.map(min))
         visitors, hosts = cell[features].to_numpy(float), residents[features].to_numpy(float)
         distances, found = closest(visitors, hosts, k, cell["radius"].to_numpy())
         visitor, slot = np.nonzero(np.isfinite(distances))
@@ -80,7 +100,7 @@ def _answer_visits(visits: DataFrame, features: list[str], tree: KdTree, k: int)
         return cell[features].iloc[visitor].assign(ids=ids, distance=distances[visitor, slot])
 
     site_fields = visits.select(*features, "ids").schema.toDDL()
-    return _by_cell(visits, tree).applyInPandas(answer, f"{site_fields}, distance double")
+    return _by_cell(visits, tasks).applyInPandas(answer, f"{site_fields}, distance double")
 
 
 def nearest_neighbours(
@@ -95,9 +115,10 @@ def nearest_neighbours(
     keep = k + 1
     labelled = points.select(F.col(id_column).alias("id"), *features)
     sites = checkpoint(_smallest_per_point(labelled, features, "id", keep, "ids"))
-    tree = _partition_space(sites, features, sites_per_cell)
+    tasks = math.ceil(2 * sites.count() / sites_per_cell) + 1
+    visits = _plan_visits(*partition_space(sites, features, sites_per_cell), features, tasks, keep)
     finds = (
-        _answer_visits(_plan_visits(sites, features, tree, keep), features, tree, keep)
+        _answer_visits(visits, features, tasks, keep)
         .withColumn("neighbour", F.explode("ids"))
         .select(*features, F.struct("distance", "neighbour").alias("find"))
     )

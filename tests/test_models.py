@@ -9,9 +9,10 @@ from statlas.jobs import modelling
 from statlas.jobs.support import Inputs
 from statlas.models import imputation, nowcast, regression
 from statlas.models.development import PROFILE_MEASURES
+from statlas.operators import clustering, neighbours
 from statlas.operators.clustering import k_means
 from statlas.operators.correlation import correlation_table
-from statlas.operators.neighbours import nearest_neighbours
+from statlas.operators.neighbours import nearest_neighbours, partition_space
 from statlas.plans import indicators
 from statlas.schema import CELL_KEY
 from tests.comparison import assert_rows, csv_records, rows_of, run_sql
@@ -87,6 +88,18 @@ def test_neighbours_are_exact(point_table, shape):
     assert_rows(nearest_neighbours(rows, "id", features, 5, sites_per_cell=100), expected)
 
 
+def test_full_cells_are_split_level_by_level_from_small_samples(point_table, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_PER_TREE", 24)
+    monkeypatch.setattr(neighbours, "TREE_DEPTH", 2)
+    points = np.random.default_rng(0).standard_t(2, (1200, 3))
+    rows, features = point_table(points)
+    located, levels = partition_space(rows, features, 60)
+    sizes = [size for _, size in located.groupBy("cell").count().collect()]
+    assert len(levels) > 2 and max(sizes) <= 60 and sum(sizes) == len(points)
+    expected = neighbours_by_hand([f"{index:05d}" for index in range(len(points))], points, 5)
+    assert_rows(nearest_neighbours(rows, "id", features, 5, sites_per_cell=60), expected)
+
+
 @both_inputs
 def test_peers_are_the_closest_profiles(spark, data_dir):
     profiles = profiles_of(data_dir)
@@ -112,6 +125,24 @@ def test_clusters_are_good_and_independent_of_partitioning(point_table, shape):
     assert_rows(again, rows_of(found))
 
 
+@pytest.mark.parametrize(("seed", "partitions"), [(0, 1), (1, 3), (2, 8)])
+def test_a_small_group_amid_large_ones_gets_its_own_cluster(point_table, seed, partitions):
+    generator, groups = np.random.default_rng(seed), np.repeat(range(5), [2500] * 4 + [10])
+    centres = generator.normal(50, 10, (4, 5))
+    points = standardized(generator.normal(np.vstack([centres, centres.mean(axis=0)])[groups], 0.1))
+    planted = sum(points[groups == group].var(axis=0).sum() * (groups == group).sum() for group in range(5))
+    rows, features = point_table(points)
+    found = k_means(rows.repartition(partitions), "id", features, 5, len(points))
+    assert found.agg(F.sum("squared_distance")).first()[0] <= 1.001 * planted
+
+
+def test_clusters_that_do_not_settle_are_an_error(point_table, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    rows, features = point_table(np.random.default_rng(0).normal(size=(2000, 3)))
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        k_means(rows, "id", features, 5, 2000)
+
+
 @both_inputs
 def test_countries_are_clustered_by_profile(spark, data_dir):
     found = modelling.cluster_countries(spark, data_dir).orderBy("country_code").toPandas()
