@@ -1,5 +1,6 @@
 """Stored tables that SQL can reach by name."""
 
+import hashlib
 import logging
 import threading
 import uuid
@@ -15,10 +16,11 @@ logger = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """A folder of versioned Parquet tables, each registered as an external table in the session's catalog.
+    """A folder of versioned Parquet tables, each with a name in the session's catalog.
 
-    A name is pointed at new data only when that data is complete, so a failed load leaves the earlier
-    table readable. Names are created in `database`, by default the current one.
+    Every version is an external table of its own, and the name is a view of the current one. A single statement
+    turns the view to a new version once that is complete, so readers never miss the name and a failed load leaves
+    the earlier rows under it. Names are created in `database`, by default the current one.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -40,12 +42,9 @@ class Warehouse:
         logger.info("stored version %d of table %s", self.register(name).version, name)
 
     def table(self, name: str) -> DataFrame:
-        """A table by its name, with the columns in the order they were stored in.
-
-        Like any query on a name, this sees a later replacement; `storage(name).read()` stays with one version.
-        """
-        schema = StructType.fromDDL(self.register(name).schema)
-        return self.spark.table(self._identifier(name)).to(schema)
+        """The current version of a table, read through its name."""
+        self.register(name)
+        return self.spark.table(self._identifier(name))
 
     def sql(self, query: str, **parameters) -> DataFrame:
         """Run SQL over the current version of the tables, filling `:name` markers from `parameters`."""
@@ -59,24 +58,36 @@ class Warehouse:
         with self._registering:
             manifest = storage.manifest()
             if self._registered.get(name) != manifest:
-                self._swap_in(name, storage, manifest)
+                self._point_name(name, self._declare_version(name, storage, manifest), manifest)
                 self._registered[name] = manifest
         return manifest
 
     def _identifier(self, name: str) -> str:
         return f"{quoted(self.database or self.spark.catalog.currentDatabase())}.{quoted(name)}"
 
-    def _swap_in(self, name: str, storage: VersionedTable, manifest: Manifest) -> None:
-        """Build the catalog entry under a draft name, so that nobody sees it with only some of its partitions."""
-        draft = self._identifier(f"{name}_{uuid.uuid4().hex}")
+    def _declare_version(self, name: str, storage: VersionedTable, manifest: Manifest) -> str:
+        """The external table of one version, created or completed if need be."""
+        digest = hashlib.sha256(repr((storage.root, manifest)).encode()).hexdigest()[:12]
+        table = self._identifier(f"{name}_v{manifest.version}_{digest}")
         locations = {value: text_literal(storage.data_path(folder)) for value, folder in manifest.folders.items()}
-        create = f"CREATE TABLE {draft} ({manifest.schema}) USING parquet"
+        create = f"CREATE TABLE IF NOT EXISTS {table} ({manifest.schema}) USING parquet"
         if manifest.partition_by is None:
             self.spark.sql(f"{create} LOCATION {locations['']}")
         else:
             key = quoted(manifest.partition_by)
             self.spark.sql(f"{create} PARTITIONED BY ({key}) LOCATION {text_literal(storage.data_path())}")
             if partitions := [f"PARTITION ({key} = {value}) LOCATION {path}" for value, path in locations.items()]:
-                self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(name)}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._identifier(name)}")
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        return table
+
+    def _point_name(self, name: str, table: str, manifest: Manifest) -> None:
+        """The view lists the columns, because a table puts its partition column last."""
+        view, catalog = self._identifier(name), self.spark.catalog
+        if catalog.tableExists(view) and catalog.getTable(view).tableType != "VIEW":
+            former = self._identifier(f"{name}_former_{uuid.uuid4().hex[:12]}")
+            self.spark.sql(f"ALTER TABLE {view} RENAME TO {former}")
+            logger.warning("a table that had the name %s is kept as %s", view, former)
+        columns = ", ".join(map(quoted, StructType.fromDDL(manifest.schema).names))
+        # CREATE OR REPLACE would drop the view before it creates the new one.
+        verb = "ALTER" if catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT {columns} FROM {table}")
