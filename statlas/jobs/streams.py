@@ -1,6 +1,7 @@
 """Jobs that run a streaming query over an input table in several batches and return the table it keeps.
 
-Running a job again with the same `output_dir` resumes it from its checkpoint.
+Running a job again with the same `output_dir` resumes it from its checkpoint. A table that is a folder is streamed
+where it lies. One that is a single file is first copied in `batches` pieces, unless `batches` is 1.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ class _StreamJob:
         return self.outputs.path(self.name, part)
 
     def feed(self, table: str, batches: int) -> DataFrame:
-        return feeds.replay_table(self.spark, self.inputs.data_dir, table, self.path("landing"), batches)
+        replay_in = self.path("landing") if batches > 1 else None
+        return feeds.table_feed(self.spark, self.inputs.data_dir, table, batches, replay_in)
 
     def run(self, query: DataStreamWriter) -> None:
         feeds.catch_up(self.spark, query, self.path("checkpoint"))
@@ -60,11 +62,14 @@ def stream_regional_trend(
     A series that is reported again changes its country's mean, so the result does not depend on the order of
     arrival.
     """
-    job = _StreamJob(spark, data_dir, output_dir, "regional_sums")
-    table = extracts.regional_sums_table(spark, job.path("table"))
+    job = _StreamJob(spark, data_dir, output_dir, "regional_trend")
+    sums = extracts.country_sums_table(spark, job.path("country_sums"))
+    trend = extracts.regional_trend_table(spark, job.path("table"))
     regions = stage(job.inputs.geography.select("country_code", "region_name"))
-    query = extracts.track_regional_sums(job.feed("raw_indicators", batches), regions, table)
-    return extracts.regional_means(job.run_into(table, query))
+    query = extracts.track_regional_trend(job.feed("raw_indicators", batches), regions, sums, trend)
+    means = job.run_into(trend, query)
+    sums.compact()
+    return means.drop("batch_id")
 
 
 def stream_survey_upsert(

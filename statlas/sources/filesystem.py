@@ -2,9 +2,8 @@
 
 import posixpath
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from statlas.errors import MissingInputError
 
@@ -30,10 +29,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, given by its encoded URI as `DataFrame.inputFiles` lists it."""
-    filesystem, location = _open(spark, unquote(uri))
-    return filesystem.getFileStatus(location).getLen()
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _open(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -44,11 +42,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def listing_digest(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of the files at `path`. No file is opened."""
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The path, length and modification time of each data file at or anywhere below `path`. None is opened."""
     if not exists(spark, path):
         raise MissingInputError(f"input not found at {path}")
-    files = spark.read.format("binaryFile").load(str(path))
+    return spark.read.load(str(path), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of `data_files`, which changes when a file is added, removed or rewritten."""
+    files = data_files(spark, path)
     count, checksum = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     return f"{count}:{checksum}"
 

@@ -10,11 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from statlas.catalog import STANDARD_CATALOG, Catalog
 from statlas.functions.values import map_codes
+from statlas.operators.joins import lookup
 from statlas.operators.selection import last_per_key
 from statlas.plans import indicators, surveys
 from statlas.schema import ESTIMATE_KEY, PANEL_KEY, SERIES_KEY
 from statlas.sources import filesystem
-from statlas.streaming.state import add_up, changes_of_means, running_sums
+from statlas.sources.versioned import partition_values
+from statlas.sources.workspace import checkpoint
+from statlas.streaming.state import add_up
 from statlas.streaming.table import StreamTable
 
 OBSERVATION_SCHEMA = "country_code string, indicator_code string, topic string, year int, value double"
@@ -30,37 +33,47 @@ def append_observations(extracts: DataFrame, catalog: Catalog, surveyed: DataFra
     return observations.select(*SERIES_KEY, topic, "year", "value").writeStream.format("parquet").option("path", path)
 
 
-def regional_sums_table(spark: SparkSession, root: str) -> StreamTable:
-    """Per region and year, the sum and number of its countries' GDP and unemployment; see `regional_means`."""
-    return StreamTable(spark, root, lambda rows: add_up(rows, _REGION_YEAR))
+def country_sums_table(spark: SparkSession, root: str) -> StreamTable:
+    """One row per surveyed country and year: its region, and the sums and counts of its GDP and unemployment cells."""
+    return StreamTable(spark, root, lambda rows: add_up(rows, [*PANEL_KEY, "region_name"]), "year")
 
 
-def track_regional_sums(extracts: DataFrame, geography: DataFrame, table: StreamTable) -> DataStreamWriter:
-    """Keep a `regional_sums_table` current.
+def regional_trend_table(spark: SparkSession, root: str) -> StreamTable:
+    """Mean GDP and unemployment per region and year, with the `batch_id` that last computed them."""
+    return StreamTable(spark, root, lambda rows: last_per_key(rows, _REGION_YEAR, ["batch_id"]))
 
-    A late row changes its country's mean, not the number of countries. The state therefore follows each
-    country and year, and a batch adds only the movement of those means to the regional sums.
+
+def track_regional_trend(
+    extracts: DataFrame, geography: DataFrame, country_sums: StreamTable, trend: StreamTable
+) -> DataStreamWriter:
+    """Keep a `regional_trend_table` current, with a `country_sums_table` as its only state.
+
+    A late row changes its country's mean, not the number of countries. So a batch adds to the countries' sums,
+    and the regional means of its years are then computed afresh; no earlier mean leaves a trace in them.
     """
-    cells = indicators.to_observations(indicators.clean(extracts, _TREND_CATALOG))
-    measured = cells.withColumns(
-        {entry.measure: F.when(F.col("indicator_code") == entry.code, F.col("value")) for entry in _TREND_CATALOG}
-    )
     regions = geography.select("country_code", "region_name")
 
-    def update(sums: DataFrame, batch_id: int) -> None:
-        changes = changes_of_means(sums, PANEL_KEY, _TREND_CATALOG.measures)
-        table.update(changes.join(regions, "country_code").drop("country_code"), batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        added = checkpoint(lookup(_country_sums(batch), regions, ["country_code"], "inner"))
+        country_sums.update(added, batch_id)
+        touched = country_sums.read().where(F.col("year").isin(partition_values(added, "year")))
+        trend.update(_regional_means(touched).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    country_sums = running_sums(measured, PANEL_KEY, _TREND_CATALOG.measures)
-    return country_sums.writeStream.outputMode("update").foreachBatch(update)
+    return indicators.clean(extracts, _TREND_CATALOG).writeStream.foreachBatch(update)
+
+
+def _country_sums(extract: DataFrame) -> DataFrame:
+    cells = {entry.measure: F.when(F.col("indicator_code") == entry.code, F.col("value")) for entry in _TREND_CATALOG}
+    return indicators.to_observations(extract).groupBy(*PANEL_KEY).agg(
+        *(F.sum(value).alias(f"{name}_sum") for name, value in cells.items()),
+        *(F.count(value).alias(f"{name}_count") for name, value in cells.items()),
+    )
 
 
-def regional_means(regional_sums: DataFrame) -> DataFrame:
-    """Mean GDP and unemployment from the rows of a `regional_sums_table`."""
-    return regional_sums.select(
-        *_REGION_YEAR,
-        F.try_divide("gdp_sum", "gdp_count").alias("average_gdp"),
-        F.try_divide("unemp_sum", "unemp_count").alias("average_unemployment"),
+def _regional_means(country_sums: DataFrame) -> DataFrame:
+    return country_sums.groupBy(*_REGION_YEAR).agg(
+        F.avg(F.try_divide("gdp_sum", "gdp_count")).alias("average_gdp"),
+        F.avg(F.try_divide("unemp_sum", "unemp_count")).alias("average_unemployment"),
     )
 
 

@@ -1,9 +1,6 @@
 """Streaming sources, and running a query until it has caught up."""
 
-import json
 import math
-from itertools import count
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,37 +26,29 @@ def watch_folder(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def _cut_new_files(table: DataFrame, source: str, landing: str, pieces: int) -> None:
-    """Copy what is new of the table at `source` to a new subfolder of `landing`, as about `pieces` files.
+def table_feed(spark: SparkSession, data_dir: str, name: str, batches: int, replay_in: str | None = None) -> DataFrame:
+    """A stored input table as a stream, read where it lies in about `batches` batches, or more if it is very large.
 
-    Each file is copied once, because a query recognises files by name and would take a second copy for new rows.
+    A batch is made of whole files, so a table that is a single file arrives at once. To have it arrive in parts,
+    name a folder `replay_in`: the first run copies the file there in pieces.
     """
-    spark, new_files = table.sparkSession, set(table.inputFiles())
-    for number in count():
-        folder = filesystem.join(landing, f"{number:06d}")
-        record = filesystem.join(folder, "_sources.json")
-        if not filesystem.exists(spark, record):
-            break
-        new_files -= set(json.loads(filesystem.read_text(spark, record)))
-    if new_files:
-        reader = spark.read.schema(table.schema).option("basePath", source)
-        rows = reader.parquet(*map(unquote, new_files)) if number else table
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder, mode="overwrite")
-        filesystem.create_text(spark, record, json.dumps(sorted(new_files)))
-
-
-def replay_table(spark: SparkSession, data_dir: str, name: str, landing: str, batches: int) -> DataFrame:
-    """A stored input table as a stream of about `batches` batches, or more if it is very large.
-
-    A table with enough files is streamed where it lies. One that starts with fewer goes through `landing`.
-    """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    file_count = len(table.inputFiles())
-    if file_count < max(batches, 2) or filesystem.exists(spark, landing):
-        _cut_new_files(table, folder, landing, batches)
-        folder = filesystem.join(landing, "*")
-        file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table.schema, min(max(file_count // batches, 1), MAX_FILES_PER_BATCH))
+    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if not filesystem.is_folder(spark, path):
+        if replay_in is None:
+            # A stream takes a pattern, but not the plain path of a file.
+            return watch_folder(spark, f"{path[:-1]}[{path[-1]}]", table.schema)
+        path = replay_in
+        _cut_once(table, path, batches)
+    files_per_batch = filesystem.data_files(spark, path).count() // batches
+    return watch_folder(spark, path, table.schema, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
+
+
+def _cut_once(table: DataFrame, folder: str, pieces: int) -> None:
+    """A query recognises files by name, and would take a second copy for new rows."""
+    spark, marker = table.sparkSession, filesystem.join(folder, "_complete")
+    if not filesystem.exists(spark, marker):
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(folder, mode="overwrite")
+        filesystem.create_text(spark, marker, "")
 
 
 def start(spark: SparkSession, query: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:

@@ -1,9 +1,4 @@
-"""Stateful steps that work out what each batch changes. Their queries run in update mode.
-
-Both are streaming aggregates. Unlike `dropDuplicates` or custom state, an aggregate is reduced by each task
-before the shuffle, so a key that fills a third of a batch costs no more than any other.
-They tell batches apart by `current_timestamp`, which is fixed per batch and repeated when a batch is replayed.
-"""
+"""Steps that several streaming queries share."""
 
 from collections.abc import Sequence
 
@@ -12,36 +7,14 @@ from pyspark.sql import functions as F
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first delivers it."""
-    copies = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return copies.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
+    """Each distinct row once, in the batch that first delivers it. The query must run in update mode.
 
-
-def running_sums(stream: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each key of a batch, the sum and count of some columns twice over: so far, and in this batch alone.
-
-    The state has one entry per key, with a null `_batch`, and one for every batch that the key was part of.
+    Unlike `dropDuplicates`, an aggregate is reduced by each task before the shuffle, so a row that fills a third of
+    a batch costs no more than any other. Batches are told apart by `current_timestamp`, which is fixed per batch and
+    repeated when a batch is replayed.
     """
-    scoped = stream.withColumn("_batch", F.explode(F.array(F.lit(None), F.current_timestamp())))
-    totals = (F.expr(f"{total}({name}) AS {name}_{total}") for name in columns for total in ("sum", "count"))
-    return scoped.groupBy(*keys, "_batch").agg(*totals)
-
-
-def changes_of_means(sums: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """From one batch of `running_sums`: what each key adds to a sum and a count of the keys' means.
-
-    `<column>_sum` is how far the key's mean has moved, from 0 if it had none, and `<column>_count` is 1 if
-    the mean is new.
-    """
-    so_far = F.isnull("_batch")
-    changes = []
-    for name in columns:
-        parts = (F.col(f"{name}_sum"), F.col(f"{name}_count"))
-        now = F.try_divide(*(F.sum(F.when(so_far, part)) for part in parts))
-        before = F.try_divide(*(F.sum(F.when(so_far, part).otherwise(-part)) for part in parts))
-        changes.append((now - F.coalesce(before, F.lit(0.0))).alias(f"{name}_sum"))
-        changes.append((now.isNotNull() & before.isNull()).cast("int").alias(f"{name}_count"))
-    return sums.groupBy(*keys).agg(*changes)
+    copies = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return copies.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from statlas.streaming import extracts, feeds
 from statlas.streaming.state import add_up
 from statlas.streaming.table import StreamTable
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.sample_data import numbered, series, write_tables
 
 
 @pytest.mark.parametrize(
@@ -80,6 +81,26 @@ def test_files_added_to_a_small_table_are_ingested_by_the_next_run(spark, odd_di
         pq.write_table(rows, folder / name)
         result = streams.stream_indicator_ingest(spark, str(tmp_path), str(tmp_path / "out"), batches=2)
     assert_matches_sql(result, odd_dir, "stream_indicator_ingest")
+    assert not list(tmp_path.rglob("landing"))
+
+
+@pytest.mark.parametrize("batches", [1, 2, 4])
+def test_regional_means_and_their_state_do_not_depend_on_the_batches(spark, tmp_path, batches):
+    infinity = float("inf")
+    extract = [
+        series("A", "gdp", y2015=1e18, y2016=infinity),
+        series("B", "gdp", y2015=5.0, y2016=5.0),
+        series("A", "gdp", y2015=-1e18, y2016=1.0),
+        series("unsurveyed", "gdp", y2015=9.0),
+    ]
+    surveys = numbered({"country_code": "A"}, {"country_code": "B"})
+    data_dir, job_dir = write_tables(tmp_path, raw_surveys=surveys, raw_indicators=extract), tmp_path / "regional_trend"
+    result = streams.stream_regional_trend(spark, data_dir, str(tmp_path), batches)
+    assert_rows(result.drop("region_name"), [(2015, 2.5, None), (2016, infinity, None)])
+    assert extracts.country_sums_table(spark, str(job_dir / "country_sums")).compacted.read().count() == 4
+    assert len(list(job_dir.glob("checkpoint/commits/[0-9]*"))) == batches
+    assert not (job_dir / "checkpoint" / "state").exists()
+    assert (job_dir / "landing").exists() == (batches > 1)
 
 
 def test_a_table_is_current_after_every_batch_whether_compacted_or_not(spark, table, tmp_path):
