@@ -1,10 +1,11 @@
 """Jobs that apply published corrections to stored tables.
 
 The first run with an output folder stores the table from the extracts. Later runs find it there and only
-apply the feed, which is safe to repeat.
+apply the feed, which is safe to repeat; they warn if the extracts have changed since.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from statlas.jobs.support import Inputs, Outputs
 from statlas.plans import revisions
 from statlas.schema import PANEL_TABLE
+from statlas.sources import filesystem
+from statlas.sources.tables import table_path
+from statlas.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +26,17 @@ def _usable_revisions(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return usable
 
 
+def _store_once(inputs: Inputs, table: VersionedTable, store: Callable[[], None]) -> None:
+    spark, record = inputs.spark, filesystem.join(table.root, "built_from")
+    paths = (table_path(inputs.data_dir, name) for name in ("raw_indicators", "raw_surveys"))
+    extracts = " ".join(filesystem.listing_digest(spark, path) for path in paths)
+    if not table.version():
+        store()
+        filesystem.create_text(spark, record, extracts)
+    elif not filesystem.exists(spark, record) or filesystem.read_text(spark, record) != extracts:
+        logger.warning("%s may stem from other extracts; use a new output folder to start from these", table.root)
+
+
 def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the corrections into the stored observations, which replaces, adds and removes values.
 
@@ -30,8 +45,7 @@ def upsert_observations(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.warehouse.storage("observations")
-    if not table.version():
-        revisions.store_observations(table, inputs.series_in_scope())
+    _store_once(inputs, table, lambda: revisions.store_observations(table, inputs.series_in_scope()))
     revisions.merge_into_observations(table, _usable_revisions(inputs, outputs))
     outputs.warehouse.register("observations")
     return revisions.current_observations(table)
@@ -45,9 +59,9 @@ def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.warehouse.storage(PANEL_TABLE)
-    if not table.version():
-        outputs.store(PANEL_TABLE, inputs.panel())
-    years = revisions.refresh_panel(table, _usable_revisions(inputs, outputs), inputs.catalog, inputs.geography)
+    _store_once(inputs, table, lambda: outputs.store(PANEL_TABLE, inputs.panel()))
+    decided, usable = VersionedTable(spark, outputs.path("panel_revisions")), _usable_revisions(inputs, outputs)
+    years = revisions.refresh_panel(table, decided, usable, inputs.catalog, inputs.geography)
     logger.info("rewrote the panel for the years %s", sorted(years))
     outputs.warehouse.register(PANEL_TABLE)
     return table.read()

@@ -114,17 +114,21 @@ def current_observations(table: VersionedTable) -> DataFrame:
     return table.read().where("value IS NOT NULL").drop("published_at")
 
 
-def refresh_panel(table: VersionedTable, accepted: DataFrame, catalog: Catalog, geography: DataFrame) -> set[int]:
+def refresh_panel(
+    table: VersionedTable, decided: VersionedTable, accepted: DataFrame, catalog: Catalog, geography: DataFrame
+) -> set[int]:
     """Apply usable revisions to a panel stored by year, and return the years that were rewritten.
 
-    The panel keeps no versions, so `accepted` must hold all revisions so far of the cells that it mentions.
+    The panel keeps no versions, so the winning revision of every cell is kept in `decided` and the panel is patched
+    from there. The feed may therefore be applied in any portions and any order.
     """
-    # A patch has at most one entry per catalogued indicator. NaN, which no cleaned value is, marks a removal.
-    entry = F.struct("indicator_code", F.coalesce("value", F.lit(float("nan"))))
-    new_values = F.map_from_entries(F.collect_list(entry))
-    patches = attach(winners(accepted).groupBy(*PANEL_KEY).agg(new_values.alias("patch")), geography)
-    if years := partition_values(accepted, "year"):
-        table.replace_partitions(_apply_patches(table.read(years), patches, catalog), years)
+    years = partition_values(accepted, "year")
+    if years:
+        merge_into_observations(decided, accepted)
+        # A patch has at most one entry per catalogued indicator. NaN, which no cleaned value is, marks a removal.
+        entry = F.struct("indicator_code", F.coalesce("value", F.lit(float("nan"))))
+        patches = decided.read(years).groupBy(*PANEL_KEY).agg(F.map_from_entries(F.collect_list(entry)).alias("patch"))
+        table.replace_partitions(_apply_patches(table.read(years), attach(patches, geography), catalog), years)
     return years
 
 

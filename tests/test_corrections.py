@@ -16,6 +16,7 @@ FEED = [
     revision(6, "A", "unheard of", 2010, 0.0),
     revision(7, "A", "gdp", None, 0.0),
 ]
+STRAGGLERS = [FEED[0], revision(8, "A", "gdp", 2011, 22.0, day=1), revision(9, "A", "gdp", 2012, 33.0, day=1)]
 
 
 def inputs(folder, feed) -> str:
@@ -34,8 +35,18 @@ def test_an_older_revision_in_a_later_merge_changes_nothing(spark, tmp_path):
     set_aside = spark.read.parquet(str(output / "unusable_revisions")).select("revision_id", "reason")
     assert_rows(set_aside, [(5, "unknown_country"), (6, "unknown_indicator"), (7, "missing_year")])
 
-    stragglers = [FEED[0], revision(8, "A", "gdp", 2011, 22.0, day=1), revision(9, "A", "gdp", 2012, 33.0, day=1)]
-    assert_rows(corrections.upsert_observations(spark, inputs(tmp_path / "second", stragglers), str(output)), expected)
+    assert_rows(corrections.upsert_observations(spark, inputs(tmp_path / "second", STRAGGLERS), str(output)), expected)
+
+
+@pytest.mark.parametrize("feeds", [(FEED, STRAGGLERS[1:]), (STRAGGLERS[1:], FEED)])
+def test_the_panel_follows_the_observations_in_any_order_of_feeds(spark, tmp_path, caplog, feeds):
+    for number, feed in enumerate(feeds):
+        assert "other extracts" not in caplog.text
+        panel = corrections.refresh_panel(spark, inputs(tmp_path / str(number), feed), str(tmp_path / "out"))
+    observations = corrections.upsert_observations(spark, inputs(tmp_path / "all", FEED + STRAGGLERS)).collect()
+    cells = [(row.country_code, code, row.year, row[name]) for row in panel.collect() for name, code in CODES.items()]
+    assert_rows([cell for cell in cells if cell[-1] is not None], [row[:4] for row in observations])
+    assert "other extracts" in caplog.text
 
 
 def test_a_stopped_refresh_leaves_the_panel_readable_and_can_be_rerun(spark, tmp_path, monkeypatch):
