@@ -47,7 +47,7 @@ def indicators_in_scope(spark: SparkSession, data_dir: str, output_dir: str | No
     figures.
     """
     inputs = Inputs(spark, data_dir)
-    long_rows = inputs.long_in_scope(spread(inputs.extract(inputs.catalog)))
+    long_rows = indicators.to_long(stage(indicators.in_scope(spread(inputs.extract(inputs.catalog)), inputs.surveyed)))
     write_csv(long_rows, Outputs(spark, output_dir).path("indicators_in_scope"), quote_all=True)
     return long_rows
 

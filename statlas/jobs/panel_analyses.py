@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from statlas.catalog import POPULATION_MEASURES
 from statlas.jobs.support import Inputs
 from statlas.operators.correlation import correlation_table
+from statlas.operators.joins import lookup
 from statlas.plans import analyses, economy, indicators, regional, timeseries
 from statlas.plans.analyses import RISER_COUNT, SNAPSHOT_YEAR, TREND_AFTER_YEAR, TREND_REGION
 from statlas.plans.indicators import years_after
+from statlas.plans.panel import from_extract, year_counts
 
 
 def regional_trend(
@@ -18,7 +20,10 @@ def regional_trend(
     Each country counts once, whatever its size. A year after `after_year` appears if the region has any panel row
     in it.
     """
-    panel = Inputs(spark, data_dir).panel(["gdp", "unemp"], years_after(after_year))
+    inputs = Inputs(spark, data_dir)
+    members = inputs.geography.where(inputs.geography["region_name"] == region)
+    extract = lookup(inputs.extract(inputs.catalog, years_after(after_year)), members, ["country_code"], "left_semi")
+    panel = from_extract(extract, inputs.catalog.select(["gdp", "unemp"]), members)
     return analyses.regional_trend(panel, region, after_year)
 
 
@@ -28,7 +33,7 @@ def regional_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     Countries without indicators or without a region code do not count. The most unequal region comes first.
     """
     inputs = Inputs(spark, data_dir)
-    return analyses.regional_inequality(inputs.surveys, inputs.panel(measures=[]))
+    return analyses.weighted_inequality(inputs.surveys, year_counts(inputs.extract(inputs.catalog), inputs.geography))
 
 
 def health_spend_risers(spark: SparkSession, data_dir: str, k: int = RISER_COUNT) -> DataFrame:

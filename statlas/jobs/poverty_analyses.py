@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statlas.jobs.support import Inputs
-from statlas.plans import analyses, poverty, surveys
+from statlas.plans import analyses, geography, poverty, surveys
 
 
 def decile_ratio_leaders(spark: SparkSession, data_dir: str, k: int = analyses.LEADER_COUNT) -> DataFrame:
@@ -11,7 +11,9 @@ def decile_ratio_leaders(spark: SparkSession, data_dir: str, k: int = analyses.L
 
     An estimate needs a bottom share above zero. One survey may take several places, one for each of its estimates.
     """
-    return analyses.decile_ratio_leaders(Inputs(spark, data_dir).poverty_surveys(), k)
+    inputs = Inputs(spark, data_dir)
+    named = geography.attach(analyses.leading_estimates(inputs.surveys, k), geography.countries(inputs.surveyed))
+    return analyses.decile_ratio_leaders(named, k)
 
 
 def decile_inequality_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Descriptions of whole tables, with one result row per column."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, NumericType, StructField
 from statlas.functions.names import quoted
 from statlas.operators.columns import union_all
 from statlas.operators.quantiles import aggregate_with_quantiles
+from statlas.operators.small_tables import copy_if_few
 from statlas.sources.workspace import checkpoint
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -26,6 +27,10 @@ PROFILE_COLUMNS = (
     "std",
     *QUARTILES,
 )
+AUDIT_SCHEMA = (
+    "table_name string, column_name string, ordinal int, column_type string, row_count bigint, filled_count bigint, "
+    "total double"
+)
 
 # 2^12 registers give a standard error of 1.6%; this accuracy keeps quantiles within 0.1% of their rank.
 SKETCH_LOG_REGISTERS = 12
@@ -42,13 +47,14 @@ def _struct(members: Mapping[str, str]) -> str:
     return f"struct({', '.join(f'{sql} AS {name}' for name, sql in members.items())})"
 
 
-def _describe(df: DataFrame, statistics: Statistics) -> DataFrame:
-    """Evaluate each column's SQL aggregates in a single pass and return them as one row per column."""
-    fields = df.schema.fields
+def _describe(df: DataFrame, statistics: Statistics, keys: Sequence[str] = ()) -> DataFrame:
+    """Evaluate each column's SQL aggregates in a single pass and return them as one row per group and column."""
+    fields = [field for field in df.schema.fields if field.name not in keys]
     described = F.expr(f"array({', '.join(_struct(statistics(field)) for field in fields)})")
-    totals = df.agg(F.count("*").alias("row_count"), described.alias("_columns"))
+    totals = df.groupBy(*keys).agg(F.count("*").alias("row_count"), described.alias("_columns"))
     position = F.col("_position")
-    return totals.select("row_count", F.posexplode_outer("_columns").alias("_position", "_column")).select(
+    return totals.select(*keys, "row_count", F.posexplode_outer("_columns").alias("_position", "_column")).select(
+        *keys,
         F.get(F.lit([field.name for field in fields]), position).alias("column_name"),
         (position + 1).alias("ordinal"),
         F.get(F.lit([field.dataType.simpleString() for field in fields]), position).alias("column_type"),
@@ -75,16 +81,28 @@ def _moments(field: StructField) -> dict[str, str]:
     }
 
 
-def _moments_and_sketches(field: StructField) -> dict[str, str]:
-    name = quoted(field.name)
-    sketch = f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {SKETCH_LOG_REGISTERS})"
-    levels = ", ".join(map(str, QUARTILES.values()))
-    quartiles = f"percentile_approx(double({name}), array({levels}), {QUANTILE_ACCURACY})"
-    return {
-        **_moments(field),
-        "distinct_count": f"hll_sketch_estimate({sketch})",
-        "quartiles": quartiles if _is_numeric(field) else "CAST(NULL AS ARRAY<DOUBLE>)",
-    }
+def _moments_and(distinct_count: str, quartiles: str) -> Statistics:
+    """The moments with two more aggregates, given as SQL templates of a column's `name` and the quartile `levels`."""
+
+    def statistics(field: StructField) -> dict[str, str]:
+        blanks = {"name": quoted(field.name), "levels": f"array({', '.join(map(str, QUARTILES.values()))})"}
+        return {
+            **_moments(field),
+            "distinct_count": distinct_count.format(**blanks),
+            "quartiles": quartiles.format(**blanks) if _is_numeric(field) else "CAST(NULL AS ARRAY<DOUBLE>)",
+        }
+
+    return statistics
+
+
+_SKETCHED = _moments_and(
+    f"hll_sketch_estimate(hll_sketch_agg(nvl2({{name}}, xxhash64({{name}}), NULL), {SKETCH_LOG_REGISTERS}))",
+    f"percentile_approx(double({{name}}), {{levels}}, {QUANTILE_ACCURACY})",
+)
+# The hash takes all zeros, and all NaNs, for one value.
+_GATHERED = _moments_and(
+    "bigint(size(collect_set(nvl2({name}, xxhash64({name}), NULL))))", "percentile(double({name}), {levels})"
+)
 
 
 def _cell(ordinal: int, field: StructField) -> str:
@@ -108,15 +126,17 @@ def profile_columns(df: DataFrame, *, exact: bool = False) -> DataFrame:
     """Counts, extremes, mean, sample deviation, distinct values and quartiles of each column, in order.
 
     By default the distinct count and the quartiles come from fixed-size sketches and the table is scanned
-    once. With `exact` they are exact, at the price of a second scan and a shuffle of the distinct values.
+    once. With `exact` they are exact, at the price of a second scan and a shuffle of the distinct values,
+    unless the table turns out to have so few rows that one aggregate can hold them.
     """
-    if exact:
+    few = copy_if_few(df) if exact else None
+    if exact and few is None:
         # The distribution has at most one row per column.
         profile = _describe(df, _moments).join(F.broadcast(_exact_distribution(df)), "ordinal", "left")
         profile = profile.fillna({"distinct_count": 0})
     else:
         quartiles = {name: F.get("quartiles", index) for index, name in enumerate(QUARTILES)}
-        profile = _describe(df, _moments_and_sketches).withColumns(quartiles)
+        profile = (_describe(few, _GATHERED) if exact else _describe(df, _SKETCHED)).withColumns(quartiles)
     return profile.orderBy("ordinal").select(*PROFILE_COLUMNS)
 
 
@@ -150,6 +170,16 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def audit_groups(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Control totals per table, group and numeric column: the group's rows, their non-null values and their sum."""
+
+    def audit(name: str, table: DataFrame) -> DataFrame:
+        numbers = table.selectExpr(*keys, *(quoted(field.name) for field in table.schema if _is_numeric(field)))
+        return _describe(numbers, _totals, keys).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(audit(name, table) for name, table in tables.items()).drop("ordinal", "column_type")
+
+
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each table."""
     return union_all(

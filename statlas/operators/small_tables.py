@@ -4,11 +4,14 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from statlas.errors import TooManyRowsError
 
+FEW_ROWS = 1000
+
 
 def collect_small(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that must be small. A larger table is an error; it is never cut short."""
@@ -23,3 +26,15 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def copy_if_few(df: DataFrame) -> DataFrame | None:
+    """A local copy of a table of at most `FEW_ROWS`, or None for a larger one."""
+    rows = df.take(FEW_ROWS + 1)
+    return local_table(df.sparkSession, rows, df.schema.toNullable().toDDL()) if len(rows) <= FEW_ROWS else None
+
+
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    """Have a table broadcast if a look at it finds few rows. Spark can only guess the size of a filter or aggregate."""
+    few = copy_if_few(df)
+    return df if few is None else F.broadcast(few)

@@ -6,13 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlas.functions.values import safe_ratio
+from statlas.functions.values import all_present, safe_ratio
 from statlas.operators.columns import union_all
+from statlas.operators.joins import lookup
 from statlas.operators.ordering import with_neighbour
 from statlas.operators.profiling import summarize
 from statlas.operators.quantiles import aggregate_with_quantiles
 from statlas.operators.selection import ascending, top_k
-from statlas.schema import PANEL_TABLE, SURVEY_TABLE
+from statlas.operators.small_tables import FEW_ROWS, local_table
+from statlas.schema import PANEL_TABLE, SURVEY_KEY, SURVEY_TABLE
 from statlas.sources.workspace import checkpoint
 
 TREND_REGION = "Latin America & Caribbean"
@@ -35,18 +37,23 @@ def regional_inequality(surveys: DataFrame, panel: DataFrame) -> DataFrame:
     The means are defined over all pairs of an estimate and a panel row of the same country. The pairs are
     never formed: both sides are reduced to one row per country, whose panel years become a weight.
     """
+    return weighted_inequality(surveys, panel.groupBy("country_code", "region_code", "region_name").count())
+
+
+def weighted_inequality(surveys: DataFrame, panel_years: DataFrame) -> DataFrame:
+    """`regional_inequality` from each country's geography and the `count` of its panel rows."""
     measures = ("gini", "poverty_line")
     totals = surveys.groupBy("country_code").agg(
         *(F.sum(name).alias(f"{name}_sum") for name in measures),
         *(F.count(name).alias(f"{name}_count") for name in measures),
     )
-    panel_years = panel.where("region_code IS NOT NULL").groupBy("country_code", "region_name").count()
+    weights = panel_years.where("region_code IS NOT NULL")
 
     def weighted_mean(name: str) -> Column:
         total, count = (F.sum(F.col("count") * F.col(f"{name}_{part}")) for part in ("sum", "count"))
         return safe_ratio(total, count).alias(f"average_{name}")
 
-    by_region = totals.join(panel_years, "country_code").groupBy("region_name").agg(*map(weighted_mean, measures))
+    by_region = totals.join(weights, "country_code").groupBy("region_name").agg(*map(weighted_mean, measures))
     return by_region.orderBy(F.desc_nulls_last("average_gini"), *ascending("region_name"))
 
 
@@ -74,6 +81,23 @@ def decile_ratio_leaders(poverty_surveys: DataFrame, k: int = LEADER_COUNT) -> D
     return top_k(ratios, "top_to_bottom_ratio", k, labels)
 
 
+def leading_estimates(surveys: DataFrame, k: int = LEADER_COUNT) -> DataFrame:
+    """The cleaned estimates that can be among the `decile_ratio_leaders`, with their survey key's outer deciles.
+
+    Every key has an estimate, so only the keys down to the `k`-th ratio matter, with all that tie there. They are
+    broadcast, unless the ties go on beyond a few rows.
+    """
+    means = (F.avg(name).alias(name) for name in ("decile1", "decile10"))
+    keys = surveys.where(all_present(SURVEY_KEY)).groupBy(*SURVEY_KEY).agg(*means)
+    rated = keys.withColumn("ratio", safe_ratio(F.col("decile10"), F.col("decile1"))).where("ratio IS NOT NULL")
+    best = top_k(rated, "ratio", k + FEW_ROWS).collect()
+    lowest = best[:k][-1].ratio if best[:k] else None
+    if len(best) < k + FEW_ROWS or (lowest is not None and best[-1].ratio < lowest):
+        rated = F.broadcast(local_table(surveys.sparkSession, best, rated.schema.toDDL()))
+    estimates = surveys.select(*SURVEY_KEY, "poverty_line")
+    return lookup(estimates, rated.where(F.col("ratio") >= lowest), SURVEY_KEY, "inner")
+
+
 def regional_snapshot(panel: DataFrame, year: int = SNAPSHOT_YEAR) -> DataFrame:
     """Per region in one year: its countries, their mean and exact median GDP, and the female labour share."""
     countries = checkpoint(panel.where(F.col("year") == year).select("region_name", "gdp", "labor_force_fem"))
@@ -90,7 +114,7 @@ def regional_snapshot(panel: DataFrame, year: int = SNAPSHOT_YEAR) -> DataFrame:
 
 def regional_snapshot_profile(panel: DataFrame, year: int = SNAPSHOT_YEAR) -> DataFrame:
     """Exact statistics of each column of `regional_snapshot`, which show how far the regions differ."""
-    return summarize(checkpoint(regional_snapshot(panel, year)), exact=True)
+    return summarize(regional_snapshot(panel, year), exact=True)
 
 
 class Analysis(NamedTuple):

@@ -7,11 +7,14 @@ file order decides; `order` names the columns that give that order.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statlas.operators.columns import blank_to_null, require_columns
 from statlas.operators.joins import lookup
 from statlas.operators.selection import first_per_key
+from statlas.operators.small_tables import broadcast_if_few
 from statlas.schema import GEOGRAPHY
+from statlas.sources.workspace import stage
 
 FILE_ORDER = ("row_id",)
 
@@ -22,15 +25,25 @@ def places(raw_surveys: DataFrame) -> DataFrame:
     return blank_to_null(require_columns(raw_surveys, columns, "raw_surveys").select(*columns))
 
 
+def _variants(surveys: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The distinct values of some columns, each with its first place in the extract if that is one number.
+
+    Unlike the choice of a whole first row, this is a hash aggregate, so the survey rows are not sorted.
+    """
+    if len(order) > 1:
+        return surveys.select(*columns, *order)
+    return surveys.groupBy(*columns).agg(F.min(*order).alias(*order))
+
+
 def regions(surveys: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """One name per region code; the rows without a code count as one region."""
-    rows = surveys.select("region_code", "region_name", *order)
+    rows = _variants(surveys, ["region_code", "region_name"], order)
     return first_per_key(rows, ["region_code"], order).drop(*order)
 
 
 def countries(surveys: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """One region and name per country code; the rows without a code count as one country."""
-    rows = surveys.select("region_code", "country_name", "country_code", *order)
+    rows = _variants(surveys, ["region_code", "country_name", "country_code"], order)
     return first_per_key(rows, ["country_code"], order).drop(*order)
 
 
@@ -41,8 +54,11 @@ def combine(country_table: DataFrame, region_table: DataFrame) -> DataFrame:
 
 
 def from_surveys(surveys: DataFrame) -> DataFrame:
-    """The lookup table of `combine`, straight from the cleaned surveys or their `places`."""
-    return combine(countries(surveys), regions(surveys))
+    """The lookup table of `combine`, from one scan of the cleaned surveys or their `places`."""
+    variants = stage(_variants(surveys, ["country_code", *GEOGRAPHY], FILE_ORDER))
+    country_table = first_per_key(variants.drop("region_name"), ["country_code"], FILE_ORDER)
+    region_table = first_per_key(variants.drop("country_code", "country_name"), ["region_code"], FILE_ORDER)
+    return combine(country_table, broadcast_if_few(region_table.drop(*FILE_ORDER)))
 
 
 def attach(facts: DataFrame, geography: DataFrame) -> DataFrame:

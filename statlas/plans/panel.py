@@ -38,6 +38,13 @@ def from_extract(extract: DataFrame, catalog: Catalog, geography: DataFrame) ->
     return _one_row_per_year(located, ["country_code", *GEOGRAPHY], catalog.measures)
 
 
+def year_counts(extract: DataFrame, geography: DataFrame) -> DataFrame:
+    """Each country of the panel with its geography and the `count` of its rows, without building them."""
+    has_value = [f"int(count({name}) > 0)" for name in indicators.year_columns(extract)]
+    counts = extract.groupBy("country_code").agg(F.expr(" + ".join(["0L", *has_value])).alias("count"))
+    return counts.where("count > 0").join(geography, "country_code")
+
+
 def pivot_discovered(extract: DataFrame) -> DataFrame:
     """One row per country and year, with a column of means for every indicator code in the extract.
 

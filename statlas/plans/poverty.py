@@ -51,16 +51,17 @@ def regional_rates(
     figures = usable.select(*country_line, "survey_year", "row_id", "headcount", "reporting_pop")
     issued = last_per_key(figures, [*country_line, "survey_year"], ["row_id"])
     standing = carry_forward(attach(issued, geography), country_line, "survey_year", max_age, "year")
-    totals = (
+    poor_people = F.sum(F.col("headcount") * F.col("reporting_pop"))
+    return (
         standing.where(F.col("year").between(years[0], years[-1]))
         .groupBy("region_name", "year", "poverty_line")
         .agg(
             F.count("*").alias("country_count"),
             F.try_sum("reporting_pop").alias("population"),
-            F.sum(F.col("headcount") * F.col("reporting_pop")).alias("poor_people"),
+            poor_people.alias("poor_people"),
+            safe_ratio(poor_people, F.sum(F.col("reporting_pop").cast("double"))).alias("poverty_rate"),
         )
     )
-    return totals.withColumn("poverty_rate", safe_ratio(F.col("poor_people"), F.col("population")))
 
 
 def inequality_measures(wide_deciles: DataFrame) -> DataFrame:

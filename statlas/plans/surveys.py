@@ -1,16 +1,18 @@
 """From the raw survey extract to the survey and decile entities and the wide survey table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlas.functions.values import all_present, any_present, truncate
-from statlas.operators.columns import blank_to_null, drop_columns, move_to_front, require_columns, union_all
+from statlas.functions.values import all_present, any_present, first_number, truncate
+from statlas.operators.columns import blank_to_null, drop_columns, move_to_front, require_columns
 from statlas.operators.joins import lookup
 from statlas.operators.ordering import with_place
-from statlas.operators.reshape import pivot_mean
+from statlas.operators.reshape import pivot_mean, unpivot_columns
 from statlas.operators.screening import Screened
 from statlas.operators.selection import ascending
-from statlas.plans.geography import attach
+from statlas.plans.geography import FILE_ORDER, attach
 from statlas.schema import DECILES, ESTIMATE_KEY, GEOGRAPHY, SURVEY_KEY
 
 # Columns that arrive with fractions, and the integer types they are truncated to.
@@ -58,6 +60,9 @@ LEADING_COLUMNS = ("country_code", "survey_year", *GEOGRAPHY)
 
 ESTIMATE_FIGURES = ("headcount", "poverty_gap", "poverty_severity", "gini", "reporting_pop")
 
+# Spark numbers files with five digits, so beyond this many their names no longer sort in their order.
+MAX_ORDERED_FILES = 100_000
+
 
 def clean(raw_surveys: DataFrame) -> DataFrame:
     """Make years and populations whole, drop unused columns and pass the rest through.
@@ -74,14 +79,17 @@ def survey_entity(surveys: DataFrame) -> DataFrame:
     return surveys.select(*ENTITY_COLUMNS)
 
 
-def decile_entity(surveys: DataFrame) -> DataFrame:
+def decile_entity(surveys: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Ten rows per estimate, one per welfare share, in order of decile number.
 
-    Nothing is sorted or shuffled: the deciles are read one after the other, each as one column of `surveys`.
-    That keeps their order for a table that comes straight from storage, as the cleaned surveys do.
+    A sort on ten values would use ten tasks, so each decile is spread by a hash of the estimate's place in `order`.
     """
-    shares = surveys.select(*SURVEY_KEY, *DECILES)
-    return union_all(shares.selectExpr(*SURVEY_KEY, f"'{name}' AS name", f"{name} AS value") for name in DECILES)
+    placed = surveys.withColumn("_spread", F.hash(*order))
+    shares = unpivot_columns(placed, [*SURVEY_KEY, "_spread"], dict(zip(DECILES, DECILES)), "name", "value")
+    too_many = int(surveys.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_FILES
+    division = [MAX_ORDERED_FILES, "_number", "_spread"] if too_many else ["_number", "_spread"]
+    ranges = shares.withColumn("_number", first_number(F.col("name"))).repartitionByRange(*division)
+    return ranges.sortWithinPartitions("_number").drop("_number", "_spread")
 
 
 def widen_deciles(deciles: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from statlas.jobs import panel_analyses, poverty_analyses
 from statlas.jobs.support import Inputs
+from statlas.operators import small_tables
 from statlas.operators.joins import lookup, semi_join
-from statlas.plans import timeseries
+from statlas.plans import surveys, timeseries
 from statlas.sources.warehouse import Warehouse
-from tests.comparison import final_plan
+from tests.comparison import assert_matches_sql, final_plan
 
 # Thresholds scaled down so that a few megabytes behave like terabytes.
 AS_IF_LARGE = {
@@ -65,6 +66,44 @@ def test_series_analyses_need_no_shuffle_after_the_means(spark, small_dir, analy
     assert not re.search("Window|Sort |Python", plan)
 
 
+def scans_and_shuffles(plan: str) -> tuple[int, int]:
+    return plan.count("FileScan"), len(re.findall(r"- Exchange (hash|range)partitioning", plan))
+
+
+def test_geography_is_one_shuffle_of_its_variants_and_never_one_by_region(spark, small_dir, settings):
+    with settings(AS_IF_LARGE):
+        plan = final_plan(Inputs(spark, small_dir).geography)
+    assert scans_and_shuffles(plan) == (1, 1) and "raw_surveys" not in plan
+
+
+def test_more_regions_than_may_be_broadcast_give_the_same_results(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(small_tables, "FEW_ROWS", 2)
+    assert_matches_sql(panel_analyses.regional_snapshot_profile(spark, odd_dir), odd_dir, "regional_snapshot_profile")
+
+
+def test_the_trend_picks_its_countries_before_it_aggregates_their_series(spark, small_dir, settings):
+    with settings(AS_IF_LARGE):
+        plan = final_plan(panel_analyses.regional_trend(spark, small_dir))
+    assert plan.index("partial_avg(y2011") < plan.index("LeftSemi")
+
+
+def test_the_leaders_are_chosen_without_shuffling_estimates(spark, small_dir, settings):
+    with settings(AS_IF_LARGE):
+        plan = final_plan(poverty_analyses.decile_ratio_leaders(spark, small_dir))
+    assert scans_and_shuffles(plan)[0] == 2
+    assert not re.search(r"hashpartitioning\(.*survey_year", plan)
+
+
+def test_the_deciles_take_one_scan_and_one_shuffle_into_ordered_files(spark, small_dir, settings, monkeypatch):
+    monkeypatch.setattr(surveys, "MAX_ORDERED_FILES", 30)
+    with settings(AS_IF_LARGE):
+        deciles = surveys.decile_entity(Inputs(spark, small_dir).surveys).withColumn("file", F.spark_partition_id())
+        assert scans_and_shuffles(final_plan(deciles)) == (1, 1)
+    rows = deciles.collect()
+    assert rows == sorted(rows, key=lambda row: int(row["name"].removeprefix("decile")))
+    assert len({row.file for row in rows}) == 30
+
+
 def test_top_k_does_not_sort_the_table(spark, small_dir):
     plan = final_plan(poverty_analyses.decile_ratio_leaders(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
