@@ -17,10 +17,15 @@ from statlas.sources.tables import write_table
 
 
 def _rebuild(
-    spark: SparkSession, survey_csv: str, indicator_csv: str, output_dir: str, by_header: bool = False
+    spark: SparkSession,
+    survey_csv: str,
+    indicator_csv: str,
+    output_dir: str,
+    by_header: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Build all tables and analyses from two CSV files or folders, resuming a stopped run."""
-    warehouse = rebuild(spark, survey_csv, indicator_csv, output_dir, by_header=by_header)
+    warehouse = rebuild(spark, survey_csv, indicator_csv, output_dir, by_header=by_header, multi_line=multi_line)
     return table_shapes({name: warehouse.table(name) for name in warehouse.names()})
 
 
@@ -29,6 +34,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "import": import_csv,
     "assemble": handover.assemble,
     "load": handover.load,
+    "load-csv": handover.load_csv,
     "report": handover.report,
     "sql": handover.sql,
     **JOBS,

@@ -21,6 +21,10 @@ _FORMATS = {
 # A quoted field with inner quotes doubled, a bare field or an empty one. The possessive quantifiers keep
 # matching linear and off the stack, however long the field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+
+# One bit for each kind of value that type inference can meet in a column.
+_INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
 
 
 def _unquote(field: Column) -> Column:
@@ -36,6 +40,11 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(raw_fields, _unquote))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """True if the line's last field opens a quote and does not close it."""
+    return line.rlike(rf'\A(?:(?:{_OPENED}"[^,]*+|[^",][^,]*+|),)*+{_OPENED}\z')
+
+
 def split_header(line: Column) -> Column:
     """The fields of a file's first line, which may start with a byte order mark."""
     return split_fields(F.regexp_replace(line, "\\A\ufeff", ""))
@@ -63,3 +72,24 @@ def read_field(field: Column, data_type: str) -> Column:
     if data_type == "string":
         return F.when(field != "", field)
     return F.when(~is_missing(field), field.try_cast(data_type))
+
+
+def kinds_of(field: Column) -> Column:
+    """An aggregate of the kinds of value among some fields, for `narrowest_type`. Missing ones do not count."""
+    kind = (
+        F.when(fits_type(field, "bigint"), _INTEGER)
+        .when(fits_type(field, "double"), _DECIMAL)
+        .when(fits_type(field, "boolean"), _BOOLEAN)
+        .when(~is_missing(field), _TEXT)
+    )
+    return F.bit_or(kind)
+
+
+def narrowest_type(kinds: Column) -> Column:
+    """The first of bigint, double, boolean and string that fits all these kinds; string if there are none."""
+    return (
+        F.when(kinds == _INTEGER, "bigint")
+        .when(kinds.isin(_DECIMAL, _INTEGER | _DECIMAL), "double")
+        .when(kinds == _BOOLEAN, "boolean")
+        .otherwise("string")
+    )

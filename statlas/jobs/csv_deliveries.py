@@ -1,15 +1,17 @@
 """Jobs that read, inspect and export CSV.
 
 The raw deliveries are looked for in the input folder, either as tables of lines (`survey_csv_lines.parquet`,
-`indicator_csv_lines.parquet`) or as folders of CSV files (`survey_csv`, `indicator_csv`).
+`indicator_csv_lines.parquet`) or as folders of CSV files (`survey_csv`, `indicator_csv`). A record is one line,
+unless a job is told with `multi_line` that quoted fields may hold line breaks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlas.jobs.support import Outputs, concurrently
+from statlas.jobs import handover
+from statlas.jobs.support import Inputs, Outputs, concurrently
 from statlas.operators.columns import union_all
-from statlas.plans import ingest
+from statlas.plans import ingest, reconciliation
 from statlas.sources.csv_files import export_csv
 from statlas.sources.csv_lines import find_delivery, read_lines
 from statlas.sources.tables import read_table, spread, write_table
@@ -21,36 +23,40 @@ SOURCES = {
 }
 
 
-def _lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return spread(read_lines(spark, find_delivery(spark, data_dir, SOURCES[source][0])))
+def _lines(spark: SparkSession, data_dir: str, source: str, multi_line: bool = False) -> DataFrame:
+    return spread(read_lines(spark, find_delivery(spark, data_dir, SOURCES[source][0]), multi_line))
 
 
 def _stack_by(label: str, tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
-def _read(spark: SparkSession, data_dir: str, output_dir: str | None, source: str) -> DataFrame:
-    accepted, rejected = SOURCES[source][1](_lines(spark, data_dir, source))
+def _read(spark: SparkSession, data_dir: str, output_dir: str | None, source: str, multi_line: bool) -> DataFrame:
+    accepted, rejected = SOURCES[source][1](_lines(spark, data_dir, source, multi_line))
     write_table(rejected, Outputs(spark, output_dir).path(f"rejected_{source}"))
     return accepted
 
 
-def read_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_survey_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Typed rows from the survey CSV files; lines that cannot be read are set aside.
 
     Each row keeps its file name and line number. A line is rejected whole for an open quote, a wrong number of
     fields or a value that does not fit its type.
     """
-    return _read(spark, data_dir, output_dir, "surveys")
+    return _read(spark, data_dir, output_dir, "surveys", multi_line)
 
 
-def read_indicator_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_indicator_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Typed long rows from indicator CSV files with differing year columns; bad lines are set aside.
 
     There is one row per line and year of that file's header, for all indicator codes, with the file name and line
     number.
     """
-    return _read(spark, data_dir, output_dir, "indicators")
+    return _read(spark, data_dir, output_dir, "indicators", multi_line)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,6 +78,35 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack_by("source", {source: ingest.infer_types(_lines(spark, data_dir, source)) for source in SOURCES})
 
 
+def load_inferred_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Load both deliveries as they are into named tables with inferred types, and return control totals.
+
+    This makes a delivery available to SQL, as `survey_delivery` and `indicator_delivery`, before anybody has
+    declared its columns. The totals are taken from the stored tables, one row per column.
+    """
+    root = Outputs(spark, output_dir).root
+
+    def load(kind: str) -> DataFrame:
+        path = find_delivery(spark, data_dir, f"{kind}_csv")
+        return handover.load_csv(spark, path, f"{kind}_delivery", root, multi_line)
+
+    return union_all(concurrently(spark, load, ["survey", "indicator"]).values())
+
+
+def diff_indicator_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """The values that the indicator CSV delivery would add to, change in or remove from the extract in use.
+
+    Only cells that the delivery mentions are compared, so series or years that it leaves out remove nothing. Nor do
+    unreadable lines, which are set aside.
+    """
+    delivered = _read(spark, data_dir, output_dir, "indicators", multi_line)
+    return reconciliation.delivery_changes(Inputs(spark, data_dir).extract(), delivered)
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the indicator extract with minimal and with full quoting, and read both copies back.
 

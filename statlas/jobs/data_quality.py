@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statlas.jobs.support import Inputs
 from statlas.operators.columns import blank_to_null
 from statlas.operators.profiling import profile_columns
-from statlas.plans import quality, regional, timeseries
+from statlas.plans import quality, reconciliation, regional, timeseries
 from statlas.sources.tables import spread
 
 
@@ -55,6 +55,16 @@ def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_coverage(inputs.extract(), inputs.surveys, inputs.catalog.codes)
 
 
+def link_unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surveyed country that is probably meant by each indicator series whose code is miswritten or missing.
+
+    Such series drop out of the panel. Each spelling is listed with its number of rows, so that the largest losses
+    can be repaired first.
+    """
+    inputs = Inputs(spark, data_dir)
+    return reconciliation.country_links(inputs.extract(), inputs.surveyed)
+
+
 def indicator_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each region's surveyed countries that report each indicator in each year.
 

@@ -1,7 +1,8 @@
 """Steps that continue from the tables in an output folder instead of from the raw extracts.
 
 They serve when those tables were corrected by hand or delivered by someone else. Each table is a folder of CSV
-files, or a single file with the ending `.csv`, under the name that the jobs give it.
+files, or a single file with the ending `.csv`, under the name that the jobs give it. Columns are found by their
+header. If no quoted field holds a line break, `single_line` lets many tasks share a large file.
 """
 
 import logging
@@ -9,18 +10,22 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statlas.catalog import STANDARD_CATALOG, Catalog
 from statlas.errors import MissingInputError
 from statlas.jobs.support import Outputs, concurrently
-from statlas.operators.columns import require_columns
+from statlas.operators.columns import move_to_front, require_columns
 from statlas.operators.ordering import with_place
-from statlas.operators.profiling import audit_tables, table_shapes
-from statlas.plans import analyses, geography, layouts, panel, surveys
+from statlas.operators.profiling import AUDIT_SCHEMA, audit_groups, audit_tables
+from statlas.operators.small_tables import local_table
+from statlas.plans import analyses, geography, ingest, layouts, panel, surveys
 from statlas.plans.analyses import STANDARD_ANALYSES
-from statlas.schema import PANEL_TABLE, SURVEY_TABLE
+from statlas.schema import GEOGRAPHY, PANEL_TABLE, SURVEY_TABLE
 from statlas.sources import filesystem
-from statlas.sources.csv_files import export_csv, read_csv, write_csv
+from statlas.sources.csv_files import export_csv, infer_schema, read_csv, write_csv
+from statlas.sources.csv_lines import read_lines
+from statlas.sources.tables import spread, write_table
 from statlas.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -28,14 +33,31 @@ logger = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
-def _read(outputs: Outputs, catalog: Catalog, name: str) -> DataFrame:
-    schema = layouts.schema_of(layouts.table_columns(catalog)[name])
+def _locate(outputs: Outputs, name: str) -> str:
     for path in (outputs.path(name), outputs.path(f"{name}.csv")):
         if filesystem.exists(outputs.spark, path):
-            return read_csv(outputs.spark, path, schema)
+            return path
     raise MissingInputError(f"table {name} not found in {outputs.root}")
 
 
+def _read(outputs: Outputs, catalog: Catalog, multi_line: bool, name: str) -> DataFrame:
+    """A table's usual columns, null where it lacks one that is not a key, and then any others with inferred types."""
+    path, usual = _locate(outputs, name), layouts.types_of(layouts.table_columns(catalog)[name])
+    schema = infer_schema(outputs.spark, path, usual, multi_line=multi_line)
+    rows = read_csv(outputs.spark, path, schema, multi_line=multi_line)
+    require_columns(rows, layouts.key_columns(name), name)
+    if lacking := {column: F.lit(None).cast(kind) for column, kind in usual.items() if column not in rows.columns}:
+        logger.warning("%s has no column %s", name, ", ".join(lacking))
+    return move_to_front(rows.withColumns(lacking), list(usual))
+
+
+def _store(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
+    outputs.store(name, rows)
+    stored = outputs.warehouse.table(name)
+    logger.info("first rows of %s:\n%s", name, "\n".join(map(str, stored.take(PREVIEW_ROWS))))
+    return stored
+
+
 def wide_tables(entities: Mapping[str, DataFrame], catalog: Catalog) -> dict[str, DataFrame]:
     """The two wide tables from the eleven entity tables."""
     places = geography.combine(entities["countries"], entities["regions"])
@@ -45,25 +67,46 @@ def wide_tables(entities: Mapping[str, DataFrame], catalog: Catalog) -> dict[str
     }
 
 
-def assemble(spark: SparkSession, output_dir: str, *, catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
-    """Build the two wide CSV tables from the eleven entity tables in a folder, and return their sizes."""
-    outputs = Outputs(spark, output_dir)
-    tables = wide_tables({name: _read(outputs, catalog, name) for name in layouts.ENTITIES}, catalog)
-    return table_shapes(concurrently(spark, lambda name: export_csv(tables[name], outputs.path(name)), tables))
+def assemble(
+    spark: SparkSession, output_dir: str, single_line: bool = False, *, catalog: Catalog = STANDARD_CATALOG
+) -> DataFrame:
+    """Build the two wide CSV tables from the eleven entity tables in a folder, and return control totals by country.
 
+    Each table's size is logged. The totals are taken from the files as read back, one row per numeric column.
+    """
+    outputs, columns = Outputs(spark, output_dir), layouts.table_columns(catalog)
+    delivered = concurrently(spark, partial(_read, outputs, catalog, not single_line), layouts.ENTITIES)
+    tables = wide_tables({name: rows.select(*columns[name]) for name, rows in delivered.items()}, catalog)
+    written = concurrently(spark, lambda name: export_csv(tables[name], outputs.path(name)), tables)
+    totals = audit_groups(written, ["country_code", *GEOGRAPHY])
+    return move_to_front(totals, ["table_name", "country_code", "column_name"])
 
-def load(spark: SparkSession, output_dir: str, *, catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
-    """Load the two wide CSV tables in a folder into named tables, log their first rows and return control totals."""
+
+def load(
+    spark: SparkSession, output_dir: str, single_line: bool = False, *, catalog: Catalog = STANDARD_CATALOG
+) -> DataFrame:
+    """Load the two wide CSV tables in a folder into named tables, log their first rows and return control totals.
+
+    Extra columns are kept, with inferred types.
+    """
     outputs = Outputs(spark, output_dir)
-    tables = {name: _read(outputs, catalog, name) for name in (PANEL_TABLE, SURVEY_TABLE)}
+    tables = {name: _read(outputs, catalog, not single_line, name) for name in (PANEL_TABLE, SURVEY_TABLE)}
+    return checkpoint(audit_tables(concurrently(spark, lambda name: _store(outputs, name, tables[name]), tables)))
 
-    def load_table(name: str) -> DataFrame:
-        outputs.store(name, tables[name])
-        stored = outputs.warehouse.table(name)
-        logger.info("first rows of %s:\n%s", name, "\n".join(map(str, stored.take(PREVIEW_ROWS))))
-        return stored
 
-    return checkpoint(audit_tables(concurrently(spark, load_table, tables)))
+def load_csv(spark: SparkSession, path: str, table: str, output_dir: str, multi_line: bool = False) -> DataFrame:
+    """Load any CSV file or folder into a named table with inferred types, log its first rows and return totals.
+
+    The files may differ in their columns; see `ingest.parse_inferred`. Lines that do not fit their header are set
+    aside in `rejected_<table>`. A delivery without any header stores nothing and has no totals.
+    """
+    outputs = Outputs(spark, output_dir)
+    rows, rejected = ingest.parse_inferred(spread(read_lines(spark, path, multi_line)))
+    write_table(rejected, outputs.path(f"rejected_{table}"))
+    if not rows.columns:
+        logger.warning("%s has no header, so the table %s is left as it was", path, table)
+        return local_table(spark, [], AUDIT_SCHEMA)
+    return audit_tables({table: _store(outputs, table, rows)})
 
 
 def deliver_analysis(outputs: Outputs, name: str) -> DataFrame:

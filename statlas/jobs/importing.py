@@ -26,13 +26,18 @@ def _indicator_extract(long_rows: DataFrame, years: list[int]) -> DataFrame:
 
 
 def import_csv(
-    spark: SparkSession, survey_csv: str, indicator_csv: str, data_dir: str, by_header: bool = False
+    spark: SparkSession,
+    survey_csv: str,
+    indicator_csv: str,
+    data_dir: str,
+    by_header: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Write two CSV deliveries and the standard catalog to a new folder of input tables, and return their sizes.
 
     Lines that cannot be read are written beside them. Tables that already exist are not replaced.
     """
-    survey_lines, indicator_lines = read_lines(spark, survey_csv), read_lines(spark, indicator_csv)
+    survey_lines, indicator_lines = (read_lines(spark, path, multi_line) for path in (survey_csv, indicator_csv))
     years = ingest.delivered_years(indicator_lines)
     if not years:
         raise MissingColumnError(f"{indicator_csv} has no column headed by a year")

@@ -71,21 +71,21 @@ def _set_aside(stages: _Stages, name: str, parse: Callable[[], Screened]) -> Non
         logger.warning("%d unreadable lines are set aside in the table %s", count, name)
 
 
-def _survey_entities(stages: _Stages, survey_csv: str, by_header: bool) -> dict[str, DataFrame]:
-    parse = cache(lambda: ingest.parse_surveys(spread(read_lines(stages.spark, survey_csv)), by_header))
+def _survey_entities(stages: _Stages, survey_csv: str, by_header: bool, multi_line: bool) -> dict[str, DataFrame]:
+    parse = cache(lambda: ingest.parse_surveys(spread(read_lines(stages.spark, survey_csv, multi_line)), by_header))
     _set_aside(stages, "rejected_surveys", parse)
     cleaned = stages.table("surveys_clean", lambda: surveys.clean(parse().accepted))
     builders = {
         "regions": lambda: geography.regions(cleaned, LINE_ORDER),
         "countries": lambda: geography.countries(cleaned, LINE_ORDER),
         "surveys": lambda: surveys.survey_entity(cleaned),
-        "deciles": lambda: surveys.decile_entity(cleaned),
+        "deciles": lambda: surveys.decile_entity(cleaned, LINE_ORDER),
     }
     return concurrently(stages.spark, lambda name: stages.table(name, builders[name]), builders)
 
 
-def _long_indicators(stages: _Stages, indicator_csv: str, catalog: Catalog) -> DataFrame:
-    parse = cache(lambda: ingest.parse_indicators(spread(read_lines(stages.spark, indicator_csv))))
+def _long_indicators(stages: _Stages, indicator_csv: str, catalog: Catalog, multi_line: bool) -> DataFrame:
+    parse = cache(lambda: ingest.parse_indicators(spread(read_lines(stages.spark, indicator_csv, multi_line))))
     _set_aside(stages, "rejected_indicators", parse)
     return stages.table("indicators_long", lambda: indicators.catalogued(parse().accepted, catalog).drop(*LINE_ORDER))
 
@@ -119,18 +119,20 @@ def rebuild(
     output_dir: str,
     catalog: Catalog = STANDARD_CATALOG,
     by_header: bool = False,
+    multi_line: bool = False,
 ) -> Warehouse:
     """Build, or finish building, all tables and analyses from two deliveries, and return the warehouse.
 
     A delivery is a CSV file, a folder of them or a Parquet table of their lines; for `by_header` see
-    `ingest.parse_surveys`. Below `output_dir`, `tables` gets the cleaned inputs, the rejected lines and the
-    eleven entities, `warehouse` the named tables, and `analyses` the five results as CSV.
+    `ingest.parse_surveys`, and for `multi_line` see `read_lines`. Below `output_dir`, `tables` gets the cleaned
+    inputs, the rejected lines and the eleven entities, `warehouse` the named tables, and `analyses` the five
+    results as CSV.
     """
     outputs = Outputs(spark, output_dir)
-    stages = _Stages(outputs, _fingerprint(spark, [survey_csv, indicator_csv], [*catalog, by_header]))
+    stages = _Stages(outputs, _fingerprint(spark, [survey_csv, indicator_csv], [*catalog, by_header, multi_line]))
     branches = {
-        "surveys": lambda: _survey_entities(stages, survey_csv, by_header),
-        "indicators": lambda: _long_indicators(stages, indicator_csv, catalog),
+        "surveys": lambda: _survey_entities(stages, survey_csv, by_header, multi_line),
+        "indicators": lambda: _long_indicators(stages, indicator_csv, catalog, multi_line),
     }
     entities, long_rows = concurrently(spark, lambda name: branches[name](), branches).values()
     entities |= _topic_entities(stages, long_rows, entities["countries"], catalog)

@@ -7,19 +7,26 @@ accepted whole or rejected as `bad_shape` (open quote, wrong field count, no hea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlas.functions.csv_text import fits_type, is_missing, is_readable, read_field, split_fields, split_header
+from statlas.functions.csv_text import (
+    is_missing,
+    is_readable,
+    kinds_of,
+    narrowest_type,
+    read_field,
+    split_fields,
+    split_header,
+)
 from statlas.functions.values import any_of, evaluated_once
 from statlas.operators.joins import lookup
 from statlas.operators.screening import Screened
 from statlas.operators.selection import first_per_key
+from statlas.operators.small_tables import collect_small
 from statlas.schema import SERIES_LABELS, SURVEY_FIELDS
 from statlas.sources.workspace import stage
 
 LINE_ORDER = ("file_name", "line_no")
 REJECT_COLUMNS = (*LINE_ORDER, "reason", "line_text")
-
-# One bit for each kind of value that type inference can meet in a column.
-_INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
+MAX_COLUMNS = 10_000
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -42,9 +49,12 @@ def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _screen(split_lines: DataFrame, width: Column, has_bad_value: Column) -> Screened:
+    """Judge every line once. Only the fields of accepted lines and the text of rejected ones are kept."""
     has_shape = F.coalesce(F.array_size("fields") == width, F.lit(False))
     reason = F.when(~has_shape, "bad_shape").when(has_bad_value, "bad_value")
-    accepted, rejected = Screened.by_reason(split_lines.withColumn("reason", reason))
+    is_good = F.isnull("reason")
+    kept = {"fields": F.when(is_good, F.col("fields")), "line_text": F.when(~is_good, F.col("line_text"))}
+    accepted, rejected = Screened.by_reason(stage(split_lines.withColumn("reason", reason).withColumns(kept)))
     return Screened(accepted, rejected.select(*REJECT_COLUMNS))
 
 
@@ -116,29 +126,48 @@ def infer_types(lines: DataFrame) -> DataFrame:
     width fall away in a join of summaries and the lines themselves are never shuffled.
     """
     keys = ["file_name", "width", "index"]
-    field, kinds = F.col("field"), F.col("kinds")
-    kind = (
-        F.when(fits_type(field, "bigint"), _INTEGER)
-        .when(fits_type(field, "double"), _DECIMAL)
-        .when(fits_type(field, "boolean"), _BOOLEAN)
-        .otherwise(_TEXT)
-    )
+    field = F.col("field")
 
     def each_field(df: DataFrame, array: str) -> DataFrame:
         return df.select("file_name", F.array_size(array).alias("width"), F.posexplode(array).alias("index", "field"))
 
     values = each_field(_with_fields(_data_lines(lines)), "fields").where(~is_missing(field))
-    seen = values.groupBy(*keys).agg(F.bit_or(kind).alias("kinds"), F.count("*").alias("value_count"))
-    inferred = (
-        F.when(kinds == _INTEGER, "bigint")
-        .when(kinds.isin(_DECIMAL, _INTEGER | _DECIMAL), "double")
-        .when(kinds == _BOOLEAN, "boolean")
-        .otherwise("string")
-    )
+    seen = values.groupBy(*keys).agg(kinds_of(field).alias("kinds"), F.count("*").alias("value_count"))
     return lookup(each_field(_headers(lines), "header"), seen, keys).select(
         "file_name",
         (F.col("index") + 1).alias("ordinal"),
         read_field(field, "string").alias("column_name"),
-        inferred.alias("inferred_type"),
+        narrowest_type(F.col("kinds")).alias("inferred_type"),
         F.coalesce("value_count", F.lit(0)).alias("value_count"),
     )
+
+
+def parse_inferred(lines: DataFrame) -> Screened:
+    """One row per line that has its header's width, with the columns of all files and types inferred over all of them.
+
+    Headers name the same column if they differ only in case; it is spelled and placed as first met, by file name
+    and position. A file's first field of a name wins, and an unnamed one is called `column` and its index.
+    """
+
+    def named(name: Column, index: Column) -> Column:
+        return F.when(name != "", name).otherwise(F.concat(F.lit("column"), index))
+
+    headers = stage(_headers(lines).withColumn("header", F.transform("header", named)))
+    mentions = headers.select("file_name", F.posexplode("header").alias("index", "name"))
+    firsts = mentions.groupBy(F.lower("name").alias("key")).agg(F.min(F.struct(*mentions.columns)).alias("first"))
+    columns = collect_small(firsts.orderBy("first").select("key", "first.name"), MAX_COLUMNS, "column names")
+
+    keys = F.lit([key for key, _ in columns]).cast("array<string>")
+    positions = F.transform(keys, lambda key: F.array_position("header", key).cast("int") - 1)
+    lowered = headers.withColumn("header", F.transform("header", lambda name: F.lower(name)))
+    layouts = lowered.select("file_name", F.array_size("header").alias("width"), positions.alias("positions"))
+    accepted, rejected = _screen(_with_layout(lines, layouts), F.col("width"), F.lit(False))
+
+    aligned = accepted.select(F.transform("positions", lambda position: F.get("fields", position)).alias("fields"))
+    cells = aligned.select(F.posexplode_outer("fields").alias("index", "field"))
+    types = dict(cells.groupBy("index").agg(narrowest_type(kinds_of(F.col("field")))).collect())
+    values = (
+        read_field(F.get("fields", index), types.get(index, "string")).alias(name)
+        for index, (_, name) in enumerate(columns)
+    )
+    return Screened(aligned.select(*values), rejected)

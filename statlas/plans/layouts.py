@@ -27,5 +27,18 @@ def table_columns(catalog: Catalog) -> dict[str, tuple[str, ...]]:
     }
 
 
-def schema_of(columns: Iterable[str]) -> str:
-    return ", ".join(f"{name} {_TYPES.get(name, 'double')}" for name in columns)
+def key_columns(table: str) -> tuple[str, ...]:
+    """The columns that say what a row of the table is about, and that it therefore cannot do without."""
+    keys = {
+        "regions": ("region_code",),
+        "countries": ("country_code",),
+        "surveys": SURVEY_KEY,
+        "deciles": (*SURVEY_KEY, "name"),
+        **{topic: (*PANEL_KEY, *layout.dimensions) for topic, layout in topics.LONG_TOPICS.items()},
+        SURVEY_TABLE: SURVEY_KEY,
+    }
+    return keys.get(table, PANEL_KEY)
+
+
+def types_of(columns: Iterable[str]) -> dict[str, str]:
+    return {name: _TYPES.get(name, "double") for name in columns}

@@ -1,11 +1,14 @@
 """CSV folders in the common dialect: UTF-8, a header, inner quotes doubled and null as an empty field."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
+from statlas.functions.csv_text import is_missing, kinds_of, narrowest_type
+from statlas.functions.names import column, quoted
 from statlas.operators.columns import blank_to_null
 
 logger = logging.getLogger(__name__)
@@ -33,25 +36,55 @@ def write_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> None:
     logger.info("wrote %d rows and %d columns to %s", written.get.get("rows", 0), len(df.columns), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or folder whose quoted fields may span lines, so each file is read by one task.
-
-    Without a schema the types are inferred in an extra pass. With one, a header that differs from it or a
-    value that does not fit fails the read. A file's line ending is that of its header.
-    """
+def _scan(spark: SparkSession, path: str, schema: StructType | None, multi_line: bool) -> DataFrame:
     return spark.read.csv(
         path,
         schema=schema,
-        inferSchema=schema is None,
         enforceSchema=False,
         mode="FAILFAST",
-        multiLine=True,
+        multiLine=multi_line,
+        recursiveFileLookup=True,
+        nanValue="NA",
         # Left unset, this is the NUL character, which would then be lost from quoted text.
         charToEscapeQuoteEscaping='"',
         **_DIALECT,
     )
 
 
+def _exact_number(field: StructField) -> Column:
+    """A number of a type without NaN, from its text."""
+    text = column(field.name)
+    complaint = F.concat(F.lit(f"{field.name} must be of type {field.dataType.simpleString()}, but holds "), text)
+    return F.when(~is_missing(text), F.coalesce(text.try_cast(field.dataType), F.raise_error(complaint)))
+
+
+def infer_schema(
+    spark: SparkSession, path: str, known: Mapping[str, str] | None = None, *, multi_line: bool = True
+) -> str:
+    """The header's columns with their `known` types. Any others are inferred in a pass over all rows."""
+    texts, types = _scan(spark, path, None, multi_line), dict(known or {})
+    if unknown := [name for name in texts.columns if name not in types]:
+        types.update(zip(unknown, texts.agg(*(narrowest_type(kinds_of(column(name))) for name in unknown)).first()))
+    return ", ".join(f"{quoted(name)} {types[name]}" for name in texts.columns)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, multi_line: bool = True
+) -> DataFrame:
+    """Read a CSV file, or all files in and below a folder. Without a schema the types are inferred.
+
+    Empty fields are null, and so are `NA` and `NaN` in numeric columns. A header that differs from the schema, or
+    a value that does not fit it, fails the read. With `multi_line`, quoted fields may span lines, so each file is
+    read by one task; without it, large files are split over many.
+    """
+    schema = schema or infer_schema(spark, path, multi_line=multi_line)
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    exact = [field for field in fields if isinstance(field.dataType, IntegralType | DecimalType)]
+    as_read = StructType([StructField(field.name, StringType()) if field in exact else field for field in fields])
+    rows = blank_to_null(_scan(spark, path, as_read, multi_line))
+    return rows.withColumns({field.name: _exact_number(field) for field in exact})
+
+
 def export_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> DataFrame:
     """Write `df` with `write_csv` and return the rows as read back from the files."""
     write_csv(df, path, quote_all=quote_all)

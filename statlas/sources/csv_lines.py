@@ -1,9 +1,10 @@
 """Raw CSV deliveries as a table of numbered lines: file_name, line_no and line_text."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlas.errors import MissingInputError
+from statlas.functions.csv_text import ends_inside_quotes
 from statlas.operators.columns import require_columns
 from statlas.operators.joins import lookup
 from statlas.sources import filesystem
@@ -19,17 +20,52 @@ def find_delivery(spark: SparkSession, data_dir: str, name: str) -> str:
     return table if filesystem.exists(spark, table) else filesystem.join(data_dir, name)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, a folder of CSV files or, if `path` ends in `.parquet`, a ready table of lines."""
+def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a CSV file, all files in and below a folder or, if `path` ends in `.parquet`, a ready table of lines.
+
+    Files are named by their path from that folder. With `multi_line`, a record whose quoted field holds line
+    breaks is one row, under the number of its first line; each file's lines are then sorted by one task.
+    """
     path = str(path).rstrip("/")
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"CSV input not found at {path}")
     if path.endswith(".parquet"):
-        return require_columns(spark.read.parquet(path), LINE_COLUMNS, path).select(*LINE_COLUMNS)
-    return _number_lines(spark.read.text(path, lineSep="\n"))
+        lines = require_columns(spark.read.parquet(path), LINE_COLUMNS, path).select(*LINE_COLUMNS)
+        return _join_records(lines) if multi_line else lines
+    lines = _number_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True), _file_name(spark, path))
+    records = _join_records(lines) if multi_line else lines
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """The path from the input folder, or from a single input file's folder, to the file that is being read."""
+    steps = [step for step in filesystem.qualified(spark, path).split("/") if step]
+    depth = len(steps) if filesystem.is_folder(spark, path) else len(steps) - 1
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _join_records(lines: DataFrame) -> DataFrame:
+    """Join every line that starts inside quotes to the one before.
+
+    A line either ends the same way wherever it starts, or keeps the state it starts in, or flips it. So the state
+    after a line follows from the last line of the first kind and the number of flips since.
+    """
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    from_outside, from_inside = (ends_inside_quotes(F.concat(F.lit(start), "line_text")) for start in ("", '"'))
+    flips = F.count_if(from_outside & ~from_inside).over(in_file)
+    last_certain = F.last(F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips")), True)
+    first_line_no = F.max(F.when(F.lag("ends_inside", 1, 0).over(in_file) == 0, F.col("line_no"))).over(in_file)
+    marked = (
+        lines.withColumn("flips", flips)
+        .withColumn("ends_inside", (F.zeroifnull(last_certain.over(in_file)) + F.col("flips")) % 2)
+        .select("file_name", first_line_no.alias("first_line_no"), F.struct("line_no", "line_text").alias("line"))
+    )
+    text = F.array_join(F.sort_array(F.collect_list("line"))["line_text"], "\n")
+    return marked.groupBy("file_name", "first_line_no").agg(text).toDF(*LINE_COLUMNS)
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def _number_lines(text: DataFrame, file_name: Column) -> DataFrame:
     """Number each file's lines while large files are read in blocks by many tasks.
 
     A line's number is its position in its block plus the lines of the file's earlier blocks, so only one
@@ -38,10 +74,10 @@ def _number_lines(text: DataFrame) -> DataFrame:
     block_key = ["file_name", "block"]
     lines = stage(
         text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+            F.col("value").alias("line_text"),
         )
     )
     blocks = lines.groupBy(*block_key).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))

@@ -19,14 +19,15 @@ def test_a_job_takes_its_parameters_as_options(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_changed_delivery_is_rebuilt_and_can_be_queried(tmp_path, capsys):
-    # Both files are made up for the test.
-    survey_csv, indicator_csv, output = tmp_path / "surveys.csv", tmp_path / "indicators.csv", str(tmp_path / "out")
+def test_a_delivery_with_a_changed_or_new_nested_file_is_rebuilt_and_can_be_queried(tmp_path, capsys):
+    # The files are made up for the test.
+    survey_csv, indicator_csv, output = tmp_path / "surveys.csv", tmp_path / "indicators", str(tmp_path / "out")
     (survey,) = numbered({"country_code": "A"})
     survey_csv.write_text(f"{csv_line(SURVEY_FIELDS)}\n{csv_line(map(survey.get, SURVEY_FIELDS))}\n")
-    for gdp in ("12.5", "987.25"):
-        indicator_csv.write_text(
-            f"Country Name,Country Code,Indicator Name,Indicator Code,2015\na,A,b,NY.GDP.MKTP.CD,{gdp}\n"
+    (indicator_csv / "late").mkdir(parents=True)
+    for name, year, gdp in [("a.csv", 2015, "12.5"), ("a.csv", 2015, "987.25"), ("late/a.csv", 2016, "44.75")]:
+        (indicator_csv / name).write_text(
+            f"Country Name,Country Code,Indicator Name,Indicator Code,{year}\na,A,b,NY.GDP.MKTP.CD,{gdp}\n"
         )
         cli.main(["rebuild", str(survey_csv), str(indicator_csv), output])
         cli.main(["sql", output, "SELECT gdp FROM country_indicators JOIN poverty_surveys USING (country_code)"])

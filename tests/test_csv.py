@@ -1,10 +1,13 @@
+import csv
+import io
 import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from statlas.errors import MissingInputError
-from statlas.jobs import csv_deliveries
+from statlas.jobs import csv_deliveries, handover
 from statlas.plans import ingest
 from statlas.schema import SURVEY_FIELDS
 from statlas.sources.csv_files import export_csv, read_csv, write_csv
@@ -45,11 +48,61 @@ def test_written_text_replaces_earlier_output(table, tmp_path, caplog, quote_all
 def test_types_are_inferred_without_a_schema_and_enforced_with_one(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'name,year,share\r\n"Rim, East",2015,0.5\r\n')
     assert_rows(read_csv(spark, str(tmp_path)), [("Rim, East", 2015, 0.5)])
-    for schema in ("name string, year int, share int", "year string, name int, share double"):
+    with pytest.raises(SparkRuntimeException, match="share must be of type int, but holds 0.5"):
+        read_csv(spark, str(tmp_path), "name string, year int, share int").collect()
+    for schema in ("name double, year int, share double", "year string, name int, share double"):
         with pytest.raises(Py4JJavaError):
             read_csv(spark, str(tmp_path), schema).collect()
 
 
+@pytest.mark.parametrize("schema", [None, "code string, year int, gdp double"])
+def test_na_and_nan_are_missing_in_numeric_columns_only(spark, tmp_path, schema):
+    (tmp_path / "a.csv").write_text('code,year,gdp\nNA,NA,NaN\nNaN,NaN,"NA"\n,,\nB,2015,1.5\n')
+    expected = [("NA", None, None), ("NaN", None, None), (None, None, None), ("B", 2015, 1.5)]
+    assert_rows(read_csv(spark, str(tmp_path), schema), expected)
+
+
+def test_a_file_of_single_line_records_is_shared_by_many_tasks(spark, settings, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(map(str, ["n", *range(2000)])))
+    with settings({"spark.sql.files.maxPartitionBytes": "1500"}):
+        rows = read_csv(spark, str(tmp_path), multi_line=False).selectExpr("n", "spark_partition_id()").collect()
+    assert sorted(n for n, _ in rows) == list(range(2000)) and len({task for _, task in rows}) > 4
+
+
+def test_nested_files_and_files_of_one_name_keep_their_own_header_and_line_numbers(spark, tmp_path):
+    years = {"a.csv": 2011, "late/b.csv": 2012, "d=1/x.csv": 2013, "d=2/x.csv": 2014, "d=2/é +/x.csv": 2015}
+    for name, year in years.items():
+        path = tmp_path / "indicator_csv" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"name,code,label,indicator,{year}\na,A,b,B,1.5\n")
+    found = csv_deliveries.read_indicator_csv(spark, str(tmp_path)).select("file_name", "line_no", "year")
+    assert_rows(found, [(name, 2, year) for name, year in years.items()])
+    assert read_lines(spark, path).first().file_name == "x.csv"
+
+
+def test_records_that_span_lines_are_cut_where_pythons_reader_cuts_them(spark, settings, tmp_path):
+    # The text is random noise made up for the test.
+    text = "".join(random.Random(0).choices(["a", ",", '"', '""', "\n", "\r\n"], k=6000)) + "a"
+    (tmp_path / "a.csv").write_text(text, newline="")
+    lines, reader = text.split("\n"), csv.reader(io.StringIO(text, newline=""))
+    ends = [reader.line_num for _ in reader]
+    expected = [(first + 1, "\n".join(lines[first:end]).removesuffix("\r")) for first, end in zip([0, *ends], ends)]
+    with settings({"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert_rows(read_lines(spark, tmp_path, multi_line=True).drop("file_name"), expected)
+
+
+def test_files_with_different_columns_load_into_one_inferred_table(spark, tmp_path):
+    # Both files are made up for the test.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('Code,n.1,,code\nNA,1,TRUE,x\n"two\nlines",NA,,y\nshort\n')
+    (tmp_path / "in" / "b.csv").write_text("extra,N.1\n7,2.5\n")
+    handover.load_csv(spark, str(tmp_path / "in"), "mixed", str(tmp_path / "out"), multi_line=True)
+    loaded = spark.table("mixed")
+    assert loaded.dtypes == [("Code", "string"), ("n.1", "double"), ("column2", "boolean"), ("extra", "bigint")]
+    assert_rows(loaded, [("NA", 1.0, True, None), ("two\nlines", None, None, None), (None, 2.5, None, 7)])
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "rejected_mixed")), [("a.csv", 5, "bad_shape", "short")])
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, settings, tmp_path):
     files = {"é +%20.csv": [f"line {n}" if n % 7 else "" for n in range(1, 2001)], "b.csv": ["head", "lone\rreturn"]}
     for name, lines in files.items():

@@ -4,7 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from statlas.jobs import corrections, rebuild, stored_tables, streams
+from statlas.jobs import corrections, csv_deliveries, rebuild, stored_tables, streams
 from statlas.jobs.registry import JOBS
 from statlas.jobs.sql import has_sql
 from tests import sample_data
@@ -13,6 +13,7 @@ from tests.comparison import assert_matches_sql
 # Jobs that share the session's table names, or its streaming settings, take turns.
 SHARED_RESOURCE = {
     corrections.__name__: "table names",
+    csv_deliveries.__name__: "delivery names",
     rebuild.__name__: "table names",
     stored_tables.__name__: "table names",
     streams.__name__: "streaming settings",

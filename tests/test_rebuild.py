@@ -58,7 +58,7 @@ def test_a_stopped_rebuild_resumes_to_the_right_tables(spark, odd_dir, tmp_path,
     equivalent = tables_from_deliveries(odd_dir, tmp_path / "equivalent")
     assert_rows(summary, summary_by_hand(equivalent))
     for name in ("country_indicators", "poverty_surveys"):
-        assert_matches_sql(spark.table(name).select(run_sql(equivalent, name).column_names), equivalent, name)
+        assert_matches_sql(spark.table(name), equivalent, name)
     for prefix, names in {"entity": ENTITIES, "topic": topics.WIDE_TOPICS}.items():
         for name in names:
             assert_matches_sql(spark.read.parquet(str(output / "tables" / name)), equivalent, f"{prefix}_{name}")

@@ -28,12 +28,38 @@ def test_a_load_replaces_the_table_and_a_failed_one_does_not(spark, table, tmp_p
     warehouse.replace("issues", table(COLUMNS, *rows), partition_by)
     with pytest.raises(SparkRuntimeException, match="disk full"):
         warehouse.replace("issues", failing_rows(spark), partition_by)
-    assert_rows(spark.sql("SELECT year, id, issue FROM issues"), rows)
+    assert_rows(spark.sql("SELECT * FROM issues"), rows)
 
-    spark.sql("DROP TABLE issues")
+    spark.sql("DROP VIEW issues")
     assert_rows(Warehouse(spark, root).sql("SELECT count(*) FROM issues WHERE year = :year", year=2015), [(2,)])
 
 
+@pytest.mark.parametrize("failing_call", [1, 2, 3])
+def test_the_name_keeps_its_rows_whichever_catalog_call_fails(spark, table, tmp_path, monkeypatch, failing_call):
+    warehouse, run, statements = Warehouse(spark, str(tmp_path)), spark.sql, []
+    warehouse.replace("issues", table(COLUMNS, (2015, "old", 1)), "year")
+
+    def unreliable(statement):
+        statements.append(statement)
+        if len(statements) == failing_call:
+            raise OSError("lost the catalog")
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", unreliable)
+    with pytest.raises(OSError, match="lost the catalog"):
+        warehouse.replace("issues", table(COLUMNS, (2016, "new", 2)), "year")
+    assert_rows(run("SELECT * FROM issues"), [(2015, "old", 1)])
+    assert_rows(warehouse.table("issues"), [(2016, "new", 2)])
+    assert len(statements) == failing_call + 3
+
+
+def test_a_foreign_table_of_the_same_name_is_kept_under_another(spark, table, tmp_path):
+    table(COLUMNS, (2015, "foreign", 1)).write.saveAsTable("taken")
+    Warehouse(spark, str(tmp_path)).replace("taken", table(COLUMNS, (2016, "own", 2)))
+    (former,) = (entry.name for entry in spark.catalog.listTables(pattern="taken_former_*"))
+    assert (spark.table("taken").first().id, spark.table(former).first().id) == ("own", "foreign")
+
+
 def test_tables_can_live_in_a_database_of_their_own(spark, table, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS archive")
     Warehouse(spark, str(tmp_path), "archive").replace("old_issues", table(COLUMNS, (2015, "a", 1)), "year")
@@ -82,7 +108,7 @@ def test_loading_the_warehouse_changes_no_value(spark, odd_dir, tmp_path):
     expected_audit = []
     for name in ("country_indicators", "poverty_surveys"):
         expected = run_sql(odd_dir, name)
-        assert_rows(spark.table(name).select(expected.column_names), rows_of(expected))
+        assert_matches_sql(spark.sql(f"SELECT * FROM {name}"), odd_dir, name)
         for ordinal, field in enumerate(expected.schema, 1):
             kind = {"int32": "int", "int64": "bigint"}.get(str(field.type), str(field.type))
             values = expected[field.name].drop_null().to_pylist()
@@ -115,7 +141,24 @@ def test_the_named_tables_can_be_built_step_by_step_from_entity_files(spark, odd
     with pytest.raises(MissingInputError, match="demography"):
         handover.assemble(spark, folder)
     indicator_tables.split_indicator_topics(spark, odd_dir, folder)
-    handover.assemble(spark, folder)
+    totals = handover.assemble(spark, folder).where("column_name = 'gdp'").groupBy().sum("row_count", "total")
+    gdp = run_sql(odd_dir, "country_indicators")["gdp"]
+    assert_rows(totals, [(len(gdp), sum(gdp.drop_null().to_pylist()))])
     handover.load(spark, folder)
     for name in ("country_indicators", "poverty_surveys"):
         assert_matches_sql(Warehouse(spark, str(tmp_path / "warehouse")).table(name), odd_dir, name)
+
+
+def test_handed_over_columns_are_found_by_header_and_only_keys_are_required(spark, tmp_path):
+    # Both files are made up for the test.
+    (tmp_path / "country_indicators.csv").write_text("gdp,rank,country_code,year\nNA,7,NA,2015\n2.5,NaN,B,2016\n")
+    surveys = tmp_path / "poverty_surveys.csv"
+    surveys.write_text("country_code,survey_year,survey_acronym,survey_coverage\n")
+    with pytest.raises(MissingColumnError, match="poverty_surveys has no column reporting_level"):
+        handover.load(spark, str(tmp_path))
+
+    surveys.write_text("country_code,survey_year,survey_acronym,survey_coverage,reporting_level\n")
+    handover.load(spark, str(tmp_path), single_line=True)
+    loaded = spark.table("country_indicators")
+    assert (loaded.columns[0], loaded.dtypes[-1]) == ("year", ("rank", "bigint"))
+    assert_rows(loaded.select("country_code", "gdp", "unemp", "rank"), [("NA", None, None, 7), ("B", 2.5, None, None)])
