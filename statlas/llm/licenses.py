@@ -104,7 +104,9 @@ def _blocks(
 
     every_block = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(stride)), block_at)
     hopeful = F.when(is_indexed(F.col("words")), F.filter(every_block, lambda block: is_indexed(block["block"])))
-    blocks = texts.select("id", "text_hash", F.size("words").cast("long").alias("n_words"), F.inline_outer(hopeful))
+    # Words are counted first, or each block would carry a copy of its whole text's words to be counted later.
+    counted = texts.withColumn("n_words", F.size("words").cast("long"))
+    blocks = counted.select("id", "text_hash", "n_words", F.inline_outer(hopeful))
     known_words = F.lit(vocabulary)
     tokens = F.transform(F.array_intersect("block", known_words), lambda word: F.array_position(known_words, word))
     lowered = blocks.withColumn("block", F.transform("block", lower_ascii))

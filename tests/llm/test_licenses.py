@@ -40,6 +40,16 @@ def test_a_name_counts_once_at_any_place_and_only_word_for_word(docs):
     assert places == [*([place] for place in range(70)), [], [0, 2], [180_000]]
 
 
+def test_a_long_text_that_names_a_license_everywhere(docs):
+    found = scan_licenses(docs("Under the MIT License, of course. " * 30_000))
+    assert_rows(found.selectExpr("n_words", "size(flatten(matches.places))"), [(180_000, 30_000)])
+
+
+def test_only_ascii_letters_are_lower_cased(docs):
+    found = scan_licenses(docs("KÉ", "ké", "\N{KELVIN SIGN}É"), [Template("any", "kÉ", verbatim=True)])
+    assert_rows(found.selectExpr("doc_id", "size(matches)"), [(0, 1), (1, 0), (2, 0)])
+
+
 def test_a_reworded_notice_is_recognised(docs):
     text = "Redistribution and use, in source or binary form, with or without changes, are permitted provided that the "
     [row] = scan_licenses(docs(text + "following conditions are met")).collect()
