@@ -20,10 +20,10 @@ from statlas.llm.ragged import bounds_of, cut_lists, owners_of, sums_of
 from statlas.llm.training import SampleBound, labelled_sample
 from statlas.llm.words import text_of, word_array
 
-TRAINING_BOUND = SampleBound(rows=10_000, text_bytes=16 * 2**20)
-TRAINING_CHAIN_LINES = 64
 # Nineteen each of the line itself, the line before and the line after.
 FEATURES = 3 * 19
+TRAINING_BOUND = SampleBound(rows=10_000, text_bytes=24 * 2**20, line_bytes=4 * FEATURES)
+TRAINING_CHAIN_LINES = 64
 PROSE_MARKS = ".,'’。、，"
 SHORT_WORD_CHARACTERS = 3
 _PLAIN, _CAPITAL, _DIGIT, _PROSE_MARK, _SYMBOL = _KINDS = range(5)

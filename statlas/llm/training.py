@@ -17,10 +17,14 @@ MAX_STRATA = 500
 
 
 class SampleBound(NamedTuple):
-    """The most texts, and the most bytes of text, that a model is fitted on."""
+    """The most texts, and the most bytes of text, that a model is fitted on.
+
+    A model that keeps something for every line has each line break count as `line_bytes` more.
+    """
 
     rows: int
     text_bytes: int
+    line_bytes: int = 0
 
 
 def bounded_sample(examples: DataFrame, bound: SampleBound, per: Sequence[str] = ()) -> DataFrame:
@@ -31,6 +35,8 @@ def bounded_sample(examples: DataFrame, bound: SampleBound, per: Sequence[str] =
     before anything is shuffled. More than `MAX_STRATA` are an error.
     """
     size, ticket = F.octet_length("text") + 1, F.col("ticket")
+    if bound.line_bytes:
+        size += F.regexp_count("text", F.lit("\n")).cast("long") * bound.line_bytes
     eligible = examples.where(size <= bound.text_bytes // 8).withColumns(
         {"ticket": F.xxhash64("text"), "stratum": F.xxhash64(F.lit(0), *per)}
     )
