@@ -15,7 +15,7 @@ from xxhash import xxh3_128_digest
 from statlas.functions.names import column
 from statlas.llm.batches import annotate
 from statlas.llm.ragged import cut_lists
-from statlas.llm.selection import IdSet, broadcast_if_few, repeated_ids
+from statlas.llm.selection import IdSet, broadcast_few_ids, repeated_ids
 from statlas.llm.superminhash import band_keys, band_shape, shingle_set
 from statlas.llm.union_find import components
 from statlas.llm.verification import BLOCK_BYTES, verified_links
@@ -49,7 +49,7 @@ def group_near_duplicates(
     copies = signed.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     originals = stage(copies.agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")))
 
-    candidates = stage(lookup(texts, broadcast_if_few(_pools(originals)), ["id"], "inner").distinct())
+    candidates = stage(lookup(texts, broadcast_few_ids(_pools(originals)), ["id"], "inner").distinct())
     links = verified_links(candidates, shingle_words, Fraction(threshold).limit_denominator(10_000), block_bytes)
     with_original = lookup(signed, originals.drop("buckets"), ["fingerprint"])
     return lookup(with_original, components(links), ["node"]).select(
@@ -92,7 +92,7 @@ def _pools(originals: DataFrame) -> DataFrame:
     """
     entries = originals.select(F.col("node").alias("id"), F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = broadcast_if_few(ends.where("leader < last").select("bucket", "leader"))
+    shared = broadcast_few_ids(ends.where("leader < last").select("bucket", "leader"))
     followers = lookup(entries, shared, ["bucket"], "inner").select("leader", "id").dropna().distinct()
     pool_of = followers.groupBy("id").agg(F.min("leader").alias("pool")).withColumnRenamed("id", "leader")
     return lookup(followers, pool_of, ["leader"], "inner").select("pool", "id").distinct()

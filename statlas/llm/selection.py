@@ -16,7 +16,7 @@ def _sized(ids: DataFrame) -> tuple[DataFrame, int]:
     return F.broadcast(staged) if count <= MAX_BROADCAST_IDS else staged, count
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
+def broadcast_few_ids(ids: DataFrame) -> DataFrame:
     """Count a table of one or two id columns, and have it broadcast up to `MAX_BROADCAST_IDS` rows.
 
     More are joined by a shuffle, which Spark splits at hot ids.
@@ -25,7 +25,7 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
 
 
 class IdSet:
-    """The ids in a table of one column, joined like `broadcast_if_few`. Null is an id like any other."""
+    """The ids in a table of one column, joined like `broadcast_few_ids`. Null is an id like any other."""
 
     def __init__(self, ids: DataFrame):
         self._ids, self._count = _sized(ids.toDF("id"))

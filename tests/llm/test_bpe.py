@@ -26,12 +26,11 @@ def test_the_query_agrees_with_tiktoken(spark, small_dir):
     lines = Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    expected = [
-        (row.doc_id, len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in (spelled, row.text)), len(row.text))
-        for row in read_table(spark, small_dir, "documents").collect()
-        for ids in [encoding.encode_ordinary(row.text)]
-        for spelled in [" ".join(map(str, ids))]
-    ]
+    expected = []
+    for row in read_table(spark, small_dir, "documents").collect():
+        ids = encoding.encode_ordinary(row.text)
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row.text))
+        expected.append((row.doc_id, len(ids), *digests, len(row.text)))
     assert_rows(queries.bpe_round_trip(spark, small_dir), expected)
 
 

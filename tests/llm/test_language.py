@@ -15,7 +15,8 @@ RESULTS = ("language", "language_margin", "language_rejected")
 @pytest.fixture
 def dictionaries(table):
     rows = [(lang, prose(seed, 200, parts)) for lang, parts in SYLLABLES.items() for seed in range(20)]
-    return train_dictionaries(table("lang string, text string", *rows, (None, "no language"), ("cc", None), ("dd", "12")))
+    unusable = [(None, "no language"), ("cc", None), ("dd", "12")]
+    return train_dictionaries(table("lang string, text string", *rows, *unusable))
 
 
 def test_held_out_accuracy(spark, medium_dir):

@@ -55,11 +55,13 @@ def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(table):
 def test_odd_rows(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e200, 4e200]), (2, [-1e-200, 0.0]), (3, [1.0, 0.0, 0.0])]
-    rows = table(VECTORS, *usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)).selectExpr("*", "1 AS id", "2 AS vector")
+    rows = table(VECTORS, *usable, (None, [1.0, 0.0]), *enumerate(unusable, 10))
+    rows = rows.selectExpr("*", "1 AS id", "2 AS vector", "3 AS rank")
     expected = [(0, 1, 1, 0.6), (0, 2, 2, -1.0), (1, 1, 0, 0.6), (1, 2, 2, -0.6), (2, 1, 1, -0.6), (2, 2, 0, -1.0)]
     assert_rows(nearest_neighbours(rows, rows, 5), expected)
 
 
 def test_empty_tables(table):
     some = table(VECTORS, (1, [1.0]), (2, [2.0]))
-    assert nearest_neighbours(table(VECTORS), some, 1).count() == nearest_neighbours(some, table(VECTORS), 1).count() == 0
+    assert nearest_neighbours(table(VECTORS), some, 1).count() == 0
+    assert nearest_neighbours(some, table(VECTORS), 1).count() == 0

@@ -40,7 +40,8 @@ def test_the_offending_sentence_is_located_from_document_labels_alone(docs, mode
 
 def test_a_document_is_the_noisy_or_of_its_sentences(docs, model):
     row = score_toxicity(docs("Ta grux 3.5 ri. Mo xblat?\n... Ne su"), model, sentence_threshold=0).first()
-    assert [row.text[span.start : span.end] for span in row.toxic_sentences] == ["Ta grux 3.5 ri.", "Mo xblat?", "Ne su"]
+    sentences = [row.text[span.start : span.end] for span in row.toxic_sentences]
+    assert sentences == ["Ta grux 3.5 ri.", "Mo xblat?", "Ne su"]
     assert row.toxicity == pytest.approx(1 - math.prod(1 - span.score for span in row.toxic_sentences))
 
 
