@@ -57,13 +57,17 @@ class _Sentences:
 
 
 def _ngram_slots(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash slots of all n-grams, and the bounds of each word among them. Spaces mark the ends of a word."""
+    """The hash slots of all n-grams, and the bounds of each word among them.
+
+    Spaces mark the ends of a word, and an n-gram with the last letter must also take the space. So a harmless word
+    and the longer ones that begin with it are told apart.
+    """
     data, bounds = utf8_bytes(pc.binary_join_element_wise("", pc.utf8_lower(vocabulary).cast(pa.string()), "", " "))
     padded = np.append(data, np.zeros(8, np.uint8))
     next_eight_bytes = np.ndarray(len(data), "<u8", padded, strides=1)
     ngrams = next_eight_bytes[:, None] & np.array([256**length - 1 for length in NGRAM_BYTES], np.uint64)
     bytes_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
-    inside = bytes_left[:, None] >= np.array(NGRAM_BYTES)
+    inside = np.column_stack([(bytes_left == length) | (bytes_left > length + 1) for length in NGRAM_BYTES])
     slots = (ngrams[inside] * np.uint64(0x9E3779B97F4A7C15)) >> (64 - SLOT_BITS)
     return slots.astype(np.int32), bounds_of(np.count_nonzero(inside, axis=1))[bounds]
 

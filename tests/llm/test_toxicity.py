@@ -38,11 +38,12 @@ def test_the_offending_sentence_is_located_from_document_labels_alone(docs, mode
     assert [toxic.text[span.start : span.end] for span in toxic.toxic_sentences] == [INSULT]
 
 
-def test_a_document_is_the_noisy_or_of_its_sentences(docs, model):
+def test_a_document_is_the_noisy_or_of_its_sentences_and_the_leak(docs, model):
     row = score_toxicity(docs("Ta grux 3.5 ri. Mo xblat?\n... Ne su"), model, sentence_threshold=0).first()
     sentences = [row.text[span.start : span.end] for span in row.toxic_sentences]
     assert sentences == ["Ta grux 3.5 ri.", "Mo xblat?", "Ne su"]
-    assert row.toxicity == pytest.approx(1 - math.prod(1 - span.score for span in row.toxic_sentences))
+    harmless = math.prod(1 - span.score for span in row.toxic_sentences) / (1 + math.exp(model.leak))
+    assert row.toxicity == pytest.approx(1 - harmless)
 
 
 def test_odd_rows(odd_docs, odd_rows, model):
