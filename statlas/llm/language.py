@@ -4,19 +4,21 @@ Each language is represented by a sample of its text, used as a raw-content zsta
 to the language whose dictionary makes it smallest, and is rejected when the runner-up does almost as well.
 """
 
-import zlib
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from statlas.functions.names import column
 from statlas.llm.batches import Kernel, annotate
 from statlas.llm.training import SampleBound, bounded_sample
 from statlas.llm.words import text_of
+from statlas.operators.columns import union_all
+from statlas.sources.workspace import stage
 
 UNDETERMINED = "und"
 TRAINING_BOUND = SampleBound(rows=2_000, text_bytes=2**20)
@@ -45,22 +47,39 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language, filled with distinct passages from a sample of it within `bound`.
 
+    Documents quote other languages, and such a passage in a dictionary would attract every text that has it. So
+    each half of the passages is judged by dictionaries of the other half, and the foreign ones are left out.
+
     Rows without a language or without a letter are ignored. Over `training.MAX_STRATA` languages are an error.
     """
-
-    def fill(sample: pa.Table) -> pa.Table:
-        passages = {
-            b" ".join(words[first : first + PASSAGE_WORDS])
-            for words in map(_plain_words, sample["text"].to_pylist())
-            for first in range(0, len(words), PASSAGE_WORDS)
-        }
-        content = b" ".join([b"", *sorted(passages, key=lambda passage: (zlib.crc32(passage), passage)), b""])
-        return pa.table({"language": sample["language"][:1], "content": [content[:dictionary_bytes]]})
-
     examples = docs.select(column(language_column).cast("string").alias("language"), text_of(text_column).alias("text"))
     usable = examples.where(examples.language.isNotNull() & examples.text.rlike(r"\p{L}"))
     sample = bounded_sample(usable, bound, per=["language"])
-    filled = sample.groupBy("language").applyInArrow(fill, "language string, content binary")
+    cut = annotate(sample, F.col("text"), "passages array<string>", lambda: _passages)
+    passages = stage(cut.select(F.col("language").alias("label"), F.explode("passages").alias("text")).distinct())
+    halves = [passages.where(F.crc32("text") % 2 == half) for half in (0, 1)]
+    drafts = [_fill(half, F.lit(True), dictionary_bytes) for half in halves]
+    judged = union_all(map(identify_language, halves, reversed(drafts)))
+    return _fill(judged, F.col("language") == F.col("label"), dictionary_bytes)
+
+
+def _passages(texts: pa.Array) -> list:
+    def cut(words: list[bytes]) -> list[bytes]:
+        return [b" ".join(words[first : first + PASSAGE_WORDS]) for first in range(0, len(words), PASSAGE_WORDS)]
+
+    return [[cut(_plain_words(text)) for text in texts.to_pylist()]]
+
+
+def _fill(passages: DataFrame, is_native: Column, dictionary_bytes: int) -> dict[str, bytes]:
+    """For each label, its native passages in random order, or all of them if it has no native one."""
+
+    def fill(own: pa.Table) -> pa.Table:
+        chosen = (own.filter(own["is_native"]) or own).sort_by("ticket")
+        content = " ".join(["", *chosen["text"].to_pylist(), ""]).encode()
+        return pa.table({"label": own["label"][:1], "content": [content[:dictionary_bytes]]})
+
+    marked = passages.select("label", "text", F.xxhash64("text").alias("ticket"), is_native.alias("is_native"))
+    filled = marked.groupBy("label").applyInArrow(fill, "label string, content binary")
     return {language: bytes(content) for language, content in filled.collect()}
 
 

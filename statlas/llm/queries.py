@@ -47,7 +47,7 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~_label_held_out())
 
 
-def _verdicts(scored: DataFrame, score: str, threshold: float) -> DataFrame:
+def _decisions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", _label_held_out().alias("held_out"), F.col(score).alias("score"), predicted)
 
@@ -147,7 +147,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and the decision that follows from it."""
     docs = _documents(spark, data_dir)
     model = train_toxicity(docs, _training_labels(spark, data_dir))
-    return _verdicts(score_toxicity(spread(docs), model), "toxicity", MIN_TOXICITY)
+    return _decisions(score_toxicity(spread(docs), model), "toxicity", MIN_TOXICITY)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected share of good text, and the decision that follows from it."""
     scored = score_quality(spread(_documents(spark, data_dir)), quality_model(spark, data_dir))
-    return _verdicts(scored, "quality", MIN_QUALITY)
+    return _decisions(scored, "quality", MIN_QUALITY)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -32,6 +32,14 @@ def test_clear_texts_are_accepted_at_any_length_and_an_unknown_script_is_not(doc
     assert [row.language for row in found if not row.language_rejected] == ["aa", "aa", "bb"]
 
 
+def test_a_quoted_foreign_passage_stays_out_of_a_dictionary(docs, table):
+    quotation = prose(77, 100, SYLLABLES["bb"])
+    rows = [(lang, prose(seed, 200, parts)) for lang, parts in SYLLABLES.items() for seed in range(20)]
+    learned = train_dictionaries(table("lang string, text string", *rows, ("aa", quotation), ("cc", "xyzzy plugh")))
+    assert set(learned) == {"aa", "bb", "cc"}
+    assert identify_language(docs(quotation), learned).first().language == "bb"
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(docs):
     same = prose(0, 300).encode()
     assert_rows(identify_language(docs(prose(1, 50)), {"zz": same, "aa": same}).select(*RESULTS), [("aa", 0.0, True)])
