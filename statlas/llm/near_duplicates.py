@@ -16,7 +16,7 @@ from statlas.functions.names import column
 from statlas.llm.batches import annotate
 from statlas.llm.ragged import cut_lists
 from statlas.llm.selection import IdSet, broadcast_few_ids, repeated_ids
-from statlas.llm.superminhash import band_keys, band_shape, shingle_set
+from statlas.llm.superminhash import band_keys, band_shape, shingle_sets
 from statlas.llm.union_find import components
 from statlas.llm.verification import BLOCK_BYTES, verified_links
 from statlas.llm.words import text_of
@@ -75,7 +75,7 @@ def _sign(texts: DataFrame, shingle_words: int, bands: int, width: int) -> DataF
     """Replace each text by the count and band keys of its shingles and, if it can be linked, their `fingerprint`."""
 
     def kernel(batch: pa.Array) -> list:
-        sets = [shingle_set(text, shingle_words) for text in batch.cast(pa.large_binary()).to_pylist()]
+        sets = shingle_sets(batch, shingle_words)
         buckets = cut_lists(band_keys(sets, bands, width).ravel(), np.arange(len(sets) + 1) * bands)
         return [[len(own) for own in sets], [xxh3_128_digest(own) for own in sets], buckets]
 

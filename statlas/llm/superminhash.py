@@ -8,6 +8,7 @@ step per element.
 """
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from statlas.llm.ragged import bounds_of, distinct, owners_of
@@ -38,6 +39,10 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return distinct(shingles)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    return [shingle_set(text, width) for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
 def draws(elements: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Each element's value at this rank, and the place from `rank` on that its Fisher-Yates shuffle swaps in."""
     random = mix(elements + (rank + 1) * _GOLDEN_RATIO % 2**64)

@@ -5,8 +5,9 @@ of a pool and returns one link per document, to the smallest that it is connecte
 
 A pool too large for one block is cut into several, and a few anchors go to all of them. Whatever is connected
 with most anchors in one block is connected with the same majority in every other, and needs no more comparing.
-Only the strays that remain meet all other blocks of their pool. So a huge group of near copies costs work in
-proportion to its size, and still no link between different groups is lost.
+Nor does a text with too many shingles that no other in its pool has, such as a page that merely shares a template.
+Only the strays that remain meet all other blocks of their pool. So a huge group of near copies, or of pages with one
+template, costs work in proportion to its size, and still no link is lost.
 """
 
 from fractions import Fraction
@@ -16,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statlas.llm.batches import annotate
 from statlas.llm.ragged import bounds_of, owners_of
-from statlas.llm.superminhash import shingle_set
+from statlas.llm.superminhash import shingle_sets
 from statlas.llm.union_find import roots
 from statlas.operators.joins import lookup
 from statlas.sources.workspace import stage
@@ -27,6 +29,7 @@ BLOCK_BYTES = 4 * 2**20
 LEAST_TEXT_BYTES = 4096
 ANCHORS = 15
 SHINGLES_AT_ONCE = 2048
+MEMBER_KEY = ("pool", "id", "text_hash")
 
 
 def similar_pairs(sets: list[np.ndarray], threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +63,7 @@ def verified_links(
     """
 
     def connect(seats: pa.Table) -> pa.Table:
-        sets = [shingle_set(text, shingle_words) for text in seats["text"].cast(pa.large_binary()).to_pylist()]
+        sets = shingle_sets(seats["text"], shingle_words)
         nodes, numbers = np.unique(seats["node"].to_numpy(), return_inverse=True)
         left, right = similar_pairs(sets, threshold)
         root = roots(len(nodes), numbers[left], numbers[right])[numbers]
@@ -72,35 +75,52 @@ def verified_links(
         fields = f"{seats.drop('text').schema.toNullable().toDDL()}, root bigint, is_stray boolean"
         return seats.groupBy("pool", *keys).applyInArrow(connect, fields)
 
-    within = stage(compare(_block_seats(candidates, block_bytes), "block"))
+    texts = candidates.withColumn("text_hash", F.xxhash64("text"))
+    within = stage(compare(_block_seats(texts, block_bytes), "block"))
     links = within.select("node", "root")
     divided = within.where((F.col("blocks") > 1) & (F.col("block") == _home("blocks")))
     if not divided.where("is_stray").count():
         return links
-    seats = lookup(_stray_seats(divided, block_bytes), candidates, ["pool", "id"], "inner")
+    loners = _too_distinct(lookup(texts, divided, MEMBER_KEY, "left_semi"), shingle_words, threshold)
+    undecided = stage(lookup(divided, loners, MEMBER_KEY, "left_anti"))
+    seats = lookup(_stray_seats(undecided, block_bytes), texts, MEMBER_KEY, "inner")
     return links.union(compare(seats, "block", "stray_block").select("node", "root"))
 
 
+def _too_distinct(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """The members that would miss the threshold even if one text held all that they share with their pool."""
+
+    def kernel(batch: pa.Array) -> list:
+        return [[own.view(np.int64) for own in shingle_sets(batch, shingle_words)]]
+
+    sets = annotate(texts, F.col("text"), "shingles array<bigint>", lambda: kernel)
+    uses = sets.withColumn("size", F.size("shingles").cast("long")).withColumn("shingle", F.explode("shingles"))
+    holder = (F.min(name).alias(name) for name in ("id", "text_hash", "size"))
+    private = uses.groupBy("pool", "shingle").agg(F.count("*").alias("uses"), *holder).where("uses = 1")
+    falls_short = (F.col("size") - F.col("count")) * threshold.denominator < F.col("size") * threshold.numerator
+    return private.groupBy(*MEMBER_KEY, "size").count().where(falls_short)
+
+
 def _home(block_count: str) -> Column:
-    return F.pmod(F.xxhash64("id"), block_count)
+    return F.pmod("text_hash", block_count)
 
 
 def _all_of(block_count: str) -> Column:
     return F.sequence(F.lit(0), F.col(block_count) - 1)
 
 
-def _blocks_needed(block_bytes: int) -> Column:
-    return F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*"))
+def _blocks_needed(weight: Column, block_bytes: int) -> Column:
+    return F.least(F.ceil(F.sum(weight) / block_bytes), F.count(weight))
 
 
 def _block_seats(candidates: DataFrame, block_bytes: int) -> DataFrame:
     """Seat every candidate in its home `block` among the `blocks` of its pool, and the anchors in all of them."""
     weighed = candidates.withColumn("weight", F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)))
-    blocks = _blocks_needed(block_bytes)
+    blocks = _blocks_needed(F.col("weight"), block_bytes)
     # The anchors of a pool fill about half a block at most.
     anchor_gap = F.greatest(2 * blocks, F.ceil(F.count("*") / ANCHORS))
     pools = weighed.groupBy("pool").agg(blocks.alias("blocks"), anchor_gap.alias("anchor_gap"))
-    is_anchor = F.pmod(F.xxhash64("id", "pool"), "anchor_gap") == 0
+    is_anchor = F.pmod(F.xxhash64("text_hash", "pool"), "anchor_gap") == 0
     visited = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_home("blocks")))
     return lookup(weighed, pools, ["pool"], "inner").select(
         *weighed.columns,
@@ -117,10 +137,12 @@ def _stray_seats(members: DataFrame, block_bytes: int) -> DataFrame:
     def seat(block: Column, stray_block: Column) -> Column:
         return F.struct(block.alias("block"), stray_block.alias("stray_block"))
 
-    pools = members.where("is_stray").groupBy("pool").agg(_blocks_needed(block_bytes).alias("stray_blocks"))
+    weights = {"blocks": F.col("weight"), "stray_blocks": F.when(F.col("is_stray"), F.col("weight"))}
+    counts = (_blocks_needed(weight, block_bytes).alias(name) for name, weight in weights.items())
+    pools = members.groupBy("pool").agg(*counts).where("stray_blocks > 0")
     as_host = F.transform(_all_of("stray_blocks"), lambda number: seat(_home("blocks"), number))
     as_stray = F.transform(_all_of("blocks"), lambda number: seat(number, _home("stray_blocks")))
     seats = F.when(F.col("is_stray"), F.concat(as_host, as_stray)).otherwise(as_host)
-    return lookup(members, pools, ["pool"], "inner").select(
-        "pool", "id", F.col("root").alias("node"), F.lit(False).alias("is_anchor"), F.inline(seats)
+    return lookup(members.drop("blocks"), pools, ["pool"], "inner").select(
+        *MEMBER_KEY, F.col("root").alias("node"), F.lit(False).alias("is_anchor"), F.inline(seats)
     )

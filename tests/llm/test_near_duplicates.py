@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from statlas.llm import queries, sql, superminhash
+from statlas.llm import queries, sql, superminhash, verification
 from statlas.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from statlas.llm.union_find import components
 from tests.comparison import assert_rows
@@ -70,6 +70,20 @@ def test_large_groups_chains_and_shared_passages_come_out_as_by_brute_force(docs
     assert_rows(group_near_duplicates(docs(*texts), shingle_words=3, block_bytes=block_bytes), brute_force(texts, 3))
 
 
+def test_pages_that_only_share_a_template_are_not_compared_across_blocks(docs, monkeypatch):
+    texts = [f"{prose(0, 120)} {prose(seed, 40)}".lower() for seed in range(1, 150)]
+    texts.append(f"{texts[0]} postscript")
+    undecided, stray_seats = [], verification._stray_seats
+
+    def recording(members, block_bytes):
+        undecided.extend(row.id for row in members.collect())
+        return stray_seats(members, block_bytes)
+
+    monkeypatch.setattr(verification, "_stray_seats", recording)
+    assert_rows(group_near_duplicates(docs(*texts), block_bytes=40_000), brute_force(texts, 5))
+    assert set(undecided) == {0, 149}
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(docs):
     texts = ["a b c d e f", "A b\tc d  e", "p q r s t u v", "p q r s t", "one", "ONE", "é", "É"]
     expected = [(0, 5, 0), (1, 4, 0), (2, 6, 2), (3, 4, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7)]
