@@ -125,7 +125,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         encoder = Encoder(vocabulary.value, special_tokens)
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], SLICE_SIZE)):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], min(SLICE_SIZE, file_tokens))):
             ids, bounds = encoder(rows["text"])
             yield np.array(rows["id"].drop_null()), np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
