@@ -274,6 +274,7 @@ def test_a_delivery_changes_only_the_cells_that_it_mentions(run):
 def test_a_like_code_beats_a_like_name_and_the_most_surveyed_namesake_wins(run):
     surveys = [*(country(code, country_name="Éa") for code in "ABC"), country("B"), country("C"), country(" ")]
     spellings = [(" a", "Éa"), (" a", "Éa"), ("", "éA "), ("  ", None), ("A", "Éa")]
-    found = run("link_unmatched_countries", surveys, [series(code, "any", country_name=name) for code, name in spellings])
+    extract = [series(code, "any", country_name=name) for code, name in spellings]
+    found = run("link_unmatched_countries", surveys, extract)
     expected = [(" a", "Éa", 2, "code", 1, "A"), (None, "éA ", 1, "name", 3, "B"), ("  ", None, 1, "none", 0, None)]
     assert_rows(found, expected)
