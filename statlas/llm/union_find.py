@@ -43,7 +43,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     that they hold, until each component is a star. Links never grow in number and are dealt out by their larger
     end, so the centre of a huge star gathers nothing. Every step is written to shared storage.
     """
-    forest = stage(links.toDF("node", "root").where("node != root"))
+    forest = stage(links.toDF("node", "root").where("node != root").distinct())
     tasks = max(math.ceil(forest.count() / links_per_task), 1)
     while True:
         # Every root also claims to be its own, so a node has two claims until it is in a finished star.
