@@ -14,8 +14,9 @@ from xxhash import xxh3_128_digest
 
 from statlas.functions.names import column
 from statlas.llm.batches import annotate
+from statlas.llm.pools import pooled_texts
 from statlas.llm.ragged import cut_lists
-from statlas.llm.selection import IdSet, broadcast_few_ids, repeated_ids
+from statlas.llm.selection import IdSet, repeated_ids
 from statlas.llm.superminhash import band_keys, band_shape, shingle_sets
 from statlas.llm.union_find import components
 from statlas.llm.verification import BLOCK_BYTES, verified_links
@@ -49,7 +50,7 @@ def group_near_duplicates(
     copies = signed.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     originals = stage(copies.agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")))
 
-    candidates = stage(lookup(texts, broadcast_few_ids(_pools(originals)), ["id"], "inner").distinct())
+    candidates = pooled_texts(texts, originals.select(F.col("node").alias("id"), F.explode("buckets").alias("bucket")))
     links = verified_links(candidates, shingle_words, Fraction(threshold).limit_denominator(10_000), block_bytes)
     with_original = lookup(signed, originals.drop("buckets"), ["fingerprint"])
     return lookup(with_original, components(links), ["node"]).select(
@@ -82,17 +83,3 @@ def _sign(texts: DataFrame, shingle_words: int, bands: int, width: int) -> DataF
     fields = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
     signed = annotate(texts, F.col("text"), fields, lambda: kernel).drop("text")
     return signed.withColumn("fingerprint", F.expr("if(id IS NOT NULL AND n_shingles > 0, fingerprint, NULL)"))
-
-
-def _pools(originals: DataFrame) -> DataFrame:
-    """Distinct rows of `pool` and `id`, such that any two documents with a common band share a pool.
-
-    Near copies meet in many bands, and their texts should travel once. So a bucket is named after its smallest
-    member, and joins the pool of the smallest document that this leader meets in any band.
-    """
-    entries = originals.select(F.col("node").alias("id"), F.explode("buckets").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = broadcast_few_ids(ends.where("leader < last").select("bucket", "leader"))
-    followers = lookup(entries, shared, ["bucket"], "inner").select("leader", "id").dropna().distinct()
-    pool_of = followers.groupBy("id").agg(F.min("leader").alias("pool")).withColumnRenamed("id", "leader")
-    return lookup(followers, pool_of, ["leader"], "inner").select("pool", "id").distinct()

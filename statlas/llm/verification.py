@@ -5,9 +5,9 @@ of a pool and returns one link per document, to the smallest that it is connecte
 
 A pool too large for one block is cut into several, and a few anchors go to all of them. Whatever is connected
 with most anchors in one block is connected with the same majority in every other, and needs no more comparing.
-Nor does a text with too many shingles that no other in its pool has, such as a page that merely shares a template.
-Only the strays that remain meet all other blocks of their pool. So a huge group of near copies, or of pages with one
-template, costs work in proportion to its size, and still no link is lost.
+Only the strays that remain meet all other blocks of their pool. A pool with many strays, such as many families of
+pages with one template, is first dealt into finer pools by its rare shingles. So a huge group of near copies, or of
+pages with one template, costs work in proportion to its size, and still no link is lost.
 """
 
 from fractions import Fraction
@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlas.llm.batches import annotate
+from statlas.llm.pools import pooled_texts, rare_shingle_buckets
 from statlas.llm.ragged import bounds_of, owners_of
 from statlas.llm.superminhash import shingle_sets
 from statlas.llm.union_find import roots
+from statlas.operators.columns import union_all
 from statlas.operators.joins import lookup
 from statlas.sources.workspace import stage
 
@@ -28,6 +29,8 @@ BLOCK_BYTES = 4 * 2**20
 # A short text counts as this long, which limits a block to about a thousand.
 LEAST_TEXT_BYTES = 4096
 ANCHORS = 15
+# Up to this many blocks of strays, meeting the whole pool moves less data than counting its shingles.
+FEW_STRAY_BLOCKS = 4
 SHINGLES_AT_ONCE = 2048
 MEMBER_KEY = ("pool", "id", "text_hash")
 
@@ -55,11 +58,12 @@ def similar_pairs(sets: list[np.ndarray], threshold: Fraction) -> tuple[np.ndarr
 
 
 def verified_links(
-    candidates: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES
+    candidates: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int, *, refine: bool = True
 ) -> DataFrame:
-    """Links of `node` and `root` that connect exactly what the similar pairs within each pool connect.
+    """Links of `node` and `root` that connect all similar pairs within each pool, and only what similar pairs connect.
 
-    `candidates` has distinct rows of `pool`, `id` and `text`, and is read several times.
+    `candidates` has distinct rows of `pool`, `id` and `text`, and is read several times. Without `refine`, pools
+    stay as they are, however many strays they have.
     """
 
     def connect(seats: pa.Table) -> pa.Table:
@@ -77,28 +81,21 @@ def verified_links(
 
     texts = candidates.withColumn("text_hash", F.xxhash64("text"))
     within = stage(compare(_block_seats(texts, block_bytes), "block"))
-    links = within.select("node", "root")
     divided = within.where((F.col("blocks") > 1) & (F.col("block") == _home("blocks")))
-    if not divided.where("is_stray").count():
-        return links
-    loners = _too_distinct(lookup(texts, divided, MEMBER_KEY, "left_semi"), shingle_words, threshold)
-    undecided = stage(lookup(divided, loners, MEMBER_KEY, "left_anti"))
-    seats = lookup(_stray_seats(undecided, block_bytes), texts, MEMBER_KEY, "inner")
-    return links.union(compare(seats, "block", "stray_block").select("node", "root"))
-
-
-def _too_distinct(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """The members that would miss the threshold even if one text held all that they share with their pool."""
-
-    def kernel(batch: pa.Array) -> list:
-        return [[own.view(np.int64) for own in shingle_sets(batch, shingle_words)]]
-
-    sets = annotate(texts, F.col("text"), "shingles array<bigint>", lambda: kernel)
-    uses = sets.withColumn("size", F.size("shingles").cast("long")).withColumn("shingle", F.explode("shingles"))
-    holder = (F.min(name).alias(name) for name in ("id", "text_hash", "size"))
-    private = uses.groupBy("pool", "shingle").agg(F.count("*").alias("uses"), *holder).where("uses = 1")
-    falls_short = (F.col("size") - F.col("count")) * threshold.denominator < F.col("size") * threshold.numerator
-    return private.groupBy(*MEMBER_KEY, "size").count().where(falls_short)
+    stray_blocks = _blocks_needed(F.col("weight"), block_bytes).alias("stray_blocks")
+    unsettled = divided.where("is_stray").groupBy("pool").agg(stray_blocks)
+    is_crowded = F.lit(refine) & (F.col("stray_blocks") > FEW_STRAY_BLOCKS)
+    any_crowded, any_other = unsettled.agg(F.bool_or(is_crowded), F.bool_or(~is_crowded)).first()
+
+    found = [within]
+    if any_other:
+        seats = _stray_seats(lookup(divided, unsettled.where(~is_crowded), ["pool"], "inner"))
+        found.append(compare(lookup(seats, texts, MEMBER_KEY, "inner"), "block", "stray_block"))
+    if any_crowded:
+        crowd = stage(lookup(candidates, unsettled.where(is_crowded), ["pool"], "left_semi").drop("pool").distinct())
+        finer = pooled_texts(crowd, rare_shingle_buckets(crowd, shingle_words, threshold))
+        found.append(verified_links(finer, shingle_words, threshold, block_bytes, refine=False))
+    return union_all([links.select("node", "root") for links in found])
 
 
 def _home(block_count: str) -> Column:
@@ -131,18 +128,13 @@ def _block_seats(candidates: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _stray_seats(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Seat every block of a pool's strays with every block of the pool. Each text stands for its root so far."""
+def _stray_seats(members: DataFrame) -> DataFrame:
+    """Seat each of a pool's `stray_blocks` with each of its `blocks`. Every text stands for its root so far."""
 
     def seat(block: Column, stray_block: Column) -> Column:
         return F.struct(block.alias("block"), stray_block.alias("stray_block"))
 
-    weights = {"blocks": F.col("weight"), "stray_blocks": F.when(F.col("is_stray"), F.col("weight"))}
-    counts = (_blocks_needed(weight, block_bytes).alias(name) for name, weight in weights.items())
-    pools = members.groupBy("pool").agg(*counts).where("stray_blocks > 0")
     as_host = F.transform(_all_of("stray_blocks"), lambda number: seat(_home("blocks"), number))
     as_stray = F.transform(_all_of("blocks"), lambda number: seat(number, _home("stray_blocks")))
     seats = F.when(F.col("is_stray"), F.concat(as_host, as_stray)).otherwise(as_host)
-    return lookup(members.drop("blocks"), pools, ["pool"], "inner").select(
-        *MEMBER_KEY, F.col("root").alias("node"), F.lit(False).alias("is_anchor"), F.inline(seats)
-    )
+    return members.select(*MEMBER_KEY, F.col("root").alias("node"), F.lit(False).alias("is_anchor"), F.inline(seats))

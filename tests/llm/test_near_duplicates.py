@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 
 from statlas.llm import queries, sql, superminhash, verification
 from statlas.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from statlas.llm.pools import rare_shingle_buckets
 from statlas.llm.union_find import components
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCS, LONG_TEXT, prose, sql_rows
@@ -59,8 +61,11 @@ def test_signatures_estimate_similarity_with_less_variance_than_minhash():
     assert estimates.var() < 0.7 * 0.25 / 128
 
 
-@pytest.mark.parametrize("block_bytes", [2**22, 80_000])
-def test_large_groups_chains_and_shared_passages_come_out_as_by_brute_force(docs, block_bytes, many_partitions):
+@pytest.mark.parametrize(("block_bytes", "few_stray_blocks"), [(2**22, 4), (80_000, 0), (80_000, 100)])
+def test_large_groups_chains_and_shared_passages_come_out_as_by_brute_force(
+    docs, block_bytes, few_stray_blocks, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(verification, "FEW_STRAY_BLOCKS", few_stray_blocks)
     chance, base = random.Random(0), prose(0, 120).lower()
     texts = [base] * 60 + [edited(base, chance.randint(1, 9), chance) for _ in range(200)]
     texts += [f"{base} {prose(seed, 25 + seed).lower()}" for seed in range(1, 30)] + [prose(99, 120).lower()]
@@ -70,18 +75,51 @@ def test_large_groups_chains_and_shared_passages_come_out_as_by_brute_force(docs
     assert_rows(group_near_duplicates(docs(*texts), shingle_words=3, block_bytes=block_bytes), brute_force(texts, 3))
 
 
-def test_pages_that_only_share_a_template_are_not_compared_across_blocks(docs, monkeypatch):
-    texts = [f"{prose(0, 120)} {prose(seed, 40)}".lower() for seed in range(1, 150)]
+@pytest.fixture
+def seated(monkeypatch) -> dict[str, list[list[int]]]:
+    """The ids on the seats of each pass within blocks, and of each pass across them."""
+    passes = {"_block_seats": [], "_stray_seats": []}
+
+    def recording(name: str):
+        seating = getattr(verification, name)
+
+        def record(*arguments):
+            seats = seating(*arguments)
+            passes[name].append([row.id for row in seats.select("id").collect()])
+            return seats
+
+        return record
+
+    for name in passes:
+        monkeypatch.setattr(verification, name, recording(name))
+    return passes
+
+
+@pytest.mark.parametrize("own_words", [20, 40])
+def test_pages_that_only_share_a_template_are_not_compared_across_blocks(docs, seated, own_words):
+    texts = [f"{prose(0, 120)} {prose(seed, own_words)}".lower() for seed in range(1, 150)]
     texts.append(f"{texts[0]} postscript")
-    undecided, stray_seats = [], verification._stray_seats
+    assert_rows(group_near_duplicates(docs(*texts), block_bytes=40_000), brute_force(texts, 5))
+    assert sorted(seated["_block_seats"][1]) == [0, 149] and not seated["_stray_seats"]
 
-    def recording(members, block_bytes):
-        undecided.extend(row.id for row in members.collect())
-        return stray_seats(members, block_bytes)
 
-    monkeypatch.setattr(verification, "_stray_seats", recording)
+def test_families_of_near_copies_with_one_template_are_compared_apart(docs, seated, monkeypatch):
+    monkeypatch.setattr(verification, "FEW_STRAY_BLOCKS", 0)
+    families = [f"{prose(0, 120)} {prose(seed, 30)}".lower() for seed in range(1, 41)]
+    texts = [f"{family} print{copy}" for copy in range(8) for family in families]
     assert_rows(group_near_duplicates(docs(*texts), block_bytes=40_000), brute_force(texts, 5))
-    assert set(undecided) == {0, 149}
+    assert sorted(seated["_block_seats"][1]) == list(range(len(texts))) and not seated["_stray_seats"]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_texts_of_any_sizes_share_a_rare_shingle(docs, percent):
+    chance, vocabulary = random.Random(percent), [f"w{number}" for number in range(14)]
+    texts = [chance.choices(vocabulary, range(14, 0, -1), k=chance.randint(1, 20)) for _ in range(200)]
+    entries = rare_shingle_buckets(docs(*map(" ".join, texts)).toDF("id", "text"), 1, Fraction(percent, 100)).collect()
+    buckets = [{entry.bucket for entry in entries if entry.id == number} for number in range(len(texts))]
+    pairs = combinations(enumerate(map(set, texts)), 2)
+    similar = [(a, b) for (a, one), (b, other) in pairs if 100 * len(one & other) >= percent * len(one | other)]
+    assert similar and all(buckets[a] & buckets[b] for a, b in similar)
 
 
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(docs):
