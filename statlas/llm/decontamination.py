@@ -1,18 +1,20 @@
 """Benchmark decontamination with an Aho-Corasick automaton.
 
-Every run of ten words in a test question or answer becomes a pattern of one automaton. A single pass over a
-document's normalised words then finds all occurrences of all patterns, and the hits are mapped back to
-character spans of the original text.
+A window is a run of ten words in a test question or answer. The patterns of the automaton are five words out of
+every six, so that each window holds one of them whole and together they are smaller than the benchmark itself.
+A single pass over a document's normalised words finds all patterns. The windows around each are then looked up
+word for word, and those that occur are mapped back to character spans of the original text.
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from statlas.llm.batches import annotate, unused_name
@@ -21,8 +23,8 @@ from statlas.llm.words import WORD, lower_ascii, text_of, word_list, words
 from statlas.operators.columns import union_all
 from statlas.sources.workspace import stage
 
-# An automaton takes about forty times the bytes of its patterns, in every Python worker.
-MAX_PATTERN_BYTES = 4 * 2**20
+# An automaton and its windows take about seventy times the bytes of its patterns, in every Python worker.
+MAX_PATTERN_BYTES = 3 * 2**20
 SPAN = "struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>"
 SCAN_FIELDS = f"n_words bigint, leaked_items array<string>, leaked_spans array<{SPAN}>"
 
@@ -48,16 +50,20 @@ def find_contamination(
     for each, with the same result. Null and empty texts, in either table, have no words. Long texts are scanned
     whole, every row, repeated or not, gets its own result, and no rows give no rows.
     """
-    windows = stage(_windows(benchmark, item_column, item_text_columns, window_words))
-    parts = math.ceil((windows.agg(F.sum(F.octet_length("pattern"))).first()[0] or 1) / max_pattern_bytes)
-    part_of = F.pmod(F.xxhash64("pattern", "item"), F.lit(parts))
-    scanned = _scan(docs, text_of(text_column), windows.where(part_of == 0))
+    patterns = stage(_patterns(benchmark, item_column, item_text_columns, window_words))
+    parts = math.ceil((patterns.agg(F.sum(F.octet_length("pattern"))).first()[0] or 1) / max_pattern_bytes)
+
+    def scan(part: int) -> DataFrame:
+        own = patterns.where(F.pmod(F.xxhash64("stretch", "item"), F.lit(parts)) == part)
+        return _scan(docs, text_of(text_column), _Matcher(own.collect(), window_words))
+
+    scanned = scan(0)
     if parts == 1:
         return scanned
 
     key, items, spans = (unused_name(docs, name) for name in ("_digest", "_items", "_spans"))
     digest = F.sha2(text_of(text_column), 256).alias(key)
-    passes = (_scan(docs, text_of(text_column), windows.where(part_of == part)) for part in range(1, parts))
+    passes = map(scan, range(1, parts))
     hits = (rows.select(digest, "leaked_items", "leaked_spans").where("size(leaked_items) > 0") for rows in passes)
     others = union_all([stage(rows) for rows in hits]).groupBy(key).agg(
         F.flatten(F.collect_set("leaked_items")).alias(items), F.flatten(F.collect_set("leaked_spans")).alias(spans)
@@ -74,51 +80,86 @@ def leaked_words(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end_word"] - span["first_word"])
 
 
-def _windows(benchmark: DataFrame, item_column: str, text_columns: Sequence[str], width: int) -> DataFrame:
-    """The distinct pairs of an `item` and a `pattern`: a window with a space on both sides of each word."""
-    item = text_of(item_column).alias("item")
+def _patterns(benchmark: DataFrame, item_column: str, text_columns: Sequence[str], width: int) -> DataFrame:
+    """Distinct rows of an `item`, a `pattern`, the `stretch` of all windows that hold it and the words that `lead`."""
+    pattern_words = math.ceil(width / 2)
+    stride = width - pattern_words + 1
     each_field = F.array(*(words(lower_ascii(text_of(name))) for name in text_columns))
-    fields = benchmark.select(item, F.explode(each_field).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    patterns = F.transform(starts, lambda start: F.concat_ws(" ", F.lit(""), F.slice("words", start, width), F.lit("")))
-    return fields.where(F.size("words") > 0).select("item", F.explode(patterns).alias("pattern")).distinct()
-
-
-def _scan(docs: DataFrame, text: Column, windows: DataFrame) -> DataFrame:
-    """Run one automaton over all texts. It reads UTF-8 bytes, each as the character of the same number."""
-    items_of = defaultdict(list)
-    for item, pattern in windows.collect():
-        items_of[pattern].append(item)
-    automaton = ahocorasick.Automaton()
-    for pattern, items in items_of.items():
-        automaton.add_word(pattern.encode().decode("latin-1"), (pattern.count(" ") - 1, frozenset(items)))
-    automaton.make_automaton()
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    fields = benchmark.select(text_of(item_column).alias("item"), F.explode(each_field).alias("words"))
+
+    def pattern_at(start: Column) -> Column:
+        lead = F.least(start, F.lit(stride - 1))
+        pattern = F.array_join(F.slice("words", start + 1, pattern_words), " ")
+        stretch = F.array_join(F.slice("words", start - lead + 1, lead + width), " ")
+        return F.struct(pattern.alias("pattern"), stretch.alias("stretch"), lead.alias("lead"))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - pattern_words, F.lit(0)), F.lit(stride))
+    return fields.where(F.size("words") > 0).select("item", F.inline(F.transform(starts, pattern_at))).distinct()
+
+
+def _normalised(own_words: list[bytes]) -> str:
+    """The words with a space on both sides of each, and every UTF-8 byte as the character of the same number."""
+    return (b" " + b" ".join(own_words) + b" ").decode("latin-1")
+
+
+class _Matcher:
+    """One automaton of some rows of `_patterns`, and the items of every window around them."""
+
+    def __init__(self, patterns: Iterable[Row], width: int):
+        shapes_of, items_of = defaultdict(set), defaultdict(list)
+        for item, pattern, stretch, lead in patterns:
+            own_words = stretch.encode().split(b" ")
+            size = min(width, len(own_words))
+            for first in range(len(own_words) - size + 1):
+                shapes_of[pattern].add((lead - first, size))
+                items_of[_normalised(own_words[first : first + size])].append(item)
+
+        shared: dict[tuple, tuple] = {}
+        self._items_of = {window: shared.setdefault(tuple(items), tuple(items)) for window, items in items_of.items()}
+        self._automaton = ahocorasick.Automaton()
+        for pattern, shapes in shapes_of.items():
+            value = (pattern.count(" ") + 1, tuple(sorted(shapes)))
+            self._automaton.add_word(_normalised([pattern.encode()]), shared.setdefault(value, value))
+        self._automaton.make_automaton()
+
+    def scan(self, text: bytes) -> tuple[int, list[str], list[tuple]]:
+        """A text's number of words, its leaked items and its leaked spans."""
+        own_words = word_list(text)
+        occurrences = list(self._occurrences(own_words))
+        if not occurrences:
+            return len(own_words), [], []
+
+        firsts, ends, windows = zip(*occurrences, strict=True)
+        opened, closed = (np.bincount(places, minlength=len(own_words) + 1) for places in (firsts, ends))
+        runs = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2).tolist()
+        characters = [match.span() for match in WORD.finditer(text.decode())]
+        spans = [(first, end, characters[first][0], characters[end - 1][1]) for first, end in runs]
+        return len(own_words), sorted(set().union(*map(self._items_of.get, set(windows)))), spans
+
+    def _occurrences(self, own_words: list[bytes]) -> Iterator[tuple[int, int, str]]:
+        """Every occurrence of a window, after the numbers of its first word and of the word that follows it."""
+        normalised = _normalised(own_words)
+        hits = list(self._automaton.iter(normalised)) if self._items_of else []
+        spaces = bounds_of([len(word) + 1 for word in own_words]).tolist() if hits else []
+        for last_byte, (pattern_words, shapes) in hits:
+            start = bisect_left(spaces, last_byte) - pattern_words
+            for lead, size in shapes:
+                first, end = start - lead, start - lead + size
+                if first >= 0 and end <= len(own_words):
+                    window = normalised[spaces[first] : spaces[end] + 1]
+                    if window in self._items_of:
+                        yield first, end, window
+
+
+def _scan(docs: DataFrame, text: Column, matcher: _Matcher) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(matcher)
 
     def kernel(texts: pa.Array) -> list:
-        return list(zip(*(_scan_text(shared.value, raw) for raw in texts.cast(pa.large_binary()).to_pylist())))
+        return list(zip(*map(shared.value.scan, texts.cast(pa.large_binary()).to_pylist())))
 
     return annotate(docs, text, SCAN_FIELDS, lambda: kernel)
 
 
-def _scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[str], list[tuple]]:
-    own_words = word_list(text)
-    normalised = (b" " + b" ".join(own_words) + b" ").decode("latin-1")
-    hits = list(automaton.iter(normalised)) if len(automaton) else []
-    if not hits:
-        return len(own_words), [], []
-
-    spaces = bounds_of([len(word) + 1 for word in own_words])
-    ends = np.searchsorted(spaces, [last_byte for last_byte, _ in hits])
-    firsts = ends - [width for _, (width, _) in hits]
-    covered = np.cumsum(np.bincount(firsts, minlength=len(spaces)) - np.bincount(ends, minlength=len(spaces))) > 0
-    runs = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).tolist()
-
-    characters = [match.span() for match in WORD.finditer(text.decode())]
-    spans = [(first, end, characters[first][0], characters[end - 1][1]) for first, end in runs]
-    return len(own_words), sorted(set().union(*{items for _, (_, items) in hits})), spans
-
-
 def _merged(spans: Column) -> Column:
     """The spans in order, with those that overlap or touch made one."""
 

@@ -1,11 +1,12 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from statlas.llm import queries, sql
-from statlas.llm.decontamination import find_contamination
-from tests.comparison import assert_rows
-from tests.llm.corpus import sql_rows
+from statlas.llm.decontamination import find_contamination, leaked_words
+from tests.comparison import assert_rows, final_plan
+from tests.llm.corpus import prose, sql_rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -14,7 +15,7 @@ def test_the_query_matches_its_sql(spark, small_dir):
     assert_rows(queries.benchmark_contamination(spark, small_dir), sql_rows(small_dir, sql.BENCHMARK_CONTAMINATION))
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [10_000, 150])
+@pytest.mark.parametrize("max_pattern_bytes", [10_000, 150, 40])
 def test_one_or_several_automata_find_what_a_plain_search_finds(docs, table, max_pattern_bytes):
     chance, vocabulary = random.Random(1), ["a", "b", "ab", "é", "7", "ba"]
     items = [chance.choices(vocabulary, k=chance.randint(2, 9)) for _ in range(14)]
@@ -34,6 +35,24 @@ def test_one_or_several_automata_find_what_a_plain_search_finds(docs, table, max
             assert row.text[span.start : span.end] == ", ".join(words[span.first_word : span.end_word])
 
 
+@pytest.mark.parametrize("width", [1, 2, 7, 10])
+def test_an_excerpt_is_hit_whole_wherever_it_starts_unless_it_is_shorter_than_a_window(docs, table, width):
+    items = [[f"item{size}word{place}" for place in range(size)] for size in range(1, 24)]
+    excerpts = [(words, words[first:end]) for words in items for first, end in combinations(range(len(words) + 1), 2)]
+    corpus = docs(*(" ".join(excerpt) for _, excerpt in excerpts))
+    found = find_contamination(corpus, table(ITEMS, *enumerate(map(" ".join, items))), window_words=width)
+    expected = [len(excerpt) if len(excerpt) >= min(width, len(words)) else 0 for words, excerpt in excerpts]
+    assert_rows(found.select("doc_id", leaked_words(found.leaked_spans)), list(enumerate(expected)))
+
+
+def test_a_benchmark_within_the_limit_takes_one_pass_over_the_texts(docs, table):
+    items = [prose(seed, 60) for seed in range(50)]
+    limit = sum(map(len, items))
+    found = find_contamination(docs(items[7]), table(ITEMS, *enumerate(items)), max_pattern_bytes=limit)
+    assert "Join" not in final_plan(found)
+    assert found.first().leaked_items == ["7"]
+
+
 def test_questions_and_answers_are_found_whatever_their_case_and_punctuation(docs, table):
     # The test item is made up.
     benchmark = table("name string, question string, answer string", ("q1", "Who built the café?", "Nobody did"))
