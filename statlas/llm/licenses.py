@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from statlas.functions.names import column
 from statlas.llm.license_templates import TEMPLATES, Template
 from statlas.llm.words import lower_ascii, text_of, word_list, words
+from statlas.operators.joins import lookup
 from statlas.operators.small_tables import local_table
+from statlas.sources.workspace import stage
 
 MAX_TEMPLATES = 10_000
+TEXT_KEY = ("id", "text_hash")
 INDEX_COLUMNS = (
     "token bigint, template_rest int, needed int, template int, label string, template_tokens array<bigint>, "
     "phrase array<string>"
@@ -33,15 +36,15 @@ def scan_licenses(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Each document's id, its `n_words` and its `matches`: every pair of a block and a template that it contains.
+    """Each row's id, its `n_words` and its `matches`: every pair of a block and a template that it contains.
 
     Blocks overlap by half and no template may be longer than that, so any passage of a template's length lies
     whole in some block. A match has `block_start`, the `template`'s number, its `label` and its `containment`,
     at least `threshold`. A verbatim template needs all its words in a row; `places` lists where they start in
     the first half of the block, which reports each place once. Words are counted from 0.
 
-    A null or empty text has no words and no matches, and a long one is scanned whole. Rows that agree in id and
-    text are reported once; a null id is an id like any other. Other columns are ignored. No rows give no rows.
+    A null or empty text has no words and no matches, and a long one is scanned whole. Every row, repeated or not
+    and with or without an id, gets its own result. Other columns are ignored. No rows give no rows.
     """
     stride = block_words // 2
     phrases = [[word.decode() for word in word_list(template.text.encode())] for template in templates]
@@ -56,9 +59,12 @@ def scan_licenses(
     indexed_words = {vocabulary[token - 1] for token, *_ in entries}
 
     candidates = _probe(_blocks(texts, vocabulary, indexed_words, block_words, stride), index)
-    per_document = candidates.groupBy("id", "text_hash", "n_words")
-    found = per_document.agg(F.array_sort(F.collect_set(_verified_match(stride))).alias("matches"))
-    return found.select(F.col("id").alias(id_column), "n_words", "matches")
+    verified = candidates.withColumn("match", _verified_match(stride)).where("block_start IS NULL OR match IS NOT NULL")
+    findings = stage(verified.select(*TEXT_KEY, "n_words", "match"))
+    per_text = findings.where("match IS NOT NULL").groupBy(*TEXT_KEY)
+    matches = per_text.agg(F.array_sort(F.collect_set("match")).alias("matches"))
+    found = lookup(findings.where("match IS NULL"), matches, TEXT_KEY, match_nulls=True)
+    return found.select(F.col("id").alias(id_column), "n_words", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def _may_be_among(word: Column, wanted: Iterable[str]) -> Column:
@@ -93,7 +99,7 @@ def _prefix_entries(
 def _blocks(
     texts: DataFrame, vocabulary: list[str], indexed_words: set[str], block_words: int, stride: int
 ) -> DataFrame:
-    """The blocks that hold an indexed word, with their ordered `tokens`; a null row for a text without one."""
+    """For each text a null block that stands for it, and those with an indexed word, with their ordered `tokens`."""
 
     def is_indexed(some_words: Column) -> Column:
         return F.exists(some_words, lambda word: _may_be_among(word, indexed_words))
@@ -106,7 +112,7 @@ def _blocks(
     hopeful = F.when(is_indexed(F.col("words")), F.filter(every_block, lambda block: is_indexed(block["block"])))
     # Words are counted first, or each block would carry a copy of its whole text's words to be counted later.
     counted = texts.withColumn("n_words", F.size("words").cast("long"))
-    blocks = counted.select("id", "text_hash", "n_words", F.inline_outer(hopeful))
+    blocks = counted.select(*TEXT_KEY, "n_words", F.inline_outer(F.concat(F.array(F.lit(None)), hopeful)))
     known_words = F.lit(vocabulary)
     tokens = F.transform(F.array_intersect("block", known_words), lambda word: F.array_position(known_words, word))
     lowered = blocks.withColumn("block", F.transform("block", lower_ascii))

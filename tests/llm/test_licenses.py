@@ -7,7 +7,7 @@ from statlas.llm.license_templates import Template
 from statlas.llm.licenses import scan_licenses
 from statlas.llm.words import WORD
 from tests.comparison import assert_rows, final_plan
-from tests.llm.corpus import LONG_TEXT, sql_rows
+from tests.llm.corpus import DOCS, LONG_TEXT, sql_rows
 
 
 def test_the_query_matches_its_sql(spark, small_dir):
@@ -56,11 +56,18 @@ def test_a_reworded_notice_is_recognised(docs):
     assert [(match.label, match.containment) for match in row.matches] == [("bsd", 17 / 19)]
 
 
-def test_odd_rows_have_their_word_counts_and_a_repeated_row_is_reported_once(odd_docs, odd_rows):
-    expected = [(doc_id, len(WORD.findall(text or "")), []) for doc_id, text in set(odd_rows)]
+def test_odd_rows_have_their_word_counts(odd_docs, odd_rows):
+    expected = [(doc_id, len(WORD.findall(text or "")), []) for doc_id, text in odd_rows]
     assert_rows(scan_licenses(odd_docs), expected)
 
 
+def test_rows_that_repeat_an_id_or_lack_one_get_the_matches_of_their_own_text(table):
+    places = {"MIT License": [0], "the Apache License, cc by": [1, 3], "mit": [], None: []}
+    rows = [(doc_id, text) for doc_id in (1, 1, None, None) for text in places]
+    found = scan_licenses(table(DOCS, *rows)).selectExpr("doc_id", "sort_array(flatten(matches.places))")
+    assert_rows(found, [(doc_id, places[text]) for doc_id, text in rows])
+
+
 def test_no_rows_give_no_rows(docs):
     assert scan_licenses(docs()).count() == 0
 
