@@ -18,9 +18,8 @@ class ChainModel:
     weights: np.ndarray
     stickiness: float
 
-    def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The probability of label 1 at every position, given its whole chain."""
-        evidence = features @ self.weights
+    def marginals(self, evidence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The probability of label 1 at every position given its whole chain, from each one's `features @ weights`."""
         forward, backward = self._beliefs(evidence, bounds)
         return sigmoid(forward + backward - evidence)
 

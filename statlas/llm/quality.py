@@ -6,6 +6,7 @@ The document's quality is the expected share of its characters that stand in goo
 
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,7 @@ from statlas.llm.words import text_of, word_array
 FEATURES = 3 * 19
 TRAINING_BOUND = SampleBound(rows=10_000, text_bytes=24 * 2**20, line_bytes=4 * FEATURES)
 TRAINING_CHAIN_LINES = 64
+LINES_AT_ONCE = 2**14
 PROSE_MARKS = ".,'’。、，"
 SHORT_WORD_CHARACTERS = 3
 _PLAIN, _CAPITAL, _DIGIT, _PROSE_MARK, _SYMBOL = _KINDS = range(5)
@@ -62,24 +64,35 @@ def _word_features(lines: list[str]) -> list[np.ndarray]:
 
 
 class _Lines:
-    """The lines of some texts that are not blank, end to end, with their features."""
+    """The lines of some texts that are not blank, end to end."""
 
     def __init__(self, texts: pa.Array):
         documents = [list(filter(None, map(str.strip, text.split("\n")))) for text in texts.to_pylist()]
-        lines = list(chain.from_iterable(documents))
+        self._lines = list(chain.from_iterable(documents))
         self.bounds = bounds_of([len(document) for document in documents])
-        self.lengths = np.array([len(line) for line in lines], np.int64)
-        repeated = [seen[line] > 1 for document in documents for seen in [Counter(document)] for line in document]
-        sizes = [np.ones(len(lines)), np.log1p(self.lengths) / 8]
-        own = np.column_stack([*sizes, repeated, *_character_features(lines, self.lengths), *_word_features(lines)])
+        self.lengths = np.array([len(line) for line in self._lines], np.int64)
+        self._repeated = [seen[line] > 1 for document in documents for seen in [Counter(document)] for line in document]
+        self._follows = np.diff(owners_of(self.bounds), prepend=-1) == 0
 
-        follows = (np.diff(owners_of(self.bounds), prepend=-1) == 0)[:, None]
-        self.features = np.hstack([own, np.roll(own, 1, axis=0) * follows, np.roll(own * follows, -1, axis=0)])
+    def features(self) -> Iterator[np.ndarray]:
+        """A row for each line, in parts, because the features of a short line are many times its size."""
+        for first in range(0, max(len(self._lines), 1), LINES_AT_ONCE):
+            before = min(first, 1)
+            with_neighbours = slice(first - before, first + LINES_AT_ONCE + 1)
+            own, follows = self._own_features(with_neighbours), self._follows[with_neighbours, None]
+            rows = np.hstack([own, np.roll(own, 1, axis=0) * follows, np.roll(own * follows, -1, axis=0)])
+            yield rows[before : before + LINES_AT_ONCE]
+
+    def _own_features(self, part: slice) -> np.ndarray:
+        lines, lengths = self._lines[part], self.lengths[part]
+        general = [np.ones(len(lines)), np.log1p(lengths) / 8, self._repeated[part]]
+        return np.column_stack([*general, *_character_features(lines, lengths), *_word_features(lines)])
 
 
 def _feature_rows(texts: pa.Array) -> list[pa.Array]:
     lines = _Lines(texts)
-    return [cut_lists(lines.features.astype(np.float32).ravel(), lines.bounds * FEATURES), np.diff(lines.bounds)]
+    features = np.concatenate(list(lines.features()), dtype=np.float32)
+    return [cut_lists(features.ravel(), lines.bounds * FEATURES), np.diff(lines.bounds)]
 
 
 def train_quality(
@@ -117,7 +130,7 @@ def score_quality(docs: DataFrame, model: ChainModel, *, text_column: str = "tex
 
     def kernel(texts: pa.Array) -> list:
         lines = _Lines(texts)
-        good = model.marginals(lines.features, lines.bounds)
+        good = model.marginals(np.concatenate([rows @ model.weights for rows in lines.features()]), lines.bounds)
         quality = sums_of(good * lines.lengths, lines.bounds) / np.maximum(sums_of(lines.lengths, lines.bounds), 1)
         return [quality, cut_lists(good, lines.bounds)]
 

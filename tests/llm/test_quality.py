@@ -5,7 +5,7 @@ import pytest
 
 from statlas.llm import queries
 from statlas.llm.crf import ChainModel
-from statlas.llm.quality import score_quality, train_quality
+from statlas.llm.quality import FEATURES, LINES_AT_ONCE, score_quality, train_quality
 from statlas.operators.small_tables import local_table
 from statlas.sources.tables import read_table
 from tests.llm.corpus import DOCS, prose
@@ -39,7 +39,7 @@ def test_marginals_and_gradient_equal_sums_over_all_labellings():
         weights = np.exp(counts @ np.append(chain.weights, chain.stickiness))
         marginals += list(weights @ every[1:] / weights.sum())
         gradient += weights @ counts / weights.sum() - seen
-    assert chain.marginals(features, bounds) == pytest.approx(marginals)
+    assert chain.marginals(features @ chain.weights, bounds) == pytest.approx(marginals)
     assert chain.gradient(features, labels, bounds) == pytest.approx(gradient)
 
 
@@ -63,6 +63,14 @@ def test_neighbours_within_a_document_sway_a_line_and_other_documents_do_not(doc
     assert rows[2].quality == pytest.approx(rows[4].quality)
 
 
+def test_lines_keep_their_neighbours_where_a_long_text_is_described_in_parts(docs):
+    chain = ChainModel(np.random.default_rng(0).normal(scale=0.3, size=FEATURES), 0.5)
+    text = f"{prose(1, 6)}\n{junk(2, 3)}\n17\n" * (LINES_AT_ONCE + 50)
+    verses = np.reshape(score_quality(docs(text), chain).first().line_quality, (-1, 3))
+    assert len(verses) == LINES_AT_ONCE + 50
+    assert np.ptp(verses[20:-20], axis=0).max() < 1e-9 < np.ptp(verses[20])
+
+
 def test_odd_rows(odd_docs, odd_rows, model):
     rows = score_quality(odd_docs, model).select("doc_id", "quality", "line_quality").collect()
     assert len(rows) == len(odd_rows) and all(0 <= row.quality <= 1 for row in rows)
