@@ -69,7 +69,10 @@ def drop_near_duplicates(
     groups = group_near_duplicates(docs, id_column=id_column, text_column=text_column, **settings)
     by_id = groups.groupBy(column(id_column).alias("id")).agg(F.max("component_id").alias("component_id"))
     kept = IdSet(by_id.where("id != component_id").select("id")).discard(docs, id_column)
-    return kept.dropDuplicates([id_column, text_column]) if repeated_ids(docs, id_column) else kept
+    if not (repeated := repeated_ids(docs, id_column)):
+        return kept
+    namesakes = repeated.keep(kept, id_column).dropDuplicates([id_column, text_column])
+    return repeated.discard(kept, id_column).union(namesakes)
 
 
 def _sign(texts: DataFrame, shingle_words: int, bands: int, width: int) -> DataFrame:
