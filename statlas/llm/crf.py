@@ -10,6 +10,8 @@ import numpy as np
 
 from statlas.llm.training import minimise, sigmoid
 
+FIRST_SEGMENT_LENGTH = 128
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -25,14 +27,26 @@ class ChainModel:
 
     def _beliefs(self, evidence: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each position's log-odds given its chain up to it, and given its chain from it on."""
-        forward, backward = evidence.copy(), evidence.copy()
-        firsts, lasts = bounds[:-1], bounds[1:] - 1
-        for step in range(1, np.diff(bounds).max(initial=0)):
-            longer = lasts - firsts >= step
-            firsts, lasts = firsts[longer], lasts[longer]
-            forward[firsts + step] += self._message(forward[firsts + step - 1])
-            backward[lasts - step] += self._message(backward[lasts - step + 1])
-        return forward, backward
+        return self._forward(evidence, bounds), self._forward(evidence[::-1], len(evidence) - bounds[::-1])[::-1]
+
+    def _forward(self, evidence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The forward pass over segments side by side, so that a long chain does not cost a NumPy call per position.
+
+        The pass is repeated, on segments twice as long, until no message between two segments changes at all. The
+        result is then exactly that of one walk along each chain. A chain forgets its distant past, so this ends soon.
+        """
+        beliefs, length = evidence.copy(), FIRST_SEGMENT_LENGTH
+        while True:
+            joints = np.setdiff1d(np.arange(0, len(evidence), length), bounds)
+            cuts = np.union1d(bounds, joints)
+            at, stop = cuts[:-1], cuts[1:]
+            while (goes_on := at + 1 < stop).any():
+                at, stop = at[goes_on] + 1, stop[goes_on]
+                beliefs[at] = evidence[at] + self._message(beliefs[at - 1])
+            entering = evidence[joints] + self._message(beliefs[joints - 1])
+            if np.array_equal(entering, beliefs[joints]):
+                return beliefs
+            beliefs[joints], length = entering, 2 * length
 
     def _message(self, belief: np.ndarray) -> np.ndarray:
         return np.logaddexp(belief + self.stickiness, 0) - np.logaddexp(belief, self.stickiness)

@@ -3,7 +3,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from statlas.llm import queries
+from statlas.llm import crf, queries
 from statlas.llm.crf import ChainModel
 from statlas.llm.quality import FEATURES, LINES_AT_ONCE, score_quality, train_quality
 from statlas.operators.small_tables import local_table
@@ -43,6 +43,16 @@ def test_marginals_and_gradient_equal_sums_over_all_labellings():
     assert chain.gradient(features, labels, bounds) == pytest.approx(gradient)
 
 
+@pytest.mark.parametrize("stickiness", [-2.0, 0.0, 3.0, 40.0])
+def test_long_chains_in_segments_equal_one_walk_along_each(monkeypatch, stickiness):
+    chain, bounds = ChainModel(np.zeros(1), stickiness), np.array([0, 0, 5, 128, 129, 2500, 3000, 3000])
+    evidence = np.random.default_rng(0).normal(scale=0.2, size=bounds[-1])
+    in_segments = chain.marginals(evidence, bounds)
+    monkeypatch.setattr(crf, "FIRST_SEGMENT_LENGTH", len(evidence))
+    one_by_one = [chain.marginals(own, np.array([0, len(own)])) for own in np.split(evidence, bounds[1:-1])]
+    assert in_segments.tolist() == np.concatenate(one_by_one).tolist()
+
+
 def test_held_out_accuracy(spark, medium_dir):
     result = queries.quality_scores(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
     kept = dict(result.where("held_out").groupBy("quality").avg("predicted").collect())
