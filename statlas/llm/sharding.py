@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from statlas.functions.names import column
 from statlas.llm.batches import unused_name
@@ -22,7 +22,8 @@ from statlas.sources.workspace import stage
 BUCKET_BYTES = 32 * 2**20
 # The first row number of every bucket is broadcast, at eight bytes each. This many hold 256 TiB by default.
 MAX_BUCKETS = 2**23
-BYTES_BESIDES_TEXT = 128
+FIXED_ROW_BYTES = 128
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
 
 
 def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
@@ -33,6 +34,14 @@ def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
     return order
 
 
+def bucket_count(rows: DataFrame, bucket_bytes: int) -> int:
+    """How many buckets the rows need, at least one. A value of varying size counts as long as its text form."""
+    varying = [column(field.name) for field in rows.schema if isinstance(field.dataType, _VARYING_TYPES)]
+    sizes = [F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) for value in varying]
+    total = rows.agg(F.sum(sum(sizes, F.lit(FIXED_ROW_BYTES).cast("long")))).first()[0]
+    return math.ceil((total or 1) / bucket_bytes)
+
+
 def write_shards(
     docs: DataFrame,
     folder: str,
@@ -41,20 +50,19 @@ def write_shards(
     seed: int = 0,
     bucket_bytes: int = BUCKET_BYTES,
     id_column: str = "doc_id",
-    text_column: str = "text",
 ) -> DataFrame:
     """Write all rows in random order to `shard=N` subfolders of a new Parquet `folder`, and return them from there.
 
     Rows gain their `shard` and their `slot` in it, from 0 without gaps. The shards' counts are at most one apart.
     If ids are unique, the order follows from the rows, `seed` and `bucket_bytes`, however the input is divided.
     Rows with a repeated id, null included, are all kept and scattered one by one. Null, empty and long texts
-    are written as they are, and no rows give an empty folder.
+    are written as they are, and no rows give an empty folder. All columns count towards the size of a bucket, so
+    the rows may as well hold pages or token ids.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     spark, docs = docs.sparkSession, docs.drop("shard", "slot")
-    row_bytes = F.coalesce(F.octet_length(column(text_column)), F.lit(0)).cast("long") + BYTES_BESIDES_TEXT
-    buckets = math.ceil((docs.agg(F.sum(row_bytes)).first()[0] or 1) / bucket_bytes)
+    buckets = bucket_count(docs, bucket_bytes)
     if buckets > MAX_BUCKETS:
         raise ValueError(f"{buckets} buckets are too many; raise bucket_bytes")
 

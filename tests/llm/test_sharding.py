@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlas.llm import queries, selection
-from statlas.llm.sharding import fisher_yates, write_shards
+from statlas.llm.sharding import bucket_count, fisher_yates, write_shards
 from statlas.sources.tables import read_table
 from tests.comparison import assert_rows
 
@@ -56,6 +56,21 @@ def test_odd_rows_are_all_kept_also_in_more_shards_than_rows(odd_docs, odd_rows,
     assert_rows(stored.select("doc_id", "text", "_bucket", "slot"), [(*row, "extra", 0) for row in odd_rows])
 
 
+@pytest.mark.parametrize(
+    "bulk", ["repeat('x', 8000)", "binary(repeat('x', 8000))", "array_repeat(50000, 2000)", "map(1, repeat('x', 8000))"]
+)
+def test_a_large_column_beside_the_text_takes_more_buckets(spark, bulk):
+    docs = spark.range(100).selectExpr("id AS doc_id", "'text' AS text", f"if(id > 0, {bulk}, NULL) AS `a.b`")
+    assert bucket_count(docs.drop("a.b"), 80_000) == 1
+    assert 10 <= bucket_count(docs, 80_000) <= 20
+
+
+def test_rows_of_token_ids_need_no_text(spark, tmp_path):
+    rows = spark.range(50).selectExpr("id AS doc_id", "sequence(0, id) AS token_ids")
+    stored = write_shards(rows, str(tmp_path / "out"), 4, bucket_bytes=2000)
+    assert stored.select(*rows.columns).orderBy("doc_id").collect() == rows.collect()
+
+
 def test_no_rows_give_no_rows(docs, tmp_path):
     stored = write_shards(docs(), str(tmp_path / "out"), 3)
     assert (stored.columns, stored.count()) == (["doc_id", "text", "shard", "slot"], 0)
