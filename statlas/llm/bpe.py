@@ -79,14 +79,23 @@ class Encoder:
         """The ids of all texts in a row, and the bounds of each text among them."""
         data, bounds = utf8_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
+        pieces = cut_texts(data, cuts).dictionary_encode()
+        ids, piece_bounds = flatten(self._recall(pieces.dictionary).take(pieces.indices))
+        return ids, piece_bounds[np.searchsorted(cuts, bounds)]
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of some distinct pieces, from the cache. Those that it lacks are encoded and added."""
         if self._pieces.nbytes + self._piece_ids.nbytes > CACHE_BYTES:
             self._forget()
-        known = len(self._pieces)
-        pieces = pa.concat_arrays([self._pieces, cut_texts(data, cuts)]).dictionary_encode()
-        self._pieces = pieces.dictionary
-        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode(self._pieces[known:])])
-        ids, piece_bounds = flatten(self._piece_ids.take(pieces.indices[known:]))
-        return ids, piece_bounds[np.searchsorted(cuts, bounds)]
+        # Arrow builds a hash table on every call, so the large cache is looked up among the few pieces.
+        wanted = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        missing = pieces.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(missing))
+        self._pieces = pa.concat_arrays([self._pieces, missing])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode(missing)])
+        return self._piece_ids.take(places)
 
     def _forget(self) -> None:
         self._pieces, self._piece_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))

@@ -47,6 +47,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(special_tokens, monkeypa
         assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_remembered_and_new_pieces_mix_in_any_proportion():
+    whole, encoder = library(), bpe.Encoder(library().to_str())
+    for text in ["", "red green blue", "red green blue", "", "blue teal red ochre green", "漢字 teal", "mauve"]:
+        assert encoder(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_have_the_ids_and_offsets_of_the_library_and_decode_to_themselves(odd_docs, odd_rows):
     rows, whole = bpe.decode(bpe.encode(odd_docs)).toArrow().to_pylist(), library()
     assert len(rows) == len(odd_rows)
