@@ -17,6 +17,7 @@ from statlas.functions.names import column
 from statlas.llm.batches import Kernel, annotate
 from statlas.llm.ragged import bounds_of, cut_lists, cut_texts, flatten, utf8_bytes
 from statlas.llm.words import text_of
+from statlas.sources import filesystem
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CACHE_BYTES = 24 * 2**20
@@ -30,8 +31,12 @@ _MAY_START_SPACE = (_BYTES <= 0x20) | np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Share a tokenizer file with the executors; by default `DEFAULT_VOCABULARY` in `$TOKENIZER_DIR`."""
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
+    """Share a tokenizer file with the executors; by default `DEFAULT_VOCABULARY` in `$TOKENIZER_DIR`.
+
+    A plain path is on this machine. A URI may name any file system that Spark can reach.
+    """
+    path = str(path or filesystem.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    definition = filesystem.read_text(spark, path) if "://" in path else Path(path).read_text(encoding="utf-8")
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not settings["normalizer"]

@@ -88,3 +88,8 @@ def test_no_rows_give_no_rows(docs):
 def test_a_tokenizer_that_changes_its_text_is_refused(docs):
     with pytest.raises(ValueError, match="byte-level"):
         bpe.encode(docs("text"), tokenizer_file("word_bpe_49k.json"))
+
+
+def test_a_tokenizer_may_be_named_by_a_uri(docs):
+    uri = Path(tokenizer_file(bpe.DEFAULT_VOCABULARY)).resolve().as_uri()
+    assert bpe.encode(docs("déjà vu"), uri).first().token_ids == library().encode("déjà vu").ids
