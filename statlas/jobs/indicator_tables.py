@@ -28,15 +28,17 @@ def _shared_long_rows(inputs: Inputs, catalog: Catalog) -> DataFrame:
     return indicators.to_long(stage(indicators.in_scope(unnamed, inputs.surveyed)))
 
 
-def indicators_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def indicators_long(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Write the catalogued series as fully quoted CSV with one row per series and year.
 
     The years are those that the extract has columns for. Empty cells and repeated series stay, so this is a change
-    of shape only.
+    of shape only. Every row repeats its series' names, so the files are gzipped unless `compression` is `none`.
     """
     inputs = Inputs(spark, data_dir)
     long_rows = indicators.to_long(spread(inputs.extract(inputs.catalog)))
-    write_csv(long_rows, Outputs(spark, output_dir).path("indicators_long"), quote_all=True)
+    write_csv(long_rows, Outputs(spark, output_dir).path("indicators_long"), quote_all=True, compression=compression)
     return long_rows
 
 

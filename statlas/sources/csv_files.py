@@ -14,18 +14,22 @@ from statlas.operators.columns import blank_to_null
 logger = logging.getLogger(__name__)
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+# Repeated text shrinks well at gzip's fastest level, so the slower ones are not worth their time.
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, *, quote_all: bool = False, compression: str | None = None) -> None:
     """Replace the folder `path` with one file per partition and log the table's size.
 
     Fields are quoted only where needed, or all of them with `quote_all`. The files of a sorted DataFrame
     are in its order when read by name. Rows are counted during the write, not by a second pass.
+    `compression` is one of Spark's codecs, such as `gzip`, which readers recognise by the files' ending.
     """
     written = Observation()
-    blank_to_null(df).observe(written, F.count("*").alias("rows")).write.csv(
+    blank_to_null(df).observe(written, F.count("*").alias("rows")).write.options(**_FAST_GZIP).csv(
         path,
         mode="overwrite",
+        compression=compression,
         quoteAll=quote_all,
         lineSep="\n",
         emptyValue="",

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 
@@ -7,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from statlas.errors import MissingInputError
-from statlas.jobs import csv_deliveries, handover
+from statlas.jobs import csv_deliveries, handover, indicator_tables
 from statlas.plans import ingest
 from statlas.schema import SURVEY_FIELDS
 from statlas.sources.csv_files import export_csv, read_csv, write_csv
@@ -45,6 +46,21 @@ def test_written_text_replaces_earlier_output(table, tmp_path, caplog, quote_all
     assert "2 rows and 3 columns" in caplog.text
 
 
+@pytest.mark.parametrize("name", ["indicators_long"])
+def test_long_rows_are_gzipped_without_changing_their_text(spark, odd_dir, tmp_path, name):
+    job, folder = getattr(indicator_tables, name), tmp_path / name
+    rows = job(spark, odd_dir, str(tmp_path))
+    packed = [path.read_bytes() for path in folder.glob("part-*")]
+    texts = sorted(map(gzip.decompress, packed))
+    assert sum(map(len, packed)) < sum(map(len, texts)) / 3
+    assert all(text.startswith(b'"country_name","country_code",') for text in texts)
+    assert_matches_sql(read_csv(spark, str(folder), rows.schema), odd_dir, name)
+    assert read_lines(spark, str(folder), multi_line=True).where("line_no > 1").count() == rows.count()
+
+    job(spark, odd_dir, str(tmp_path), compression="none")
+    assert sorted(path.read_bytes() for path in folder.glob("part-*")) == texts
+
+
 def test_types_are_inferred_without_a_schema_and_enforced_with_one(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'name,year,share\r\n"Rim, East",2015,0.5\r\n')
     assert_rows(read_csv(spark, str(tmp_path)), [("Rim, East", 2015, 0.5)])
