@@ -42,15 +42,18 @@ def indicators_long(
     return long_rows
 
 
-def indicators_in_scope(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def indicators_in_scope(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Write the long rows of the countries that have a poverty survey as fully quoted CSV.
 
     This removes aggregates such as regions and income groups, and countries that could not be related to poverty
-    figures.
+    figures. The files are gzipped unless `compression` is `none`.
     """
     inputs = Inputs(spark, data_dir)
     long_rows = indicators.to_long(stage(indicators.in_scope(spread(inputs.extract(inputs.catalog)), inputs.surveyed)))
-    write_csv(long_rows, Outputs(spark, output_dir).path("indicators_in_scope"), quote_all=True)
+    folder = Outputs(spark, output_dir).path("indicators_in_scope")
+    write_csv(long_rows, folder, quote_all=True, compression=compression)
     return long_rows
 
 

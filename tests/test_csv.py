@@ -46,7 +46,7 @@ def test_written_text_replaces_earlier_output(table, tmp_path, caplog, quote_all
     assert "2 rows and 3 columns" in caplog.text
 
 
-@pytest.mark.parametrize("name", ["indicators_long"])
+@pytest.mark.parametrize("name", ["indicators_long", "indicators_in_scope"])
 def test_long_rows_are_gzipped_without_changing_their_text(spark, odd_dir, tmp_path, name):
     job, folder = getattr(indicator_tables, name), tmp_path / name
     rows = job(spark, odd_dir, str(tmp_path))
