@@ -35,7 +35,7 @@ def from_extract(extract: DataFrame, catalog: Catalog, geography: DataFrame) ->
     by_country = _one_row_per_country(indicators.to_series(folded), catalog.codes)
     # With one row per country on both sides, this join has no hot key and reuses the aggregate's shuffle.
     located = by_country.join(geography, "country_code")
-    return _one_row_per_year(located, ["country_code", *GEOGRAPHY], catalog.measures)
+    return _one_row_per_year(located, ["country_code", *GEOGRAPHY], catalog.codes, catalog.measures)
 
 
 def year_counts(extract: DataFrame, geography: DataFrame) -> DataFrame:
@@ -53,36 +53,49 @@ def pivot_discovered(extract: DataFrame) -> DataFrame:
     """
     max_columns = int(extract.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = collect_small(extract.select("indicator_code").dropna().distinct(), max_columns, "indicator codes")
-    columns = distinct_identifiers(sorted(code for (code,) in found), reserved=PANEL_KEY)
-    by_country = _one_row_per_country(indicators.to_series(extract), columns)
-    rows = _one_row_per_year(by_country, ["country_code"], columns.values())
+    codes = sorted(code for (code,) in found)
+    columns = distinct_identifiers(codes, reserved=PANEL_KEY)
+    by_country = _one_row_per_country(indicators.to_series(extract), codes)
+    rows = _one_row_per_year(by_country, ["country_code"], codes, columns.values())
     measures = (StructField(name, DoubleType(), metadata={"comment": code}) for code, name in columns.items())
     return rows.to(StructType([*(rows.schema[name] for name in PANEL_KEY), *measures]))
 
 
-def _one_row_per_country(series: DataFrame, codes: Iterable[str]) -> DataFrame:
+def _one_row_per_country(series: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Gather each country's series, of which it has one per indicator, into `_values` by code and year.
 
+    The series are sorted by the place of their code in `codes`, and the gaps between them are padded with nulls.
+    Looking each code up in a map instead would scan all of a country's series once per code.
+
     `_years` runs parallel to the yearly values and is null where the country has none. Finding the empty years
     later, by a condition on all measures, would make Spark derive a constraint for every subset of them.
     """
     years = indicators.year_columns(series)
-    entries = series.select("country_code", F.struct("indicator_code", double_array(list(years))).alias("entry"))
-    # Partial lists would save nothing, so the series are brought together before they are collected.
-    gathered = entries.repartition("country_code").groupBy("country_code")
     code_list = f"CAST(array({', '.join(map(text_literal, codes))}) AS ARRAY<STRING>)"
     year_list = f"CAST(array({', '.join(map(str, years.values()))}) AS ARRAY<INT>)"
-    has_value = "exists(map_values(series), yearly -> yearly[i] IS NOT NULL)"
-    return gathered.agg(F.map_from_entries(F.collect_list("entry")).alias("series")).selectExpr(
-        "country_code",
-        f"transform({code_list}, code -> series[code]) AS _values",
-        f"transform({year_list}, (year, i) -> if({has_value}, year, NULL)) AS _years",
+    place = F.expr(f"int(array_position({code_list}, indicator_code))")
+    entry = F.struct(place.alias("place"), double_array(list(years)).alias("yearly"))
+    # Partial lists would save nothing, so the series are brought together before they are collected.
+    gathered = series.select("country_code", entry.alias("entry")).repartition("country_code").groupBy("country_code")
+    gap = "array_repeat(CAST(NULL AS ARRAY<DOUBLE>), entry.place - if(i = 0, 0, shown[i - 1].place) - 1)"
+    has_value = "exists(series, entry -> entry.yearly[i] IS NOT NULL)"
+    return (
+        gathered.agg(F.collect_list("entry").alias("series"))
+        .selectExpr("*", "sort_array(filter(series, entry -> entry.place > 0)) AS shown")
+        .selectExpr(
+            "country_code",
+            f"flatten(transform(shown, (entry, i) -> concat({gap}, array(entry.yearly)))) AS _values",
+            f"transform({year_list}, (year, i) -> if({has_value}, year, NULL)) AS _years",
+        )
     )
 
 
-def _one_row_per_year(by_country: DataFrame, labels: Sequence[str], measures: Iterable[str]) -> DataFrame:
+def _one_row_per_year(
+    by_country: DataFrame, labels: Sequence[str], codes: Sequence[str], measures: Iterable[str]
+) -> DataFrame:
     rows = by_country.selectExpr("*", "posexplode_outer(_years) AS (_position, year)").where("year IS NOT NULL")
-    cells = (f"get(get(_values, {index}), _position) AS {quoted(name)}" for index, name in enumerate(measures))
+    indexes = map(codes.index, codes)
+    cells = (f"get(get(_values, {index}), _position) AS {quoted(name)}" for index, name in zip(indexes, measures))
     return rows.selectExpr("year", *labels, *cells)
 
 

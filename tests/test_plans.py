@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from statlas.catalog import Catalog
 from statlas.jobs import panel_analyses, poverty_analyses
 from statlas.jobs.support import Inputs
 from statlas.operators import small_tables
 from statlas.operators.joins import lookup, semi_join
 from statlas.plans import surveys, timeseries
+from statlas.plans.panel import from_extract, pivot_discovered
 from statlas.sources.warehouse import Warehouse
-from tests.comparison import assert_matches_sql, final_plan
+from tests.comparison import assert_matches_sql, assert_rows, final_plan
 
 # Thresholds scaled down so that a few megabytes behave like terabytes.
 AS_IF_LARGE = {
@@ -116,6 +118,37 @@ def test_the_panel_carries_few_constraints(spark, small_dir):
     assert panel._jdf.queryExecution().optimizedPlan().constraints().size() < 20
 
 
+def test_series_reach_their_columns_without_a_search_for_every_code(table):
+    extract = table(
+        "country_code string, indicator_code string, y2010 double, y2011 double",
+        ("A", "e", 5.0, None),
+        ("A", "a", 1.0, None),
+        ("A", "a", 3.0, None),
+        ("B", "d", None, 4.0),
+        ("B", "c", 6.0, None),
+        ("C", "b", None, None),
+        ("D", "d", 7.0, None),
+    )
+    wide = pivot_discovered(extract)
+    expected = [
+        (2010, "A", 2.0, None, None, None, 5.0),
+        (2010, "B", None, None, 6.0, None, None),
+        (2011, "B", None, None, None, 4.0, None),
+        (2010, "D", None, None, None, 7.0, None),
+    ]
+    assert_rows(wide, expected)
+
+    places = table(
+        "country_code string, country_name string, region_code string, region_name string",
+        *((code, None, None, None) for code in "ABCD"),
+    )
+    panel = from_extract(extract, Catalog([("e", "1", "e"), ("c", "2", "c"), ("e", "3", "e_again")]), places)
+    expected = [(2010, "A", 5.0, None, 5.0), (2010, "B", None, 6.0, None)]
+    only_other_series = [(2011, "B", None, None, None), (2010, "D", None, None, None)]
+    assert_rows(panel.select("year", "country_code", "e", "c", "e_again"), expected + only_other_series)
+    assert not re.search(r"transform\(\[(a,b,c,d,e|e,c,e)\]", final_plan(wide) + final_plan(panel))
+
+
 def test_a_stored_table_is_pruned_by_year(spark, table, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace("by_year", table("year int, gdp double", (2014, 1.0), (2015, 2.0)), "year")
