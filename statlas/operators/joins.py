@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from statlas.functions.names import column, quoted
 from statlas.functions.values import all_present
@@ -33,6 +34,13 @@ def semi_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(df, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def _only_value(field: StructField) -> Column:
+    """The value of a column that at most one row of a group fills. `max` needs half the memory of `first`."""
+    name = quoted(field.name)
+    value = f"max({name})" if isinstance(field.dataType, NumericType) else f"first({name}, true)"
+    return F.expr(f"{value} AS {name}")
+
+
 def merge_outer(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer merge of tables that each have one row per key; null keys match each other.
 
@@ -50,9 +58,11 @@ def merge_outer(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFra
     if len(set(names)) < len(names):
         raise ValueError(f"column names still clash after tagging: {names}")
 
-    merged = union_all(parts).groupBy(*keys).agg(
+    stacked = union_all(parts)
+    # Before the shuffle a task sees one table, so folding there would hold all its rows at full width and merge none.
+    merged = (stacked.repartition(*keys) if keys else stacked).groupBy(*keys).agg(
         (F.count("*") == F.bit_count(F.bit_or("_table_bit"))).alias("_keys_unique"),
-        *(F.expr(f"first({quoted(name)}, true) AS {quoted(name)}") for name in names),
+        *(_only_value(stacked.schema[name]) for name in names),
     )
     check = F.assert_true("_keys_unique", f"a table to merge repeats a key ({', '.join(keys)})")
     return merged.where(check.isNull()).drop("_keys_unique")

@@ -9,7 +9,7 @@ from statlas.catalog import Catalog
 from statlas.jobs import panel_analyses, poverty_analyses
 from statlas.jobs.support import Inputs
 from statlas.operators import small_tables
-from statlas.operators.joins import lookup, semi_join
+from statlas.operators.joins import lookup, merge_outer, semi_join
 from statlas.plans import surveys, timeseries
 from statlas.plans.panel import from_extract, pivot_discovered
 from statlas.sources.warehouse import Warehouse
@@ -48,6 +48,17 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(facts, settings):
         assert "Broadcast" not in final_plan(joined())
 
 
+def test_a_merge_holds_no_rows_before_its_shuffle(table):
+    tables = {
+        "a": table("id int, `x.1` double", (1, -2.5), (None, float("-inf")), (3, None)),
+        "b": table("id int, note string", (1, "one"), (2, "two"), (None, "none")),
+    }
+    merged = merge_outer(tables, ["id"])
+    assert_rows(merged, [(1, -2.5, "one"), (2, None, "two"), (3, None, None), (None, float("-inf"), "none")])
+    after_shuffle, before_shuffle = final_plan(merged).split("Exchange hashpartitioning")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_an_analysis_scans_only_its_series_and_years(spark, small_dir, settings):
     with settings({"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(panel_analyses.gdp_unemployment_correlation(spark, small_dir, after_year=2021))
